@@ -1,76 +1,45 @@
-"""Finding lasting shifts in a short series by binary segmentation, inside the JVM."""
+"""Finding lasting shifts in a short series by binary segmentation."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugelake.functions.evaluation import let
-
-_BREAKS = "array<struct<position: int, shift: double, score: double, depth: int>>"
-
 # Scores closer than this are a tie; their difference is floating-point noise.
-_SCORE_STEP = 1e-9
+SCORE_TOLERANCE = 1e-9
 
 
 def find_breaks(series: Column, min_side: int, min_score: float) -> Column:
-    """Return the breaks of an array of numbers as ``(position, shift, score, depth)``.
+    """Return the breaks of an array of numbers as ``(position, shift, score, depth)``, in order.
 
     A split of a segment into m earlier and n later entries, both at least ``min_side``, scores
     ``abs(shift) * sqrt(m * n / (m + n))``, where ``shift`` is the later mean minus the earlier.
     The best split, the earliest on ties, is a break if it scores above ``min_score``; both its
     sides are then searched in turn. ``position`` counts the entries before the break.
-    """
-
-    def search(sums: Column) -> Column:
-        def deepen(state: Column, depth: Column) -> Column:
-            long_enough = F.filter(state["open"], lambda span: span[1] - span[0] >= 2 * min_side)
-            best = F.transform(long_enough, lambda span: _best_split(sums, span, min_side))
-            accepted = F.filter(best, lambda split: split["score"] > min_score + _SCORE_STEP)
-            return let(accepted, lambda splits: _after_splits(state, splits, depth))
-
-        whole = F.array(F.array(F.lit(0), F.size(sums) - 1))
-        start = F.struct(whole.alias("open"), F.array().alias("breaks"))
-        # Each level takes at least min_side entries off a segment, which bounds the depth.
-        depths = F.sequence(F.lit(1), F.ceil(F.size(sums) / min_side).cast("int"))
-        state_type = f"struct<open: array<array<int>>, breaks: {_BREAKS}>"
-        return F.sort_array(F.aggregate(depths, start.cast(state_type), deepen)["breaks"])
-
-    return let(_running_sums(series), search)
-
 
-def _running_sums(series: Column) -> Column:
-    """Entry i is the sum of the first i numbers."""
-    return F.aggregate(
-        series,
-        F.array(F.lit(0.0)).cast("array<double>"),
-        lambda sums, value: F.concat(sums, F.array(F.element_at(sums, -1) + value)),
-    )
-
-
-def _best_split(sums: Column, span: Column, min_side: int) -> Column:
-    first, end = span[0], span[1]
-
-    def split_at(position: Column) -> Column:
-        before, after = position - first, end - position
-        shift = (sums[end] - sums[position]) / after - (sums[position] - sums[first]) / before
-        score = F.abs(shift) * F.sqrt(before * after / (end - first))
-        return F.struct(
-            F.rint(score / _SCORE_STEP).alias("merit"),
-            (-position).alias("earliness"),
-            position.alias("position"),
-            shift.alias("shift"),
-            score.alias("score"),
-            F.array(F.array(first, position), F.array(position, end)).alias("sides"),
-        )
-
-    return F.array_max(F.transform(F.sequence(first + min_side, end - min_side), split_at))
-
-
-def _after_splits(state: Column, splits: Column, depth: Column) -> Column:
-    def as_break(split: Column) -> Column:
-        found = (split[name].alias(name) for name in ("position", "shift", "score"))
-        return F.struct(*found, depth.alias("depth"))
+    Spark's expressions cannot recurse, so this is a pandas UDF.
+    """
 
-    return F.struct(
-        F.flatten(splits["sides"]).alias("open"),
-        F.concat(state["breaks"], F.transform(splits, as_break)).alias("breaks"),
-    )
+    def search(values: np.ndarray, offset: int = 0, depth: int = 1) -> list[dict]:
+        if len(values) < 2 * min_side:
+            return []
+        before = np.arange(min_side, len(values) - min_side + 1)
+        after = len(values) - before
+        sums = np.cumsum(values)
+        shifts = (sums[-1] - sums[before - 1]) / after - sums[before - 1] / before
+        scores = np.abs(shifts) * np.sqrt(before * after / len(values))
+        best = np.argmax(scores >= scores.max() - SCORE_TOLERANCE)
+        if scores[best] <= min_score + SCORE_TOLERANCE:
+            return []
+        cut = int(before[best])
+        return [
+            *search(values[:cut], offset, depth + 1),
+            dict(position=offset + cut, shift=shifts[best], score=scores[best], depth=depth),
+            *search(values[cut:], offset + cut, depth + 1),
+        ]
+
+    @F.pandas_udf("array<struct<position: int, shift: double, score: double, depth: int>>")
+    def breaks(batch: pd.Series) -> pd.Series:
+        return batch.map(search)
+
+    return breaks(series)

@@ -1,10 +1,12 @@
 """Building the stored Gold tables from Silver."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,16 +46,7 @@ def refresh_gold(
     ``year`` and ``month`` name the load that prompted the refresh. They only label the report.
     """
     period = None if year is None and month is None else Month.checked(year, month)
-    with cached(station_totals(_silver(spark, silver_path).read())) as totals:
-        # This runs the one long scan, so the old tables stay readable until it has succeeded.
-        silver_rows = _silver_rows(totals)
-        table_rows = {
-            name: gold_table(spark, gold_path, name).replace(definition.build(totals), WHOLE_TABLE)
-            for name, definition in GOLD_TABLES.items()
-        }
-    report = GoldReport(silver_rows, table_rows, period)
-    log.info("%s", report)
-    return report
+    return _publish(_silver(spark, silver_path).read(), gold_path, _replace_all, period)
 
 
 def update_gold(
@@ -62,22 +55,23 @@ def update_gold(
     """Bring Gold up to date after some months of Silver changed, reading only their years.
 
     No Gold row spans two years, so replacing the rows of those years equals a full refresh:
-    groups appear, change and vanish, and withdrawn extremes are forgotten.
+    groups appear, change and vanish, and withdrawn extremes are forgotten. If a table is missing
+    or a stopped refresh left it incomplete, there is nothing to build on and all are rebuilt.
     """
     years = sorted({Month.checked(*month).year for month in changed_months})
+    for name in GOLD_TABLES:
+        table = gold_table(spark, gold_path, name)
+        table.recover()
+        if not table.is_intact():
+            log.warning("%s is missing or incomplete, so Gold is rebuilt from all of Silver", name)
+            return refresh_gold(spark, silver_path, gold_path)
+
+    def replace_years(table: ParquetTable, rows: DataFrame) -> int:
+        other_years = table.read().where(~F.col("year").isin(years))
+        return table.rewrite(other_years.unionByName(rows), WHOLE_TABLE)
+
     changed_rows = _silver(spark, silver_path).read([(year,) for year in years])
-    table_rows = {}
-    with cached(station_totals(changed_rows)) as totals:
-        silver_rows = _silver_rows(totals)
-        for name, definition in GOLD_TABLES.items():
-            table = gold_table(spark, gold_path, name)
-            table.recover()
-            other_years = table.read().where(~F.col("year").isin(years))
-            merged = other_years.unionByName(definition.build(totals))
-            table_rows[name] = table.rewrite(merged, WHOLE_TABLE)
-    report = GoldReport(silver_rows, table_rows)
-    log.info("%s", report)
-    return report
+    return _publish(changed_rows, gold_path, replace_years)
 
 
 def describe_gold(spark: SparkSession, gold_path: str) -> DataFrame:
@@ -132,6 +126,35 @@ def gold_station_coverage(
     return _write_from_archive(spark, tables_dir, gold_path, "station_coverage")
 
 
+def _publish(
+    silver: DataFrame,
+    gold_path: str,
+    store: Callable[[ParquetTable, DataFrame], int],
+    period: Month | None = None,
+) -> GoldReport:
+    """Scan ``silver`` once, and ``store`` the rows of the three tables side by side."""
+    spark = silver.sparkSession
+    with cached(station_totals(silver)) as totals, ThreadPoolExecutor() as threads:
+        # This runs the one long scan, so the old tables stay readable until it has succeeded.
+        silver_rows = totals.agg(F.sum("row_count")).first()[0] or 0
+
+        def write(name: str) -> int:
+            return store(gold_table(spark, gold_path, name), GOLD_TABLES[name].build(totals))
+
+        writes = {
+            name: threads.submit(inheritable_thread_target(spark)(write), name)
+            for name in GOLD_TABLES
+        }
+        table_rows = {name: written.result() for name, written in writes.items()}
+    report = GoldReport(silver_rows, table_rows, period)
+    log.info("%s", report)
+    return report
+
+
+def _replace_all(table: ParquetTable, rows: DataFrame) -> int:
+    return table.replace(rows, WHOLE_TABLE)
+
+
 def _write_from_archive(
     spark: SparkSession, tables_dir: str, gold_path: str | None, name: str
 ) -> DataFrame:
@@ -150,7 +173,3 @@ def _silver(spark: SparkSession, silver_path: str) -> ParquetTable:
         months = ", ".join(str(Month(*partition)) for partition in sorted(write.partitions))
         log.warning("a stopped job may have left these Silver months incomplete: %s", months)
     return silver
-
-
-def _silver_rows(totals: DataFrame) -> int:
-    return totals.agg(F.sum("row_count")).first()[0] or 0

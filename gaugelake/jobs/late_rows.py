@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gaugelake.functions import rules
 from gaugelake.operators.cleaning import READING_KEY
 from gaugelake.operators.landing import ARRIVAL_ORDER, is_first_delivery, landed_reports
-from gaugelake.operators.series import MONTH_KEY, day_bit, reported_days
+from gaugelake.operators.series import MONTH_KEY, is_day_in, reported_days
 from gaugelake.periods import ALL_YEARS, Month, YearRange
 from gaugelake.schemas import SILVER
 from gaugelake.sinks.lakehouse import silver_table
@@ -44,7 +44,7 @@ def recover_late_rows(
     silver.recover()
     with cached(_first_strays(landing_lines, years)) as strays:
         present = reported_days(silver.read(silver.partitions_of(strays)), MONTH_KEY)
-        is_missing = F.coalesce("day_bits", F.lit(0)).bitwiseAND(day_bit()) == 0
+        is_missing = ~is_day_in(F.coalesce("day_bits", F.lit(0)))
         missing = strays.join(present, list(MONTH_KEY), "left").where(is_missing)
         added_rows = materialize(missing.select(*SILVER.names, "folder"))
     silver.append(added_rows)

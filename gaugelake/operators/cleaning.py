@@ -41,8 +41,13 @@ def silver_columns(dated: DataFrame) -> DataFrame:
     return dated.withColumn("country_code", rules.country_code()).select(*SILVER.names)
 
 
-def to_silver(reports: DataFrame, years: YearRange) -> DataFrame:
-    """Return the clean reports of ``years`` as Silver rows."""
+def dated_in(reports: DataFrame, years: YearRange) -> DataFrame:
+    """Return the reports of ``years``, clean or not, with their dates."""
     # Real dates sort as text, and a range on the text lets a Parquet scan skip row groups.
     in_range = F.col("obs_date").between(f"{years.first:04d}0101", f"{years.last:04d}1231")
-    return silver_columns(clean_reports(reports.where(in_range)))
+    return with_dates(reports.where(in_range)).where(rules.has_date())
+
+
+def to_silver(reports: DataFrame, years: YearRange) -> DataFrame:
+    """Return the clean reports of ``years`` as Silver rows."""
+    return silver_columns(dated_in(reports, years).where(rules.is_clean()))

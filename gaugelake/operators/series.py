@@ -1,9 +1,9 @@
 """Daily and monthly series of each station.
 
 Silver can hold any number of reports for a station and day; a series has one value, the highest.
-Every series starts from ``pack_months``, the only step that shuffles reports. It reduces them before
-the shuffle, and afterwards the calendar bounds every group: a station that sends a third of all
-reports has twelve rows per element and year, like any other.
+Every series starts from ``pack_months``, the only step that shuffles reports. It reduces them
+before the shuffle, and afterwards the calendar bounds every group: a station that sends a third of
+all reports has twelve rows per element and year, like any other.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,6 +18,7 @@ from gaugelake.functions.evaluation import once_per_row
 
 SERIES_KEY = ("station_id", "element")
 MONTH_KEY = (*SERIES_KEY, "year", "month")
+DAYS_OF_MONTH = range(1, 32)
 
 # A monthly mean needs this many daily values, and a normal needs the means of this many years.
 MIN_DAYS_PER_MEAN = 20
@@ -30,7 +31,7 @@ def pack_months(silver: DataFrame, elements: Sequence[str], *figures: Column) ->
     The array has 31 entries in reported units, from the 1st on, and null for a day without report.
     ``figures`` are further aggregates over the month's reports.
     """
-    days = ", ".join(f"max(if(day = {day}, value, NULL))" for day in range(1, 32))
+    days = ", ".join(f"max(if(day = {day}, value, NULL))" for day in DAYS_OF_MONTH)
     return (
         silver.where(rules.has_station() & rules.is_element(elements))
         .withColumn("day", F.dayofmonth("obs_date"))
@@ -45,15 +46,16 @@ def keep_days(months: DataFrame, is_kept: Callable[[Column], Column]) -> DataFra
     return months.withColumn("day_values", once_per_row(kept))
 
 
-def unpack_days(months: DataFrame) -> DataFrame:
+def unpack_days(months: DataFrame, only: Column | bool = True) -> DataFrame:
     """Replace ``day_values`` by one row per reported day, with its ``obs_date`` and ``value``.
 
     The rows stay where their month was. To run a window over days, repartition the months first:
-    that shuffles thirty times fewer rows.
+    that shuffles thirty times fewer rows. The condition ``only`` can pick days by their
+    neighbours: it sees ``day_values``, and the day's ``value`` and ``day_index`` in it.
     """
     return (
         months.select("*", F.posexplode("day_values").alias("day_index", "value"))
-        .where(F.col("value").isNotNull())
+        .where(F.col("value").isNotNull() & only)
         .withColumn("obs_date", _date_at(F.col("day_index")))
         .drop("day_values", "day_index")
     )
@@ -144,9 +146,15 @@ def day_bit() -> Column:
     return F.expr("shiftleft(1, dayofmonth(obs_date) - 1)")
 
 
+def is_day_in(bits: Column | str) -> Column:
+    """The bit of ``obs_date`` is set in ``bits``."""
+    return F.getbit(bits, F.dayofmonth("obs_date") - 1) == 1
+
+
 def reported_days(silver: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return, for keys that include year and month, the days with a report as ``day_bits``."""
-    return silver.where(rules.has_station()).groupBy(*keys).agg(F.bit_or(day_bit()).alias("day_bits"))
+    day_bits = F.bit_or(day_bit()).alias("day_bits")
+    return silver.where(rules.has_station()).groupBy(*keys).agg(day_bits)
 
 
 def dates_of_bits(months: DataFrame, bits: Column) -> DataFrame:

@@ -20,6 +20,12 @@ class Month(NamedTuple):
         _check_part("month", month, 1, 12)
         return cls(year, month)
 
+    @classmethod
+    def parse(cls, text: str) -> Month:
+        """Return the month written as ``YYYY-MM``, or raise ``ValueError``."""
+        year, _, month = text.partition("-")
+        return cls.checked(int(year), int(month))
+
     @classmethod
     def before(cls, day: date) -> Month:
         """Return the last month that was complete on ``day``, the one a scheduled run loads."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.functions import rules
-from gaugelake.operators.cleaning import with_dates
+from gaugelake.operators.cleaning import dated_in
 from gaugelake.periods import ARCHIVE_YEARS, YearRange
 from gaugelake.sources.tables import InputTables
 
@@ -58,8 +58,8 @@ def count_qc_failures(bronze: DataFrame, years: YearRange = ARCHIVE_YEARS) -> Da
     """Return failures, missing values and the commonest flag per year, source and element."""
     source = F.when(F.col("s_flag") != "", F.col("s_flag")).otherwise("none")
     by_flag = (
-        with_dates(bronze)
-        .where(rules.is_element() & rules.in_years(years))
+        dated_in(bronze, years)
+        .where(rules.is_element())
         .groupBy("year", source.alias("source"), "element", "q_flag")
         .agg(F.count("*").alias("rows"), F.count_if(~rules.has_value()).alias("missing"))
     )

@@ -6,12 +6,15 @@ neighbours see the same jump. This follows the pairwise idea of Menne and Willia
 of Temperature Series via Pairwise Comparisons" (2009).
 """
 
+import numpy as np
+import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugelake.elements import TEMPERATURES
 from gaugelake.functions import rules
-from gaugelake.functions.arrays import array_median, array_sum
+from gaugelake.functions.arrays import array_sum
 from gaugelake.functions.dates import month_number
 from gaugelake.functions.evaluation import once_per_row
 from gaugelake.functions.segmentation import find_breaks
@@ -24,6 +27,7 @@ from gaugelake.sources.tables import InputTables
 NEIGHBOURS, RADIUS_M = 8, 500_000
 # A jump must last a year on both sides, and stand out this many standard errors.
 MIN_MONTHS_PER_SIDE, MIN_SCORE = 12, 5.0
+MIN_MONTHS = 2 * MIN_MONTHS_PER_SIDE
 # Jumps against different neighbours are one event if no more than this many months separate them.
 DATING_TOLERANCE_MONTHS = 3
 MIN_WITNESSES = 2
@@ -31,6 +35,10 @@ MIN_WITNESSES = 2
 MIN_SHIFT_C = 0.2
 # No difference series is taken to be quieter than this, so rounding alone never makes a break.
 MIN_NOISE_C = 0.05
+# For normal noise, the median change from month to month is this many standard deviations.
+MEDIAN_CHANGE = 0.954
+# One bad month must not pose as a jump, so none may stray further from those around it.
+MAX_STRAY, STRAY_WINDOW_MONTHS = 3.0, 7
 
 
 def homogenised_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,13 +56,7 @@ def homogenise(silver: DataFrame, stations: DataFrame, max_passes: int = 3) -> D
     with fewer than two neighbours (see ``neighbour_count``) cannot be judged and stays as it is.
     """
     means = monthly_means(silver.where(rules.is_plausible()), TEMPERATURES)
-    month = F.struct(month_number().alias("number"), "year", "month", F.col("mean_c").alias("raw_c"))
-    series = materialize(
-        means.groupBy(*SERIES_KEY).agg(
-            F.sort_array(F.collect_list(month)).alias("months"),
-            F.array().cast("array<struct<start: int, shift_c: double>>").alias("breaks"),
-        )
-    )
+    series = materialize(_unadjusted_series(means))
     links = materialize(_links(series, stations))
     for _ in range(max_passes):
         found = materialize(_confirmed_breaks(_pair_jumps(_differences(series, links))))
@@ -84,9 +86,19 @@ def homogenise(silver: DataFrame, stations: DataFrame, max_passes: int = 3) -> D
     )
 
 
+def _unadjusted_series(means: DataFrame) -> DataFrame:
+    """Return one row per series, with its ``months`` in order and no ``breaks`` yet."""
+    raw_c = F.col("mean_c").alias("raw_c")
+    month = F.struct(month_number().alias("number"), "year", "month", raw_c)
+    return means.groupBy(*SERIES_KEY).agg(
+        F.sort_array(F.collect_list(month)).alias("months"),
+        F.array().cast("array<struct<start: int, shift_c: double>>").alias("breaks"),
+    )
+
+
 def _links(series: DataFrame, stations: DataFrame) -> DataFrame:
     """Pair each series that is long enough to hold a break with its nearest such series."""
-    long_enough = series.where(F.size("months") >= 2 * MIN_MONTHS_PER_SIDE).select(*SERIES_KEY)
+    long_enough = series.where(F.size("months") >= MIN_MONTHS).select(*SERIES_KEY)
     placed = long_enough.join(placed_stations(stations), "station_id")
     nearest = nearest_neighbours(placed, NEIGHBOURS, RADIUS_M, within=["element"])
     return nearest.select(*SERIES_KEY, "neighbour_id")
@@ -99,46 +111,60 @@ def _adjustment(number: Column) -> Column:
 
 
 def _differences(series: DataFrame, links: DataFrame) -> DataFrame:
-    """Return each pair's shared ``months`` with their difference, less its own seasonal cycle."""
+    """Return the ``difference`` of each linked pair that shares enough months to hold a break."""
     adjusted = F.transform("months", lambda month: month["raw_c"] + _adjustment(month["number"]))
-    own = series.select(*SERIES_KEY, F.map_from_arrays("months.number", adjusted).alias("own"))
+    figures = F.struct(F.col("months.number").alias("numbers"), adjusted.alias("temps"))
+    own = series.select(*SERIES_KEY, figures.alias("own"))
     theirs = own.withColumnsRenamed({"station_id": "neighbour_id", "own": "theirs"})
-    pair = [*SERIES_KEY, "neighbour_id"]
-    seasonal = F.avg("difference").over(Window.partitionBy(*pair, F.col("number") % 12))
     return (
         salted_join(links, theirs, ["neighbour_id", "element"], ["station_id"])
         .repartition(*SERIES_KEY)
         .join(own, list(SERIES_KEY))
-        .select(*pair, "theirs", F.explode("own").alias("number", "own_c"))
-        .withColumn("difference", F.col("own_c") - F.try_element_at("theirs", "number"))
-        .select(*pair, "number", "difference")
-        .dropna()
-        .withColumn("difference", F.col("difference") - seasonal)
-        .groupBy(*pair)
-        .agg(F.sort_array(F.collect_list(F.struct("number", "difference"))).alias("months"))
-        .where(F.size("months") >= 2 * MIN_MONTHS_PER_SIDE)
+        .where(F.size(F.array_intersect("own.numbers", "theirs.numbers")) >= MIN_MONTHS)
+        .withColumn("difference", once_per_row(_difference(F.col("own"), F.col("theirs"))))
+        .select(*SERIES_KEY, "neighbour_id", "difference.*")
     )
 
 
+def _difference(own: Column, theirs: Column) -> Column:
+    """Subtract two series in their shared months, and remove the season and stray months.
+
+    Returns the months' ``numbers``, their ``levels`` in units of the noise, and that ``noise_c``.
+    """
+
+    def subtract(left: tuple, right: tuple) -> tuple[np.ndarray, np.ndarray, float]:
+        numbers, here, there = np.intersect1d(left.numbers, right.numbers, return_indices=True)
+        levels = left.temps[here] - right.temps[there]
+        season = numbers % 12
+        # Changes from month to month measure the noise without being inflated by the jumps. The
+        # seasonal means absorb some of it: one degree of freedom each.
+        levels -= np.bincount(season, levels)[season] / np.bincount(season)[season]
+        left_over = np.sqrt(1 - len(set(season)) / len(season))
+        noise_c = max(np.median(np.abs(np.diff(levels))) / MEDIAN_CHANGE / left_over, MIN_NOISE_C)
+        padded = np.pad(levels, STRAY_WINDOW_MONTHS // 2, mode="reflect")
+        around = np.median(sliding_window_view(padded, STRAY_WINDOW_MONTHS), axis=1) / noise_c
+        return numbers, np.clip(levels / noise_c, around - MAX_STRAY, around + MAX_STRAY), noise_c
+
+    @F.pandas_udf("numbers array<int>, levels array<double>, noise_c double")
+    def differences(lefts: pd.DataFrame, rights: pd.DataFrame) -> pd.DataFrame:
+        figures = map(subtract, lefts.itertuples(), rights.itertuples())
+        return pd.DataFrame(figures, columns=["numbers", "levels", "noise_c"])
+
+    return differences(own, theirs)
+
+
 def _pair_jumps(pairs: DataFrame) -> DataFrame:
-    """Return each jump of a pair, with the ``watches``: spans in which any neighbour could see one."""
-    differences, numbers = F.col("months.difference"), F.col("months.number")
-    # Month-to-month changes measure the noise without being inflated by the jumps themselves. For
-    # normal noise their median size is 0.954 standard deviations.
-    following = F.slice(differences, 2, F.size(differences))
-    changes = F.zip_with(differences, following, lambda early, late: F.abs(late - early))
-    noise_c = F.greatest(array_median(changes) / 0.954, F.lit(MIN_NOISE_C))
-    in_noise_units = F.transform(differences, lambda value: value / F.col("noise_c"))
-    watch = F.array(F.get(numbers, MIN_MONTHS_PER_SIDE), F.element_at(numbers, -MIN_MONTHS_PER_SIDE))
+    """Return each pair's jumps, with ``watches``: the spans in which each neighbour can see one."""
+    margin = MIN_MONTHS_PER_SIDE
+    watch = F.array(F.get("numbers", margin), F.element_at("numbers", -margin))
     return (
         pairs.withColumn("watches", F.collect_list(watch).over(Window.partitionBy(*SERIES_KEY)))
-        .withColumn("noise_c", once_per_row(noise_c))
-        .select("*", F.inline(find_breaks(in_noise_units, MIN_MONTHS_PER_SIDE, MIN_SCORE)))
+        .select("*", F.inline(find_breaks(F.col("levels"), margin, MIN_SCORE)))
         .select(
             *SERIES_KEY,
             "neighbour_id",
             "watches",
-            F.get(numbers, "position").alias("start"),
+            F.get("numbers", "position").alias("start"),
             (F.col("shift") * F.col("noise_c")).alias("shift_c"),
         )
     )

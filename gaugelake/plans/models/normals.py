@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.elements import TEMPERATURES
-from gaugelake.functions.arrays import array_sum
-from gaugelake.functions.evaluation import let, once_per_row
-from gaugelake.functions.units import WIDE_INTEGER
+from gaugelake.functions.clipping import clip_outliers
+from gaugelake.functions.evaluation import once_per_row
 from gaugelake.operators.series import SERIES_KEY, daily_series, pack_months
 from gaugelake.sources.tables import InputTables
 
@@ -27,33 +26,21 @@ def clip_normals(silver: DataFrame, deviations: int = 3, min_days: int = 20) ->
     until none is; ``rounds`` counts the passes that discarded any. A group holds at most 31 values
     per year, so all its passes run inside one row and cost no further shuffle.
     """
-    values, kept = F.col("values"), F.col("clipped.kept")
-
-    def clip_again(state: Column, earlier_passes: Column) -> Column:
-        def after(remaining: Column) -> Column:
-            has_shrunk = F.size(remaining) < F.size(state["kept"])
-            return _clipping_state(remaining, state["passes"] + has_shrunk.cast("int"))
-
-        is_settled = state["passes"] < earlier_passes
-        return F.when(is_settled, state).otherwise(let(_clip(state["kept"], deviations), after))
-
-    # A pass that changes anything discards a value, so there are fewer such passes than values.
-    passes = F.sequence(F.lit(0), F.size(values))
-    clipped = F.aggregate(passes, _clipping_state(values, F.lit(0)), clip_again)
     return (
         pack_months(silver, TEMPERATURES)
         .groupBy(*SERIES_KEY, "month")
-        .agg(F.array_compact(F.flatten(F.collect_list("day_values"))).alias("values"))
-        .where(F.size(values) >= min_days)
-        .withColumn("clipped", once_per_row(clipped))
+        .agg(F.collect_list("day_values").alias("years"))
+        .withColumn("values", once_per_row(F.array_compact(F.flatten("years"))))
+        .where(F.size("values") >= min_days)
+        .withColumn("kept", clip_outliers(F.col("values"), deviations))
         .select(
             *SERIES_KEY,
             "month",
-            F.size(values).alias("day_count"),
-            F.size(kept).alias("kept_count"),
-            (array_sum(kept) / (F.size(kept) * 10)).alias("normal_c"),
-            (F.sqrt(_scaled_variance(kept)) / (F.size(kept) * 10)).alias("stddev_c"),
-            F.col("clipped.passes").alias("rounds"),
+            F.size("values").alias("day_count"),
+            F.col("kept.count").alias("kept_count"),
+            (F.col("kept.mean") / 10).alias("normal_c"),
+            (F.col("kept.stddev") / 10).alias("stddev_c"),
+            F.col("kept.passes").alias("rounds"),
         )
     )
 
@@ -98,41 +85,6 @@ def fit_seasonal_cycle(silver: DataFrame, min_days_of_year: int = 300) -> DataFr
     )
 
 
-def _clipping_state(kept: Column, passes: Column) -> Column:
-    return F.struct(kept.alias("kept"), passes.alias("passes"))
-
-
-def _clip(values: Column, deviations: int) -> Column:
-    """Keep the values within ``deviations`` of the mean, comparing integers scaled by their count."""
-    limit = _integer_root(_scaled_variance(values) * deviations**2)
-    bounds = F.struct(array_sum(values).alias("sum"), limit.alias("limit"))
-
-    def within(known: Column) -> Column:
-        return F.filter(
-            values, lambda value: F.abs(value.cast("bigint") * F.size(values) - known["sum"]) <= known["limit"]
-        )
-
-    return let(bounds, within)
-
-
-def _scaled_variance(values: Column) -> Column:
-    """The population variance times the squared count, which is an integer."""
-    squares = array_sum(F.transform(values, lambda value: value.cast("bigint") * value), WIDE_INTEGER)
-    return let(
-        array_sum(values).cast(WIDE_INTEGER), lambda total: squares * F.size(values) - total * total
-    )
-
-
-def _integer_root(number: Column) -> Column:
-    """The greatest integer whose square is at most ``number``, unharmed by floating point."""
-
-    def root_of(square: Column) -> Column:
-        nearest = F.round(F.sqrt(square)).cast("bigint")
-        return nearest - (nearest.cast(WIDE_INTEGER) * nearest > square).cast("int")
-
-    return let(number, root_of)
-
-
 def _distinct_days(day_of_year: str) -> Column:
     """Count different days of the year as bits in six words, which spares a distinct aggregation."""
     words = (

@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 
 from gaugelake.elements import TEMPERATURES, TMAX, TMIN, TRACKED
 from gaugelake.functions import rules
-from gaugelake.operators.cleaning import READING_KEY, with_dates
-from gaugelake.operators.series import MONTH_KEY, day_bit, pack_months
-from gaugelake.periods import ARCHIVE_YEARS, YearRange
+from gaugelake.operators.cleaning import READING_KEY, dated_in
+from gaugelake.operators.series import MONTH_KEY, is_day_in, pack_months
+from gaugelake.periods import YearRange
 from gaugelake.sinks.scratch import materialize
 from gaugelake.sources.tables import InputTables
 
 log = logging.getLogger(__name__)
 
-LAST_TRAINING_YEAR = 2017
+TRAINING_YEARS, SCORED_YEARS = YearRange(2010, 2017), YearRange(2018, 2019)
 SIGNS = ["impossible", "departure", "downpour", "stuck", "crossed"]
 # Sources are hashed into this many groups, which also gives unseen ones a place.
 SOURCE_GROUPS = 64
@@ -44,25 +44,30 @@ def qc_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def screen_reports(
     bronze: DataFrame,
-    years: YearRange = ARCHIVE_YEARS,
-    last_training_year: int = LAST_TRAINING_YEAR,
+    training_years: YearRange = TRAINING_YEARS,
+    scored_years: YearRange = SCORED_YEARS,
 ) -> Screening:
-    """Give each report after the training years a ``score`` from 0 to 1, beside its true outcome."""
+    """Give each report of ``scored_years`` a ``score`` from 0 to 1, beside its true outcome."""
+    cases = _examples(bronze, training_years).groupBy("failed", "source_group", *SIGNS).count()
+    score = _learn_score(materialize(cases)).alias("score")
+    scores = materialize(
+        _examples(bronze, scored_years).select(*READING_KEY, "value", "failed", score)
+    )
+    area_under_roc = _area_under_roc(scores)
+    log.info("held-out area under the ROC curve: %s", area_under_roc)
+    return Screening(scores, area_under_roc)
+
+
+def _examples(bronze: DataFrame, years: YearRange) -> DataFrame:
+    """Return the reports of ``years`` with their signs of trouble, and whether they ``failed``."""
     reports = (
-        with_dates(bronze)
-        .where(rules.has_station() & rules.has_value() & rules.is_element() & rules.in_years(years))
-        .withColumns({"failed": ~rules.passed_qc(), "held_out": F.col("year") > last_training_year})
+        dated_in(bronze, years)
+        .where(rules.has_station() & rules.has_value() & rules.is_element())
+        .withColumn("failed", ~rules.passed_qc())
     )
     # As a written table the context is broadcast if it is small. Otherwise both sides are plainly
     # shuffled, and Spark splits the months of a station that floods the feed.
-    signed = _with_signs(reports.join(materialize(_month_context(reports)), list(MONTH_KEY)))
-    cases = materialize(signed.groupBy("held_out", "failed", "source_group", *SIGNS).count())
-
-    score = _learn_score(cases.where(~F.col("held_out"))).alias("score")
-    area_under_roc = _area_under_roc(cases.where("held_out").select("failed", "count", score))
-    log.info("held-out area under the ROC curve: %s", area_under_roc)
-    scores = signed.where("held_out").select(*READING_KEY, "value", "failed", score)
-    return Screening(scores, area_under_roc)
+    return _with_signs(reports.join(materialize(_month_context(reports)), list(MONTH_KEY)))
 
 
 def _month_context(reports: DataFrame) -> DataFrame:
@@ -104,8 +109,8 @@ def _with_signs(reports: DataFrame) -> DataFrame:
             "impossible": (~rules.is_plausible()).cast("int"),
             "departure": _steps(F.when(is_temperature, degrees_off), harmless=6, damning=16),
             "downpour": _steps(F.when(~is_temperature, half_doublings), harmless=12, damning=22),
-            "stuck": (F.col("stuck_days").bitwiseAND(day_bit()) != 0).cast("int"),
-            "crossed": (F.col("crossed_days").bitwiseAND(day_bit()) != 0).cast("int"),
+            "stuck": is_day_in("stuck_days").cast("int"),
+            "crossed": is_day_in("crossed_days").cast("int"),
             "source_group": F.pmod(F.hash("s_flag"), F.lit(SOURCE_GROUPS)),
         }
     )
@@ -137,11 +142,12 @@ def _learn_score(cases: DataFrame) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _area_under_roc(cases: DataFrame) -> float | None:
-    if not _has_both_outcomes(cases):
+def _area_under_roc(scores: DataFrame) -> float | None:
+    if not _has_both_outcomes(scores):
         return None
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count", numBins=0)
-    return evaluator.evaluate(cases.withColumn("label", F.col("failed").cast("double")))
+    cases = scores.groupBy("score", F.col("failed").cast("double").alias("label")).count()
+    exact = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count", numBins=0)
+    return exact.evaluate(cases)
 
 
 def _has_both_outcomes(cases: DataFrame) -> bool:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions import rules
 from gaugelake.functions.dates import days_in_month, days_in_year
-from gaugelake.operators.series import MONTH_KEY, dates_of_bits, day_bit, reported_days
+from gaugelake.operators.series import MONTH_KEY, dates_of_bits, day_bit, is_day_in, reported_days
 from gaugelake.periods import ARCHIVE_YEARS, YearRange
 from gaugelake.sources.tables import InputTables
 
@@ -99,7 +99,7 @@ def find_outages(silver: DataFrame, min_days: int = 7) -> DataFrame:
     previous = F.lag("obs_date").over(Window.partitionBy("station_id").orderBy("obs_date"))
     return (
         borders.withColumn("gap_start", F.date_add(previous, 1))
-        .where(after_silence.bitwiseAND(day_bit()) != 0)
+        .where(is_day_in(after_silence))
         .select(
             "station_id",
             "gap_start",

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions import rules
 from gaugelake.operators.cleaning import READING_KEY
+from gaugelake.operators.series import DAYS_OF_MONTH, MONTH_KEY, is_day_in
+from gaugelake.sinks.scratch import materialize
 from gaugelake.sources.tables import InputTables
 
 
@@ -16,11 +18,16 @@ def repeated_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_repeats(silver: DataFrame) -> DataFrame:
     """Return each station, day and element with several rows, their values and their sources.
 
-    One distinct value means harmless copies; more mean that the reports conflict.
+    One distinct value means harmless copies; more mean that the reports conflict. Most days have
+    a single report, so a cheap count finds the others first, and only those are grouped by value
+    and source.
     """
     source = F.when(F.col("s_flag") != "", F.col("s_flag"))
+    # As a written table the list is broadcast if it is small. Otherwise both sides are plainly
+    # shuffled, and Spark splits the months of a station that floods the feed.
     return (
-        silver.where(rules.has_station())
+        silver.join(materialize(_repeated_days(silver)), list(MONTH_KEY))
+        .where(is_day_in("repeated_days"))
         .groupBy(*READING_KEY)
         .agg(
             F.count("*").alias("row_count"),
@@ -29,5 +36,16 @@ def find_repeats(silver: DataFrame) -> DataFrame:
             F.max("value").alias("max_value"),
             F.sort_array(F.collect_set(source)).alias("sources"),
         )
-        .where(F.col("row_count") > 1)
+    )
+
+
+def _repeated_days(silver: DataFrame) -> DataFrame:
+    """Return the station months that have days with several reports, and those days as bits."""
+    bits = " | ".join(f"(int(count_if(day = {day}) > 1) << {day - 1})" for day in DAYS_OF_MONTH)
+    return (
+        silver.where(rules.has_station())
+        .withColumn("day", F.dayofmonth("obs_date"))
+        .groupBy(*MONTH_KEY)
+        .agg(F.expr(bits).alias("repeated_days"))
+        .where(F.col("repeated_days") != 0)
     )

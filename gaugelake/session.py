@@ -21,8 +21,12 @@ TUNING = {
 
 
 def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with ``TUNING`` applied wherever the cluster and ``settings`` are silent."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    """Return a session with ``TUNING`` applied wherever the cluster and ``settings`` are silent.
+
+    Jobs run unattended, so Spark's web page stays off unless ``settings`` turns it on.
+    """
+    chosen = {"spark.ui.enabled": "false", **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
     for name, value in TUNING.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -74,10 +74,14 @@ class ParquetTable:
         names = ["/".join(map(str, partition)) for partition in partitions]
         return F.concat_ws("/", *self.partition_by).isin(names)
 
-    def is_loaded(self, partition: Partition) -> bool:
-        """Tell whether a partition has rows and was not left behind by a stopped write."""
+    def is_intact(self, partition: Partition = ()) -> bool:
+        """Tell whether a partition exists and was not left behind by a stopped write."""
         in_doubt = any(partition in write.partitions for write in self.journal.unfinished())
-        return not in_doubt and not self.read([partition]).isEmpty()
+        return not in_doubt and self.files.exists(self.folder(partition))
+
+    def is_loaded(self, partition: Partition) -> bool:
+        """Tell whether a partition is intact and has rows."""
+        return self.is_intact(partition) and not self.read([partition]).isEmpty()
 
     def balanced(self, rows: DataFrame) -> DataFrame:
         """The default layout: one file for a small partition, many even ones for a large one."""

@@ -96,7 +96,7 @@ def start_record_alerts(
     fixed, so that a false reading cannot raise the bar for the true ones.
     """
     records = ParquetTable(lines.sparkSession, f"{state.path}/records", RECORDS)
-    if not records.is_loaded(()):
+    if not records.is_intact():
         records.replace(_station_records(history), WHOLE_TABLE)
     alerts = (
         landed_reports(lines)
