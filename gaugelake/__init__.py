@@ -1,5 +1,6 @@
 """A lakehouse for daily weather-station reports.
 
 Raw CSV reports (Bronze) are cleaned into a Parquet table stored by month (Silver) and summarised
-into three small tables (Gold). ``jobs`` and ``streaming`` keep those tables; ``plans`` analyses them.
+into three small tables (Gold). ``jobs`` and ``streaming`` keep those tables, and ``plans`` analyses
+them. Both build on ``sources``, ``sinks``, ``operators`` and ``functions``.
 """

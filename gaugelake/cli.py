@@ -4,13 +4,24 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugelake.jobs import audit, catalog, compaction, gold, late_rows, runs, silver
+from gaugelake.jobs import (
+    audit,
+    catalog,
+    compaction,
+    corrections,
+    gold,
+    inventory,
+    late_rows,
+    quarantine,
+    replay,
+    runs,
+    silver,
+)
 from gaugelake.periods import ARCHIVE_YEARS, Month, YearRange
-from gaugelake.reports import REPORTS
+from gaugelake.reports import REPORTS, STREAMS
 from gaugelake.session import open_session
 from gaugelake.sources.csv_reports import read_reports
 from gaugelake.sources.tables import InputTables
@@ -20,15 +31,13 @@ from gaugelake.streaming.runner import StreamState
 PREVIEW_ROWS = 50
 
 
-def scheduled_run(spark: SparkSession, base_path: str) -> runs.RunReport:
-    """Do the monthly run for the month that has just ended; this is what a scheduler calls."""
-    return runs.monthly_run(spark, base_path, *Month.before(datetime.now(timezone.utc).date()))
-
-
 def recover_late_rows(
     spark: SparkSession, tables_dir: str, silver_path: str, gold_path: str
 ) -> gold.GoldReport:
-    """Add late and misrouted reports to their own months of Silver, and update those in Gold."""
+    """Add late and misrouted reports to their own months of Silver, and update those in Gold.
+
+    If it is stopped between the two, run ``refresh-gold``: a second run finds nothing to add.
+    """
     landing_lines = InputTables(spark, tables_dir).landing_lines()
     recovery = late_rows.recover_late_rows(landing_lines, silver_path)
     return gold.update_gold(spark, silver_path, gold_path, recovery.changed_months)
@@ -59,6 +68,13 @@ def stream_silver(
     start_silver_stream(spark, landing_path, silver_path, state).awaitTermination()
 
 
+def stream_table(
+    spark: SparkSession, stream_name: str, tables_dir: str, work_path: str
+) -> DataFrame:
+    """Bring a streamed table up to date with the lines that have landed since its last run."""
+    return STREAMS[stream_name](spark, tables_dir, work_path)
+
+
 def report(
     spark: SparkSession, name: str, tables_dir: str, output_path: str | None = None
 ) -> DataFrame:
@@ -78,13 +94,20 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "update-gold": gold.update_gold,
     "historical-load": runs.historical_load,
     "monthly-run": runs.monthly_run,
-    "scheduled-run": scheduled_run,
+    "scheduled-run": runs.scheduled_run,
+    "load-missed-months": runs.load_missed_months,
     "run-history": runs.read_run_records,
+    "replay-requests": replay.run_request_replay,
+    "inventory": inventory.silver_inventory,
     "register-tables": catalog.register_tables,
     "compact": compaction.compact_silver,
     "recover-late-rows": recover_late_rows,
+    "quarantine": quarantine.rejected_line_quarantine,
+    "current-values": corrections.silver_correction_upsert,
+    "audit-cleaning": audit.cleaning_audit,
     "reconcile": reconcile,
     "stream-silver": stream_silver,
+    "stream-table": stream_table,
     "report": report,
 }
 
@@ -95,10 +118,13 @@ OPTIONS = {
     "gold_path": {"help": "folder that holds the three Gold tables"},
     "base_path": {"help": "folder that holds landing, silver, gold and runs"},
     "state_path": {"help": "folder in which the stream keeps its progress"},
+    "work_path": {"help": "folder that holds the stream's output and state"},
+    "table_path": {"help": "folder of the table to write (default: a new scratch folder)"},
     "output_path": {"help": "new folder for the result, as Parquet"},
     "tables_dir": {"help": "folder of the input tables"},
     "database": {"help": "catalog database, created if it is missing"},
     "name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "one of %(choices)s"},
+    "stream_name": {"choices": sorted(STREAMS), "metavar": "NAME", "help": "one of %(choices)s"},
     "year_start": {"type": int, "help": "first year (default %(default)s)"},
     "year_end": {"type": int, "help": "last year (default %(default)s)"},
     "year": {"type": int, "help": "year of the delivered month"},

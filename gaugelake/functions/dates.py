@@ -1,8 +1,6 @@
 """Dates of reports and of their arrival.
 
-Report dates are checked with integer arithmetic. That is several times faster than a format
-parser, and neither ANSI mode nor the parser policy of the session can change the outcome.
-Arguments of type ``str`` are column names or SQL expressions.
+No setting of the session, be it ANSI mode, the parser policy or the time zone, changes a result.
 """
 
 from pyspark.sql import Column
@@ -11,51 +9,37 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 
 
-def is_real_date(text: str, number: str) -> Column:
-    """Tell whether ``text``, which casts to ``number``, is a Gregorian day written as yyyyMMdd."""
-    year, month, day = _parts(number)
-    # A cast forgives signs and padding. Eight bytes leave no room for them around a number that
-    # has eight digits itself, so only the rare smaller ones need the slower pattern.
-    return F.expr(f"""
-        octet_length({text}) = 8 AND ({number} >= 10000000 OR {text} RLIKE '[0-9]{{8}}')
-        AND {year} >= 1
-        AND {month} >= 1 AND {month} <= 12
-        AND {day} >= 1 AND {day} <= {_month_length(year, month)}
-    """)
+def parse_date(text: Column) -> Column:
+    """Return the day that ``text`` names in exactly eight digits, yyyyMMdd, or else null."""
+    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    return F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), dashed.try_cast("date"))
 
 
-def date_parts(number: str) -> list[Column]:
-    """Split a yyyyMMdd number into year, month and day."""
-    return [F.expr(part) for part in _parts(number)]
+def format_date(day: Column) -> Column:
+    """Write a day the way reports do, as yyyyMMdd."""
+    return F.translate(day.cast("string"), "-", "")
 
 
-def days_in_month(year: str, month: str) -> Column:
-    """Return the length of a calendar month."""
-    return F.expr(_month_length(year, month))
+def month_start() -> Column:
+    """The first day of the row's ``year`` and ``month``."""
+    return F.make_date("year", "month", F.lit(1))
 
 
-def days_in_year(year: str) -> Column:
-    """Return the length of a calendar year."""
-    return F.expr(f"365 + {_leap_days(year)}")
+def days_in_month() -> Column:
+    """The length of the row's ``month``."""
+    return F.dayofmonth(F.last_day(month_start()))
 
 
-def month_number(year: str = "year", month: str = "month") -> Column:
+def days_in_year() -> Column:
+    """The length of the row's ``year``."""
+    return F.dayofyear(F.make_date("year", F.lit(12), F.lit(31)))
+
+
+def month_number() -> Column:
     """Number the months consecutively, so that windows can span year ends."""
-    return F.expr(f"{year} * 12 + {month} - 1")
+    return F.col("year") * 12 + F.col("month") - 1
 
 
 def utc_date(instant: str) -> Column:
-    """Return the UTC day of a timestamp, whatever the time zone of the session."""
+    """Return the UTC day of a timestamp column."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
-
-
-def _parts(number: str) -> tuple[str, str, str]:
-    return f"int({number} div 10000)", f"int({number} div 100 % 100)", f"int({number} % 100)"
-
-
-def _month_length(year: str, month: str) -> str:
-    return f"if({month} = 2, 28 + {_leap_days(year)}, if({month} IN (4, 6, 9, 11), 30, 31))"
-
-
-def _leap_days(year: str) -> str:
-    return f"int({year} % 4 = 0 AND ({year} % 100 != 0 OR {year} % 400 = 0))"

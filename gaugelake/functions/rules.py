@@ -38,18 +38,24 @@ def is_element(elements: Sequence[str] = TRACKED) -> Column:
     return F.col("element").isNotNull() & F.col("element").isin(*elements)
 
 
+def is_sound() -> Column:
+    """The report breaks no rule, its date aside."""
+    return passed_qc() & has_value() & is_element()
+
+
 def is_clean() -> Column:
     """The report is fit for Silver, whichever period it belongs to."""
-    return passed_qc() & has_value() & is_element() & has_date()
+    return is_sound() & has_date()
 
 
-def is_plausible(value: str = "value") -> Column:
-    """Weather can produce the value. Silver does not apply this rule; some analyses do."""
-    ranges = " ".join(
-        f"WHEN '{element}' THEN {value} >= {lowest} AND {value} <= {highest}"
-        for element, (lowest, highest) in PLAUSIBLE_RANGE.items()
+def is_plausible(value: Column | None = None) -> Column:
+    """Weather can produce the report's value, or the given one. Silver does not apply this rule."""
+    value = F.col("value") if value is None else value
+    in_ranges = (
+        F.when(F.col("element") == element, value.between(*limits))
+        for element, limits in PLAUSIBLE_RANGE.items()
     )
-    return F.expr(f"(CASE element {ranges} END) IS TRUE")
+    return F.coalesce(*in_ranges, F.lit(False))
 
 
 def in_years(years: YearRange) -> Column:
@@ -58,7 +64,7 @@ def in_years(years: YearRange) -> Column:
 
 
 def in_month(month: Month) -> Column:
-    """The report is dated in ``month``, which keeps misrouted files out of a monthly load."""
+    """The report is dated in ``month``."""
     return F.col("year").eqNullSafe(month.year) & F.col("month").eqNullSafe(month.month)
 
 

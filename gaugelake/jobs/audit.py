@@ -3,12 +3,12 @@
 import uuid
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.functions import rules
 from gaugelake.functions.units import rounded_quotient
-from gaugelake.operators.cleaning import with_dates
+from gaugelake.operators.cleaning import dated_in, with_dates
 from gaugelake.periods import ARCHIVE_YEARS, YearRange
 from gaugelake.sinks.lakehouse import gold_table, silver_table
 from gaugelake.sinks.scratch import scratch_path
@@ -29,20 +29,28 @@ def audit_cleaning(bronze: DataFrame, years: YearRange = ARCHIVE_YEARS) -> DataF
 
     A report counts under every rule that it breaks, so those counts can exceed ``rows_filtered``.
     """
-    is_kept = rules.is_clean() & rules.in_years(years)
-    rows_read, rows_filtered = F.count("*"), F.count_if(~is_kept)
+    # Counting by the date's text first means that each text is parsed once, not once per report.
+    days = bronze.groupBy("obs_date").agg(
+        F.count("*").alias("rows"),
+        F.count_if(rules.is_sound()).alias("sound"),
+        F.count_if(rules.is_sound() & ~rules.has_station()).alias("sound_without_station"),
+        F.count_if(~rules.passed_qc()).alias("failed_qc"),
+        F.count_if(~rules.has_value()).alias("no_value"),
+        F.count_if(~rules.is_element()).alias("untracked_element"),
+    )
+    in_range = rules.in_years(years)
+    rows_read, rows_kept = _total("rows"), _total("sound", in_range)
+    rows_filtered = rows_read - rows_kept
     per_mille = rounded_quotient(rows_filtered * 1000, F.greatest(rows_read, F.lit(1)))
-    return with_dates(bronze).agg(
+    return with_dates(days).agg(
         rows_read.alias("rows_read"),
-        (rows_read - rows_filtered).alias("rows_kept"),
+        rows_kept.alias("rows_kept"),
         rows_filtered.alias("rows_filtered"),
         (per_mille / 10).alias("pct_filtered"),
-        F.count_if(~rules.has_date()).alias("bad_date"),
-        F.count_if(rules.has_date() & ~rules.in_years(years)).alias("out_of_range"),
-        F.count_if(~rules.passed_qc()).alias("failed_qc"),
-        F.count_if(~rules.has_value()).alias("no_value"),
-        F.count_if(~rules.is_element()).alias("untracked_element"),
-        F.count_if(~rules.has_station() & is_kept).alias("kept_without_station"),
+        _total("rows", ~rules.has_date()).alias("bad_date"),
+        _total("rows", rules.has_date() & ~in_range).alias("out_of_range"),
+        *(_total(rule).alias(rule) for rule in ("failed_qc", "no_value", "untracked_element")),
+        _total("sound_without_station", in_range).alias("kept_without_station"),
     )
 
 
@@ -77,7 +85,7 @@ def reconcile_layers(
     coverage = gold_table(spark, gold_path, "station_coverage").read()
     layers = [
         calendar.select(F.col("id").cast("int").alias("year")),
-        with_dates(bronze)
+        dated_in(bronze, years)
         .groupBy(*BY_MONTH)
         .agg(F.count("*").alias("bronze_rows"), F.count_if(rules.is_clean()).alias("clean_rows")),
         silver_table(spark, silver_path)
@@ -87,7 +95,7 @@ def reconcile_layers(
         coverage.select("year", F.col("total_records").alias("gold_records")),
     ]
     figures = ("bronze_rows", "clean_rows", "silver_rows", "gold_records")
-    sums = [F.coalesce(F.sum(figure), F.lit(0)).alias(figure) for figure in figures]
+    sums = [_total(figure).alias(figure) for figure in figures]
     bad_month = F.when(F.col("silver_rows") != F.col("clean_rows"), F.col("month"))
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layers)
@@ -102,3 +110,9 @@ def reconcile_layers(
         )
         .withColumn("gold_ok", F.col("gold_records") == F.col("silver_rows"))
     )
+
+
+def _total(count: str, where: Column | None = None) -> Column:
+    """Add up a column of counts, or only the rows that meet a condition; nothing adds up to 0."""
+    counted = F.col(count) if where is None else F.when(where, F.col(count))
+    return F.coalesce(F.sum(counted), F.lit(0))

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from gaugelake.jobs.inventory import files_by_month
 from gaugelake.periods import Month
 from gaugelake.schemas import BIGINT, INT, schema
 from gaugelake.sinks.lakehouse import SERIES_ORDER, silver_table
@@ -45,24 +46,20 @@ def compact_silver(
 
 
 def _measure(silver: ParquetTable, max_file_bytes: int) -> dict[Month, Row]:
-    """Return each month's number of ``files`` and the number ``needed``, without opening any."""
-    listing = silver.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-    files = listing.load(silver.path)
-    if not set(BY_MONTH) <= set(files.columns):
-        return {}
-    months = files.groupBy(*BY_MONTH).agg(
-        F.count("*").alias("files"), F.ceil(F.sum("length") / max_file_bytes).alias("needed")
+    """Return each month's number of ``files``, and the number ``needed`` for its size."""
+    months = files_by_month(silver).withColumns(
+        {"files": F.col("file_count"), "needed": F.ceil(F.col("stored_bytes") / max_file_bytes)}
     )
     return {Month(row.year, row.month): row for row in months.collect()}
 
 
-def _rewrite(silver: ParquetTable, files_by_month: dict[Month, int]) -> None:
+def _rewrite(silver: ParquetTable, wanted_files: dict[Month, int]) -> None:
     """Rewrite the small months together, and the large ones singly to bound the extra storage."""
-    small = [month for month, files in files_by_month.items() if files == 1]
+    small = [month for month, files in wanted_files.items() if files == 1]
     if small:
         silver.rewrite(silver.read(small), small, lambda rows: rows.repartition(*BY_MONTH))
         log.info("compacted %d months into one file each", len(small))
-    for month, files in sorted(files_by_month.items()):
+    for month, files in sorted(wanted_files.items()):
         if files > 1:
             silver.rewrite(silver.read([month]), [month], partial(_even_ranges, files))
             log.info("compacted %s into %d files", month, files)

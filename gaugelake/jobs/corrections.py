@@ -50,7 +50,7 @@ def start_current_values(silver: DataFrame, table_path: str) -> int:
     """Fill the months that Silver rows cover with each key's highest value; return the rows."""
     highest = unpack_days(pack_months(silver.where(F.col("station_id") != ""), TRACKED))
     rows = highest.withColumn("source_file_id", F.lit(None).cast(BIGINT))
-    return current_values_table(silver.sparkSession, table_path).replace(rows, partitions=())
+    return current_values_table(silver.sparkSession, table_path).replace_covered(rows)
 
 
 def apply_corrections(

@@ -14,7 +14,7 @@ from gaugelake.operators.gold import GOLD_TABLES, station_totals
 from gaugelake.periods import Month
 from gaugelake.sinks.lakehouse import gold_table, silver_table
 from gaugelake.sinks.scratch import cached, scratch_path
-from gaugelake.sinks.table import WHOLE_TABLE, ParquetTable
+from gaugelake.sinks.table import ParquetTable
 from gaugelake.sources.tables import InputTables
 
 log = logging.getLogger(__name__)
@@ -46,7 +46,7 @@ def refresh_gold(
     ``year`` and ``month`` name the load that prompted the refresh. They only label the report.
     """
     period = None if year is None and month is None else Month.checked(year, month)
-    return _publish(_silver(spark, silver_path).read(), gold_path, _replace_all, period)
+    return _publish(_silver(spark, silver_path).read(), gold_path, ParquetTable.replace, period)
 
 
 def update_gold(
@@ -68,7 +68,7 @@ def update_gold(
 
     def replace_years(table: ParquetTable, rows: DataFrame) -> int:
         other_years = table.read().where(~F.col("year").isin(years))
-        return table.rewrite(other_years.unionByName(rows), WHOLE_TABLE)
+        return table.rewrite(other_years.unionByName(rows))
 
     changed_rows = _silver(spark, silver_path).read([(year,) for year in years])
     return _publish(changed_rows, gold_path, replace_years)
@@ -151,17 +151,13 @@ def _publish(
     return report
 
 
-def _replace_all(table: ParquetTable, rows: DataFrame) -> int:
-    return table.replace(rows, WHOLE_TABLE)
-
-
 def _write_from_archive(
     spark: SparkSession, tables_dir: str, gold_path: str | None, name: str
 ) -> DataFrame:
-    totals = station_totals(InputTables(spark, tables_dir).silver())
+    rows = GOLD_TABLES[name].from_silver(InputTables(spark, tables_dir).silver())
     table = gold_table(spark, gold_path or scratch_path(spark, "gold"), name)
     # A rewrite leaves an earlier version readable while the archive is being scanned.
-    table.rewrite(GOLD_TABLES[name].build(totals), WHOLE_TABLE)
+    table.rewrite(rows)
     return table.read()
 
 
@@ -169,7 +165,8 @@ def _silver(spark: SparkSession, silver_path: str) -> ParquetTable:
     silver = silver_table(spark, silver_path)
     if not silver.files.exists(silver_path):
         raise FileNotFoundError(f"no Silver table at {silver_path}; Gold is left as it was")
-    for write in silver.journal.unfinished():
-        months = ", ".join(str(Month(*partition)) for partition in sorted(write.partitions))
-        log.warning("a stopped job may have left these Silver months incomplete: %s", months)
+    silver.recover()
+    if in_doubt := sorted(silver.journal.in_doubt()):
+        months = ", ".join(str(Month(*partition)) for partition in in_doubt)
+        log.warning("these Silver months may be incomplete until they are loaded: %s", months)
     return silver

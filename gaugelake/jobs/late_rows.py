@@ -38,7 +38,8 @@ def recover_late_rows(
     element. Existing files are never touched, so a second or restarted run adds only what is
     still missing. Pass ``changed_months`` on to ``update_gold``.
 
-    Run it after the monthly loads: a month that holds recovered rows counts as loaded.
+    A month that has only recovered rows does not count as loaded. Its monthly run still takes
+    place and replaces them; recover them again afterwards.
     """
     silver = silver_table(landing_lines.sparkSession, silver_path)
     silver.recover()
@@ -47,8 +48,11 @@ def recover_late_rows(
         is_missing = ~is_day_in(F.coalesce("day_bits", F.lit(0)))
         missing = strays.join(present, list(MONTH_KEY), "left").where(is_missing)
         added_rows = materialize(missing.select(*SILVER.names, "folder"))
+    changed = silver.partitions_of(added_rows)
+    if never_loaded := set(changed) - silver.stored(changed):
+        silver.journal.doubt(never_loaded)
     silver.append(added_rows)
-    recovery = Recovery(added_rows, [Month(*each) for each in silver.partitions_of(added_rows)])
+    recovery = Recovery(added_rows, [Month(*partition) for partition in changed])
     log.info("%s", recovery)
     return recovery
 

@@ -38,7 +38,7 @@ def quarantine_lines(landing_lines: DataFrame, table_path: str) -> DataFrame:
     year, month = rules.folder_period(F.col("folder"))
     rejected = rejected_lines(landing_lines).withColumns({"year": year, "month": month})
     table = ParquetTable(landing_lines.sparkSession, table_path, QUARANTINE, BY_MONTH)
-    table.replace(rejected.fillna(0, list(BY_MONTH)), partitions=())
+    table.replace_covered(rejected.fillna(0, list(BY_MONTH)))
     return table.read().drop(*BY_MONTH)
 
 

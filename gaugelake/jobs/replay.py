@@ -17,7 +17,7 @@ from gaugelake.operators.landing import landed_reports
 from gaugelake.schemas import BIGINT, INT, STRING, TIMESTAMP, schema
 from gaugelake.sinks.lakehouse import Lakehouse, silver_table
 from gaugelake.sinks.scratch import scratch_path
-from gaugelake.sinks.table import WHOLE_TABLE, ParquetTable
+from gaugelake.sinks.table import ParquetTable
 from gaugelake.sources.tables import InputTables
 
 INVALID, NO_INPUT = "invalid", "no_input"
@@ -62,7 +62,7 @@ def replay_requests(
     """
     spark = run_requests.sparkSession
     request_log = ParquetTable(spark, log_path, REQUEST_LOG)
-    request_log.replace(_with_outcomes(_with_offers(run_requests, landing_lines)), WHOLE_TABLE)
+    request_log.replace(_with_outcomes(_with_offers(run_requests, landing_lines)))
 
     last_loads = (
         request_log.read()
@@ -72,8 +72,9 @@ def replay_requests(
         .select("year", "month", "last.*")
     )
     folder = rules.landing_folder(F.col("year"), F.col("month")).alias("folder")
+    # At most one short row per calendar month is broadcast.
     seen_lines = landing_lines.join(
-        last_loads.select(folder, "delivery", "requested_at"), ["folder", "delivery"]
+        F.broadcast(last_loads.select(folder, "delivery", "requested_at")), ["folder", "delivery"]
     ).where(F.col("arrived_at") <= F.col("requested_at"))
     loaded = landed_reports(seen_lines).where(rules.is_clean() & rules.in_own_folder())
     silver = silver_table(spark, silver_path)

@@ -1,10 +1,10 @@
-"""The two runs from end to end: the one-time historical load and the monthly run."""
+"""Runs from end to end: the one-time historical load, the monthly run, and catching up."""
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from time import sleep
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from gaugelake.periods import ARCHIVE_YEARS, Month
 from gaugelake.schemas import BIGINT, INT, STRING, TIMESTAMP, schema
 from gaugelake.sinks.lakehouse import Lakehouse
 from gaugelake.sinks.table import ParquetTable
-from gaugelake.sources.csv_reports import month_folder_path
+from gaugelake.sources.csv_reports import delivered_months, month_folder_path
 from gaugelake.sources.records import from_records
 
 log = logging.getLogger(__name__)
@@ -55,6 +55,17 @@ class RunReport:
         return f"Silver {self.silver}\n{self.gold}"
 
 
+@dataclass(frozen=True)
+class CatchUpReport:
+    """What a catch-up did with each delivered month, and to Gold."""
+
+    loads: dict[Month, LoadReport]
+    gold: GoldReport
+
+    def __str__(self) -> str:
+        return "".join(f"{month} {load}\n" for month, load in self.loads.items()) + str(self.gold)
+
+
 def historical_load(
     spark: SparkSession,
     source_path: str,
@@ -115,11 +126,35 @@ def monthly_run(
     return RunReport(loaded, gold)
 
 
+def scheduled_run(spark: SparkSession, base_path: str) -> RunReport:
+    """Do the monthly run for the month that has just ended; this is what a scheduler calls."""
+    return monthly_run(spark, base_path, *_last_complete_month())
+
+
+def load_missed_months(spark: SparkSession, base_path: str) -> CatchUpReport:
+    """Load every delivered month that Silver lacks or holds in part, then refresh Gold once.
+
+    After an outage nobody has to work out which runs were missed. The current month is left
+    alone: its files are still arriving, and loading it now would make its own run skip it.
+    """
+    lake = Lakehouse(base_path)
+    loads = {}
+    for month in delivered_months(spark, lake.landing_path):
+        if month <= _last_complete_month():
+            source_path = month_folder_path(lake.landing_path, month)
+            loads[month] = append_month(spark, source_path, lake.silver_path, *month)
+    return CatchUpReport(loads, refresh_gold(spark, lake.silver_path, lake.gold_path))
+
+
 def read_run_records(spark: SparkSession, base_path: str) -> DataFrame:
     """Return the success and failure records of all monthly runs."""
     return _run_records(spark, Lakehouse(base_path)).read()
 
 
+def _last_complete_month() -> Month:
+    return Month.before(datetime.now(timezone.utc).date())
+
+
 def _with_retries(step: Callable[[], Result], first_wait_seconds: float) -> Result:
     for retry in range(MAX_RETRIES):
         try:
@@ -127,7 +162,7 @@ def _with_retries(step: Callable[[], Result], first_wait_seconds: float) -> Resu
         except Exception as error:
             wait_seconds = first_wait_seconds * RETRY_BACKOFF**retry
             log.warning("step failed, trying again in %.0f s: %s", wait_seconds, error)
-            time.sleep(wait_seconds)
+            sleep(wait_seconds)
     return step()
 
 

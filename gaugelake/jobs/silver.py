@@ -2,15 +2,14 @@
 
 import logging
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.functions import rules
-from gaugelake.operators.cleaning import silver_columns, with_dates
-from gaugelake.periods import ARCHIVE_YEARS, Month, YearRange
+from gaugelake.operators.cleaning import silver_columns, with_dates_in
+from gaugelake.periods import ARCHIVE_YEARS, Month, Period, YearRange
 from gaugelake.sinks.files import FileSystem
 from gaugelake.sinks.lakehouse import silver_table
 from gaugelake.sinks.table import BY_MONTH, ParquetTable
@@ -64,7 +63,7 @@ def backfill(
     years = YearRange(year_start, year_end)
     silver = silver_table(spark, silver_path)
     silver.recover()
-    report = _load(source_path, silver, years.months(), rules.in_years(years), keep_unwritten=True)
+    report = _load(source_path, silver, years, keep_unwritten=True)
     log.info("backfill of %d to %d %s", year_start, year_end, report)
     return report
 
@@ -89,37 +88,37 @@ def append_month(
     if not reprocess and silver.is_loaded(period):
         log.warning("%s skipped: it is already in Silver; reprocess it to replace it", period)
         return LoadReport(SKIPPED)
-    report = _load(source_path, silver, [period], rules.in_month(period), keep_unwritten=False)
+    report = _load(source_path, silver, period, keep_unwritten=False)
     log.info("%s %s", period, report)
     return report
 
 
 def _load(
-    source_path: str,
-    silver: ParquetTable,
-    months: Sequence[Month],
-    in_period: Column,
-    keep_unwritten: bool,
+    source_path: str, silver: ParquetTable, period: Period, keep_unwritten: bool
 ) -> LoadReport:
     """Read the files once, and both write and count their rows in that one pass.
 
     A count taken before the shuffle would be too high whenever a lost executor's tasks run again.
     Dropped rows therefore cross the shuffle as rows of nulls, and are counted on its far side.
     """
-    dated = with_dates(read_reports(silver.spark, source_path))
-    kept = F.when(rules.is_clean() & in_period, F.struct(*dated.columns))
-    kept_or_blank = silver_columns(dated.select(F.inline(F.array(kept))))
+    months = period.months()
+    reports = silver_columns(with_dates_in(read_reports(silver.spark, source_path), period))
+    is_kept = rules.is_clean()
+    kept_or_blank = reports.withColumns(
+        {name: F.when(is_kept, F.col(name)) for name in reports.columns}
+    )
 
     # A large month is cut by station rather than by input order. Each file then holds whole months
     # of its stations, which later aggregations reduce thirtyfold before they shuffle.
-    source_bytes = FileSystem(silver.spark, source_path).size(source_path)
-    slices = max(1, math.ceil(source_bytes / len(months) / CSV_BYTES_PER_FILE))
+    file_count = FileSystem(silver.spark, source_path).size(source_path) // CSV_BYTES_PER_FILE + 1
+    slices = math.ceil(file_count / len(months))
+    tasks = max(file_count, silver.spark.sparkContext.defaultParallelism)
     all_rows = Observation()
 
     def layout(rows: DataFrame) -> DataFrame:
         return (
             rows.withColumn("slice", F.pmod(F.xxhash64("station_id"), F.lit(slices)))
-            .hint("rebalance", *BY_MONTH, "slice")
+            .hint("rebalance", tasks, *BY_MONTH, "slice")
             .observe(all_rows, F.count("*").alias("count"))
             .where(rules.has_date())
         )

@@ -4,50 +4,65 @@ Cleaning drops rows but never edits a value: repeats, unknown stations and unfla
 and values keep their reported units.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugelake.functions import dates, rules
+from gaugelake.functions import rules
+from gaugelake.functions.dates import format_date, parse_date
 from gaugelake.functions.evaluation import once_per_row
-from gaugelake.periods import YearRange
+from gaugelake.periods import Period
 from gaugelake.schemas import SILVER
 
 # What a report is about. Silver can hold many reports with the same key.
 READING_KEY = ("station_id", "obs_date", "element")
 
 
+def to_silver(reports: DataFrame, period: Period) -> DataFrame:
+    """Return the clean reports of ``period`` as Silver rows."""
+    return silver_columns(dated_in(reports, period).where(rules.is_clean()))
+
+
+def silver_columns(dated: DataFrame) -> DataFrame:
+    """Give dated reports exactly the columns of Silver."""
+    return dated.withColumn("country_code", rules.country_code()).select(*SILVER.names)
+
+
 def with_dates(reports: DataFrame) -> DataFrame:
     """Turn the yyyyMMdd text in ``obs_date`` into a date, and add its ``year`` and ``month``.
 
     All three are null unless the text is exactly eight digits that name a real day.
     """
-    real_number = F.when(dates.is_real_date("obs_date", "_number"), F.col("_number"))
-    year, month, day = dates.date_parts("_real_number")
-    return (
-        reports.withColumn("_number", once_per_row(F.col("obs_date").try_cast("int")))
-        .withColumn("_real_number", once_per_row(real_number))
-        .withColumns({"obs_date": F.make_date(year, month, day), "year": year, "month": month})
-        .drop("_number", "_real_number")
-    )
+    return _with_month(reports.withColumn("obs_date", once_per_row(parse_date(F.col("obs_date")))))
 
 
-def clean_reports(reports: DataFrame) -> DataFrame:
-    """Return the dated reports that pass every cleaning rule, with any other columns they have."""
-    return with_dates(reports).where(rules.is_clean())
+def with_dates_in(reports: DataFrame, period: Period) -> DataFrame:
+    """Like ``with_dates``, but only the days of ``period`` count as real.
 
-
-def silver_columns(dated: DataFrame) -> DataFrame:
-    """Give dated reports exactly the columns of Silver."""
-    return dated.withColumn("country_code", rules.country_code()).select(*SILVER.names)
+    Looking a text up in the period's calendar is several times cheaper than parsing it. The
+    calendar is broadcast: it has at most 366 short rows a year, whatever the volume of reports.
+    """
+    calendar = F.broadcast(_calendar(reports.sparkSession, period))
+    return (
+        reports.withColumnRenamed("obs_date", "date_text")
+        .join(calendar, "date_text", "left")
+        .select(*reports.columns, "year", "month")
+    )
 
 
-def dated_in(reports: DataFrame, years: YearRange) -> DataFrame:
-    """Return the reports of ``years``, clean or not, with their dates."""
+def dated_in(reports: DataFrame, period: Period) -> DataFrame:
+    """Return the reports of ``period``, clean or not, with their dates."""
     # Real dates sort as text, and a range on the text lets a Parquet scan skip row groups.
-    in_range = F.col("obs_date").between(f"{years.first:04d}0101", f"{years.last:04d}1231")
-    return with_dates(reports.where(in_range)).where(rules.has_date())
+    first, last = (day.isoformat().replace("-", "") for day in period.span())
+    in_range = reports.where(F.col("obs_date").between(first, last))
+    return with_dates_in(in_range, period).where(rules.has_date())
+
+
+def _calendar(spark: SparkSession, period: Period) -> DataFrame:
+    first, last = period.span()
+    day = F.date_add(F.lit(first.isoformat()).cast("date"), F.col("id").cast("int"))
+    days = spark.range((last - first).days + 1, numPartitions=1)
+    return _with_month(days.select(format_date(day).alias("date_text"), day.alias("obs_date")))
 
 
-def to_silver(reports: DataFrame, years: YearRange) -> DataFrame:
-    """Return the clean reports of ``years`` as Silver rows."""
-    return silver_columns(dated_in(reports, years).where(rules.is_clean()))
+def _with_month(dated: DataFrame) -> DataFrame:
+    return dated.withColumns({"year": F.year("obs_date"), "month": F.month("obs_date")})

@@ -34,10 +34,10 @@ def contacts_within(spots: DataFrame, radius_m: int, leaf_spots: int = LEAF_SPOT
     pairs = _adjacent_sites(_cubes(spots, side_m), math.ceil((radius_m + 1) / side_m))
     parts = []
     while True:
-        judged = materialize(pairs.withColumn("verdict", _verdict(radius_m, leaf_spots)).dropna())
+        cases = materialize(pairs.withColumn("method", _method(radius_m, leaf_spots)).dropna())
         members = spots.withColumn("cube", sphere.cube_of(F.col("position"), side_m))
-        parts += [_wholesale(judged, members), _spot_by_spot(judged, members, radius_m)]
-        undecided = judged.where(F.col("verdict") == "halve")
+        parts += [_wholesale(cases, members), _spot_by_spot(cases, members, radius_m)]
+        undecided = cases.where(F.col("method") == "halve")
         if undecided.isEmpty():
             break
         side_m /= 2
@@ -80,7 +80,7 @@ def _adjacent_sites(cubes: DataFrame, steps: int) -> DataFrame:
     )
 
 
-def _verdict(radius_m: int, leaf_spots: int) -> Column:
+def _method(radius_m: int, leaf_spots: int) -> Column:
     """How to count the contacts of a pair of cubes; null if they can have none."""
     here, there = F.col("here"), F.col("there")
     below = [there["low"][axis] - here["high"][axis] for axis in AXES]
@@ -96,7 +96,7 @@ def _verdict(radius_m: int, leaf_spots: int) -> Column:
 
 
 def _halves(pairs: DataFrame, finer_cubes: DataFrame) -> DataFrame:
-    """Replace both cubes of each pair by the up to eight occupied cubes of half the side in them."""
+    """Replace both cubes of each pair by their up to eight occupied cubes of half the side."""
     parent = F.struct(*(F.shiftright(F.col("cube")[axis], 1).alias(axis) for axis in AXES))
     children = finer_cubes.select(parent.alias("parent"), "box")
     for side in ("here", "there"):
@@ -109,9 +109,9 @@ def _halves(pairs: DataFrame, finer_cubes: DataFrame) -> DataFrame:
     return pairs
 
 
-def _wholesale(judged: DataFrame, members: DataFrame) -> DataFrame:
+def _wholesale(cases: DataFrame, members: DataFrame) -> DataFrame:
     reached = (
-        judged.where(F.col("verdict") == "wholesale")
+        cases.where(F.col("method") == "wholesale")
         .groupBy("site", "other_site", F.col("here.cube").alias("cube"))
         .agg(F.sum("there.stations").alias("stations"))
     )
@@ -119,8 +119,8 @@ def _wholesale(judged: DataFrame, members: DataFrame) -> DataFrame:
     return salted_join(spots, reached, ["cube"], ["position"]).drop("cube")
 
 
-def _spot_by_spot(judged: DataFrame, members: DataFrame, radius_m: int) -> DataFrame:
-    pairs = judged.where(F.col("verdict") == "spot_by_spot").select(
+def _spot_by_spot(cases: DataFrame, members: DataFrame, radius_m: int) -> DataFrame:
+    pairs = cases.where(F.col("method") == "spot_by_spot").select(
         "site", "other_site", F.col("here.cube").alias("cube"), F.col("there.cube").alias("other")
     )
     # Pairs come in both directions, so one side names all the cubes that take part.

@@ -1,11 +1,11 @@
 """The three Gold tables.
 
-All three derive from ``station_totals``, so Silver is scanned once for them. Its key is fine enough
-to count stations exactly and coarse enough that a station flooding the feed shrinks to a few rows
-before the shuffle. Every Silver row weighs the same, repeats and rows without a station included.
+All three can be derived from ``station_totals``, so a refresh scans Silver once. Its grain is fine
+enough to count stations exactly, and coarse enough that a station flooding the feed shrinks to a
+few rows before the shuffle. Every Silver row weighs the same, repeats and unknown stations too.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +17,17 @@ from gaugelake.elements import PRECIPITATION, TEMPERATURES, TRACKED
 from gaugelake.functions import rules
 from gaugelake.functions.units import WIDE_INTEGER, in_units, rounded_mean
 
+STATION_MONTH = ("year", "month", "element", "station_id")
+
 
 def station_totals(silver: DataFrame) -> DataFrame:
-    """Reduce Silver to one row per year, month, element and station id, in reported units."""
-    return silver.groupBy("year", "month", "element", "station_id").agg(
+    """Reduce Silver to one row per year, month, element and station id."""
+    return totals_by(silver, STATION_MONTH)
+
+
+def totals_by(silver: DataFrame, grain: Sequence[str]) -> DataFrame:
+    """Return the count, sum and extremes of each group's values, in reported units."""
+    return silver.groupBy(*grain).agg(
         F.count("*").alias("row_count"),
         F.sum("value").alias("value_sum"),
         F.min("value").alias("lowest"),
@@ -29,12 +36,12 @@ def station_totals(silver: DataFrame) -> DataFrame:
 
 
 def mean_of_totals() -> Column:
-    """Aggregate station totals of one element into their mean per row, to two decimals."""
+    """Aggregate totals of one element into their mean per row, to two decimals."""
     return rounded_mean(_value_sum(), F.sum("row_count"))
 
 
 def sum_of_totals() -> Column:
-    """Aggregate station totals of one element into their sum in degrees or millimetres."""
+    """Aggregate totals of one element into their sum in degrees or millimetres."""
     return in_units(_value_sum())
 
 
@@ -87,30 +94,41 @@ def _value_sum() -> Column:
 
 
 class GoldDefinition(NamedTuple):
-    """How a Gold table is computed from station totals, and which column counts Silver rows."""
+    """A Gold table: ``build`` computes it from totals at ``grain`` or any finer one.
+
+    It is stored sorted by ``keys``, and ``records_column`` counts the Silver rows behind each row.
+    """
 
     build: Callable[[DataFrame], DataFrame]
+    grain: tuple[str, ...]
     schema: StructType
     keys: tuple[str, ...]
     records_column: str
 
+    def from_silver(self, silver: DataFrame) -> DataFrame:
+        """Compute this table alone, reading and shuffling no more than it needs."""
+        return self.build(totals_by(silver, self.grain))
+
 
 GOLD_TABLES = {
     "annual_temperature_trends": GoldDefinition(
         annual_temperature_trends,
-        schemas.ANNUAL_TEMPERATURE_TRENDS,
+        grain=("year", "element"),
+        schema=schemas.ANNUAL_TEMPERATURE_TRENDS,
         keys=("year", "element"),
         records_column="record_count",
     ),
     "monthly_precipitation": GoldDefinition(
         monthly_precipitation,
-        schemas.MONTHLY_PRECIPITATION,
+        grain=STATION_MONTH,
+        schema=schemas.MONTHLY_PRECIPITATION,
         keys=("year", "month", "element"),
         records_column="record_count",
     ),
     "station_coverage": GoldDefinition(
         station_coverage,
-        schemas.STATION_COVERAGE,
+        grain=("year", "element", "station_id"),
+        schema=schemas.STATION_COVERAGE,
         keys=("year",),
         records_column="total_records",
     ),

@@ -67,7 +67,7 @@ def nearest_neighbours(
 def _crowded_levels(
     gridded: DataFrame, within: Sequence[str], wanted: int, finest: int
 ) -> DataFrame:
-    """Return each spot's finest ``level`` whose cube holds ``wanted`` stations, or -1 if none does."""
+    """Return each spot's finest ``level`` whose cube holds ``wanted`` stations, or else -1."""
     cube = [*within, "level", "cube"]
     in_sparse_cubes = (
         first_rows(gridded, cube, ["station_id"], wanted)
@@ -84,7 +84,7 @@ def _crowded_levels(
 
 
 def _with_reach(spots: DataFrame, side_m: Column, radius_m: int) -> DataFrame:
-    """Add how far each spot must search, and move it to a ``level`` with cubes of about that size."""
+    """Add how far each spot must search, and pick a ``level`` with cubes of about that size."""
     inside = [F.pmod(F.col("position")[axis], side_m) for axis in AXES]
     far_corner_m = sphere.arc_m(F.greatest(offset, side_m - offset) for offset in inside)
     bound_m = F.least(F.when(F.col("level") >= 0, far_corner_m), F.lit(radius_m))

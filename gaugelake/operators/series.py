@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gaugelake.elements import TMIN
 from gaugelake.functions import rules
 from gaugelake.functions.arrays import array_count, array_sum
+from gaugelake.functions.dates import month_start
 from gaugelake.functions.evaluation import once_per_row
 
 SERIES_KEY = ("station_id", "element")
@@ -23,6 +24,8 @@ DAYS_OF_MONTH = range(1, 32)
 # A monthly mean needs this many daily values, and a normal needs the means of this many years.
 MIN_DAYS_PER_MEAN = 20
 MIN_YEARS_PER_NORMAL = 3
+# A year with fewer daily values than this may well have missed its extremes.
+MIN_DAYS_PER_YEAR = 300
 
 
 def pack_months(silver: DataFrame, elements: Sequence[str], *figures: Column) -> DataFrame:
@@ -168,4 +171,4 @@ def dates_of_bits(months: DataFrame, bits: Column) -> DataFrame:
 
 
 def _date_at(day_index: Column) -> Column:
-    return F.date_add(F.make_date("year", "month", F.lit(1)), day_index)
+    return F.date_add(month_start(), day_index)

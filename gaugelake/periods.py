@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from dataclasses import dataclass
 from datetime import MAXYEAR, MINYEAR, date
 from typing import NamedTuple
@@ -31,6 +32,15 @@ class Month(NamedTuple):
         """Return the last month that was complete on ``day``, the one a scheduled run loads."""
         return cls(day.year, day.month - 1) if day.month > 1 else cls(day.year - 1, 12)
 
+    def span(self) -> tuple[date, date]:
+        """Return the first and the last day."""
+        _, length = monthrange(*self)
+        return date(*self, 1), date(*self, length)
+
+    def months(self) -> list[Month]:
+        """Return just this month, so that it can stand wherever a range of years can."""
+        return [self]
+
     def __str__(self) -> str:
         return f"{self.year:04d}-{self.month:02d}"
 
@@ -46,12 +56,19 @@ class YearRange:
         _check_part("first year", self.first, MINYEAR, MAXYEAR)
         _check_part("last year", self.last, self.first, MAXYEAR)
 
+    def span(self) -> tuple[date, date]:
+        """Return the first and the last day."""
+        return date(self.first, 1, 1), date(self.last, 12, 31)
+
     def months(self) -> list[Month]:
         """Return every month of the range in calendar order."""
         years = range(self.first, self.last + 1)
         return [Month(year, month) for year in years for month in range(1, 13)]
 
 
+Period = Month | YearRange
+
+
 def _check_part(name: str, value: object, lowest: int, highest: int) -> None:
     if isinstance(value, bool) or not isinstance(value, int) or not lowest <= value <= highest:
         raise ValueError(f"{name} must be a whole number from {lowest} to {highest}, not {value!r}")
@@ -61,3 +78,6 @@ def _check_part(name: str, value: object, lowest: int, highest: int) -> None:
 ARCHIVE_YEARS = YearRange(2010, 2019)
 FEED_YEARS = YearRange(2020, 2020)
 ALL_YEARS = YearRange(ARCHIVE_YEARS.first, FEED_YEARS.last)
+
+# Models learn from the archive up to this year, and are tested on the years after it.
+LAST_TRAINING_YEAR = 2017

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.elements import PRECIPITATION, TEMPERATURES
 from gaugelake.functions import rules
-from gaugelake.operators.gold import mean_of_totals, station_totals, sum_of_totals
+from gaugelake.operators.gold import mean_of_totals, station_totals, sum_of_totals, totals_by
 from gaugelake.sources.tables import InputTables
 
 
@@ -17,12 +17,13 @@ def country_annual_temperature(spark: SparkSession, tables_dir: str) -> DataFram
 
 def temperature_by_country(silver: DataFrame, countries: DataFrame) -> DataFrame:
     """Return each country's annual mean TMAX and TMIN, and the change from the year before."""
+    temperatures = silver.where(rules.has_station() & rules.is_element(TEMPERATURES))
     annual = (
-        station_totals(silver.where(rules.has_station() & rules.is_element(TEMPERATURES)))
+        totals_by(temperatures, ["year", "element", "station_id"])
         .groupBy(rules.country_code(), "year", "element")
         .agg(
             mean_of_totals().alias("avg_temp_c"),
-            F.count_distinct("station_id").alias("station_count"),
+            F.count("*").alias("station_count"),
             F.sum("row_count").alias("record_count"),
         )
     )

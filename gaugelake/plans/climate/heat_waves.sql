@@ -3,7 +3,8 @@ WITH thresholds AS (
     FROM daily WHERE element = 'TMAX' GROUP BY station_id HAVING count(*) >= 365
 ),
 hot AS (
-    SELECT *, obs_date - (row_number() OVER (PARTITION BY station_id ORDER BY obs_date))::INT AS wave
+    SELECT *,
+           obs_date - (row_number() OVER (PARTITION BY station_id ORDER BY obs_date))::INT AS wave
     FROM daily JOIN thresholds USING (station_id) WHERE element = 'TMAX' AND value > threshold
 )
 SELECT station_id, min(obs_date) AS start_date, max(obs_date) AS end_date, count(*)::INT AS days,

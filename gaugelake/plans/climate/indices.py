@@ -1,9 +1,9 @@
-"""Yearly and seasonal climate indices per station. Nothing is scaled up for missing days."""
+"""Yearly climate indices per station. Nothing is scaled up for missing days."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugelake.elements import PRCP, SNOW, TEMPERATURES, TMAX, TMIN, WET_DAY_TENTHS
+from gaugelake.elements import PRCP, TEMPERATURES, TMAX, TMIN, WET_DAY_TENTHS
 from gaugelake.operators.series import pack_months, station_days, unpack_days
 from gaugelake.sources.tables import InputTables
 
@@ -82,37 +82,5 @@ def index_temperature(silver: DataFrame) -> DataFrame:
     )
 
 
-def snow_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Summarise the archive's snowfall by station and winter."""
-    tables = InputTables(spark, tables_dir)
-    return summarise_winters(tables.silver(), tables.stations())
-
-
-def summarise_winters(silver: DataFrame, stations: DataFrame) -> DataFrame:
-    """Return each winter's first and last snow, snow days and amounts.
-
-    A season is named for the year it starts in. It runs from July to June, except at stations
-    known to lie south of the equator, where a calendar year holds the whole winter.
-    """
-    is_southern = (F.col("latitude") < 0) & (F.col("latitude") >= -90)
-    season_year = F.col("year") - F.when(is_southern | (F.col("month") >= 7), 0).otherwise(1)
-    months = (
-        pack_months(silver.where(F.col("value") > 0), [SNOW])
-        .join(stations, "station_id", "left")
-        .withColumn("season_year", season_year)
-    )
-    return (
-        unpack_days(months)
-        .groupBy("station_id", "season_year")
-        .agg(
-            F.min("obs_date").alias("first_snow"),
-            F.max("obs_date").alias("last_snow"),
-            F.count("*").cast("int").alias("snow_days"),
-            F.sum("value").alias("total_mm"),
-            F.max("value").alias("max_mm"),
-        )
-    )
-
-
 def _days_when(condition: Column) -> Column:
     return F.count_if(condition).cast("int")

@@ -3,7 +3,8 @@ WITH grains AS (
            unnest(['month', 'year', 'country', 'total']) AS grain
     FROM silver WHERE element IN ('PRCP', 'SNOW')
 )
-SELECT element, grain, if(grain = 'total', 'ALL', coalesce(country_code, 'unknown')) AS country_code,
+SELECT element, grain,
+       if(grain = 'total', 'ALL', coalesce(country_code, 'unknown')) AS country_code,
        if(grain IN ('month', 'year'), year, 0) AS year, if(grain = 'month', month, 0) AS month,
        sum(tenths) / 10 AS total_mm,
        sign(sum(tenths)) * ((abs(sum(tenths)) * 20 + count(*)) // (2 * count(*))) / 100 AS avg_mm,

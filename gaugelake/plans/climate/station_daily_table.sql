@@ -1,7 +1,4 @@
-SELECT station_id, obs_date, country_code,
-       max(value) FILTER (element = 'TMAX') / 10 AS tmax_c,
-       max(value) FILTER (element = 'TMIN') / 10 AS tmin_c,
-       (tmax_c + tmin_c) / 2 AS tmean_c, tmax_c - tmin_c AS range_c,
-       max(value) FILTER (element = 'PRCP') / 10 AS prcp_mm,
-       (max(value) FILTER (element = 'SNOW'))::DOUBLE AS snow_mm
-FROM daily GROUP BY station_id, obs_date, country_code
+SELECT station_id, obs_date, country_code, tmax / 10 AS tmax_c, tmin / 10 AS tmin_c,
+       (tmax + tmin) / 20 AS tmean_c, (tmax - tmin) / 10 AS range_c,
+       prcp / 10 AS prcp_mm, snow::DOUBLE AS snow_mm
+FROM daily PIVOT (max(value) FOR element IN ('TMAX', 'TMIN', 'PRCP', 'SNOW'))

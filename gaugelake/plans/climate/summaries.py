@@ -34,7 +34,7 @@ def station_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def summarise_months(silver: DataFrame) -> DataFrame:
-    """Return each station month's mean and extreme temperatures, totals, and the days behind them."""
+    """Return each station month's means, extremes and totals, and the days behind them."""
     tmax, tmin, prcp, snow = map(F.col, (TMAX, TMIN, PRCP, SNOW))
     wettest = F.array_max(prcp)
     return side_by_side(pack_months(silver, TRACKED), TRACKED).select(

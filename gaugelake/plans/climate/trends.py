@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.elements import TEMPERATURES
 from gaugelake.functions.arrays import array_median
-from gaugelake.operators.gold import annual_temperature_trends, station_totals
+from gaugelake.operators.gold import GOLD_TABLES
 from gaugelake.operators.series import MONTH_KEY, SERIES_KEY, monthly_means, with_anomalies
 from gaugelake.sources.tables import InputTables
 
@@ -17,7 +17,7 @@ def temperature_trend_statistics(spark: SparkSession, tables_dir: str) -> DataFr
 
 def fit_network_trend(silver: DataFrame) -> DataFrame:
     """Like ``fit_annual_trend``, for Silver rows whose Gold table is not at hand."""
-    return fit_annual_trend(annual_temperature_trends(station_totals(silver)))
+    return fit_annual_trend(GOLD_TABLES["annual_temperature_trends"].from_silver(silver))
 
 
 def fit_annual_trend(annual_temperatures: DataFrame) -> DataFrame:
@@ -33,12 +33,13 @@ def fit_annual_trend(annual_temperatures: DataFrame) -> DataFrame:
         return (F.count("*") * F.sum(left * right) - F.sum(left) * F.sum(right)).cast("double")
 
     joint, of_years = co_spread(year, hundredths), co_spread(year, year)
+    of_figures = co_spread(hundredths, hundredths)
     return annual_temperatures.groupBy("element").agg(
         F.count("*").cast("int").alias("year_count"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
         F.try_divide(joint, of_years * 10).alias("slope_c_per_decade"),
-        F.try_divide(joint * joint, of_years * co_spread(hundredths, hundredths)).alias("r_squared"),
+        F.try_divide(joint * joint, of_years * of_figures).alias("r_squared"),
         F.min(F.struct(-hundredths, "year"))["year"].alias("warmest_year"),
         F.min(F.struct(hundredths, "year"))["year"].alias("coldest_year"),
     )

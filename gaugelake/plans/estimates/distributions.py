@@ -17,7 +17,7 @@ def approx_value_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def estimate_percentiles(silver: DataFrame) -> DataFrame:
-    """Return five percentiles in reported units, which spikes cannot drag as they do Gold's means."""
+    """Return five percentiles in reported units. Unlike Gold's means, spikes cannot drag them."""
     estimates = F.percentile_approx("value", [percent / 100 for percent in PERCENTS], RANK_ACCURACY)
     return silver.groupBy("year", "month", "element").agg(
         F.count("*").alias("record_count"),

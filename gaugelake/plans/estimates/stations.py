@@ -56,7 +56,7 @@ def store_monthly_sketches(silver: DataFrame, sketch_path: str) -> int:
         .groupBy(rules.country_code(), "year", "month")
         .agg(F.count("*").alias("row_count"), _station_sketch().alias("stations"))
     )
-    return _sketch_table(silver.sparkSession, sketch_path).replace(sketches, partitions=())
+    return _sketch_table(silver.sparkSession, sketch_path).replace_covered(sketches)
 
 
 def rolling_active_stations(spark: SparkSession, sketch_path: str) -> DataFrame:

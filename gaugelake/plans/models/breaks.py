@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.elements import TMAX
+from gaugelake.functions.dates import month_start
 from gaugelake.functions.segmentation import find_breaks
 from gaugelake.operators.series import monthly_means, with_anomalies
 from gaugelake.sources.tables import InputTables
@@ -20,7 +21,7 @@ def locate_breaks(silver: DataFrame, min_months: int = 12, min_score: float = 4.
     The anomalies of a station make one array, with one entry per month. ``depth`` is 1 for the
     strongest break, 2 for those then found on either side of it, and so on.
     """
-    month = F.struct(F.make_date("year", "month", F.lit(1)).alias("start"), "anomaly_c")
+    month = F.struct(month_start().alias("start"), "anomaly_c")
     breaks = find_breaks(F.col("months.anomaly_c"), min_months, min_score)
     return (
         with_anomalies(monthly_means(silver, [TMAX]).repartition("station_id"), min_years=1)

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from gaugelake.elements import TMAX
 from gaugelake.functions import rules
 from gaugelake.operators.series import SERIES_KEY, daily_series
+from gaugelake.periods import LAST_TRAINING_YEAR
 from gaugelake.sinks.scratch import materialize
 from gaugelake.sources.tables import InputTables
 
 log = logging.getLogger(__name__)
 
-LAST_TRAINING_YEAR = 2017
 TRAILING_DAYS = (2, 7, 30, 90, 365)
 PULLS = [f"pull_{days}" for days in TRAILING_DAYS]
 # A day further than this from the mean of its last 30 is more likely a glitch than weather.
@@ -63,7 +63,7 @@ def _examples(silver: DataFrame) -> DataFrame:
         until_now, until_then = (
             by_day.rangeBetween(Window.unboundedPreceding, -1 - back) for back in (0, days)
         )
-        total = F.sum("value").over(until_now) - F.coalesce(F.sum("value").over(until_then), F.lit(0))
+        total = F.sum("value").over(until_now) - F.zeroifnull(F.sum("value").over(until_then))
         count = F.count("*").over(until_now) - F.count("*").over(until_then)
         return F.try_divide(total, count * 10)
 

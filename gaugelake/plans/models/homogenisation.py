@@ -53,7 +53,7 @@ def homogenise(silver: DataFrame, stations: DataFrame, max_passes: int = 3) -> D
     Months before a break are moved to the level after it, so a series ends as its station measures
     today. The comparison is repeated on the adjusted series, because one station's break can hide
     another's, until a pass finds nothing. ``break_count`` counts the series' adjustments. A station
-    with fewer than two neighbours (see ``neighbour_count``) cannot be judged and stays as it is.
+    with fewer than two neighbours (see ``neighbour_count``) cannot be checked and stays as it is.
     """
     means = monthly_means(silver.where(rules.is_plausible()), TEMPERATURES)
     series = materialize(_unadjusted_series(means))
@@ -139,10 +139,11 @@ def _difference(own: Column, theirs: Column) -> Column:
         # Changes from month to month measure the noise without being inflated by the jumps. The
         # seasonal means absorb some of it: one degree of freedom each.
         levels -= np.bincount(season, levels)[season] / np.bincount(season)[season]
-        left_over = np.sqrt(1 - len(set(season)) / len(season))
+        left_over = np.sqrt(1 - len(set(season.tolist())) / len(season))
         noise_c = max(np.median(np.abs(np.diff(levels))) / MEDIAN_CHANGE / left_over, MIN_NOISE_C)
-        padded = np.pad(levels, STRAY_WINDOW_MONTHS // 2, mode="reflect")
-        around = np.median(sliding_window_view(padded, STRAY_WINDOW_MONTHS), axis=1) / noise_c
+        middle = STRAY_WINDOW_MONTHS // 2
+        windows = sliding_window_view(np.pad(levels, middle, mode="reflect"), STRAY_WINDOW_MONTHS)
+        around = np.sort(windows)[:, middle] / noise_c
         return numbers, np.clip(levels / noise_c, around - MAX_STRAY, around + MAX_STRAY), noise_c
 
     @F.pandas_udf("numbers array<int>, levels array<double>, noise_c double")
@@ -165,7 +166,7 @@ def _pair_jumps(pairs: DataFrame) -> DataFrame:
             "neighbour_id",
             "watches",
             F.get("numbers", "position").alias("start"),
-            (F.col("shift") * F.col("noise_c")).alias("shift_c"),
+            (F.col("step") * F.col("noise_c")).alias("shift_c"),
         )
     )
 

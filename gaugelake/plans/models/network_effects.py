@@ -53,7 +53,9 @@ def _year_equations(silver: DataFrame, years: YearRange) -> DataFrame:
     members = (
         monthly_means(silver.where(rules.in_years(years)), TEMPERATURES)
         .groupBy(*SERIES_KEY, "month")
-        .agg(F.collect_list(F.struct("year", "mean_c")).alias("group"), F.avg("mean_c").alias("avg"))
+        .agg(
+            F.collect_list(F.struct("year", "mean_c")).alias("group"), F.avg("mean_c").alias("avg")
+        )
         .select("element", "avg", F.col("group.year").alias("years"), F.inline("group"))
     )
     overlap = (

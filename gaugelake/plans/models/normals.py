@@ -64,7 +64,7 @@ def fit_seasonal_cycle(silver: DataFrame, min_days_of_year: int = 300) -> DataFr
         .groupBy(*SERIES_KEY)
         .agg(
             F.count("*").cast("int").alias("day_count"),
-            _distinct_days("day").alias("days_of_year"),
+            _distinct_days().alias("days_of_year"),
             *(F.avg(name).alias(name) for name in "cst"),
             *(F.covar_pop(*pair).alias(pair) for pair in ("cc", "cs", "ss", "ct", "st", "tt")),
         )
@@ -85,10 +85,10 @@ def fit_seasonal_cycle(silver: DataFrame, min_days_of_year: int = 300) -> DataFr
     )
 
 
-def _distinct_days(day_of_year: str) -> Column:
-    """Count different days of the year as bits in six words, which spares a distinct aggregation."""
+def _distinct_days() -> Column:
+    """Count the different values of ``day`` as bits in six words, which spares a second pass."""
     words = (
-        f"bit_count(bit_or(if({day_of_year} div 64 = {word}, shiftleft(1L, {day_of_year} % 64), 0)))"
+        f"bit_count(bit_or(if(day div 64 = {word}, shiftleft(1L, day % 64), 0)))"
         for word in range(6)
     )
     return F.expr(" + ".join(words))

@@ -18,13 +18,12 @@ from gaugelake.elements import TEMPERATURES, TMAX, TMIN, TRACKED
 from gaugelake.functions import rules
 from gaugelake.operators.cleaning import READING_KEY, dated_in
 from gaugelake.operators.series import MONTH_KEY, is_day_in, pack_months
-from gaugelake.periods import YearRange
+from gaugelake.periods import ARCHIVE_YEARS, LAST_TRAINING_YEAR, YearRange
 from gaugelake.sinks.scratch import materialize
 from gaugelake.sources.tables import InputTables
 
 log = logging.getLogger(__name__)
 
-TRAINING_YEARS, SCORED_YEARS = YearRange(2010, 2017), YearRange(2018, 2019)
 SIGNS = ["impossible", "departure", "downpour", "stuck", "crossed"]
 # Sources are hashed into this many groups, which also gives unseen ones a place.
 SOURCE_GROUPS = 64
@@ -44,17 +43,16 @@ def qc_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def screen_reports(
     bronze: DataFrame,
-    training_years: YearRange = TRAINING_YEARS,
-    scored_years: YearRange = SCORED_YEARS,
+    years: YearRange = ARCHIVE_YEARS,
+    last_training_year: int = LAST_TRAINING_YEAR,
 ) -> Screening:
-    """Give each report of ``scored_years`` a ``score`` from 0 to 1, beside its true outcome."""
-    cases = _examples(bronze, training_years).groupBy("failed", "source_group", *SIGNS).count()
-    score = _learn_score(materialize(cases)).alias("score")
-    scores = materialize(
-        _examples(bronze, scored_years).select(*READING_KEY, "value", "failed", score)
-    )
-    area_under_roc = _area_under_roc(scores)
+    """Give each report after the training years a ``score`` from 0 to 1, beside its outcome."""
+    examples = _examples(bronze, years).withColumn("held_out", F.col("year") > last_training_year)
+    cases = materialize(examples.groupBy("held_out", "failed", "source_group", *SIGNS).count())
+    score = _learn_score(cases.where(~F.col("held_out"))).alias("score")
+    area_under_roc = _area_under_roc(cases.where("held_out").select(score, "failed", "count"))
     log.info("held-out area under the ROC curve: %s", area_under_roc)
+    scores = examples.where("held_out").select(*READING_KEY, "value", "failed", score)
     return Screening(scores, area_under_roc)
 
 
@@ -142,12 +140,11 @@ def _learn_score(cases: DataFrame) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _area_under_roc(scores: DataFrame) -> float | None:
-    if not _has_both_outcomes(scores):
+def _area_under_roc(cases: DataFrame) -> float | None:
+    if not _has_both_outcomes(cases):
         return None
-    cases = scores.groupBy("score", F.col("failed").cast("double").alias("label")).count()
     exact = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count", numBins=0)
-    return exact.evaluate(cases)
+    return exact.evaluate(cases.withColumn("label", F.col("failed").cast("double")))
 
 
 def _has_both_outcomes(cases: DataFrame) -> bool:

@@ -16,7 +16,9 @@ def nearest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_nearest_stations(InputTables(spark, tables_dir).stations())
 
 
-def find_nearest_stations(stations: DataFrame, count: int = 5, radius_m: int = 100_000) -> DataFrame:
+def find_nearest_stations(
+    stations: DataFrame, count: int = 5, radius_m: int = 100_000
+) -> DataFrame:
     """Return each station's nearest others, ranked by distance in whole metres and then by id."""
     return nearest_neighbours(placed_stations(stations), count, radius_m)
 

@@ -13,48 +13,6 @@ from gaugelake.sources.tables import InputTables
 MAX_MISSING_DAYS = 5
 
 
-def station_registry_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Match the stations of the archive against the register."""
-    tables = InputTables(spark, tables_dir)
-    return match_register(tables.silver(), tables.stations(), tables.countries())
-
-
-def match_register(silver: DataFrame, stations: DataFrame, countries: DataFrame) -> DataFrame:
-    """Return each reporting or registered station id, its span of record and its status.
-
-    It is ``matched``, ``unlisted`` (it only reports) or ``silent`` (it is only registered). Ids
-    match exactly, which is what exposes padded and lower-case ones.
-    """
-    spans = (
-        silver.where(rules.has_station())
-        .groupBy("station_id")
-        .agg(
-            F.count("*").alias("record_count"),
-            F.min("obs_date").alias("first_date"),
-            F.max("obs_date").alias("last_date"),
-        )
-    )
-    status = (
-        F.when(F.col("is_listed").isNull(), "unlisted")
-        .when(F.col("record_count").isNull(), "silent")
-        .otherwise("matched")
-    )
-    return (
-        spans.join(stations.withColumn("is_listed", F.lit(True)), "station_id", "full")
-        .withColumn("country_code", rules.country_code())
-        .join(countries, "country_code", "left")
-        .select(
-            "station_id",
-            status.alias("status"),
-            F.coalesce("record_count", F.lit(0)).alias("record_count"),
-            "first_date",
-            "last_date",
-            "station_name",
-            "country_name",
-        )
-    )
-
-
 def station_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure how complete each station's years in the archive are."""
     return measure_completeness(InputTables(spark, tables_dir).silver())
@@ -71,10 +29,10 @@ def measure_completeness(silver: DataFrame) -> DataFrame:
             F.max("obs_date").alias("last_date"),
         )
     )
-    is_complete = days_in_month("year", "month") - F.col("days") <= MAX_MISSING_DAYS
+    is_complete = days_in_month() - F.col("days") <= MAX_MISSING_DAYS
     return months.groupBy("station_id", "year", "element").agg(
         F.sum("days").cast("int").alias("days_reported"),
-        (F.sum("days") / days_in_year("year")).alias("completeness"),
+        (F.sum("days") / days_in_year()).alias("completeness"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
         F.count_if(is_complete).cast("int").alias("complete_months"),
@@ -138,10 +96,9 @@ def count_churn(silver: DataFrame, years: YearRange = ARCHIVE_YEARS) -> DataFram
             F.when(~next_year.eqNullSafe(year + 1), "lost").alias("next_state"),
         )
     )
+    this_and_next = F.posexplode(F.array("state", "next_state")).alias("ahead", "state")
     states = (
-        active.select(
-            "country_code", "year", F.posexplode(F.array("state", "next_state")).alias("ahead", "state")
-        )
+        active.select("country_code", "year", this_and_next)
         .withColumn("year", year + F.col("ahead"))
         .where(F.col("state").isNotNull() & (year <= years.last))
     )

@@ -1,11 +1,14 @@
-"""Readings that Silver holds more than once, and that Gold therefore counts more than once."""
+"""Readings that Silver holds more than once, and what counting them all does to Gold."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugelake.elements import TRACKED
 from gaugelake.functions import rules
+from gaugelake.functions.arrays import array_count, array_sum
+from gaugelake.functions.units import WIDE_INTEGER, rounded_mean
 from gaugelake.operators.cleaning import READING_KEY
-from gaugelake.operators.series import DAYS_OF_MONTH, MONTH_KEY, is_day_in
+from gaugelake.operators.series import MONTH_KEY, day_bit, is_day_in, keep_days, pack_months
 from gaugelake.sinks.scratch import materialize
 from gaugelake.sources.tables import InputTables
 
@@ -19,33 +22,81 @@ def find_repeats(silver: DataFrame) -> DataFrame:
     """Return each station, day and element with several rows, their values and their sources.
 
     One distinct value means harmless copies; more mean that the reports conflict. Most days have
-    a single report, so a cheap count finds the others first, and only those are grouped by value
-    and source.
+    a single report, so a cheap first scan rules those out, and only the others are grouped.
     """
-    source = F.when(F.col("s_flag") != "", F.col("s_flag"))
     # As a written table the list is broadcast if it is small. Otherwise both sides are plainly
     # shuffled, and Spark splits the months of a station that floods the feed.
+    suspects = (
+        silver.join(materialize(_suspect_days(silver)), list(MONTH_KEY))
+        .where(is_day_in("suspect_days"))
+        .withColumn("source", F.nullif("s_flag", F.lit("")))
+    )
+    by_value, by_source = [*READING_KEY, "value"], [*READING_KEY, "source"]
     return (
-        silver.join(materialize(_repeated_days(silver)), list(MONTH_KEY))
-        .where(is_day_in("repeated_days"))
+        suspects.groupingSets([by_value, by_source], *READING_KEY, "value", "source")
+        .agg(F.count("*").alias("rows"))
         .groupBy(*READING_KEY)
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("value").alias("distinct_values"),
+            F.sum(F.when(rules.has_value(), F.col("rows"))).alias("row_count"),
+            F.count("value").alias("distinct_values"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
-            F.sort_array(F.collect_set(source)).alias("sources"),
+            F.sort_array(F.collect_list("source")).alias("sources"),
+        )
+        .where(F.col("row_count") > 1)
+    )
+
+
+def gold_mean_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show how far repeats and impossible values move the archive's yearly Gold means."""
+    return measure_mean_bias(InputTables(spark, tables_dir).silver())
+
+
+def measure_mean_bias(silver: DataFrame) -> DataFrame:
+    """Return each year's and element's mean as Gold takes it, and over plausible station days.
+
+    Gold weighs every row the same, so a shared station id or an unflagged -9999 can move it.
+    ``daily_mean`` counts each named station's day once and leaves out impossible values; ``bias``
+    is how far ``row_mean`` lies above it. All three are in degrees or millimetres, to two decimals.
+    """
+    months = pack_months(
+        silver.fillna({"station_id": ""}),
+        TRACKED,
+        F.count("*").alias("rows"),
+        F.sum("value").alias("value_sum"),
+    )
+    days = F.col("day_values")
+    record_count, station_days = F.sum("rows"), F.sum(array_count(days))
+    return (
+        keep_days(months, lambda value: (F.col("station_id") != "") & rules.is_plausible(value))
+        .groupBy("year", "element")
+        .agg(
+            record_count.alias("record_count"),
+            station_days.alias("station_days"),
+            _mean(F.col("value_sum"), record_count).alias("row_mean"),
+            _mean(array_sum(days), station_days).alias("daily_mean"),
         )
+        .withColumn("bias", F.round(F.col("row_mean") - F.col("daily_mean"), 2))
     )
 
 
-def _repeated_days(silver: DataFrame) -> DataFrame:
-    """Return the station months that have days with several reports, and those days as bits."""
-    bits = " | ".join(f"(int(count_if(day = {day}) > 1) << {day - 1})" for day in DAYS_OF_MONTH)
+def _suspect_days(silver: DataFrame) -> DataFrame:
+    """Return the station months with more reports than days, and as bits the days to look at.
+
+    Those are the days with an even number of reports if that accounts for all the surplus, as it
+    does unless some day has three or more. Otherwise they are all of the month's days.
+    """
+    reported = F.bit_or(day_bit())
+    evenly_reported = reported.bitwiseXOR(F.bit_xor(day_bit()))
+    surplus = F.count("*") - F.bit_count(reported)
+    suspect_days = F.when(surplus == F.bit_count(evenly_reported), evenly_reported)
     return (
         silver.where(rules.has_station())
-        .withColumn("day", F.dayofmonth("obs_date"))
         .groupBy(*MONTH_KEY)
-        .agg(F.expr(bits).alias("repeated_days"))
-        .where(F.col("repeated_days") != 0)
+        .agg(suspect_days.otherwise(reported).alias("suspect_days"))
+        .where(F.col("suspect_days") != 0)
     )
+
+
+def _mean(sums: Column, count: Column) -> Column:
+    return F.when(count > 0, rounded_mean(F.sum(sums.cast(WIDE_INTEGER)), count))

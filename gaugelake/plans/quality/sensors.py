@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugelake.elements import PLAUSIBLE_RANGE, TEMPERATURES, TMAX, TMIN, TRACKED
-from gaugelake.functions.dates import days_in_month
 from gaugelake.operators.series import SERIES_KEY, pack_months, station_days, unpack_days
 from gaugelake.operators.streaks import streaks
 from gaugelake.sources.tables import InputTables
 
 # A spike stands this many tenths of a degree above, or below, both adjacent days.
 SPIKE_TENTHS = 200
+SHORTEST_MONTH = 28
 
 
 def implausible_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,11 +59,11 @@ def find_stuck_sensors(silver: DataFrame, min_days: int = 7) -> DataFrame:
     """Return each stretch of at least ``min_days`` consecutive days with the same temperature."""
     index = F.col("day_index")
     repeats = F.col("value").isin(F.get("day_values", index - 1), F.get("day_values", index + 1))
-    borders_month = index.isin(0, days_in_month("year", "month") - 1)
+    may_border_month = (index == 0) | (index >= SHORTEST_MONTH - 1)
     # Most days differ from both their neighbours, and need not be sorted to rule them out.
     candidates = unpack_days(
         pack_months(silver, TEMPERATURES).repartition(*SERIES_KEY),
-        only=repeats | borders_month | (min_days <= 1),
+        only=repeats | may_border_month | (min_days <= 1),
     )
     runs = streaks(candidates, [*SERIES_KEY, "value"], min_days)
     return runs.withColumn("temp_c", F.col("value") / 10).drop("value")

@@ -5,5 +5,6 @@ WITH steps AS (
 )
 SELECT station_id, element, obs_date, value / 10 AS temp_c, false AS is_filled FROM steps
 UNION ALL
-SELECT station_id, element, obs_date + k::INT, (value * (span - k) + next_value * k) / span / 10, true
+SELECT station_id, element, obs_date + k::INT,
+       (value * (span - k) + next_value * k) / span / 10, true
 FROM (SELECT *, unnest(range(1, span)) AS k FROM steps WHERE span <= 4)

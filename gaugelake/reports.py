@@ -5,9 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugelake.jobs import audit, corrections, gold, quarantine, replay
-from gaugelake.plans.climate import countries, extremes, indices, maps, summaries, trends
+from gaugelake.plans.climate import (
+    countries,
+    extremes,
+    hazards,
+    indices,
+    maps,
+    seasons,
+    summaries,
+    trends,
+)
 from gaugelake.plans.estimates import distributions, stations
-from gaugelake.plans.feed import deliveries, profile, volume
+from gaugelake.plans.feed import deliveries, duplicates, profile, volume
 from gaugelake.plans.models import (
     breaks,
     forecast,
@@ -17,7 +26,7 @@ from gaugelake.plans.models import (
     screening,
     zones,
 )
-from gaugelake.plans.network import proximity, records
+from gaugelake.plans.network import proximity, records, register
 from gaugelake.plans.quality import gap_fill, neighbour_check, repeats, sensors
 from gaugelake.streaming import ingest, monitoring, precipitation, readings
 
@@ -35,6 +44,7 @@ TOPICS: dict[str, tuple[Report, ...]] = {
     ),
     "feed": (
         deliveries.misrouted_file_report,
+        duplicates.duplicate_file_report,
         deliveries.delivery_diff,
         deliveries.arrival_delay_profile,
         profile.bronze_column_profile,
@@ -43,13 +53,15 @@ TOPICS: dict[str, tuple[Report, ...]] = {
     ),
     "quality": (
         repeats.repeated_observations,
+        repeats.gold_mean_bias,
         sensors.implausible_values,
         sensors.stuck_sensor_runs,
         neighbour_check.neighbour_outliers,
         gap_fill.temperature_gap_fill,
     ),
     "network": (
-        records.station_registry_check,
+        register.station_registry_check,
+        register.station_id_repairs,
         records.station_completeness,
         records.station_reporting_gaps,
         records.station_network_churn,
@@ -71,7 +83,10 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         extremes.heat_waves,
         indices.annual_precipitation_indices,
         indices.annual_temperature_indices,
-        indices.snow_seasons,
+        seasons.snow_seasons,
+        seasons.frost_free_seasons,
+        hazards.drought_index,
+        hazards.rainfall_return_levels,
     ),
     "estimates": (
         stations.approx_station_coverage,
@@ -101,3 +116,6 @@ TOPICS: dict[str, tuple[Report, ...]] = {
 }
 
 REPORTS = {report.__name__: report for reports in TOPICS.values() for report in reports}
+
+# These also take a ``work_path``, under which they resume where they last stopped.
+STREAMS = {stream.__name__: stream for stream in TOPICS["streams"]}

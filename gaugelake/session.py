@@ -19,13 +19,14 @@ TUNING = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Jobs run unattended. They need neither Spark's web page nor a note of the Python line behind
+# every expression, which takes longer than building the expression does.
+UNATTENDED = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
 
-def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with ``TUNING`` applied wherever the cluster and ``settings`` are silent.
 
-    Jobs run unattended, so Spark's web page stays off unless ``settings`` turns it on.
-    """
-    chosen = {"spark.ui.enabled": "false", **(settings or {})}
+def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session with ``TUNING`` applied wherever the cluster and ``settings`` are silent."""
+    chosen = {**UNATTENDED, **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
     for name, value in TUNING.items():
         if spark.conf.get(name, None) is None:

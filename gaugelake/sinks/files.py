@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -8,16 +10,16 @@ class FileSystem:
     """The Hadoop file system that holds ``path``, be it HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.hadoop = self.hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         """Tell whether a file or folder exists."""
-        return self._fs.exists(self._path(path))
+        return self.hadoop.exists(self.hadoop_path(path))
 
     def qualified(self, path: str) -> str:
         """Return ``path`` with its scheme and authority, the way ``glob`` spells it."""
-        return self._fs.makeQualified(self._path(path)).toString()
+        return self.hadoop.makeQualified(self.hadoop_path(path)).toString()
 
     def glob(self, pattern: str) -> list[str]:
         """Return the paths that match ``pattern``, sorted."""
@@ -25,11 +27,12 @@ class FileSystem:
 
     def size(self, pattern: str) -> int:
         """Return the bytes stored in and under the paths that match ``pattern``."""
-        return sum(self._fs.getContentSummary(path).getLength() for path in self._matches(pattern))
+        summaries = map(self.hadoop.getContentSummary, self._matches(pattern))
+        return sum(summary.getLength() for summary in summaries)
 
     def read_text(self, path: str) -> str:
         """Return the content of a small text file."""
-        stream = self._fs.open(self._path(path))
+        stream = self.hadoop.open(self.hadoop_path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -37,7 +40,7 @@ class FileSystem:
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small text file."""
-        stream = self._fs.create(self._path(path), True)
+        stream = self.hadoop.create(self.hadoop_path(path), True)
         try:
             stream.write(text.encode())
         finally:
@@ -45,21 +48,33 @@ class FileSystem:
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents if they are missing."""
-        self._fs.mkdirs(self._path(path))
+        self.hadoop.mkdirs(self.hadoop_path(path))
 
     def move(self, source: str, target: str) -> None:
         """Give a file a new path, which must be free."""
-        self._fs.mkdirs(self._path(target).getParent())
-        if not self._fs.rename(self._path(source), self._path(target)):
+        self.hadoop.mkdirs(self.hadoop_path(target).getParent())
+        if not self.hadoop.rename(self.hadoop_path(source), self.hadoop_path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def remove_own(self, path: str) -> None:
-        """Remove a working file or folder that the caller itself made during this run."""
-        self._fs.delete(self._path(path), True)
+    def _matches(self, pattern: str) -> list[JavaObject]:
+        statuses = self.hadoop.globStatus(self.hadoop_path(pattern)) or ()
+        return [status.getPath() for status in statuses]
+
 
-    def remove_own_on_exit(self, path: str) -> None:
-        """Like ``remove_own``, but only once the application ends."""
-        self._fs.deleteOnExit(self._path(path))
+class WorkPath:
+    """A new path under ``parent`` for a working file or folder of this run.
 
-    def _matches(self, pattern: str) -> list[JavaObject]:
-        return [status.getPath() for status in self._fs.globStatus(self._path(pattern)) or ()]
+    Its name is random, so nothing else can lie there. No other kind of path is ever removed.
+    """
+
+    def __init__(self, files: FileSystem, parent: str, label: str) -> None:
+        self._files = files
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        """Remove what was written there."""
+        self._files.hadoop.delete(self._files.hadoop_path(self.path), True)
+
+    def remove_on_exit(self) -> None:
+        """Like ``remove``, but only once the application ends."""
+        self._files.hadoop.deleteOnExit(self._files.hadoop_path(self.path))

@@ -1,4 +1,4 @@
-"""Notes of the writes to a table that began but did not finish.
+"""Notes of the partitions of a table that may be incomplete.
 
 Spark publishes a write folder by folder, and on an object store file by file, so a job that is
 stopped can leave part of a month behind. The note that it leaves as well tells the next run not to
@@ -6,21 +6,20 @@ trust that month, and where a complete copy of its rows lies if the write had ma
 """
 
 import json
-import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from gaugelake.sinks.files import FileSystem
+from gaugelake.sinks.files import FileSystem, WorkPath
 
 # The values of a table's partition columns, such as (2020, 1); () for an unpartitioned table.
 Partition = tuple[int, ...]
 
 
-class UnfinishedWrite(NamedTuple):
-    """One note: its file, the partitions in doubt, and the copy of their rows, if any."""
+class Note(NamedTuple):
+    """A note's file, the partitions in doubt, and the complete copy of their rows, if any."""
 
-    note_path: str
+    path: str
     partitions: frozenset[Partition]
     copy_path: str | None
 
@@ -32,37 +31,46 @@ class Journal:
         self._files = files
         self.path = path
 
-    def new_path(self) -> str:
-        """Return an unused path in the journal, on storage as durable as the table's."""
-        return f"{self.path}/{uuid.uuid4().hex}"
+    def work_path(self, label: str) -> WorkPath:
+        """Return a new path in the journal, on storage as durable as the table's."""
+        return WorkPath(self._files, self.path, label)
 
-    def unfinished(self) -> list[UnfinishedWrite]:
-        """Return the stopped writes whose partitions have not been written anew since."""
-        notes = map(self._load, self._files.glob(f"{self.path}/*.json"))
+    def open_notes(self) -> list[Note]:
+        """Return the notes whose partitions have not all been written anew since."""
+        notes = map(self._load, self._files.glob(f"{self.path}/note-*"))
         return [note for note in notes if note.partitions]
 
+    def in_doubt(self) -> set[Partition]:
+        """Return the partitions that may be incomplete."""
+        return {partition for note in self.open_notes() for partition in note.partitions}
+
+    def doubt(self, partitions: Collection[Partition], copy_path: str | None = None) -> WorkPath:
+        """Hold ``partitions`` in doubt until they are settled or the returned note is removed."""
+        note_file = self.work_path("note")
+        self._save(Note(note_file.path, frozenset(partitions), copy_path))
+        return note_file
+
     @contextmanager
     def writing(
         self, partitions: Collection[Partition], copy_path: str | None = None
     ) -> Iterator[None]:
         """Hold ``partitions`` in doubt during a block, and beyond it if the block fails."""
-        note = UnfinishedWrite(f"{self.new_path()}.json", frozenset(partitions), copy_path)
-        self._save(note)
+        note_file = self.doubt(partitions, copy_path)
         yield
-        self._files.remove_own(note.note_path)
+        note_file.remove()
 
     def settle(self, partitions: Collection[Partition]) -> None:
-        """Strike completely written ``partitions`` from the notes of stopped writes."""
-        for note in self.unfinished():
+        """Strike completely written ``partitions`` from all notes."""
+        for note in self.open_notes():
             if not note.partitions.isdisjoint(partitions):
                 self._save(note._replace(partitions=note.partitions.difference(partitions)))
 
-    def _save(self, note: UnfinishedWrite) -> None:
+    def _save(self, note: Note) -> None:
         content = {"partitions": sorted(note.partitions), "copy_path": note.copy_path}
-        self._files.write_text(note.note_path, json.dumps(content))
+        self._files.write_text(note.path, json.dumps(content))
 
-    def _load(self, note_path: str) -> UnfinishedWrite:
+    def _load(self, path: str) -> Note:
         # A note is empty if its job was stopped while saving it, before touching the table.
-        content = json.loads(self._files.read_text(note_path) or "{}")
+        content = json.loads(self._files.read_text(path) or "{}")
         partitions = frozenset(map(tuple, content.get("partitions", ())))
-        return UnfinishedWrite(note_path, partitions, content.get("copy_path"))
+        return Note(path, partitions, content.get("copy_path"))

@@ -1,18 +1,17 @@
 """Working folders in the shared checkpoint directory, which outlive any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugelake.sinks.files import FileSystem
+from gaugelake.sinks.files import FileSystem, WorkPath
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return a new, unused path under ``spark.checkpoint.dir``."""
-    return f"{_shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return _work_path(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -22,10 +21,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     size: estimated sizes would multiply with every join of an iterative algorithm.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "intermediate")
-    rows.write.parquet(path)
-    FileSystem(spark, path).remove_own_on_exit(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = _work_path(spark, "intermediate")
+    rows.write.parquet(table.path)
+    table.remove_on_exit()
+    return spark.read.schema(rows.schema).parquet(table.path)
 
 
 @contextmanager
@@ -38,6 +37,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _work_path(spark: SparkSession, label: str) -> WorkPath:
+    root = _shared_root(spark)
+    return WorkPath(FileSystem(spark, root), root, label)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -27,7 +27,8 @@ Layout = Callable[[DataFrame], DataFrame]
 class ParquetTable:
     """Plain Parquet that any engine can read, written by one job at a time.
 
-    ``partition_by`` names integer columns with few values, such as year and month.
+    ``partition_by`` names integer columns with few values, such as year and month. Old rows only
+    ever go by Spark's own overwrite of the partition that holds them.
     """
 
     spark: SparkSession
@@ -54,7 +55,7 @@ class ParquetTable:
         Leading values select all below them: ``(2020,)`` is a year of a table stored by month.
         A partition or table that does not exist has no rows.
         """
-        folders = [self.folder(partition) for partition in self._stored(partitions)]
+        folders = [self.folder(partition) for partition in sorted(self.stored(partitions))]
         if not folders:
             return from_records(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -65,6 +66,10 @@ class ParquetTable:
         levels = (f"{name}={value}" for name, value in zip(self.partition_by, partition))
         return posixpath.join(self.path, *levels)
 
+    def stored(self, partitions: Collection[Partition]) -> set[Partition]:
+        """Return those of ``partitions`` that have a folder."""
+        return {partition for partition in partitions if self.files.exists(self.folder(partition))}
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """Return the partitions that ``rows`` belong to, in order."""
         return sorted(map(tuple, rows.select(*self.partition_by).distinct().collect()))
@@ -76,8 +81,7 @@ class ParquetTable:
 
     def is_intact(self, partition: Partition = ()) -> bool:
         """Tell whether a partition exists and was not left behind by a stopped write."""
-        in_doubt = any(partition in write.partitions for write in self.journal.unfinished())
-        return not in_doubt and self.files.exists(self.folder(partition))
+        return bool(self.stored([partition]) - self.journal.in_doubt())
 
     def is_loaded(self, partition: Partition) -> bool:
         """Tell whether a partition is intact and has rows."""
@@ -103,7 +107,7 @@ class ParquetTable:
     def replace(
         self,
         rows: DataFrame,
-        partitions: Collection[Partition],
+        partitions: Collection[Partition] = WHOLE_TABLE,
         layout: Layout | None = None,
         keep_unwritten: bool = False,
     ) -> int:
@@ -112,24 +116,33 @@ class ParquetTable:
         Other partitions keep their files. One of ``partitions`` that receives no row is emptied,
         unless ``keep_unwritten`` is set. Use ``rewrite`` for rows computed from the table itself.
         """
+        self._check_complete(partitions)
         with self.journal.writing(partitions):
-            return self._overwrite(rows, () if keep_unwritten else partitions, layout)
+            return self._overwrite(rows, partitions, layout, keep_unwritten)
+
+    def replace_covered(self, rows: DataFrame) -> int:
+        """Like ``replace``, for whichever partitions ``rows`` turn out to belong to."""
+        return self._overwrite(rows, partitions=())
 
     def rewrite(
-        self, rows: DataFrame, partitions: Collection[Partition], layout: Layout | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[Partition] = WHOLE_TABLE,
+        layout: Layout | None = None,
     ) -> int:
         """Like ``replace``, for ``rows`` that are computed from the partitions they replace.
 
         A stop halfway would destroy the only source of such rows. They are therefore copied aside
         first, and ``recover`` can finish the write from the copy.
         """
-        if not self._stored(partitions):
+        self._check_complete(partitions)
+        if not self.stored(partitions):
             return self.replace(rows, partitions, layout)
-        copy_path = self.journal.new_path()
-        rows.select(*self.schema.names).write.parquet(copy_path)
-        with self.journal.writing(partitions, copy_path):
-            row_count = self._overwrite(self._read_copy(copy_path), partitions, layout)
-        self.files.remove_own(copy_path)
+        copy = self.journal.work_path("copy")
+        rows.select(*self.schema.names).write.parquet(copy.path)
+        with self.journal.writing(partitions, copy.path):
+            row_count = self._overwrite(self._read_copy(copy.path), partitions, layout)
+        copy.remove()
         return row_count
 
     def merge(self, keys: DataFrame, rows: DataFrame, on: Sequence[str]) -> list[Partition]:
@@ -146,16 +159,20 @@ class ParquetTable:
         return partitions
 
     def recover(self) -> None:
-        """Finish any stopped ``rewrite``. A job calls this before it reads rows to change them."""
-        for write in self.journal.unfinished():
-            if write.copy_path is None:
+        """Finish any stopped ``rewrite``. A job calls this before it relies on the stored rows."""
+        for note in self.journal.open_notes():
+            if note.copy_path is None:
                 continue
-            rows = self._read_copy(write.copy_path).where(self.is_in(write.partitions))
-            self._overwrite(rows, write.partitions, None)
-            log.warning("finished a stopped rewrite; %s is no longer needed", write.copy_path)
+            rows = self._read_copy(note.copy_path).where(self.is_in(note.partitions))
+            self._overwrite(rows, note.partitions)
+            log.warning("finished a stopped rewrite; %s is no longer needed", note.copy_path)
 
     def _overwrite(
-        self, rows: DataFrame, to_clear: Collection[Partition], layout: Layout | None
+        self,
+        rows: DataFrame,
+        partitions: Collection[Partition],
+        layout: Layout | None = None,
+        keep_unwritten: bool = False,
     ) -> int:
         # Observed after the shuffle, where Spark counts each task once however often it is retried.
         observation = Observation()
@@ -169,16 +186,23 @@ class ParquetTable:
 
         figures = observation.get
         written = set(map(tuple, figures["partitions"]))
-        if self.partition_by:
-            # A dynamic overwrite leaves a partition alone if no row goes there.
-            nothing = self.read([]).drop(*self.partition_by)
-            for partition in self._stored(set(to_clear) - written):
-                nothing.write.parquet(self.folder(partition), "overwrite", compression="snappy")
-        self.journal.settle(written.union(to_clear))
+        # A dynamic overwrite leaves a partition alone if no row goes there.
+        passed_over = self.stored(set(partitions) - written) if self.partition_by else set()
+        if keep_unwritten:
+            self.journal.settle(written.union(partitions) - passed_over)
+        else:
+            self._empty(passed_over)
+            self.journal.settle(written.union(partitions))
         return figures["rows"]
 
+    def _empty(self, partitions: Collection[Partition]) -> None:
+        for partition in partitions:
+            nothing = self.read([]).drop(*self.partition_by)
+            nothing.write.parquet(self.folder(partition), "overwrite", compression="snappy")
+
     def _read_copy(self, copy_path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(copy_path)
 
-    def _stored(self, partitions: Collection[Partition]) -> list[Partition]:
-        return [each for each in sorted(set(partitions)) if self.files.exists(self.folder(each))]
+    def _check_complete(self, partitions: Collection[Partition]) -> None:
+        if any(len(partition) != len(self.partition_by) for partition in partitions):
+            raise ValueError(f"a write must name each partition by {self.partition_by}")

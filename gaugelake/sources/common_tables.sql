@@ -17,6 +17,12 @@ daily AS (
     SELECT station_id, country_code, element, obs_date, year, month, max(value)::BIGINT AS value
     FROM silver WHERE station_id IS NOT NULL GROUP BY ALL
 ),
+plausible AS (
+    SELECT * FROM daily
+    WHERE CASE element WHEN 'PRCP' THEN value BETWEEN 0 AND 20000
+                       WHEN 'SNOW' THEN value BETWEEN 0 AND 2500
+                       ELSE value BETWEEN -900 AND 600 END
+),
 monthly AS (
     SELECT station_id, element, year, month,
            sum(value) AS value_sum, count(*) AS day_count, sum(value) / (10 * count(*)) AS mean_c
@@ -50,6 +56,7 @@ landed AS (
 placed AS (
     SELECT station_id, latitude, longitude FROM stations
     WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+      AND isfinite(latitude + longitude)
 ),
 station_distances AS (
     SELECT a.station_id, b.station_id AS neighbour_id,

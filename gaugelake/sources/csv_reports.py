@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gaugelake.functions.evaluation import once_per_row
 from gaugelake.periods import Month
 from gaugelake.schemas import BRONZE
+from gaugelake.sinks.files import FileSystem
 
 # A quote inside a quoted field is doubled; a backslash is an ordinary character.
 CSV_DIALECT = {"quote": '"', "escape": '"'}
@@ -65,6 +66,13 @@ def month_folder_path(landing_path: str, month: Month) -> str:
     return f"{landing_path.rstrip('/')}/{month.year:04d}/{month.month:02d}"
 
 
+def delivered_months(spark: SparkSession, landing_path: str) -> list[Month]:
+    """Return the months that have a folder in the landing zone, in calendar order."""
+    pattern = f"{landing_path.rstrip('/')}/[1-9][0-9][0-9][0-9]/{{0[1-9],1[0-2]}}"
+    folders = FileSystem(spark, landing_path).glob(pattern)
+    return [Month(*map(int, folder.split("/")[-2:])) for folder in folders]
+
+
 def _report(text: Column) -> Column:
     without_extras = F.regexp_replace(text, _EIGHT_FIELDS_AND_REST, "$1")
     options = {

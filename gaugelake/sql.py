@@ -16,11 +16,20 @@ def statement_for(query: Callable) -> str:
     return with_common_tables(select_for(query))
 
 
+def has_statement(query: Callable) -> bool:
+    """Tell whether SQL can state a query's result. It cannot for estimates and most models."""
+    return _sql_file(query).exists()
+
+
 def select_for(query: Callable) -> str:
     """Return the text of the ``.sql`` file that lies beside a query function and has its name."""
-    return Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql").read_text("utf-8")
+    return _sql_file(query).read_text("utf-8")
 
 
 def with_common_tables(select: str) -> str:
     """Make ``silver``, ``landed``, ``daily`` and the other common tables known to ``select``."""
     return f"{_COMMON_TABLES.read_text('utf-8')}\nSELECT * FROM (\n{select}\n)"
+
+
+def _sql_file(query: Callable) -> Path:
+    return Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugelake.functions import rules
-from gaugelake.operators.cleaning import clean_reports, silver_columns
+from gaugelake.operators.cleaning import silver_columns, with_dates
 from gaugelake.operators.landing import landed_reports
 from gaugelake.schemas import DATE, INT, STRING, schema
 from gaugelake.sinks.lakehouse import SERIES_ORDER, silver_table
@@ -29,8 +29,8 @@ def start_silver_stream(
 
     The rules are those of the monthly load: only clean rows dated in their folder's month stay.
     """
-    reports = clean_reports(stream_reports(spark, landing_path, batch_bytes))
-    rows = silver_columns(reports.where(rules.in_own_folder()))
+    reports = with_dates(stream_reports(spark, landing_path, batch_bytes))
+    rows = silver_columns(reports.where(rules.is_clean() & rules.in_own_folder()))
     return state.for_each_batch(rows, AppendOnce(silver_table(spark, silver_path), state))
 
 
@@ -42,7 +42,9 @@ def stream_distinct_observations(
     return _distinct_readings(spark, table_path).read().drop(*BY_MONTH)
 
 
-def start_distinct_readings(lines: DataFrame, table_path: str, state: StreamState) -> StreamingQuery:
+def start_distinct_readings(
+    lines: DataFrame, table_path: str, state: StreamState
+) -> StreamingQuery:
     """Append each distinct station, day, element and value when it is first seen.
 
     A copy can come at any time, so no reading may ever be forgotten. The stored table is that

@@ -14,7 +14,7 @@ from gaugelake.operators.series import MONTH_KEY, SERIES_KEY, day_bit
 from gaugelake.periods import FEED_YEARS, YearRange
 from gaugelake.schemas import BIGINT, BOOLEAN, DATE, INT, STRING, schema
 from gaugelake.sinks.scratch import cached
-from gaugelake.sinks.table import BY_MONTH, WHOLE_TABLE, ParquetTable
+from gaugelake.sinks.table import BY_MONTH, ParquetTable
 from gaugelake.sources.tables import InputTables
 from gaugelake.streaming.runner import AppendOnce, StreamState, catch_up
 
@@ -97,7 +97,7 @@ def start_record_alerts(
     """
     records = ParquetTable(lines.sparkSession, f"{state.path}/records", RECORDS)
     if not records.is_intact():
-        records.replace(_station_records(history), WHOLE_TABLE)
+        records.replace(_station_records(history))
     alerts = (
         landed_reports(lines)
         .where(rules.is_clean() & rules.in_years(years))

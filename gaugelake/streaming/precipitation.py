@@ -17,7 +17,7 @@ from gaugelake.periods import FEED_YEARS, YearRange
 from gaugelake.schemas import BIGINT, DATE, DOUBLE, INT, STRING, schema
 from gaugelake.sinks.lakehouse import gold_table
 from gaugelake.sinks.scratch import cached
-from gaugelake.sinks.table import BY_MONTH, WHOLE_TABLE, ParquetTable
+from gaugelake.sinks.table import BY_MONTH, ParquetTable
 from gaugelake.streaming.runner import AppendOnce, StreamState, catch_up, station_bucket
 
 DELIVERY_TOTALS = schema(
@@ -44,7 +44,9 @@ def stream_gold_precipitation(
     return gold_table(spark, gold_path, "monthly_precipitation").read()
 
 
-def start_gold_precipitation(lines: DataFrame, gold_path: str, state: StreamState) -> StreamingQuery:
+def start_gold_precipitation(
+    lines: DataFrame, gold_path: str, state: StreamState
+) -> StreamingQuery:
     """Keep Gold's ``monthly_precipitation`` current for the months that land; others stay.
 
     Only a month's highest delivery counts, from its first line on and even if none is clean.
@@ -61,7 +63,7 @@ def start_gold_precipitation(lines: DataFrame, gold_path: str, state: StreamStat
         gold.recover()
         other_months = gold.read().where(~ledger.is_in(months))
         updated = monthly_precipitation(_highest_delivery(ledger.read(months)))
-        gold.rewrite(other_months.unionByName(updated), WHOLE_TABLE)
+        gold.rewrite(other_months.unionByName(updated))
 
     return state.for_each_batch(lines, update_months)
 
@@ -106,7 +108,8 @@ def start_wet_spells(
         )
         table.replace(spells, buckets)
 
-    return state.for_each_batch(wet_reports.select("station_id", "obs_date", "value"), update_spells)
+    readings = wet_reports.select("station_id", "obs_date", "value")
+    return state.for_each_batch(readings, update_spells)
 
 
 def _delivery_totals(lines: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Current readings per station: the latest of each element, and each day's pair of temperatures.
 
 Both are streaming aggregations with a state of fixed size per key. Reports are combined before the
-shuffle, so a station that floods the feed costs no more than another, and only the keys that a batch
-changes are merged into the stored table.
+shuffle, so a station that floods the feed costs no more than another, and only the keys that a
+batch changes are merged into the stored table.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

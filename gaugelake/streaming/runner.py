@@ -1,5 +1,6 @@
 """Starting a stream, and writing its batches so that a repeated batch does no harm."""
 
+import posixpath
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gaugelake.sinks.files import FileSystem
+from gaugelake.sinks.files import FileSystem, WorkPath
 from gaugelake.sinks.scratch import scratch_path
 from gaugelake.sinks.table import ParquetTable
 from gaugelake.sources.tables import InputTables
@@ -75,29 +76,30 @@ class AppendOnce:
 
     def __init__(self, table: ParquetTable, state: StreamState) -> None:
         self._table = table
-        self._staging_path = f"{table.journal.path}/stream-{state.identity(table.spark)}"
-        self._own_folder: str | None = None
+        self._stream_id = state.identity(table.spark)
+        self._last_staged: WorkPath | None = None
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         table, files = self._table, self._table.files
         table.recover()
-        folder = f"{self._staging_path}/{batch_id}"
-        if not files.exists(f"{folder}/_SEALED"):
-            self._stage(rows, folder)
+        label = f"stream-{self._stream_id}-batch-{batch_id}"
+        seals = files.glob(f"{table.journal.path}/{label}-*/_SEALED")
+        folder = posixpath.dirname(seals[0]) if seals else self._stage(rows, label)
         for staged in files.glob(folder + "/*" * len(table.partition_by) + "/part-*"):
             target = table.path + staged.removeprefix(folder)
             if not files.exists(target):
                 files.move(staged, target)
 
-    def _stage(self, rows: DataFrame, folder: str) -> None:
+    def _stage(self, rows: DataFrame, label: str) -> str:
         table = self._table
         # The previous batch is committed by now, so its seal will not be asked for again.
-        if self._own_folder:
-            table.files.remove_own(self._own_folder)
-        writer = table.writer(table.balanced(rows)).option("partitionOverwriteMode", "static")
-        writer.parquet(folder, mode="overwrite")
+        if self._last_staged:
+            self._last_staged.remove()
+        self._last_staged = table.journal.work_path(label)
+        folder = self._last_staged.path
+        table.writer(table.balanced(rows)).parquet(folder)
         table.files.write_text(f"{folder}/_SEALED", "")
-        self._own_folder = folder
+        return folder
 
 
 def catch_up(

@@ -1,8 +1,10 @@
-WITH halves AS (
-    SELECT station_id, obs_date, element, max(value) / 10 AS c, min(arrival_date) AS arrived_on
-    FROM landed WHERE is_clean AND delivery = 1 AND year = 2020 GROUP BY ALL
+WITH highest AS (
+    SELECT station_id, obs_date, element, max(value)::BIGINT AS value, min(arrival_date) AS seen_on
+    FROM landed WHERE delivery = 1 AND is_clean AND station_id IS NOT NULL AND year = 2020
+    GROUP BY ALL
 )
-SELECT station_id, obs_date, high.c AS tmax_c, low.c AS tmin_c, (high.c + low.c) / 2 AS tmean_c,
-       high.c - low.c AS range_c, greatest(high.arrived_on, low.arrived_on) AS paired_on
-FROM halves high JOIN halves low USING (station_id, obs_date)
+SELECT station_id, obs_date, high.value / 10 AS tmax_c, low.value / 10 AS tmin_c,
+       (high.value + low.value) / 20 AS tmean_c, (high.value - low.value) / 10 AS range_c,
+       greatest(high.seen_on, low.seen_on) AS paired_on
+FROM highest high JOIN highest low USING (station_id, obs_date)
 WHERE high.element = 'TMAX' AND low.element = 'TMIN'

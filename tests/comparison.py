@@ -1,12 +1,15 @@
 """Comparing Spark results with DuckDB's."""
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
-TABLES = ("bronze_observations", "landing_lines", "stations", "countries", "run_requests")
+from tests.made_up import TABLE_SCHEMAS
 
 SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -22,8 +25,8 @@ SPARK_TYPES = {
 
 def run_sql(statement: str, tables_dir: str) -> list[tuple]:
     """Run a statement in DuckDB over the tables in a folder."""
-    with duckdb.connect() as connection:
-        for table in TABLES:
+    with duckdb.connect(config={"threads": 2}) as connection:
+        for table in TABLE_SCHEMAS:
             path = Path(tables_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
@@ -44,12 +47,30 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: float = 1e-9) -> None:
-    """Assert the same rows, each as often, with floats equal within ``tolerance``."""
-    for got, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order)):
+    """Assert that sorted rows are those expected, each as often, floats within ``tolerance``."""
+    for got, wanted in zip(actual, sorted(expected, key=_order)):
         if got != wanted:
             is_same = all(_is_close(a, b, tolerance) for a, b in zip(got, wanted, strict=True))
             assert is_same, f"got {got}, expected {wanted}"
-    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+    assert len(actual) == len(expected)
+
+
+def side_by_side(
+    request: pytest.FixtureRequest, check: Callable[[str], None]
+) -> Iterator[dict[str, Future]]:
+    """Start ``check(name)`` for every selected test that uses the calling fixture.
+
+    A test query is too small to keep Spark busy, so several at once take little longer than one.
+    """
+    tests = (
+        test
+        for test in request.session.items
+        if test.module is request.module and request.fixturename in test.fixturenames
+    )
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    threads = ThreadPoolExecutor(max_workers=5)
+    yield {name: threads.submit(check, name) for name in names}
+    threads.shutdown(cancel_futures=True)
 
 
 def _is_close(got: object, wanted: object, tolerance: float) -> bool:
