@@ -106,6 +106,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "current-values": corrections.silver_correction_upsert,
     "audit-cleaning": audit.cleaning_audit,
     "reconcile": reconcile,
+    "check-gold": audit.compare_with_gold,
     "stream-silver": stream_silver,
     "stream-table": stream_table,
     "report": report,
@@ -128,7 +129,7 @@ OPTIONS = {
     "year_start": {"type": int, "help": "first year (default %(default)s)"},
     "year_end": {"type": int, "help": "last year (default %(default)s)"},
     "year": {"type": int, "help": "year of the delivered month"},
-    "month": {"type": int, "help": "the delivered month, 1 to 12"},
+    "month": {"type": int, "choices": range(1, 13), "metavar": "MONTH", "help": "1 to 12"},
     "changed_months": {"type": Month.parse, "nargs": "+", "help": "months written as YYYY-MM"},
     "reprocess": {"action": "store_true", "help": "replace the month even if it is loaded"},
     "retry_seconds": {"type": float, "help": "wait before the first retry (default %(default)s)"},

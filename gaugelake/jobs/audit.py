@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions import rules
 from gaugelake.functions.units import rounded_quotient
+from gaugelake.jobs.gold import read_all_gold
 from gaugelake.operators.cleaning import dated_in, with_dates
+from gaugelake.operators.gold import totals_by
 from gaugelake.periods import ARCHIVE_YEARS, YearRange
 from gaugelake.sinks.lakehouse import gold_table, silver_table
 from gaugelake.sinks.scratch import scratch_path
@@ -72,6 +74,25 @@ def silver_checksums(silver: DataFrame, by: tuple[str, ...] = (*BY_MONTH, "eleme
     )
 
 
+def compare_with_gold(spark: SparkSession, silver_path: str, gold_path: str) -> DataFrame:
+    """Return Silver's rows and value sum per year and element, beside the rows that Gold counts.
+
+    After a complete run the two counts are equal. This check needs no raw files.
+    """
+    keys = ["year", "element"]
+    silver = totals_by(silver_table(spark, silver_path).read(), keys)
+    return (
+        silver.unionByName(read_all_gold(spark, gold_path), allowMissingColumns=True)
+        .where(rules.is_element())
+        .groupBy(*keys)
+        .agg(
+            _total("row_count").alias("silver_rows"),
+            _total("value_sum").alias("value_sum"),
+            _total("record_count").alias("gold_records"),
+        )
+    )
+
+
 def reconcile_layers(
     bronze: DataFrame, silver_path: str, gold_path: str, years: YearRange = ARCHIVE_YEARS
 ) -> DataFrame:

@@ -64,7 +64,7 @@ def count_registered_rows(spark: SparkSession, database: str, month: Month) -> D
 def _register(name: str, table: ParquetTable) -> None:
     spark = table.spark
     location = table.files.qualified(table.path)
-    if not table.files.exists(location):
+    if not table.exists():
         raise FileNotFoundError(f"cannot register {name}: {location} does not exist")
 
     if not spark.catalog.tableExists(name):

@@ -10,7 +10,7 @@ from gaugelake.functions import rules
 from gaugelake.operators.cleaning import READING_KEY
 from gaugelake.operators.landing import ARRIVAL_ORDER, landed_reports
 from gaugelake.operators.series import pack_months, unpack_days
-from gaugelake.periods import ALL_YEARS, Month, YearRange
+from gaugelake.periods import ALL_YEARS, ARCHIVE_YEARS, Month, YearRange
 from gaugelake.schemas import BIGINT, DATE, INT, STRING, schema
 from gaugelake.sinks.lakehouse import SERIES_ORDER
 from gaugelake.sinks.scratch import cached, scratch_path
@@ -33,12 +33,17 @@ CURRENT_VALUES = schema(
 def silver_correction_upsert(
     spark: SparkSession, tables_dir: str, table_path: str | None = None
 ) -> DataFrame:
-    """Start the table from the archive, apply the landing zone's corrections, and return it."""
+    """Apply the landing zone's corrections to the table, and return it.
+
+    A table that does not exist yet, or whose start was stopped, is first filled from the archive.
+    """
     tables = InputTables(spark, tables_dir)
-    table_path = table_path or scratch_path(spark, "current-values")
-    start_current_values(tables.silver(), table_path)
-    apply_corrections(tables.landing_lines(), table_path)
-    return current_values_table(spark, table_path).read().drop(*BY_MONTH)
+    table = current_values_table(spark, table_path or scratch_path(spark, "current-values"))
+    table.recover()
+    if table.journal.in_doubt() or table.read().isEmpty():
+        start_current_values(tables.silver(), table.path)
+    apply_corrections(tables.landing_lines(), table.path)
+    return table.read().drop(*BY_MONTH)
 
 
 def current_values_table(spark: SparkSession, table_path: str) -> ParquetTable:
@@ -46,11 +51,14 @@ def current_values_table(spark: SparkSession, table_path: str) -> ParquetTable:
     return ParquetTable(spark, table_path, CURRENT_VALUES, BY_MONTH, SERIES_ORDER)
 
 
-def start_current_values(silver: DataFrame, table_path: str) -> int:
-    """Fill the months that Silver rows cover with each key's highest value; return the rows."""
-    highest = unpack_days(pack_months(silver.where(F.col("station_id") != ""), TRACKED))
+def start_current_values(
+    silver: DataFrame, table_path: str, years: YearRange = ARCHIVE_YEARS
+) -> int:
+    """Fill ``years`` with each key's highest value in Silver, and return the rows written."""
+    named = silver.where((F.col("station_id") != "") & rules.in_years(years))
+    highest = unpack_days(pack_months(named, TRACKED))
     rows = highest.withColumn("source_file_id", F.lit(None).cast(BIGINT))
-    return current_values_table(silver.sparkSession, table_path).replace_covered(rows)
+    return current_values_table(silver.sparkSession, table_path).replace(rows, years.months())
 
 
 def apply_corrections(

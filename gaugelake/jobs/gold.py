@@ -163,7 +163,7 @@ def _write_from_archive(
 
 def _silver(spark: SparkSession, silver_path: str) -> ParquetTable:
     silver = silver_table(spark, silver_path)
-    if not silver.files.exists(silver_path):
+    if not silver.exists():
         raise FileNotFoundError(f"no Silver table at {silver_path}; Gold is left as it was")
     silver.recover()
     if in_doubt := sorted(silver.journal.in_doubt()):

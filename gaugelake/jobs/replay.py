@@ -102,16 +102,18 @@ def _with_offers(run_requests: DataFrame, landing_lines: DataFrame) -> DataFrame
         & (F.col("month") == folder_month)
         & (F.col("arrived_at") <= F.col("requested_at"))
     )
-    return (
-        requests.join(arrivals, sees, "left")
-        .groupBy(*requests.columns, "delivery")
+    # An inner join lets Spark broadcast the few requests, so no month's arrivals meet in one task.
+    offers = (
+        arrivals.join(requests, sees)
+        .groupBy("request_id", "delivery")
         .agg(F.sum("rows_offered").alias("rows_offered"))
-        .groupBy(*requests.columns)
+        .groupBy("request_id")
         .agg(
             F.max("delivery").alias("delivery"),
-            F.coalesce(F.max_by("rows_offered", "delivery"), F.lit(0)).alias("rows_offered"),
+            F.max_by("rows_offered", "delivery").alias("rows_offered"),
         )
     )
+    return requests.join(offers, "request_id", "left").fillna({"rows_offered": 0})
 
 
 def _with_outcomes(offers: DataFrame) -> DataFrame:

@@ -42,6 +42,8 @@ class LoadReport:
         return 100 * self.rows_filtered / max(self.rows_read, 1)
 
     def __str__(self) -> str:
+        if self.outcome == SKIPPED:
+            return f"{SKIPPED}: already in Silver; reprocess the month to replace it"
         return (
             f"{self.outcome}: {self.rows_read:,} rows read, {self.rows_written:,} written, "
             f"{self.rows_filtered:,} filtered ({self.pct_filtered:.1f}%)"
@@ -86,9 +88,9 @@ def append_month(
     silver = silver_table(spark, silver_path)
     silver.recover()
     if not reprocess and silver.is_loaded(period):
-        log.warning("%s skipped: it is already in Silver; reprocess it to replace it", period)
-        return LoadReport(SKIPPED)
-    report = _load(source_path, silver, period, keep_unwritten=False)
+        report = LoadReport(SKIPPED)
+    else:
+        report = _load(source_path, silver, period, keep_unwritten=False)
     log.info("%s %s", period, report)
     return report
 

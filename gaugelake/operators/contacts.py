@@ -19,37 +19,47 @@ from gaugelake.sinks.scratch import materialize
 
 # Cubes with no more spots than this are compared spot by spot.
 LEAF_SPOTS = 64
+# A cube's side halves with each level.
+CUBE_KEY = ("level", "cube")
 
 
-def contacts_within(spots: DataFrame, radius_m: int, leaf_spots: int = LEAF_SPOTS) -> DataFrame:
+def contacts_within(spots: DataFrame, radius_m: int) -> DataFrame:
     """Count the stations at most ``radius_m`` from each spot, in whole metres, its own included.
 
-    ``spots`` has one row per ``position``, with its number of ``stations`` and its ``least_id``.
-    The coarsest cubes are small enough that all their stations are in contact. Such a cube is a
-    *site*, named by its least station id. The result has one row per ``position`` and
-    ``other_site`` in contact, with the spot's own ``site`` and the ``stations`` reached there.
+    ``spots`` has one row per ``position``, with its number of ``stations`` and, as ``spot_id``,
+    the least of their ids. The coarsest cubes are small enough that all their stations are in
+    contact. Such a cube is a *site*, named by its least id. The result has one row per ``spot_id``
+    and ``other_site`` in contact, with the spot's own ``site`` and the ``stations`` reached there.
     """
     # The diagonal of a cube is 1.73 times its side, and an arc is a little longer than its chord.
-    side_m = radius_m / 1.9
-    pairs = _adjacent_sites(_cubes(spots, side_m), math.ceil((radius_m + 1) / side_m))
-    parts = []
+    site_side_m = radius_m / 1.9
+
+    def grid(level: int) -> DataFrame:
+        cube = sphere.cube_of(F.col("position"), site_side_m / 2**level)
+        return spots.withColumns({"level": F.lit(level), "cube": cube})
+
+    pairs = _adjacent_sites(_cubes(grid(0)), math.ceil((radius_m + 1) / site_side_m))
+    method = _method(radius_m)
+    levels = []
     while True:
-        cases = materialize(pairs.withColumn("method", _method(radius_m, leaf_spots)).dropna())
-        members = spots.withColumn("cube", sphere.cube_of(F.col("position"), side_m))
-        parts += [_wholesale(cases, members), _spot_by_spot(cases, members, radius_m)]
-        undecided = cases.where(F.col("method") == "halve")
+        tagged = pairs.withColumns({"level": F.lit(len(levels)), "method": method})
+        levels.append(materialize(tagged.dropna(subset="method")))
+        undecided = levels[-1].where(F.col("method") == "halve")
         if undecided.isEmpty():
             break
-        side_m /= 2
-        pairs = _halves(undecided, _cubes(spots, side_m))
+        pairs = _halves(undecided, _cubes(grid(len(levels))))
+
+    pairs = reduce(DataFrame.union, levels)
+    members = reduce(DataFrame.union, map(grid, range(len(levels))))
     return (
-        reduce(DataFrame.unionByName, parts)
-        .groupBy("position", "site", "other_site")
+        _wholesale(pairs, members)
+        .unionByName(_spot_by_spot(pairs, members, radius_m))
+        .groupBy("spot_id", "site", "other_site")
         .agg(F.sum("stations").alias("stations"))
     )
 
 
-def _cubes(spots: DataFrame, side_m: float) -> DataFrame:
+def _cubes(members: DataFrame) -> DataFrame:
     """Return each occupied ``cube``, its ``least_id``, and a ``box`` with its bounds and counts."""
     position = F.col("position")
     box = F.struct(
@@ -59,11 +69,7 @@ def _cubes(spots: DataFrame, side_m: float) -> DataFrame:
         F.count("*").alias("spots"),
         F.sum("stations").alias("stations"),
     )
-    return (
-        spots.withColumn("cube", sphere.cube_of(position, side_m))
-        .groupBy("cube")
-        .agg(F.min("least_id").alias("least_id"), box.alias("box"))
-    )
+    return members.groupBy("cube").agg(F.min("spot_id").alias("least_id"), box.alias("box"))
 
 
 def _adjacent_sites(cubes: DataFrame, steps: int) -> DataFrame:
@@ -80,7 +86,7 @@ def _adjacent_sites(cubes: DataFrame, steps: int) -> DataFrame:
     )
 
 
-def _method(radius_m: int, leaf_spots: int) -> Column:
+def _method(radius_m: int) -> Column:
     """How to count the contacts of a pair of cubes; null if they can have none."""
     here, there = F.col("here"), F.col("there")
     below = [there["low"][axis] - here["high"][axis] for axis in AXES]
@@ -90,7 +96,7 @@ def _method(radius_m: int, leaf_spots: int) -> Column:
     return (
         F.when(sphere.whole_metres(nearest_m) > radius_m, None)
         .when(sphere.whole_metres(farthest_m) <= radius_m, "wholesale")
-        .when(F.greatest(here["spots"], there["spots"]) <= leaf_spots, "spot_by_spot")
+        .when(F.greatest(here["spots"], there["spots"]) <= LEAF_SPOTS, "spot_by_spot")
         .otherwise("halve")
     )
 
@@ -109,32 +115,34 @@ def _halves(pairs: DataFrame, finer_cubes: DataFrame) -> DataFrame:
     return pairs
 
 
-def _wholesale(cases: DataFrame, members: DataFrame) -> DataFrame:
+def _wholesale(pairs: DataFrame, members: DataFrame) -> DataFrame:
     reached = (
-        cases.where(F.col("method") == "wholesale")
-        .groupBy("site", "other_site", F.col("here.cube").alias("cube"))
+        pairs.where(F.col("method") == "wholesale")
+        .groupBy("site", "other_site", "level", F.col("here.cube").alias("cube"))
         .agg(F.sum("there.stations").alias("stations"))
     )
-    spots = members.select("cube", "position")
-    return salted_join(spots, reached, ["cube"], ["position"]).drop("cube")
+    spots = members.select(*CUBE_KEY, "spot_id")
+    return salted_join(spots, reached, CUBE_KEY, ["spot_id"]).drop(*CUBE_KEY)
 
 
-def _spot_by_spot(cases: DataFrame, members: DataFrame, radius_m: int) -> DataFrame:
-    pairs = cases.where(F.col("method") == "spot_by_spot").select(
-        "site", "other_site", F.col("here.cube").alias("cube"), F.col("there.cube").alias("other")
+def _spot_by_spot(pairs: DataFrame, members: DataFrame, radius_m: int) -> DataFrame:
+    leaf_pairs = (
+        pairs.where(F.col("method") == "spot_by_spot")
+        .withColumns({"cube": F.col("here.cube"), "other_cube": F.col("there.cube")})
+        .select("site", "other_site", *CUBE_KEY, "other_cube")
     )
     # Pairs come in both directions, so one side names all the cubes that take part.
     leaves = (
-        salted_join(members, pairs.select("cube").distinct(), ["cube"], ["position"])
-        .groupBy("cube")
-        .agg(F.collect_list(F.struct("position", "stations")).alias("spots"))
+        salted_join(members, leaf_pairs.select(*CUBE_KEY).distinct(), CUBE_KEY, ["spot_id"])
+        .groupBy(*CUBE_KEY)
+        .agg(F.collect_list(F.struct("spot_id", "position", "stations")).alias("spots"))
     )
-    distance = sphere.distance_m(F.col("position"), F.col("other.position"))
+    distance = sphere.distance_m(F.col("spot.position"), F.col("other.position"))
     return (
-        pairs.join(leaves, "cube")
-        .join(leaves.toDF("other", "other_spots"), "other")
-        .withColumn("position", F.explode("spots.position"))
+        leaf_pairs.join(leaves, list(CUBE_KEY))
+        .join(leaves.toDF("level", "other_cube", "other_spots"), ["level", "other_cube"])
+        .withColumn("spot", F.explode("spots"))
         .withColumn("other", F.explode("other_spots"))
         .where(sphere.whole_metres(distance) <= radius_m)
-        .select("position", "site", "other_site", "other.stations")
+        .select("spot.spot_id", "site", "other_site", "other.stations")
     )

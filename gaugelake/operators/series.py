@@ -34,7 +34,7 @@ def pack_months(silver: DataFrame, elements: Sequence[str], *figures: Column) ->
     The array has 31 entries in reported units, from the 1st on, and null for a day without report.
     ``figures`` are further aggregates over the month's reports.
     """
-    days = ", ".join(f"max(if(day = {day}, value, NULL))" for day in DAYS_OF_MONTH)
+    days = ", ".join(f"max(value) FILTER (WHERE day = {day})" for day in DAYS_OF_MONTH)
     return (
         silver.where(rules.has_station() & rules.is_element(elements))
         .withColumn("day", F.dayofmonth("obs_date"))

@@ -93,7 +93,8 @@ def _examples(silver: DataFrame) -> DataFrame:
 def _learn_change(training: DataFrame) -> Column:
     """Fit the change from ``base_c`` to the day's value, and return it as an expression."""
     change = F.col("actual_c") - F.col("base_c")
-    if training.where(change != 0).isEmpty():
+    # The regression refuses examples that all have the same change, as a single one does.
+    if not training.agg(F.stddev(change)).first()[0]:
         return F.lit(0.0)
     vectors = VectorAssembler(inputCols=PULLS, outputCol="features").transform(training)
     regression = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-3)

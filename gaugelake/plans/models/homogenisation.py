@@ -6,9 +6,6 @@ neighbours see the same jump. This follows the pairwise idea of Menne and Willia
 of Temperature Series via Pairwise Comparisons" (2009).
 """
 
-import numpy as np
-import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +14,7 @@ from gaugelake.functions import rules
 from gaugelake.functions.arrays import array_sum
 from gaugelake.functions.dates import month_number
 from gaugelake.functions.evaluation import once_per_row
+from gaugelake.functions.pairs import pair_difference
 from gaugelake.functions.segmentation import find_breaks
 from gaugelake.operators.nearest import nearest_neighbours, placed_stations
 from gaugelake.operators.series import SERIES_KEY, monthly_means
@@ -25,6 +23,7 @@ from gaugelake.sinks.scratch import materialize
 from gaugelake.sources.tables import InputTables
 
 NEIGHBOURS, RADIUS_M = 8, 500_000
+NEIGHBOUR_KEY = ("neighbour_id", "element")
 # A jump must last a year on both sides, and stand out this many standard errors.
 MIN_MONTHS_PER_SIDE, MIN_SCORE = 12, 5.0
 MIN_MONTHS = 2 * MIN_MONTHS_PER_SIDE
@@ -33,12 +32,6 @@ DATING_TOLERANCE_MONTHS = 3
 MIN_WITNESSES = 2
 # Smaller shifts are within what thermometers are calibrated to.
 MIN_SHIFT_C = 0.2
-# No difference series is taken to be quieter than this, so rounding alone never makes a break.
-MIN_NOISE_C = 0.05
-# For normal noise, the median change from month to month is this many standard deviations.
-MEDIAN_CHANGE = 0.954
-# One bad month must not pose as a jump, so none may stray further from those around it.
-MAX_STRAY, STRAY_WINDOW_MONTHS = 3.0, 7
 
 
 def homogenised_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,21 +45,18 @@ def homogenise(silver: DataFrame, stations: DataFrame, max_passes: int = 3) -> D
 
     Months before a break are moved to the level after it, so a series ends as its station measures
     today. The comparison is repeated on the adjusted series, because one station's break can hide
-    another's, until a pass finds nothing. ``break_count`` counts the series' adjustments. A station
-    with fewer than two neighbours (see ``neighbour_count``) cannot be checked and stays as it is.
+    another's, until a pass finds nothing or ``max_passes`` are done. ``break_count`` counts the
+    series' breaks. A station whose ``neighbour_count`` is under two stays as it is.
     """
     means = monthly_means(silver.where(rules.is_plausible()), TEMPERATURES)
     series = materialize(_unadjusted_series(means))
-    links = materialize(_links(series, stations))
+    links = links_to_check = materialize(_links(series, stations))
     for _ in range(max_passes):
-        found = materialize(_confirmed_breaks(_pair_jumps(_differences(series, links))))
-        if found.isEmpty():
+        suspected = materialize(_suspected_breaks(_pair_jumps(series, links_to_check)))
+        if suspected.isEmpty():
             break
-        series = (
-            series.join(found, list(SERIES_KEY), "left")
-            .withColumn("breaks", F.concat("breaks", F.coalesce("new_breaks", F.array())))
-            .drop("new_breaks")
-        )
+        series = materialize(_with_breaks(series, _without_rivals(suspected)))
+        links_to_check = _links_near(links, suspected)
 
     neighbours = links.groupBy(*SERIES_KEY).agg(F.count("*").cast("int").alias("neighbours"))
     return (
@@ -80,7 +70,7 @@ def homogenise(silver: DataFrame, stations: DataFrame, max_passes: int = 3) -> D
             "raw_c",
             "adjustment_c",
             (F.col("raw_c") + F.col("adjustment_c")).alias("homogenised_c"),
-            F.size("breaks").alias("break_count"),
+            F.size(F.array_distinct("breaks.start")).alias("break_count"),
             F.coalesce("neighbours", F.lit(0)).alias("neighbour_count"),
         )
     )
@@ -104,6 +94,16 @@ def _links(series: DataFrame, stations: DataFrame) -> DataFrame:
     return nearest.select(*SERIES_KEY, "neighbour_id")
 
 
+def _links_near(links: DataFrame, suspected: DataFrame) -> DataFrame:
+    """Keep the links of the series that were suspected or have a suspected neighbour.
+
+    Nothing has changed around the others, so another pass would find nothing there either.
+    """
+    changed = suspected.select(*SERIES_KEY).distinct()
+    beside = salted_join(links, changed.toDF(*NEIGHBOUR_KEY), NEIGHBOUR_KEY, ["station_id"])
+    return links.join(changed.union(beside.select(*SERIES_KEY)), list(SERIES_KEY), "left_semi")
+
+
 def _adjustment(number: Column) -> Column:
     """What a month must gain to match the present: the shifts of all the breaks after it."""
     later_breaks = F.filter("breaks", lambda jump: jump["start"] > number)
@@ -111,55 +111,27 @@ def _adjustment(number: Column) -> Column:
 
 
 def _differences(series: DataFrame, links: DataFrame) -> DataFrame:
-    """Return the ``difference`` of each linked pair that shares enough months to hold a break."""
+    """Return the difference of each linked pair that shares enough months to hold a break."""
     adjusted = F.transform("months", lambda month: month["raw_c"] + _adjustment(month["number"]))
     figures = F.struct(F.col("months.number").alias("numbers"), adjusted.alias("temps"))
     own = series.select(*SERIES_KEY, figures.alias("own"))
-    theirs = own.withColumnsRenamed({"station_id": "neighbour_id", "own": "theirs"})
     return (
-        salted_join(links, theirs, ["neighbour_id", "element"], ["station_id"])
+        salted_join(links, own.toDF(*NEIGHBOUR_KEY, "theirs"), NEIGHBOUR_KEY, ["station_id"])
         .repartition(*SERIES_KEY)
         .join(own, list(SERIES_KEY))
         .where(F.size(F.array_intersect("own.numbers", "theirs.numbers")) >= MIN_MONTHS)
-        .withColumn("difference", once_per_row(_difference(F.col("own"), F.col("theirs"))))
+        .withColumn("difference", once_per_row(pair_difference(F.col("own"), F.col("theirs"))))
         .select(*SERIES_KEY, "neighbour_id", "difference.*")
     )
 
 
-def _difference(own: Column, theirs: Column) -> Column:
-    """Subtract two series in their shared months, and remove the season and stray months.
-
-    Returns the months' ``numbers``, their ``levels`` in units of the noise, and that ``noise_c``.
-    """
-
-    def subtract(left: tuple, right: tuple) -> tuple[np.ndarray, np.ndarray, float]:
-        numbers, here, there = np.intersect1d(left.numbers, right.numbers, return_indices=True)
-        levels = left.temps[here] - right.temps[there]
-        season = numbers % 12
-        # Changes from month to month measure the noise without being inflated by the jumps. The
-        # seasonal means absorb some of it: one degree of freedom each.
-        levels -= np.bincount(season, levels)[season] / np.bincount(season)[season]
-        left_over = np.sqrt(1 - len(set(season.tolist())) / len(season))
-        noise_c = max(np.median(np.abs(np.diff(levels))) / MEDIAN_CHANGE / left_over, MIN_NOISE_C)
-        middle = STRAY_WINDOW_MONTHS // 2
-        windows = sliding_window_view(np.pad(levels, middle, mode="reflect"), STRAY_WINDOW_MONTHS)
-        around = np.sort(windows)[:, middle] / noise_c
-        return numbers, np.clip(levels / noise_c, around - MAX_STRAY, around + MAX_STRAY), noise_c
-
-    @F.pandas_udf("numbers array<int>, levels array<double>, noise_c double")
-    def differences(lefts: pd.DataFrame, rights: pd.DataFrame) -> pd.DataFrame:
-        figures = map(subtract, lefts.itertuples(), rights.itertuples())
-        return pd.DataFrame(figures, columns=["numbers", "levels", "noise_c"])
-
-    return differences(own, theirs)
-
-
-def _pair_jumps(pairs: DataFrame) -> DataFrame:
+def _pair_jumps(series: DataFrame, links: DataFrame) -> DataFrame:
     """Return each pair's jumps, with ``watches``: the spans in which each neighbour can see one."""
     margin = MIN_MONTHS_PER_SIDE
     watch = F.array(F.get("numbers", margin), F.element_at("numbers", -margin))
     return (
-        pairs.withColumn("watches", F.collect_list(watch).over(Window.partitionBy(*SERIES_KEY)))
+        _differences(series, links)
+        .withColumn("watches", F.collect_list(watch).over(Window.partitionBy(*SERIES_KEY)))
         .select("*", F.inline(find_breaks(F.col("levels"), margin, MIN_SCORE)))
         .select(
             *SERIES_KEY,
@@ -171,8 +143,8 @@ def _pair_jumps(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _confirmed_breaks(jumps: DataFrame) -> DataFrame:
-    """Return, per series, the ``new_breaks`` that most of the neighbours watching then agree on."""
+def _suspected_breaks(jumps: DataFrame) -> DataFrame:
+    """Return the jumps that most of the neighbours watching then see, with those ``witnesses``."""
     direction = [*SERIES_KEY, "is_rise"]
     in_time = Window.partitionBy(*direction).orderBy("start")
     opens_event = F.col("start") - F.lag("start").over(in_time) > DATING_TOLERANCE_MONTHS
@@ -185,11 +157,37 @@ def _confirmed_breaks(jumps: DataFrame) -> DataFrame:
         .agg(
             F.median("start").cast("int").alias("start"),
             F.median("shift_c").alias("shift_c"),
-            F.size(F.collect_set("neighbour_id")).alias("witnesses"),
+            F.collect_set("neighbour_id").alias("witnesses"),
             F.first("watches").alias("watches"),
         )
-        .where((F.col("witnesses") >= MIN_WITNESSES) & (F.col("witnesses") * 2 > watchers))
+        .where((F.size("witnesses") >= MIN_WITNESSES) & (F.size("witnesses") * 2 > watchers))
         .where(F.abs("shift_c") >= MIN_SHIFT_C)
-        .groupBy(*SERIES_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "shift_c"))).alias("new_breaks"))
+        .select(*SERIES_KEY, "start", "shift_c", "witnesses")
+    )
+
+
+def _without_rivals(suspected: DataFrame) -> DataFrame:
+    """Where two stations each take the jump between them for their own, keep only one's break.
+
+    Adjusting both would turn the jump round instead of removing it. The one with more witnesses
+    goes first, or else the greater id; the other is looked at again in the next pass.
+    """
+    standing = F.struct(F.size("witnesses").alias("witnesses"), "station_id").alias("standing")
+    claims = suspected.withColumn("claim", F.struct(standing, "start", "shift_c"))
+    rivals = claims.select(*SERIES_KEY, "claim").toDF(*NEIGHBOUR_KEY, "rival")
+    witnessed = claims.withColumn("neighbour_id", F.explode("witnesses"))
+    outranked = salted_join(witnessed, rivals, NEIGHBOUR_KEY, ["station_id"]).where(
+        (F.abs(F.col("rival.start") - F.col("start")) < MIN_MONTHS_PER_SIDE)
+        & (F.col("rival.shift_c") * F.col("shift_c") < 0)
+        & (F.col("rival.standing") > F.col("claim.standing"))
+    )
+    return suspected.join(outranked, [*SERIES_KEY, "start"], "left_anti")
+
+
+def _with_breaks(series: DataFrame, breaks: DataFrame) -> DataFrame:
+    found = F.sort_array(F.collect_list(F.struct("start", "shift_c"))).alias("found")
+    return (
+        series.join(breaks.groupBy(*SERIES_KEY).agg(found), list(SERIES_KEY), "left")
+        .withColumn("breaks", F.concat("breaks", F.coalesce("found", F.array())))
+        .drop("found")
     )

@@ -30,6 +30,7 @@ def network_adjusted_temperature(spark: SparkSession, tables_dir: str) -> DataFr
 
 def adjust_for_network(silver: DataFrame, years: YearRange = ARCHIVE_YEARS) -> DataFrame:
     """Return each year's plain mean of monthly means, and its least-squares estimate."""
+    # Two rows a year are collected, whatever the number of stations.
     equations = _year_equations(silver, years).collect()
     adjusted = []
     for element in TEMPERATURES:

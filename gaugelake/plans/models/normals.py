@@ -1,6 +1,7 @@
 """What is normal at a station: per calendar month, and as a smooth cycle through the year."""
 
 import math
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,31 +58,40 @@ def fit_seasonal_cycle(silver: DataFrame, min_days_of_year: int = 300) -> DataFr
     year, or the fit would extrapolate. Least squares is solved in closed form from covariances.
     """
     angle = 2 * math.pi * F.col("day") / DAYS_PER_CYCLE
+    terms = {"cos": F.cos(angle), "sin": F.sin(angle), "temp": F.col("value") / 10}
+    covariances = (
+        F.covar_pop(left, right).alias(f"{left}_{right}")
+        for left, right in combinations_with_replacement(terms, 2)
+    )
     moments = (
         daily_series(silver, TEMPERATURES)
         .withColumn("day", F.dayofyear("obs_date"))
-        .withColumns({"c": F.cos(angle), "s": F.sin(angle), "t": F.col("value") / 10})
+        .withColumns(terms)
         .groupBy(*SERIES_KEY)
         .agg(
             F.count("*").cast("int").alias("day_count"),
             _distinct_days().alias("days_of_year"),
-            *(F.avg(name).alias(name) for name in "cst"),
-            *(F.covar_pop(*pair).alias(pair) for pair in ("cc", "cs", "ss", "ct", "st", "tt")),
+            *(F.avg(term).alias(f"mean_{term}") for term in terms),
+            *covariances,
         )
         .where(F.col("days_of_year") >= min_days_of_year)
     )
-    return moments.selectExpr(
-        "*",
-        "try_divide(ct * ss - st * cs, cc * ss - cs * cs) AS cos_c",
-        "try_divide(st * cc - ct * cs, cc * ss - cs * cs) AS sin_c",
-    ).selectExpr(
-        *SERIES_KEY,
-        "day_count",
-        "t - cos_c * c - sin_c * s AS level_c",
-        "cos_c",
-        "sin_c",
-        "hypot(cos_c, sin_c) AS amplitude_c",
-        "sqrt(greatest(tt - cos_c * ct - sin_c * st, 0)) AS rmse_c",
+    return (
+        moments.selectExpr("*", "cos_cos * sin_sin - cos_sin * cos_sin AS determinant")
+        .selectExpr(
+            "*",
+            "try_divide(cos_temp * sin_sin - sin_temp * cos_sin, determinant) AS cos_c",
+            "try_divide(sin_temp * cos_cos - cos_temp * cos_sin, determinant) AS sin_c",
+        )
+        .selectExpr(
+            *SERIES_KEY,
+            "day_count",
+            "mean_temp - cos_c * mean_cos - sin_c * mean_sin AS level_c",
+            "cos_c",
+            "sin_c",
+            "hypot(cos_c, sin_c) AS amplitude_c",
+            "sqrt(greatest(temp_temp - cos_c * cos_temp - sin_c * sin_temp, 0)) AS rmse_c",
+        )
     )
 
 

@@ -37,24 +37,24 @@ def group_by_proximity(stations: DataFrame, link_m: int = 15_000) -> DataFrame:
     placed = placed_stations(stations)
     spots = materialize(
         placed.groupBy("position").agg(
-            F.count("*").alias("stations"), F.min("station_id").alias("least_id")
+            F.count("*").alias("stations"), F.min("station_id").alias("spot_id")
         )
     )
     contacts = materialize(contacts_within(spots, link_m))
     groups = connected_components(contacts.select("site", "other_site")).toDF("site", "group_id")
 
     linked_spots = (
-        contacts.groupBy("position", "site")
+        contacts.groupBy("spot_id", "site")
         .agg((F.sum("stations") - 1).alias("link_count"))
-        .join(spots, "position")
+        .join(spots, "spot_id")
     )
     grouped_spots = materialize(
-        salted_join(linked_spots, groups, ["site"], ["position"], "left").withColumn(
+        salted_join(linked_spots, groups, ["site"], ["spot_id"], "left").withColumn(
             "group_id", F.coalesce("group_id", "site")
         )
     )
     sizes = grouped_spots.groupBy("group_id").agg(F.sum("stations").alias("group_size"))
-    sized_spots = salted_join(grouped_spots, sizes, ["group_id"], ["position"])
+    sized_spots = salted_join(grouped_spots, sizes, ["group_id"], ["spot_id"])
     return salted_join(placed, sized_spots, ["position"], ["station_id"]).select(
         "station_id", "group_id", "group_size", "link_count"
     )

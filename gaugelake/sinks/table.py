@@ -66,6 +66,10 @@ class ParquetTable:
         levels = (f"{name}={value}" for name, value in zip(self.partition_by, partition))
         return posixpath.join(self.path, *levels)
 
+    def exists(self) -> bool:
+        """Tell whether anything was ever written to the table."""
+        return self.files.exists(self.path)
+
     def stored(self, partitions: Collection[Partition]) -> set[Partition]:
         """Return those of ``partitions`` that have a folder."""
         return {partition for partition in partitions if self.files.exists(self.folder(partition))}

@@ -4,21 +4,15 @@ Files, file streams and the landing table all go through ``parse_lines``, so a l
 wherever it is read.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugelake.functions.csv_fields import parse_int, split_fields
 from gaugelake.functions.evaluation import once_per_row
 from gaugelake.periods import Month
 from gaugelake.schemas import BRONZE
 from gaugelake.sinks.files import FileSystem
 
-# A quote inside a quoted field is doubled; a backslash is an ordinary character.
-CSV_DIALECT = {"quote": '"', "escape": '"'}
-
-# Spark's CSV parser fails the whole job on a line with more fields than this, in any mode.
-_MAX_FIELDS = 20_480
-_EIGHT_FIELDS_AND_REST = r'(?s)\A((?:(?:"[^"]*+")*+[^,]*+,){8}).*'
-
 
 def non_blank(lines: DataFrame) -> DataFrame:
     """Drop the rows whose ``line_text`` is empty or all spaces; they are not reports."""
@@ -32,11 +26,14 @@ def parse_lines(lines: DataFrame, keep_corrupt: bool = False) -> DataFrame:
     integer; extra fields are ignored. With ``keep_corrupt``, ``corrupt_record`` holds each line
     that has an unreadable value or other than eight fields.
     """
-    text = F.col("line_text")
-    fields = [f"report.{name}" for name in BRONZE.names]
+    fields = split_fields(F.col("line_text"), limit=len(BRONZE) + 1)
+    texts = {name: F.nullif(F.get("fields", n), F.lit("")) for n, name in enumerate(BRONZE.names)}
+    columns = {**texts, "value": parse_int(texts["value"])}
     if keep_corrupt:
-        fields.append(F.when(F.col("report.corrupt").isNotNull(), text).alias("corrupt_record"))
-    return lines.withColumn("report", once_per_row(_report(text))).select(*lines.columns, *fields)
+        is_unreadable = texts["value"].isNotNull() & columns["value"].isNull()
+        is_corrupt = is_unreadable | (F.size("fields") != len(BRONZE))
+        columns["corrupt_record"] = F.when(is_corrupt, F.col("line_text"))
+    return lines.withColumn("fields", once_per_row(fields)).withColumns(columns).drop("fields")
 
 
 def read_reports(spark: SparkSession, path: str, keep_corrupt: bool = False) -> DataFrame:
@@ -71,18 +68,3 @@ def delivered_months(spark: SparkSession, landing_path: str) -> list[Month]:
     pattern = f"{landing_path.rstrip('/')}/[1-9][0-9][0-9][0-9]/{{0[1-9],1[0-2]}}"
     folders = FileSystem(spark, landing_path).glob(pattern)
     return [Month(*map(int, folder.split("/")[-2:])) for folder in folders]
-
-
-def _report(text: Column) -> Column:
-    without_extras = F.regexp_replace(text, _EIGHT_FIELDS_AND_REST, "$1")
-    options = {
-        **CSV_DIALECT,
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": "corrupt",
-        "maxColumns": str(_MAX_FIELDS),
-    }
-    return F.from_csv(
-        F.when(F.octet_length(text) < _MAX_FIELDS, text).otherwise(without_extras),
-        f"{BRONZE.toDDL()}, corrupt STRING",
-        options,
-    )

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gaugelake import schemas
+from gaugelake.functions import rules
 from gaugelake.operators.cleaning import to_silver
 from gaugelake.periods import ARCHIVE_YEARS, YearRange
+from gaugelake.sinks.lakehouse import Lakehouse, silver_table
 
 
 @dataclass(frozen=True)
@@ -22,7 +24,14 @@ class InputTables:
         return self._read("bronze_observations", schemas.BRONZE)
 
     def silver(self, years: YearRange = ARCHIVE_YEARS) -> DataFrame:
-        """The archive's clean rows of ``years``, cleaned while they are read."""
+        """The archive's clean rows of ``years``.
+
+        If the folder is also the base path of a lakehouse, they come from its stored Silver, which
+        is far cheaper to read. Otherwise the raw rows are cleaned while they are read.
+        """
+        stored = silver_table(self.spark, Lakehouse(self.path).silver_path)
+        if stored.exists():
+            return stored.read().where(rules.in_years(years))
         return to_silver(self.bronze(), years)
 
     def landing_lines(self) -> DataFrame:

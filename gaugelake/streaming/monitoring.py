@@ -98,6 +98,8 @@ def start_record_alerts(
     records = ParquetTable(lines.sparkSession, f"{state.path}/records", RECORDS)
     if not records.is_intact():
         records.replace(_station_records(history))
+    # The records grow with the network, so Spark chooses the join by their size. If it shuffles,
+    # it also splits the lines of a station that floods the feed.
     alerts = (
         landed_reports(lines)
         .where(rules.is_clean() & rules.in_years(years))

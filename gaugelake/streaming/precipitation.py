@@ -83,6 +83,7 @@ def start_wet_spells(
 
     A late report can lengthen a spell or join two, and the fragments then disappear. A day's
     amount is its highest report, so a wet day never turns dry and dry reports need no memory.
+    A batch derives the spells of its stations' buckets anew, from their wet days of ``years``.
     """
     spark = lines.sparkSession
     table = _wet_spells(spark, table_path)

@@ -18,6 +18,7 @@ SETTINGS = {
     "spark.driver.memory": "4g",
     # Test queries end before the optimising compiler could pay off.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Far from UTC, to show that no result depends on the session's time zone.
     "spark.sql.session.timeZone": "Pacific/Auckland",
     "spark.ui.showConsoleProgress": "false",

@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 
 from gaugelake.cli import COMMANDS, main
-from tests.made_up import write_lines
+from gaugelake.sinks.lakehouse import silver_table
+from tests.made_up import report, silver_of, write_lines
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -47,3 +48,10 @@ def test_a_report_is_shown_and_stored(spark, awkward_dir, tmp_path, capsys):
     main(["report", "--name", "snow_seasons", "--tables_dir", awkward_dir, "--output_path", output])
     assert "first_snow" in capsys.readouterr().out
     assert not spark.read.parquet(output).isEmpty()
+
+
+def test_a_report_on_a_lakehouse_reads_its_stored_silver(spark, lake, capsys):
+    reports = [report("A", day, "TMAX", 1) for day in ("20150101", "20150201")]
+    silver_table(spark, lake.silver_path).append(silver_of(spark, reports))
+    main(["report", "--name", "station_reporting_gaps", "--tables_dir", lake.base_path])
+    assert "|2015-01-02|2015-01-31|30" in capsys.readouterr().out

@@ -1,11 +1,14 @@
 """Reading raw CSV lines. All lines, the deliberately damaged ones too, are made up."""
 
+import csv
 import gzip
+import random
+import re
 
 from gaugelake.periods import Month
 from gaugelake.sources.csv_reports import delivered_months, read_reports
-from tests.comparison import rows_of
-from tests.made_up import write_lines
+from tests.comparison import assert_same_rows, rows_of
+from tests.made_up import INT_MAX, INT_MIN, write_lines
 
 SOUND_LINES = {
     "a,20200101,TMAX,55,T,G,W,0700": ("a", "20200101", "TMAX", 55, "T", "G", "W", "0700"),
@@ -36,6 +39,25 @@ def test_each_line_gives_one_row_and_malformed_ones_are_marked(spark, tmp_path):
     assert len(rows) == len(expected)
 
 
+def test_whatever_a_csv_writer_wrote_is_read_back(spark, tmp_path):
+    chance = random.Random(2)
+    pieces = [*'a ,"#;+-07\\\t\0é𝔸１\u2028', "null", str(INT_MAX), str(INT_MIN)]
+    records = [
+        ["".join(chance.choices(pieces, k=chance.randrange(3))) for _ in range(8)]
+        for _ in range(4_000)
+    ]
+    with open(tmp_path / "random.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, quoting=csv.QUOTE_MINIMAL).writerows(records[::2])
+        csv.writer(file, quoting=csv.QUOTE_ALL).writerows(records[1::2])
+
+    def as_read(record):
+        fields = [field or None for field in record]
+        is_int = re.fullmatch("[+-]?[0-9]+", record[3]) and INT_MIN <= int(record[3]) <= INT_MAX
+        return *fields[:3], int(record[3]) if is_int else None, *fields[4:]
+
+    assert_same_rows(rows_of(read_reports(spark, str(tmp_path))), list(map(as_read, records)))
+
+
 def test_an_unpaired_quote_does_not_swallow_the_next_line(spark, tmp_path):
     write_lines(tmp_path / "cut", 'a,"20200101,TMAX', "b,20200101,TMAX,1,,,,")
     assert rows_of(read_reports(spark, str(tmp_path)).select("station_id")) == [("a",), ("b",)]

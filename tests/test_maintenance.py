@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from gaugelake.jobs import catalog, corrections
-from gaugelake.jobs.audit import cleaning_audit, reconcile_layers
+from gaugelake.jobs.audit import cleaning_audit, compare_with_gold, reconcile_layers
 from gaugelake.jobs.compaction import compact_silver
 from gaugelake.jobs.gold import refresh_gold
 from gaugelake.jobs.inventory import silver_inventory
@@ -18,7 +18,7 @@ from gaugelake.periods import Month, YearRange
 from gaugelake.schemas import BRONZE, LANDING_LINES
 from gaugelake.sinks.lakehouse import silver_table
 from tests.comparison import rows_of
-from tests.made_up import data_files, frame, landing_file, report, silver_of, utc
+from tests.made_up import data_files, frame, landing_file, report, silver_of, utc, write_tables
 from tests.stops import stopped_while_publishing
 
 MAY, JUNE = report("A", "20190531", "TMAX", 1), report("A", "20190601", "PRCP", 2)
@@ -99,6 +99,20 @@ def test_corrections_survive_a_stop_and_spare_other_months(spark, tmp_path):
     assert data_files(table.folder((2019, 5))) == files_of_may
 
 
+def test_current_values_are_started_from_the_archive_only_until_that_succeeds(spark, tmp_path):
+    lines = landing_file(6, 1, utc(2020, 2, 1), ["A,20190601,PRCP,7"])
+    tables_dir = write_tables(tmp_path, bronze_observations=[MAY, JUNE], landing_lines=lines)
+    table_path = str(tmp_path / "current")
+    with stopped_while_publishing(table_path):
+        corrections.silver_correction_upsert(spark, tables_dir, table_path)
+    corrections.silver_correction_upsert(spark, tables_dir, table_path)
+    files_of_may = data_files(f"{table_path}/year=2019/month=5")
+
+    current = corrections.silver_correction_upsert(spark, tables_dir, table_path)
+    assert rows_of(current.select("value", "source_file_id")) == [(1, None), (7, 6)]
+    assert data_files(f"{table_path}/year=2019/month=5") == files_of_may
+
+
 def test_a_second_quarantine_does_not_double_the_lines(spark, awkward_dir, tmp_path):
     first = rows_of(rejected_line_quarantine(spark, awkward_dir, str(tmp_path)))
     assert first and rows_of(rejected_line_quarantine(spark, awkward_dir, str(tmp_path))) == first
@@ -128,6 +142,8 @@ def test_a_lost_month_and_a_doubled_one_do_not_cancel_out(spark, lake, silver):
         (2018, 0, 0, 0, 0, True, [], True),
         (2019, 4, 3, 3, 2, False, [6, 7], False),
     ]
+    by_element = compare_with_gold(spark, lake.silver_path, lake.gold_path)
+    assert rows_of(by_element) == [(2019, "PRCP", 2, 4, 1), (2019, "TMAX", 1, 1, 1)]
 
 
 def test_the_inventory_shows_thin_months_and_those_in_doubt(spark, silver):

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from gaugelake.periods import ARCHIVE_YEARS
 from gaugelake.plans.models import forecast, homogenisation, network_effects, normals, zones
 from gaugelake.plans.models.screening import screen_reports
 from gaugelake.schemas import BRONZE, STATIONS
@@ -142,6 +143,13 @@ def test_the_forecast_beats_the_previous_day_without_seeing_the_future(spark, sa
     )
 
 
+def test_with_too_little_to_learn_from_the_forecast_is_the_previous_day(spark):
+    readings = {"20170101": 10, "20170102": 30, "20180101": 50, "20180102": 90}
+    silver = silver_of(spark, [report("A", day, "TMAX", value) for day, value in readings.items()])
+    predictions = forecast.forecast_next_day(silver).predictions
+    assert rows_of(predictions) == [("A", date(2018, 1, 2), 9.0, 5.0, 5.0)]
+
+
 def test_every_held_out_report_is_scored(spark, tables_dir):
     select = """
         SELECT station_id, obs_date, element, value, coalesce(q_flag, '') <> '' FROM dated
@@ -173,36 +181,53 @@ def test_without_a_failure_to_learn_from_all_scores_are_even(spark):
     assert (rows_of(result.scores.select("score")), result.area_under_roc) == ([(0.5,)], None)
 
 
-def test_homogenisation_removes_planted_shifts_and_keeps_shared_warming(spark):
-    # Made-up valley: all stations warm by 2 degrees in 2014, and two of them are also moved.
+def homogenise_valley(spark, latitudes, moves):
+    """Made-up stations that share their weather and warm by 2 degrees in 2014; some are moved."""
     chance = random.Random(11)
-    moves = {"S0": [((2013, 5), 1.5)], "S1": [((2012, 1), -1.0), ((2016, 9), 2.0)]}
-    months = [(year, month) for year in range(2010, 2020) for month in range(1, 13)]
-    weather = {month: chance.gauss(10, 3) + 2 * (month[0] >= 2014) for month in months}
-    places = {f"S{number}": 47 + number / 10 for number in range(7)} | {"remote": -30.0}
-
-    def needed_adjustment(station, month):
-        return sum(shift for start, shift in moves.get(station, ()) if month < start)
-
+    months = ARCHIVE_YEARS.months()
+    weather = {month: chance.gauss(10, 3) + 2 * (month.year >= 2014) for month in months}
     reports = []
-    for station in places:
+    for station in latitudes:
         for month in months:
-            degrees = weather[month] + chance.gauss(0, 0.2) - needed_adjustment(station, month)
+            degrees = weather[month] + chance.gauss(0, 0.2) - later_shifts(moves, station, month)
             first_days = days(date(*month, 1), date(*month, 20))
             reports += [report(station, day, "TMAX", round(degrees * 10)) for day in first_days]
-    register = [(station, latitude, 8.0, None, None) for station, latitude in places.items()]
+    register = [(station, latitude, 8.0, None, None) for station, latitude in latitudes.items()]
     result = homogenisation.homogenise(silver_of(spark, reports), frame(spark, register, STATIONS))
+    return result.collect()
+
+
+def later_shifts(moves, station, month):
+    return sum(shift for start, shift in moves.get(station, ()) if month < start)
 
-    rows = result.collect()
-    assert len(rows) == len(places) * len(months)
+
+def test_homogenisation_removes_planted_shifts_and_keeps_shared_warming(spark):
+    moves = {"S0": [((2013, 5), 1.5)], "S1": [((2012, 1), -1.0), ((2016, 9), 2.0)]}
+    latitudes = {f"S{number}": 47 + number / 10 for number in range(7)} | {"remote": -30.0}
+    rows = homogenise_valley(spark, latitudes, moves)
+
+    assert len(rows) == len(latitudes) * 120
     for row in rows:
-        needed = needed_adjustment(row.station_id, (row.year, row.month))
+        needed = later_shifts(moves, row.station_id, (row.year, row.month))
         assert row.adjustment_c == pytest.approx(needed, abs=0.15)
         assert row.homogenised_c == pytest.approx(row.raw_c + row.adjustment_c)
         assert row.break_count == len(moves.get(row.station_id, ()))
         assert row.neighbour_count == (0 if row.station_id == "remote" else 6)
 
 
+def test_two_pairs_that_blame_each_other_are_not_both_adjusted(spark):
+    moves = dict.fromkeys(["S2", "S3"], [((2015, 1), 2.0)])
+    rows = homogenise_valley(spark, {f"S{number}": 47.0 for number in range(4)}, moves)
+
+    left_over = [
+        row.adjustment_c - later_shifts(moves, row.station_id, (row.year, row.month))
+        for row in rows
+        if row.year < 2015
+    ]
+    assert max(left_over) - min(left_over) < 0.15
+    assert len({row.station_id for row in rows if row.break_count}) == 2
+
+
 def test_homogenisation_returns_every_plausible_monthly_mean(spark, tables_dir):
     select = """
         SELECT station_id, element, year, month, avg(value) / 10

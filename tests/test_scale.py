@@ -78,5 +78,5 @@ def test_a_gold_table_reads_only_the_rows_and_columns_it_needs(spark, sample_dir
 
 def test_a_landing_line_is_parsed_once_and_only_if_its_delivery_is_wanted(spark, sample_dir):
     lines = InputTables(spark, sample_dir).landing_lines()
-    assert physical_plan(profile_delays(lines)).count("from_csv") == 1
+    assert physical_plan(profile_delays(lines)).count("split(line_text") == 1
     assert "EqualTo(delivery,1)" in physical_plan(landed_reports(lines).where(is_first_delivery()))

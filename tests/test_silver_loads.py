@@ -78,12 +78,12 @@ def test_an_append_drops_other_months_and_keeps_history(spark, tmp_path, loaded_
     assert history.items() < data_files(loaded_lake.silver_path).items()
 
 
-def test_a_loaded_month_is_skipped_without_reading(spark, tmp_path, loaded_lake, caplog):
+def test_a_loaded_month_is_skipped_without_reading(spark, tmp_path, loaded_lake):
     files = data_files(loaded_lake.silver_path)
     report = append_month(spark, str(tmp_path / "missing"), loaded_lake.silver_path, 2015, 6)
 
     assert report == LoadReport(SKIPPED)
-    assert "already in Silver" in caplog.text
+    assert "already in Silver" in str(report)
     assert data_files(loaded_lake.silver_path) == files
 
 
