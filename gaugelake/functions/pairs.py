@@ -1,4 +1,4 @@
-"""The difference between two stations' monthly series, made ready for a search for breaks."""
+"""Lasting jumps in the difference between two stations' monthly series."""
 
 import numpy as np
 import pandas as pd
@@ -6,7 +6,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# No difference is taken to be quieter than this, so rounding alone never makes a break.
+from gaugelake.functions.segmentation import break_search
+
+# No difference is taken to be quieter than this, so rounding alone never makes a jump.
 MIN_NOISE_C = 0.05
 # For normal noise, the median change from month to month is this many standard deviations.
 MEDIAN_CHANGE = 0.954
@@ -14,21 +16,17 @@ MEDIAN_CHANGE = 0.954
 MAX_STRAY, STRAY_WINDOW_MONTHS = 3.0, 7
 
 
-def pair_difference(own: Column, theirs: Column) -> Column:
-    """Subtract two series in their shared months, and remove the season and stray months.
+def jumps_between(own: Column, theirs: Column, min_side: int, min_score: float) -> Column:
+    """Return the ``start`` and ``shift_c`` of each jump in one series against another.
 
-    Each series is a struct of the arrays ``numbers`` (see ``month_number``) and ``temps``. Returns
-    the shared ``numbers``, their ``levels`` in units of the noise, and that ``noise_c``.
+    A series is a struct of the arrays ``numbers`` (see ``month_number``) and ``temps``; the two
+    must share more than a year. ``min_score`` is in standard errors. A shift is measured only as
+    far as the adjacent jumps, so that the shifts add up to what the series must be corrected by.
     """
 
-    def subtract(left: tuple, right: tuple) -> tuple[np.ndarray, np.ndarray, float]:
-        numbers, here, there = np.intersect1d(
-            left.numbers, right.numbers, assume_unique=True, return_indices=True
-        )
-        levels = left.temps[here] - right.temps[there]
-        season = numbers % 12
-        levels -= np.bincount(season, levels)[season] / np.bincount(season)[season]
-
+    def in_noise_units(levels: np.ndarray, season: np.ndarray) -> tuple[np.ndarray, float]:
+        """Return the differences without their season and stray months, and their noise."""
+        levels = levels - np.bincount(season, levels)[season] / np.bincount(season)[season]
         # Changes from month to month measure the noise without being inflated by the jumps. The
         # seasonal means absorb some of it: one degree of freedom each.
         left_over = np.sqrt(1 - np.count_nonzero(np.bincount(season)) / len(season))
@@ -37,11 +35,21 @@ def pair_difference(own: Column, theirs: Column) -> Column:
         middle = STRAY_WINDOW_MONTHS // 2
         windows = sliding_window_view(np.pad(levels, middle, mode="reflect"), STRAY_WINDOW_MONTHS)
         around = np.sort(windows)[:, middle] / noise_c
-        return numbers, np.clip(levels / noise_c, around - MAX_STRAY, around + MAX_STRAY), noise_c
+        return np.clip(levels / noise_c, around - MAX_STRAY, around + MAX_STRAY), noise_c
+
+    search = break_search(min_side, min_score)
+
+    def compare(left: tuple, right: tuple) -> list[dict]:
+        shared, here, there = np.intersect1d(
+            left.numbers, right.numbers, assume_unique=True, return_indices=True
+        )
+        levels, noise_c = in_noise_units(left.temps[here] - right.temps[there], shared % 12)
+        cuts = [found["position"] for found in search(levels)]
+        shifts = np.diff([segment.mean() * noise_c for segment in np.split(levels, cuts)])
+        return [dict(start=shared[cut], shift_c=shift) for cut, shift in zip(cuts, shifts)]
 
-    @F.pandas_udf("numbers array<int>, levels array<double>, noise_c double")
-    def differences(lefts: pd.DataFrame, rights: pd.DataFrame) -> pd.DataFrame:
-        figures = map(subtract, lefts.itertuples(), rights.itertuples())
-        return pd.DataFrame(figures, columns=["numbers", "levels", "noise_c"])
+    @F.pandas_udf("array<struct<start: int, shift_c: double>>")
+    def jumps(lefts: pd.DataFrame, rights: pd.DataFrame) -> pd.Series:
+        return pd.Series(map(compare, lefts.itertuples(), rights.itertuples()), dtype=object)
 
-    return differences(own, theirs)
+    return jumps(own, theirs)

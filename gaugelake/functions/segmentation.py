@@ -1,4 +1,10 @@
-"""Finding lasting shifts in a short series by binary segmentation."""
+"""Finding lasting shifts in a short series by binary segmentation.
+
+Spark's expressions cannot recurse, so the search runs in pandas UDFs. Its functions are nested so
+that Spark sends them along with the tasks, and executors need not have this package.
+"""
+
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -8,19 +14,25 @@ from pyspark.sql import functions as F
 # Scores closer than this are a tie; their difference is floating-point noise.
 SCORE_TOLERANCE = 1e-9
 
-BREAKS = "array<struct<position: int, shift: double, score: double, depth: int, step: double>>"
-
 
 def find_breaks(series: Column, min_side: int, min_score: float) -> Column:
-    """Return the ``BREAKS`` of an array of numbers, in order.
+    """Return what ``break_search`` finds in an array of numbers."""
+    search = break_search(min_side, min_score)
+
+    @F.pandas_udf("array<struct<position: int, shift: double, score: double, depth: int>>")
+    def breaks(batch: pd.Series) -> pd.Series:
+        return batch.map(search)
+
+    return breaks(series)
 
-    A split of a segment into m earlier and n later entries, both at least ``min_side``, scores
-    ``abs(shift) * sqrt(m * n / (m + n))``, where ``shift`` is the later mean minus the earlier.
-    The best split, the earliest on ties, is a break if it scores above ``min_score``; both its
-    sides are then searched in turn. ``position`` counts the entries before the break. ``step`` is
-    the shift measured only as far as the adjacent breaks, and so the one to correct a series by.
 
-    Spark's expressions cannot recurse, so this is a pandas UDF.
+def break_search(min_side: int, min_score: float) -> Callable[[np.ndarray], list[dict]]:
+    """Return a function that lists the breaks of a series in order.
+
+    A split of a segment into m earlier and n later entries, both at least ``min_side``, has the
+    ``score`` ``abs(shift) * sqrt(m * n / (m + n))``, where ``shift`` is the later mean minus the
+    earlier. The best split, the earliest on ties, is a break if it scores above ``min_score``; both
+    its sides are then searched at the next ``depth``. ``position`` counts the entries before it.
     """
 
     def search(values: np.ndarray, offset: int = 0, depth: int = 1) -> list[dict]:
@@ -41,16 +53,4 @@ def find_breaks(series: Column, min_side: int, min_score: float) -> Column:
             *search(values[cut:], offset + cut, depth + 1),
         ]
 
-    def with_steps(values: np.ndarray) -> list[dict]:
-        found = search(values)
-        if not found:
-            return []
-        segments = np.split(values, [each["position"] for each in found])
-        steps = np.diff([segment.mean() for segment in segments])
-        return [{**each, "step": step} for each, step in zip(found, steps)]
-
-    @F.pandas_udf(BREAKS)
-    def breaks(batch: pd.Series) -> pd.Series:
-        return batch.map(with_steps)
-
-    return breaks(series)
+    return search

@@ -1,6 +1,7 @@
 """Compacting the small files that streams and repairs leave in Silver."""
 
 import logging
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -23,34 +24,44 @@ FILE_COUNTS = schema(year=INT, month=INT, files_before=BIGINT, files_after=BIGIN
 def compact_silver(
     spark: SparkSession, silver_path: str, max_file_bytes: int = MAX_FILE_BYTES
 ) -> DataFrame:
-    """Rewrite each month that has more files than its size needs; return all months' file counts.
+    """Rewrite the months whose files are too small, and return every month's file counts.
 
-    A month ends as one file, or as files between about half of ``max_file_bytes`` and all of it.
-    No row changes, and a run that follows a stopped one first finishes what that one began.
+    A month ends as one file, or as files between about half of ``max_file_bytes`` and all of it;
+    one that already is so keeps its files. No row changes, and a run that follows a stopped one
+    first finishes what that one began.
     """
     silver = silver_table(spark, silver_path)
     silver.recover()
-    before = after = _measure(silver, max_file_bytes)
+    before = after = _measure(silver)
     # Rows shrink once they are sorted into large files, so a month can need fewer files than its
     # small ones suggested. Each pass lowers the file count of the months it rewrites.
-    while wanted := {month: row.needed for month, row in after.items() if row.files > row.needed}:
-        _rewrite(silver, wanted)
-        previous, after = after, _measure(silver, max_file_bytes)
-        if after == previous:
+    while wanted_files := _wanted_files(after, max_file_bytes):
+        _rewrite(silver, wanted_files)
+        previous, after = after, _measure(silver)
+        if _file_count(after) >= _file_count(previous):
             break
     counts = [
-        {**month._asdict(), "files_before": before[month].files, "files_after": row.files}
+        {**month._asdict(), "files_before": before[month].file_count, "files_after": row.file_count}
         for month, row in sorted(after.items())
     ]
     return from_records(spark, counts, FILE_COUNTS)
 
 
-def _measure(silver: ParquetTable, max_file_bytes: int) -> dict[Month, Row]:
-    """Return each month's number of ``files``, and the number ``needed`` for its size."""
-    months = files_by_month(silver).withColumns(
-        {"files": F.col("file_count"), "needed": F.ceil(F.col("stored_bytes") / max_file_bytes)}
-    )
-    return {Month(row.year, row.month): row for row in months.collect()}
+def _measure(silver: ParquetTable) -> dict[Month, Row]:
+    return {Month(row.year, row.month): row for row in files_by_month(silver).collect()}
+
+
+def _file_count(months: dict[Month, Row]) -> int:
+    return sum(row.file_count for row in months.values())
+
+
+def _wanted_files(months: dict[Month, Row], max_file_bytes: int) -> dict[Month, int]:
+    """Return how many files each month needs whose files average under half the largest size."""
+    return {
+        month: math.ceil(row.stored_bytes / max_file_bytes)
+        for month, row in months.items()
+        if row.file_count > 1 and row.stored_bytes / row.file_count < max_file_bytes / 2
+    }
 
 
 def _rewrite(silver: ParquetTable, wanted_files: dict[Month, int]) -> None:

@@ -1,9 +1,10 @@
 """Runs from end to end: the one-time historical load, the monthly run, and catching up."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 from time import sleep
 from typing import TypeVar
 
@@ -56,8 +57,8 @@ class RunReport:
 
 
 @dataclass(frozen=True)
-class CatchUpReport:
-    """What a catch-up did with each delivered month, and to Gold."""
+class MonthsReport:
+    """What a successful run over several months did with each, and to Gold."""
 
     loads: dict[Month, LoadReport]
     gold: GoldReport
@@ -95,35 +96,8 @@ def monthly_run(
     raised.
     """
     period = Month.checked(year, month)
-    lake = Lakehouse(base_path)
-    source_path = month_folder_path(lake.landing_path, period)
-    record = {"year": year, "month": month}
-    try:
-        loaded = _with_retries(
-            lambda: append_month(spark, source_path, lake.silver_path, year, month, reprocess),
-            retry_seconds,
-        )
-        record.update(
-            append_outcome=loaded.outcome,
-            rows_read=loaded.rows_read,
-            rows_written=loaded.rows_written,
-            rows_filtered=loaded.rows_filtered,
-        )
-        gold = _with_retries(
-            lambda: refresh_gold(spark, lake.silver_path, lake.gold_path, year, month),
-            retry_seconds,
-        )
-        record.update(
-            silver_rows=gold.silver_rows,
-            temperature_rows=gold.table_rows["annual_temperature_trends"],
-            precipitation_rows=gold.table_rows["monthly_precipitation"],
-            coverage_rows=gold.table_rows["station_coverage"],
-        )
-    except Exception as error:
-        _record(spark, lake, **record, status="failed", error=f"{type(error).__name__}: {error}")
-        raise
-    _record(spark, lake, **record, status="succeeded")
-    return RunReport(loaded, gold)
+    report = _run_months(spark, Lakehouse(base_path), [period], reprocess, retry_seconds)
+    return RunReport(report.loads[period], report.gold)
 
 
 def scheduled_run(spark: SparkSession, base_path: str) -> RunReport:
@@ -131,28 +105,55 @@ def scheduled_run(spark: SparkSession, base_path: str) -> RunReport:
     return monthly_run(spark, base_path, *_last_complete_month())
 
 
-def load_missed_months(spark: SparkSession, base_path: str) -> CatchUpReport:
-    """Load every delivered month that Silver lacks or holds in part, then refresh Gold once.
+def load_missed_months(
+    spark: SparkSession, base_path: str, retry_seconds: float = FIRST_RETRY_SECONDS
+) -> MonthsReport:
+    """Do the monthly run for every delivered month, but refresh Gold only once.
 
-    After an outage nobody has to work out which runs were missed. The current month is left
-    alone: its files are still arriving, and loading it now would make its own run skip it.
+    Loaded months are skipped as usual, so after an outage nobody has to work out which runs were
+    missed. The current month is left alone: its files are still arriving, and loading it now would
+    make its own run skip it.
     """
     lake = Lakehouse(base_path)
-    loads = {}
-    for month in delivered_months(spark, lake.landing_path):
-        if month <= _last_complete_month():
-            source_path = month_folder_path(lake.landing_path, month)
-            loads[month] = append_month(spark, source_path, lake.silver_path, *month)
-    return CatchUpReport(loads, refresh_gold(spark, lake.silver_path, lake.gold_path))
+    last = _last_complete_month()
+    months = [month for month in delivered_months(spark, lake.landing_path) if month <= last]
+    if not months:
+        raise FileNotFoundError(f"no month that has ended was delivered to {lake.landing_path}")
+    return _run_months(spark, lake, months, reprocess=False, retry_seconds=retry_seconds)
 
 
 def read_run_records(spark: SparkSession, base_path: str) -> DataFrame:
-    """Return the success and failure records of all monthly runs."""
-    return _run_records(spark, Lakehouse(base_path)).read()
+    """Return the success and failure records of all monthly runs, the latest first."""
+    return _run_records(spark, Lakehouse(base_path)).read().orderBy("finished_at", ascending=False)
 
 
-def _last_complete_month() -> Month:
-    return Month.before(datetime.now(timezone.utc).date())
+def _run_months(
+    spark: SparkSession,
+    lake: Lakehouse,
+    months: Sequence[Month],
+    reprocess: bool,
+    retry_seconds: float,
+) -> MonthsReport:
+    """Append each month, then refresh Gold. Whatever happens, each month gets a record."""
+    loads: dict[Month, LoadReport] = {}
+
+    def record(**outcome: object) -> None:
+        shared = {**outcome, "finished_at": datetime.now(timezone.utc)}
+        rows = [month._asdict() | _load_figures(loads.get(month)) | shared for month in months]
+        _run_records(spark, lake).append(from_records(spark, rows, RUN_RECORDS))
+
+    try:
+        for month in months:
+            source_path = month_folder_path(lake.landing_path, month)
+            append = partial(append_month, spark, source_path, lake.silver_path, *month, reprocess)
+            loads[month] = _with_retries(append, retry_seconds)
+        refresh = partial(refresh_gold, spark, lake.silver_path, lake.gold_path, *months[-1])
+        gold = _with_retries(refresh, retry_seconds)
+    except Exception as error:
+        record(status="failed", error=f"{type(error).__name__}: {error}")
+        raise
+    record(status="succeeded", **_gold_figures(gold))
+    return MonthsReport(loads, gold)
 
 
 def _with_retries(step: Callable[[], Result], first_wait_seconds: float) -> Result:
@@ -166,10 +167,29 @@ def _with_retries(step: Callable[[], Result], first_wait_seconds: float) -> Resu
     return step()
 
 
+def _load_figures(load: LoadReport | None) -> dict[str, object]:
+    if load is None:
+        return {}
+    return {
+        "append_outcome": load.outcome,
+        "rows_read": load.rows_read,
+        "rows_written": load.rows_written,
+        "rows_filtered": load.rows_filtered,
+    }
+
+
+def _gold_figures(gold: GoldReport) -> dict[str, object]:
+    return {
+        "silver_rows": gold.silver_rows,
+        "temperature_rows": gold.table_rows["annual_temperature_trends"],
+        "precipitation_rows": gold.table_rows["monthly_precipitation"],
+        "coverage_rows": gold.table_rows["station_coverage"],
+    }
+
+
 def _run_records(spark: SparkSession, lake: Lakehouse) -> ParquetTable:
     return ParquetTable(spark, lake.runs_path, RUN_RECORDS)
 
 
-def _record(spark: SparkSession, lake: Lakehouse, **fields: object) -> None:
-    record = {**fields, "finished_at": datetime.now(timezone.utc)}
-    _run_records(spark, lake).append(from_records(spark, [record], RUN_RECORDS))
+def _last_complete_month() -> Month:
+    return Month.before(datetime.now(timezone.utc).date())

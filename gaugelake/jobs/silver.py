@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 PROCESSED, SKIPPED = "processed", "skipped"
 
-# About this much CSV text makes one Parquet file of 50 to 100 MB.
+# The rows of this much CSV text, some ten million, are sorted by one task and make one file.
 CSV_BYTES_PER_FILE = 400 * 2**20
 
 

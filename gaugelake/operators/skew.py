@@ -1,4 +1,8 @@
-"""Joins and rankings that stay balanced when one key holds a large share of the rows."""
+"""Joins and rankings that stay balanced when one key holds a large share of the rows.
+
+Spark splits a hot key by itself when it joins two tables that it has only read and filtered. It
+cannot when one side is an aggregate, and does not when small rows fetch large ones.
+"""
 
 from collections.abc import Sequence
 

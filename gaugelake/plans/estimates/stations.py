@@ -10,8 +10,8 @@ from pyspark.sql.types import BinaryType
 from gaugelake.functions import rules
 from gaugelake.functions.dates import month_number
 from gaugelake.schemas import BIGINT, INT, STRING, schema
-from gaugelake.sinks.scratch import scratch_path
-from gaugelake.sinks.table import ParquetTable
+from gaugelake.sinks.scratch import cached, scratch_path
+from gaugelake.sinks.table import BY_MONTH, ParquetTable
 from gaugelake.sources.tables import InputTables
 
 # 2**14 registers take at most 16 KB and give a standard error of 0.8%.
@@ -46,17 +46,18 @@ def approx_rolling_active_stations(
     return rolling_active_stations(spark, sketch_path)
 
 
-def store_monthly_sketches(silver: DataFrame, sketch_path: str) -> int:
-    """Store one sketch per country and month, replacing those of the years that ``silver`` covers.
+def store_monthly_sketches(silver: DataFrame, sketch_path: str) -> None:
+    """Store one sketch per country and month, replacing those of the months that ``silver`` covers.
 
-    After a monthly load, pass only that year of Silver; history need not be read again.
+    After a monthly load, pass only that month of Silver; history need not be read again.
     """
     sketches = (
         silver.where(rules.has_station())
         .groupBy(rules.country_code(), "year", "month")
         .agg(F.count("*").alias("row_count"), _station_sketch().alias("stations"))
     )
-    return _sketch_table(silver.sparkSession, sketch_path).replace_covered(sketches)
+    with cached(sketches):
+        _sketch_table(silver.sparkSession, sketch_path).merge(sketches, sketches, on=BY_MONTH)
 
 
 def rolling_active_stations(spark: SparkSession, sketch_path: str) -> DataFrame:

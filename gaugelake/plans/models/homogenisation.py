@@ -13,9 +13,7 @@ from gaugelake.elements import TEMPERATURES
 from gaugelake.functions import rules
 from gaugelake.functions.arrays import array_sum
 from gaugelake.functions.dates import month_number
-from gaugelake.functions.evaluation import once_per_row
-from gaugelake.functions.pairs import pair_difference
-from gaugelake.functions.segmentation import find_breaks
+from gaugelake.functions.pairs import jumps_between
 from gaugelake.operators.nearest import nearest_neighbours, placed_stations
 from gaugelake.operators.series import SERIES_KEY, monthly_means
 from gaugelake.operators.skew import salted_join
@@ -99,8 +97,8 @@ def _links_near(links: DataFrame, suspected: DataFrame) -> DataFrame:
 
     Nothing has changed around the others, so another pass would find nothing there either.
     """
-    changed = suspected.select(*SERIES_KEY).distinct()
-    beside = salted_join(links, changed.toDF(*NEIGHBOUR_KEY), NEIGHBOUR_KEY, ["station_id"])
+    changed = suspected.select(*SERIES_KEY)
+    beside = links.join(changed.toDF(*NEIGHBOUR_KEY), list(NEIGHBOUR_KEY), "left_semi")
     return links.join(changed.union(beside.select(*SERIES_KEY)), list(SERIES_KEY), "left_semi")
 
 
@@ -110,36 +108,23 @@ def _adjustment(number: Column) -> Column:
     return array_sum(later_breaks["shift_c"], "double")
 
 
-def _differences(series: DataFrame, links: DataFrame) -> DataFrame:
-    """Return the difference of each linked pair that shares enough months to hold a break."""
+def _pair_jumps(series: DataFrame, links: DataFrame) -> DataFrame:
+    """Return each pair's jumps, with ``watches``: the spans in which each neighbour can see one."""
     adjusted = F.transform("months", lambda month: month["raw_c"] + _adjustment(month["number"]))
     figures = F.struct(F.col("months.number").alias("numbers"), adjusted.alias("temps"))
     own = series.select(*SERIES_KEY, figures.alias("own"))
+    margin = MIN_MONTHS_PER_SIDE
+    watch = F.array(F.get("shared", margin), F.element_at("shared", -margin))
+    jumps = jumps_between(F.col("own"), F.col("theirs"), margin, MIN_SCORE)
+    # Where many stations share a spot, the same few are the neighbours of all of them.
     return (
         salted_join(links, own.toDF(*NEIGHBOUR_KEY, "theirs"), NEIGHBOUR_KEY, ["station_id"])
         .repartition(*SERIES_KEY)
         .join(own, list(SERIES_KEY))
-        .where(F.size(F.array_intersect("own.numbers", "theirs.numbers")) >= MIN_MONTHS)
-        .withColumn("difference", once_per_row(pair_difference(F.col("own"), F.col("theirs"))))
-        .select(*SERIES_KEY, "neighbour_id", "difference.*")
-    )
-
-
-def _pair_jumps(series: DataFrame, links: DataFrame) -> DataFrame:
-    """Return each pair's jumps, with ``watches``: the spans in which each neighbour can see one."""
-    margin = MIN_MONTHS_PER_SIDE
-    watch = F.array(F.get("numbers", margin), F.element_at("numbers", -margin))
-    return (
-        _differences(series, links)
+        .withColumn("shared", F.array_intersect("own.numbers", "theirs.numbers"))
+        .where(F.size("shared") >= MIN_MONTHS)
         .withColumn("watches", F.collect_list(watch).over(Window.partitionBy(*SERIES_KEY)))
-        .select("*", F.inline(find_breaks(F.col("levels"), margin, MIN_SCORE)))
-        .select(
-            *SERIES_KEY,
-            "neighbour_id",
-            "watches",
-            F.get("numbers", "position").alias("start"),
-            (F.col("step") * F.col("noise_c")).alias("shift_c"),
-        )
+        .select(*SERIES_KEY, "neighbour_id", "watches", F.inline(jumps))
     )
 
 
@@ -176,7 +161,7 @@ def _without_rivals(suspected: DataFrame) -> DataFrame:
     claims = suspected.withColumn("claim", F.struct(standing, "start", "shift_c"))
     rivals = claims.select(*SERIES_KEY, "claim").toDF(*NEIGHBOUR_KEY, "rival")
     witnessed = claims.withColumn("neighbour_id", F.explode("witnesses"))
-    outranked = salted_join(witnessed, rivals, NEIGHBOUR_KEY, ["station_id"]).where(
+    outranked = witnessed.join(rivals, list(NEIGHBOUR_KEY)).where(
         (F.abs(F.col("rival.start") - F.col("start")) < MIN_MONTHS_PER_SIDE)
         & (F.col("rival.shift_c") * F.col("shift_c") < 0)
         & (F.col("rival.standing") > F.col("claim.standing"))

@@ -130,7 +130,7 @@ def _learn_score(cases: DataFrame) -> Column:
         F.col("failed").cast("double").alias("label"),
         "count",
     )
-    model = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30).fit(examples)
+    model = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-3).fit(examples)
     weights = model.coefficients.toArray().tolist()
     log_odds = (
         sum(F.col(sign) * weight for sign, weight in zip(SIGNS, weights))

@@ -42,14 +42,14 @@ def test_rolling_stations_are_within_five_percent(spark, tables_dir):
     assert_last_two_estimated(estimates, exact(select, tables_dir))
 
 
-def test_a_new_year_is_added_to_stored_sketches_of_many_stations(spark, tmp_path):
-    for day, numbers in (("20191231", range(20_000)), ("20200101", range(10_000, 30_000))):
+def test_a_new_month_is_added_to_stored_sketches_of_many_stations(spark, tmp_path):
+    for day, numbers in (("20200131", range(20_000)), ("20200201", range(10_000, 30_000))):
         silver = silver_of(spark, [report(f"AA{n}", day, "TMAX", 1) for n in numbers])
         stations.store_monthly_sketches(silver, str(tmp_path))
 
     assert_last_two_estimated(
         rows_of(stations.rolling_active_stations(spark, str(tmp_path))),
-        [("AA", 2019, 12, 20_000, 20_000, 20_000), ("AA", 2020, 1, 40_000, 20_000, 30_000)],
+        [("AA", 2020, 1, 20_000, 20_000, 20_000), ("AA", 2020, 2, 40_000, 20_000, 30_000)],
     )
 
 

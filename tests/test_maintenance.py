@@ -58,6 +58,10 @@ def test_compaction_cuts_a_large_month_into_even_files(spark, lake):
     assert len(sizes) > 1 and all(30_000 <= size <= 66_000 for size in sizes)
     assert rows_of(silver.read()) == rows
 
+    files = data_files(silver.path)
+    compact_silver(spark, silver.path, max_file_bytes=2 * min(sizes))
+    assert data_files(silver.path) == files
+
 
 def test_late_rows_are_added_once_and_only_where_silver_has_none(spark, silver):
     files = data_files(silver.path)

@@ -101,3 +101,7 @@ def test_catching_up_loads_what_is_missing_but_no_month_that_has_not_ended(spark
     outcomes = {str(month): load.outcome for month, load in report.loads.items()}
     assert outcomes == {"2020-06": PROCESSED, "2020-07": SKIPPED}
     assert gold_records(spark, lake) == [(2020, 4)]
+    assert [record[:4] for record in run_records(spark, lake)] == [
+        (2020, 6, "succeeded", PROCESSED),
+        (2020, 7, "succeeded", SKIPPED),
+    ]

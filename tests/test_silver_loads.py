@@ -125,6 +125,21 @@ def test_a_large_month_is_cut_into_files_that_hold_whole_stations(
     assert (placements.count(), placements.distinct().count()) == (400 * 31, 400)
 
 
+def test_a_flood_of_one_station_and_day_is_shared_between_tasks(spark, tmp_path, lake):
+    for number in range(4):
+        lines = (f"V,20200101,TMAX,{value},,,," for value in range(5_000))
+        write_lines(tmp_path / "in" / f"2020.csv{number}", *lines)
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    with settings(spark, small_tasks):
+        report = append_month(spark, str(tmp_path / "in"), lake.silver_path, 2020, 1)
+
+    assert report == LoadReport(PROCESSED, rows_read=20_000, rows_written=20_000)
+    assert len(data_files(lake.silver_path)) >= 4
+
+
 def test_reading_a_month_touches_no_other(spark, loaded_lake):
     june = read_silver_month(spark, loaded_lake.silver_path, 2015, 6)
     assert rows_of(june.select("value", "year", "month")) == [(2, 2015, 6)] * 2
