@@ -20,7 +20,8 @@ from gaugelake.operators.skew import salted_join
 from gaugelake.sinks.scratch import materialize
 from gaugelake.sources.tables import InputTables
 
-NEIGHBOURS, RADIUS_M = 8, 500_000
+# Per year. Far neighbours share less weather, so their pairs are noisier and show only large jumps.
+NEIGHBOURS, RADIUS_M = 5, 2_000_000
 NEIGHBOUR_KEY = ("neighbour_id", "element")
 # A jump must last a year on both sides, and stand out this many standard errors.
 MIN_MONTHS_PER_SIDE, MIN_SCORE = 12, 5.0
@@ -85,11 +86,18 @@ def _unadjusted_series(means: DataFrame) -> DataFrame:
 
 
 def _links(series: DataFrame, stations: DataFrame) -> DataFrame:
-    """Pair each series that is long enough to hold a break with its nearest such series."""
-    long_enough = series.where(F.size("months") >= MIN_MONTHS).select(*SERIES_KEY)
-    placed = long_enough.join(placed_stations(stations), "station_id")
-    nearest = nearest_neighbours(placed, NEIGHBOURS, RADIUS_M, within=["element"])
-    return nearest.select(*SERIES_KEY, "neighbour_id")
+    """Pair each series with its nearest others in every year in which both could show a break.
+
+    Many records are short, so the stations that are nearest of all may share no month with it.
+    """
+    inner_years = F.slice("months.year", MIN_MONTHS_PER_SIDE + 1, F.size("months") - MIN_MONTHS + 1)
+    placed = (
+        series.where(F.size("months") >= MIN_MONTHS)
+        .select(*SERIES_KEY, F.explode(F.array_distinct(inner_years)).alias("year"))
+        .join(placed_stations(stations), "station_id")
+    )
+    nearest = nearest_neighbours(placed, NEIGHBOURS, RADIUS_M, within=["element", "year"])
+    return nearest.select(*SERIES_KEY, "neighbour_id").distinct()
 
 
 def _links_near(links: DataFrame, suspected: DataFrame) -> DataFrame:

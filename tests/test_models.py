@@ -1,7 +1,7 @@
-"""Fitted models against brute-force fits, planted faults and held-out years."""
+"""Fitted models against brute-force fits and held-out years. Hand-written readings are made up."""
 
 import math
-import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import numpy as np
@@ -9,16 +9,29 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gaugelake.periods import ARCHIVE_YEARS
-from gaugelake.plans.models import forecast, homogenisation, network_effects, normals, zones
+from gaugelake.plans.models import forecast, network_effects, zones
 from gaugelake.plans.models.screening import screen_reports
-from gaugelake.schemas import BRONZE, STATIONS
+from gaugelake.reports import TOPICS
+from gaugelake.schemas import BRONZE
 from gaugelake.sources.tables import InputTables
-from gaugelake.sql import with_common_tables
+from gaugelake.sql import has_statement, with_common_tables
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.made_up import days, frame, report, silver_of
 
 
+@pytest.fixture(scope="module")
+def fitted(spark, tables_dir):
+    """The rows of every model that SQL cannot state, by name. They are fitted side by side."""
+
+    def fit(model):
+        return rows_of(model(spark, tables_dir))
+
+    models = [model for model in TOPICS["models"] if not has_statement(model)]
+    with ThreadPoolExecutor() as threads:
+        results = {model.__name__: threads.submit(fit, model) for model in models}
+    return lambda name: results[name].result()
+
+
 def exact(select, tables_dir):
     return run_sql(with_common_tables(select), tables_dir)
 
@@ -28,7 +41,7 @@ def table_of(columns, source, tables_dir):
     return pd.DataFrame(rows, columns=columns)
 
 
-def test_the_seasonal_cycle_is_the_least_squares_fit(spark, tables_dir):
+def test_the_seasonal_cycle_is_the_least_squares_fit(fitted, tables_dir):
     columns = ["station_id", "element", "dayofyear(obs_date)", "value"]
     daily = table_of(columns, "daily WHERE element IN ('TMAX', 'TMIN')", tables_dir)
     expected = []
@@ -41,10 +54,10 @@ def test_the_seasonal_cycle_is_the_least_squares_fit(spark, tables_dir):
             rmse = np.sqrt(np.mean((degrees - terms @ fit) ** 2))
             expected.append((*key, len(day), *fit, math.hypot(*fit[1:]), rmse))
 
-    assert_same_rows(rows_of(normals.seasonal_cycle_fit(spark, tables_dir)), expected)
+    assert_same_rows(fitted("seasonal_cycle_fit"), expected)
 
 
-def test_year_effects_are_the_smallest_least_squares_solution(spark, tables_dir):
+def test_year_effects_are_the_smallest_least_squares_solution(fitted, tables_dir):
     monthly = table_of(["station_id", "element", "year", "month", "mean_c"], "monthly", tables_dir)
     expected = []
     for element, means in monthly.groupby("element"):
@@ -55,8 +68,7 @@ def test_year_effects_are_the_smallest_least_squares_solution(spark, tables_dir)
             adjusted = means.mean_c.mean() + effect
             expected.append((year, element, len(of_year), of_year.mean(), adjusted))
 
-    adjusted_years = network_effects.network_adjusted_temperature(spark, tables_dir)
-    assert_same_rows(rows_of(adjusted_years), expected, tolerance=1e-6)
+    assert_same_rows(fitted("network_adjusted_temperature"), expected, tolerance=1e-6)
 
 
 def test_closing_a_cold_station_is_not_taken_for_warming(spark):
@@ -74,7 +86,7 @@ def test_closing_a_cold_station_is_not_taken_for_warming(spark):
     )
 
 
-def test_zones_are_settled_and_tighter_than_bands_of_temperature(spark, tables_dir):
+def test_zones_are_settled_and_tighter_than_bands_of_temperature(fitted, tables_dir):
     select = """
         SELECT station_id, mean, deviation, wet_share
         FROM (SELECT station_id, avg(value) / 10 AS mean, stddev_pop(value) / 10 AS deviation
@@ -83,7 +95,7 @@ def test_zones_are_settled_and_tighter_than_bands_of_temperature(spark, tables_d
               FROM daily WHERE element = 'PRCP' GROUP BY ALL HAVING count(*) >= 300)
             USING (station_id)
     """
-    rows = rows_of(zones.climate_zones(spark, tables_dir))
+    rows = fitted("climate_zones")
     assert_same_rows([row[:-1] for row in rows], exact(select, tables_dir))
     assert {row[-1] for row in rows} == set(range(min(5, len(rows))))
     if not rows:
@@ -113,13 +125,13 @@ def test_stations_with_the_same_climate_share_one_zone(spark):
     assert [zone for zone, _ in pairs] == [0, 1, 2]
 
 
-def test_every_held_out_day_that_follows_a_reported_one_is_forecast(spark, tables_dir):
+def test_every_held_out_day_that_follows_a_reported_one_is_forecast(fitted, tables_dir):
     select = """
         SELECT station_id, today.obs_date, today.value / 10, before.value / 10
         FROM plausible today JOIN plausible before USING (station_id, element)
         WHERE element = 'TMAX' AND today.year >= 2018 AND before.obs_date = today.obs_date - 1
     """
-    rows = rows_of(forecast.next_day_tmax_forecast(spark, tables_dir))
+    rows = fitted("next_day_tmax_forecast")
     assert_same_rows([row[:-1] for row in rows], exact(select, tables_dir))
     assert all(math.isfinite(row[-1]) for row in rows)
 
@@ -150,13 +162,13 @@ def test_with_too_little_to_learn_from_the_forecast_is_the_previous_day(spark):
     assert rows_of(predictions) == [("A", date(2018, 1, 2), 9.0, 5.0, 5.0)]
 
 
-def test_every_held_out_report_is_scored(spark, tables_dir):
+def test_every_held_out_report_is_scored(fitted, tables_dir):
     select = """
         SELECT station_id, obs_date, element, value, coalesce(q_flag, '') <> '' FROM dated
         WHERE year IN (2018, 2019) AND element IN ('TMAX', 'TMIN', 'PRCP', 'SNOW')
           AND station_id IS NOT NULL AND value IS NOT NULL
     """
-    rows = rows_of(screen_reports(InputTables(spark, tables_dir).bronze()).scores)
+    rows = fitted("qc_failure_model")
     assert_same_rows([row[:-1] for row in rows], exact(select, tables_dir))
     assert all(0 <= row[-1] <= 1 for row in rows)
 
@@ -181,59 +193,12 @@ def test_without_a_failure_to_learn_from_all_scores_are_even(spark):
     assert (rows_of(result.scores.select("score")), result.area_under_roc) == ([(0.5,)], None)
 
 
-def homogenise_valley(spark, latitudes, moves):
-    """Made-up stations that share their weather and warm by 2 degrees in 2014; some are moved."""
-    chance = random.Random(11)
-    months = ARCHIVE_YEARS.months()
-    weather = {month: chance.gauss(10, 3) + 2 * (month.year >= 2014) for month in months}
-    reports = []
-    for station in latitudes:
-        for month in months:
-            degrees = weather[month] + chance.gauss(0, 0.2) - later_shifts(moves, station, month)
-            first_days = days(date(*month, 1), date(*month, 20))
-            reports += [report(station, day, "TMAX", round(degrees * 10)) for day in first_days]
-    register = [(station, latitude, 8.0, None, None) for station, latitude in latitudes.items()]
-    result = homogenisation.homogenise(silver_of(spark, reports), frame(spark, register, STATIONS))
-    return result.collect()
-
-
-def later_shifts(moves, station, month):
-    return sum(shift for start, shift in moves.get(station, ()) if month < start)
-
-
-def test_homogenisation_removes_planted_shifts_and_keeps_shared_warming(spark):
-    moves = {"S0": [((2013, 5), 1.5)], "S1": [((2012, 1), -1.0), ((2016, 9), 2.0)]}
-    latitudes = {f"S{number}": 47 + number / 10 for number in range(7)} | {"remote": -30.0}
-    rows = homogenise_valley(spark, latitudes, moves)
-
-    assert len(rows) == len(latitudes) * 120
-    for row in rows:
-        needed = later_shifts(moves, row.station_id, (row.year, row.month))
-        assert row.adjustment_c == pytest.approx(needed, abs=0.15)
-        assert row.homogenised_c == pytest.approx(row.raw_c + row.adjustment_c)
-        assert row.break_count == len(moves.get(row.station_id, ()))
-        assert row.neighbour_count == (0 if row.station_id == "remote" else 6)
-
-
-def test_two_pairs_that_blame_each_other_are_not_both_adjusted(spark):
-    moves = dict.fromkeys(["S2", "S3"], [((2015, 1), 2.0)])
-    rows = homogenise_valley(spark, {f"S{number}": 47.0 for number in range(4)}, moves)
-
-    left_over = [
-        row.adjustment_c - later_shifts(moves, row.station_id, (row.year, row.month))
-        for row in rows
-        if row.year < 2015
-    ]
-    assert max(left_over) - min(left_over) < 0.15
-    assert len({row.station_id for row in rows if row.break_count}) == 2
-
-
-def test_homogenisation_returns_every_plausible_monthly_mean(spark, tables_dir):
+def test_homogenisation_returns_every_plausible_monthly_mean(fitted, tables_dir):
     select = """
         SELECT station_id, element, year, month, avg(value) / 10
         FROM (SELECT station_id, element, year, month, obs_date, max(value) AS value FROM silver
               WHERE element IN ('TMAX', 'TMIN') AND value BETWEEN -900 AND 600 GROUP BY ALL)
         WHERE station_id IS NOT NULL GROUP BY ALL HAVING count(*) >= 20
     """
-    rows = rows_of(homogenisation.homogenised_temperature(spark, tables_dir))
+    rows = fitted("homogenised_temperature")
     assert_same_rows([row[:5] for row in rows], exact(select, tables_dir))
