@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions import sphere
 from gaugelake.functions.sphere import AXES
-from gaugelake.operators.skew import salted_join
+from gaugelake.operators.skew import salted_join, spread
 from gaugelake.sinks.scratch import materialize
 
 # Cubes with no more spots than this are compared spot by spot.
@@ -74,7 +74,7 @@ def _cubes(members: DataFrame) -> DataFrame:
 
 def _adjacent_sites(cubes: DataFrame, steps: int) -> DataFrame:
     """Pair each cube (``here``) with those at most ``steps`` away on every axis (``there``)."""
-    askers = cubes.select(F.col("least_id").alias("site"), F.col("box").alias("here"))
+    askers = spread(cubes, ["least_id"]).select("least_id", "box").toDF("site", "here")
     for axis in AXES:
         index = F.col("here.cube")[axis]
         askers = askers.withColumn(axis, F.explode(F.sequence(index - steps, index + steps)))
@@ -105,6 +105,7 @@ def _halves(pairs: DataFrame, finer_cubes: DataFrame) -> DataFrame:
     """Replace both cubes of each pair by their up to eight occupied cubes of half the side."""
     parent = F.struct(*(F.shiftright(F.col("cube")[axis], 1).alias(axis) for axis in AXES))
     children = finer_cubes.select(parent.alias("parent"), "box")
+    pairs = spread(pairs, ["here.cube", "there.cube"])
     for side in ("here", "there"):
         pairs = (
             pairs.withColumn("parent", F.col(side)["cube"])
@@ -139,7 +140,8 @@ def _spot_by_spot(pairs: DataFrame, members: DataFrame, radius_m: int) -> DataFr
     )
     distance = sphere.distance_m(F.col("spot.position"), F.col("other.position"))
     return (
-        leaf_pairs.join(leaves, list(CUBE_KEY))
+        spread(leaf_pairs, CUBE_KEY)
+        .join(leaves, list(CUBE_KEY))
         .join(leaves.toDF("level", "other_cube", "other_spots"), ["level", "other_cube"])
         .withColumn("spot", F.explode("spots"))
         .withColumn("other", F.explode("other_spots"))

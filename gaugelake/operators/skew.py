@@ -31,6 +31,15 @@ def salted_join(
     return salted.join(copies, [*on, "salt"], how).drop("salt")
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Share ``rows`` among all shuffle partitions by ``keys``, however few bytes they take.
+
+    Spark sizes tasks by their input. It would give one task all of a small table whose rows are
+    about to be multiplied.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -1,12 +1,15 @@
 """The command line. All CSV lines are made up."""
 
+from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
 
 from gaugelake.cli import COMMANDS, main
+from gaugelake.periods import Month
 from gaugelake.sinks.lakehouse import silver_table
-from tests.made_up import report, silver_of, write_lines
+from gaugelake.sources.csv_reports import month_folder_path
+from tests.made_up import landing_file, report, silver_of, utc, write_lines, write_tables
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -43,6 +46,34 @@ def test_a_month_is_loaded_once_and_replaced_on_request(lake, capsys):
     assert skipped.startswith("skipped")
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_lakehouse_is_loaded_repaired_and_checked_by_commands_alone(lake, capsys):
+    def run(*arguments):
+        main(arguments)
+        return capsys.readouterr().out.replace(" ", "")
+
+    base = Path(lake.base_path)
+    silver, gold = ("--silver_path", lake.silver_path), ("--gold_path", lake.gold_path)
+    archive, tables = ("--source_path", str(base / "archive")), ("--tables_dir", str(base))
+    last_month = Month.before(datetime.now(timezone.utc).date())
+    folder = Path(month_folder_path(lake.landing_path, last_month))
+    write_lines(folder / "a.csv", f"A,{last_month.span()[0]:%Y%m%d},TMAX,1")
+    write_lines(base / "archive" / "a.csv", "A,20190601,TMAX,2")
+    write_tables(base, landing_lines=landing_file(1, 1, utc(2020, 2, 1), ["A,20190602,TMAX,3"]))
+
+    run("backfill", *archive, *silver)
+    run("scheduled-run", "--base_path", str(base))
+    assert "|succeeded|processed|1|1|0|2|" in run("run-history", "--base_path", str(base))
+    run("recover-late-rows", *tables, *silver, *gold)
+    assert "|2019|TMAX|2|5|2|" in run("check-gold", *silver, *gold)
+    assert "|2019|1|1|2|2|false|[6]|true|" in run("reconcile", *archive, *silver, *gold)
+    assert "|2019|6|2|1|" in run("compact", *silver)
+    assert "|2019|6|2|28|1|" in run("inventory", *silver)
+    assert "2Silverrows" in run("update-gold", *silver, *gold, "--changed_months", "2019-06")
+    stream = ("--stream_name", "stream_station_latest", "--work_path", str(base / "latest"))
+    assert "|A|TMAX|2019-06-02|3|1|" in run("stream-table", *stream, *tables)
+
+
 def test_a_report_is_shown_and_stored(spark, awkward_dir, tmp_path, capsys):
     output = str(tmp_path / "result")
     main(["report", "--name", "snow_seasons", "--tables_dir", awkward_dir, "--output_path", output])

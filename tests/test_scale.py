@@ -7,7 +7,7 @@ from gaugelake.elements import TRACKED
 from gaugelake.operators.gold import GOLD_TABLES, station_totals
 from gaugelake.operators.landing import is_first_delivery, landed_reports
 from gaugelake.operators.series import pack_months
-from gaugelake.operators.skew import first_rows, salted_join
+from gaugelake.operators.skew import first_rows, salted_join, spread
 from gaugelake.plans.climate.extremes import find_heat_waves, rank_extreme_days
 from gaugelake.plans.feed.deliveries import profile_delays
 from gaugelake.plans.quality.repeats import find_repeats
@@ -68,6 +68,11 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark):
     assert largest_task < 8_000 / 6
 
 
+def test_few_rows_that_are_spread_are_not_gathered_into_one_task_again(spark):
+    tasks = spread(spark.range(200), ["id"]).select(F.spark_partition_id())
+    assert len(set(rows_of(tasks))) == 8
+
+
 def test_a_gold_table_reads_only_the_rows_and_columns_it_needs(spark, sample_dir):
     silver = InputTables(spark, sample_dir).silver()
     plan = physical_plan(GOLD_TABLES["annual_temperature_trends"].from_silver(silver))

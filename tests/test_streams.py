@@ -79,6 +79,21 @@ class TestSilverStream:
         write_lines(Path(lake.landing_path, "2020/01/late.csv"), "A,20200131,TMAX,3")
         assert catch_up() == [(1, 1), (1, 1), (1, 3), (2, 2), (12, 0)]
 
+    def test_a_polling_stream_takes_files_that_land_while_it_runs(self, spark, lake):
+        write_lines(Path(lake.landing_path, "2020/01/a.csv"), "A,20200101,TMAX,1")
+        state = StreamState(f"{lake.base_path}/state", poll_seconds=1)
+        stream = start_silver_stream(spark, lake.landing_path, lake.silver_path, state)
+        try:
+            stream.processAllAvailable()
+            write_lines(upload := Path(lake.base_path, "upload.csv"), "A,20200102,TMAX,2")
+            upload.rename(Path(lake.landing_path, "2020/01/b.csv"))
+            # The first wait can end on a look at the folder that began before the file landed.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+        assert rows_of(spark.read.parquet(lake.silver_path).select("value")) == [(1,), (2,)]
+
     def test_a_batch_that_was_stopped_between_two_files_is_completed(self, catch_up, monkeypatch):
         move = FileSystem.move
 
