@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,19 +13,22 @@ from gaugelake.jobs import (
     catalog,
     compaction,
     corrections,
+    expiry,
     gold,
+    history,
     inventory,
     late_rows,
     quarantine,
     replay,
     runs,
     silver,
+    trends,
 )
 from gaugelake.periods import ARCHIVE_YEARS, Month, YearRange
 from gaugelake.reports import REPORTS, STREAMS
 from gaugelake.session import open_session
 from gaugelake.sources.csv_reports import read_reports
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.tables import InputTables, Scope
 from gaugelake.streaming.ingest import start_silver_stream
 from gaugelake.streaming.runner import StreamState
 
@@ -32,17 +36,29 @@ PREVIEW_ROWS = 50
 
 
 def recover_late_rows(
-    spark: SparkSession, tables_dir: str, silver_path: str, gold_path: str
+    spark: SparkSession, tables_dir: str, silver_path: str, gold_path: str, years: YearRange
 ) -> gold.GoldReport:
     """Add late and misrouted reports to their own months of Silver, and update those in Gold.
 
     If it is stopped between the two, run ``refresh-gold``: a second run finds nothing to add.
     """
     landing_lines = InputTables(spark, tables_dir).landing_lines()
-    recovery = late_rows.recover_late_rows(landing_lines, silver_path)
+    recovery = late_rows.recover_late_rows(landing_lines, silver_path, years)
     return gold.update_gold(spark, silver_path, gold_path, recovery.changed_months)
 
 
+def check_expiry(
+    spark: SparkSession,
+    tables_dir: str,
+    silver_path: str,
+    retention_days: int = expiry.RETENTION_DAYS,
+) -> DataFrame:
+    """List the landing files with readings that Silver lacks, the next to expire first."""
+    landing_lines = InputTables(spark, tables_dir).landing_lines()
+    unsaved = expiry.find_unsaved_files(landing_lines, silver_path, retention_days)
+    return unsaved.orderBy("expires_on", *expiry.FILE_KEY)
+
+
 def reconcile(
     spark: SparkSession,
     source_path: str,
@@ -69,17 +85,17 @@ def stream_silver(
 
 
 def stream_table(
-    spark: SparkSession, stream_name: str, tables_dir: str, work_path: str
+    spark: SparkSession, stream_name: str, tables_dir: str, work_path: str, scope: Scope
 ) -> DataFrame:
     """Bring a streamed table up to date with the lines that have landed since its last run."""
-    return STREAMS[stream_name](spark, tables_dir, work_path)
+    return _within(scope, STREAMS[stream_name])(spark, tables_dir, work_path)
 
 
 def report(
-    spark: SparkSession, name: str, tables_dir: str, output_path: str | None = None
+    spark: SparkSession, name: str, tables_dir: str, scope: Scope, output_path: str | None = None
 ) -> DataFrame:
     """Run an analysis on the input tables, show its first rows, and optionally store them all."""
-    result = REPORTS[name](spark, tables_dir)
+    result = _within(scope, REPORTS[name])(spark, tables_dir)
     if output_path is None:
         return result
     result.write.parquet(output_path)
@@ -92,16 +108,18 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "append-month": silver.append_month,
     "refresh-gold": gold.refresh_gold,
     "update-gold": gold.update_gold,
+    "refresh-trends": trends.refresh_trends,
     "historical-load": runs.historical_load,
     "monthly-run": runs.monthly_run,
     "scheduled-run": runs.scheduled_run,
     "load-missed-months": runs.load_missed_months,
-    "run-history": runs.read_run_records,
+    "run-history": history.list_runs,
     "replay-requests": replay.run_request_replay,
     "inventory": inventory.silver_inventory,
     "register-tables": catalog.register_tables,
     "compact": compaction.compact_silver,
     "recover-late-rows": recover_late_rows,
+    "check-expiry": check_expiry,
     "quarantine": quarantine.rejected_line_quarantine,
     "current-values": corrections.silver_correction_upsert,
     "audit-cleaning": audit.cleaning_audit,
@@ -112,12 +130,22 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "report": report,
 }
 
+# These parameters are put together from several options, each of which may be left out.
+COMPOSED = {
+    "years": ("first_year", "last_year"),
+    "scope": ("first_year", "last_year", "stored_silver"),
+}
+
 OPTIONS = {
+    "first_year": {"type": int, "help": f"first year to cover (default {ARCHIVE_YEARS.first})"},
+    "last_year": {"type": int, "help": "last year to cover (default: the present one)"},
+    "stored_silver": {"help": "Silver table to take clean rows from, instead of the raw archive"},
     "source_path": {"help": "folder of headerless CSV files"},
     "landing_path": {"help": "folder that holds the YYYY/MM folders of delivered files"},
     "silver_path": {"help": "folder of the Silver table"},
     "gold_path": {"help": "folder that holds the three Gold tables"},
     "base_path": {"help": "folder that holds landing, silver, gold and runs"},
+    "runs_path": {"help": "folder of the run log: runs under the base path"},
     "state_path": {"help": "folder in which the stream keeps its progress"},
     "work_path": {"help": "folder that holds the stream's output and state"},
     "table_path": {"help": "folder of the table to write (default: a new scratch folder)"},
@@ -131,7 +159,12 @@ OPTIONS = {
     "year": {"type": int, "help": "year of the delivered month"},
     "month": {"type": int, "choices": range(1, 13), "metavar": "MONTH", "help": "1 to 12"},
     "changed_months": {"type": Month.parse, "nargs": "+", "help": "months written as YYYY-MM"},
-    "reprocess": {"action": "store_true", "help": "replace the month even if it is loaded"},
+    "reprocess": {"action": "store_true", "help": "replace months even if they are loaded"},
+    "replace_all": {"action": "store_true", "help": "also remove every month that gets no rows"},
+    "origin": {"help": "who asked for the run, for its record (default %(default)s)"},
+    "status": {"choices": history.STATUSES, "help": "list only the runs that ended so"},
+    "max_results": {"type": int, "help": "how many runs to list (default %(default)s)"},
+    "retention_days": {"type": int, "help": "how long landing files last (default %(default)s)"},
     "retry_seconds": {"type": float, "help": "wait before the first retry (default %(default)s)"},
     "poll_seconds": {"type": int, "help": "keep running, and look for new files this often"},
     "max_file_bytes": {"type": int, "help": "largest file to aim for (default %(default)s)"},
@@ -145,9 +178,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("gaugelake").setLevel(logging.INFO)
 
+    if "first_year" in options:
+        options["years"] = YearRange.to_date(options.pop("first_year"), options.pop("last_year"))
+    if "stored_silver" in options:
+        years = options.pop("years")
+        options["scope"] = Scope(years, years, options.pop("stored_silver"))
+
     outcome = COMMANDS[command](open_session(f"gaugelake {command}", settings), **options)
     if isinstance(outcome, DataFrame):
-        outcome.show(PREVIEW_ROWS, truncate=False)
+        outcome.show(options.get("max_results", PREVIEW_ROWS), truncate=False)
     elif outcome is not None:
         print(outcome)
 
@@ -160,15 +199,28 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], epilog=description)
         _session, *parameters = inspect.signature(function).parameters.values()
         for parameter in parameters:
-            is_required = parameter.default is parameter.empty
-            presence = {"required": True} if is_required else {"default": parameter.default}
-            command.add_argument(f"--{parameter.name}", **presence, **OPTIONS[parameter.name])
+            _add_options(command, parameter)
         command.add_argument(
             "--conf", type=_setting, action="append", default=[], help="Spark setting as NAME=VALUE"
         )
     return parser
 
 
+def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.name in COMPOSED:
+        for name in COMPOSED[parameter.name]:
+            command.add_argument(f"--{name}", **OPTIONS[name])
+    else:
+        is_required = parameter.default is parameter.empty
+        presence = {"required": True} if is_required else {"default": parameter.default}
+        command.add_argument(f"--{parameter.name}", **presence, **OPTIONS[parameter.name])
+
+
+def _within(scope: Scope, query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Pass the scope on. A query that takes none reads its tables whole, whatever the year."""
+    return partial(query, scope=scope) if "scope" in inspect.signature(query).parameters else query
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:

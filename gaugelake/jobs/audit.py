@@ -11,22 +11,22 @@ from gaugelake.functions.units import rounded_quotient
 from gaugelake.jobs.gold import read_all_gold
 from gaugelake.operators.cleaning import dated_in, with_dates
 from gaugelake.operators.gold import totals_by
-from gaugelake.periods import ARCHIVE_YEARS, YearRange
+from gaugelake.periods import YearRange
 from gaugelake.sinks.lakehouse import gold_table, silver_table
 from gaugelake.sinks.scratch import scratch_path
 from gaugelake.sinks.table import BY_MONTH, ParquetTable
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 
 def cleaning_audit(
-    spark: SparkSession, tables_dir: str, table_path: str | None = None
+    spark: SparkSession, tables_dir: str, table_path: str | None = None, scope: Scope = ARCHIVE
 ) -> DataFrame:
     """Audit the cleaning of the archive, add the result to the audit table, and return it."""
-    audit = audit_cleaning(InputTables(spark, tables_dir).bronze())
+    audit = audit_cleaning(InputTables(spark, tables_dir, scope).bronze(), scope.years)
     return store_audit(audit, table_path or scratch_path(spark, "cleaning-audit"))
 
 
-def audit_cleaning(bronze: DataFrame, years: YearRange = ARCHIVE_YEARS) -> DataFrame:
+def audit_cleaning(bronze: DataFrame, years: YearRange) -> DataFrame:
     """Return one row: the reports read, kept and filtered, and how many each rule rejects.
 
     A report counts under every rule that it breaks, so those counts can exceed ``rows_filtered``.
@@ -94,7 +94,7 @@ def compare_with_gold(spark: SparkSession, silver_path: str, gold_path: str) ->
 
 
 def reconcile_layers(
-    bronze: DataFrame, silver_path: str, gold_path: str, years: YearRange = ARCHIVE_YEARS
+    bronze: DataFrame, silver_path: str, gold_path: str, years: YearRange
 ) -> DataFrame:
     """Compare the raw reports with stored Silver and Gold, one row per year; nothing is changed.
 

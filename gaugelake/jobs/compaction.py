@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from gaugelake.jobs.inventory import files_by_month
+from gaugelake.jobs.inventory import data_files
 from gaugelake.periods import Month
 from gaugelake.schemas import BIGINT, INT, schema
 from gaugelake.sinks.lakehouse import SERIES_ORDER, silver_table
@@ -17,6 +17,8 @@ from gaugelake.sources.records import from_records
 log = logging.getLogger(__name__)
 
 MAX_FILE_BYTES = 100 * 10**6
+# Files are cut by sampling, so they may miss the size by this much.
+OVERSIZE_FACTOR = 1.25
 
 FILE_COUNTS = schema(year=INT, month=INT, files_before=BIGINT, files_after=BIGINT)
 
@@ -24,22 +26,21 @@ FILE_COUNTS = schema(year=INT, month=INT, files_before=BIGINT, files_after=BIGIN
 def compact_silver(
     spark: SparkSession, silver_path: str, max_file_bytes: int = MAX_FILE_BYTES
 ) -> DataFrame:
-    """Rewrite the months whose files are too small, and return every month's file counts.
+    """Rewrite the months with badly sized files, and return every month's file counts.
 
-    A month ends as one file, or as files between about half of ``max_file_bytes`` and all of it;
-    one that already is so keeps its files. No row changes, and a run that follows a stopped one
-    first finishes what that one began.
+    A month is rewritten if a file is well over ``max_file_bytes``, or several are under half of it.
+    It ends as one file, or as files between about half of that size and all of it. No row changes,
+    and a run that follows a stopped one first finishes what that one began.
     """
     silver = silver_table(spark, silver_path)
     silver.recover()
-    before = after = _measure(silver)
-    # Rows shrink once they are sorted into large files, so a month can need fewer files than its
-    # small ones suggested. Each pass lowers the file count of the months it rewrites.
-    while wanted_files := _wanted_files(after, max_file_bytes):
+    before = after = pending = _measure(silver, max_file_bytes)
+    # Rows change size when they are sorted into other files, so a month can need another pass. It
+    # gets one for as long as that brings it closer.
+    while wanted_files := _wanted_files(pending, max_file_bytes):
         _rewrite(silver, wanted_files)
-        previous, after = after, _measure(silver)
-        if _file_count(after) >= _file_count(previous):
-            break
+        previous, after = after, _measure(silver, max_file_bytes)
+        pending = {key: row for key, row in after.items() if row.misfit < previous[key].misfit}
     counts = [
         {**month._asdict(), "files_before": before[month].file_count, "files_after": row.file_count}
         for month, row in sorted(after.items())
@@ -47,20 +48,23 @@ def compact_silver(
     return from_records(spark, counts, FILE_COUNTS)
 
 
-def _measure(silver: ParquetTable) -> dict[Month, Row]:
-    return {Month(row.year, row.month): row for row in files_by_month(silver).collect()}
-
-
-def _file_count(months: dict[Month, Row]) -> int:
-    return sum(row.file_count for row in months.values())
+def _measure(silver: ParquetTable, max_file_bytes: int) -> dict[Month, Row]:
+    """Describe each month's files; ``misfit`` is the bytes by which they are too small or large."""
+    length = F.col("length")
+    lacking = F.greatest(max_file_bytes / 2 - length, F.lit(0))
+    excess = F.greatest(length - OVERSIZE_FACTOR * max_file_bytes, F.lit(0))
+    # One small file is allowed: a small month, or the remainder of a large one.
+    misfit = (F.sum(lacking) - F.max(lacking) + F.sum(excess)).alias("misfit")
+    totals = F.count("*").alias("file_count"), F.sum(length).alias("stored_bytes")
+    months = data_files(silver).groupBy(*BY_MONTH).agg(*totals, misfit)
+    return {Month(row.year, row.month): row for row in months.collect()}
 
 
 def _wanted_files(months: dict[Month, Row], max_file_bytes: int) -> dict[Month, int]:
-    """Return how many files each month needs whose files average under half the largest size."""
     return {
         month: math.ceil(row.stored_bytes / max_file_bytes)
         for month, row in months.items()
-        if row.file_count > 1 and row.stored_bytes / row.file_count < max_file_bytes / 2
+        if row.misfit
     }
 
 

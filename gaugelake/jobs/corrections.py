@@ -10,12 +10,12 @@ from gaugelake.functions import rules
 from gaugelake.operators.cleaning import READING_KEY
 from gaugelake.operators.landing import ARRIVAL_ORDER, landed_reports
 from gaugelake.operators.series import pack_months, unpack_days
-from gaugelake.periods import ALL_YEARS, ARCHIVE_YEARS, Month, YearRange
+from gaugelake.periods import ANY_YEAR, Month, YearRange
 from gaugelake.schemas import BIGINT, DATE, INT, STRING, schema
 from gaugelake.sinks.lakehouse import SERIES_ORDER
 from gaugelake.sinks.scratch import cached, scratch_path
 from gaugelake.sinks.table import BY_MONTH, ParquetTable
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 log = logging.getLogger(__name__)
 
@@ -31,18 +31,19 @@ CURRENT_VALUES = schema(
 
 
 def silver_correction_upsert(
-    spark: SparkSession, tables_dir: str, table_path: str | None = None
+    spark: SparkSession, tables_dir: str, table_path: str | None = None, scope: Scope = ARCHIVE
 ) -> DataFrame:
     """Apply the landing zone's corrections to the table, and return it.
 
     A table that does not exist yet, or whose start was stopped, is first filled from the archive.
     """
-    tables = InputTables(spark, tables_dir)
+    tables = InputTables(spark, tables_dir, scope)
     table = current_values_table(spark, table_path or scratch_path(spark, "current-values"))
     table.recover()
     if table.journal.in_doubt() or table.read().isEmpty():
-        start_current_values(tables.silver(), table.path)
-    apply_corrections(tables.landing_lines(), table.path)
+        start_current_values(tables.silver(), table.path, scope.years)
+    corrected_years = YearRange(scope.years.first, scope.feed_years.last)
+    apply_corrections(tables.landing_lines(), table.path, corrected_years)
     return table.read().drop(*BY_MONTH)
 
 
@@ -51,9 +52,7 @@ def current_values_table(spark: SparkSession, table_path: str) -> ParquetTable:
     return ParquetTable(spark, table_path, CURRENT_VALUES, BY_MONTH, SERIES_ORDER)
 
 
-def start_current_values(
-    silver: DataFrame, table_path: str, years: YearRange = ARCHIVE_YEARS
-) -> int:
+def start_current_values(silver: DataFrame, table_path: str, years: YearRange) -> int:
     """Fill ``years`` with each key's highest value in Silver, and return the rows written."""
     named = silver.where((F.col("station_id") != "") & rules.in_years(years))
     highest = unpack_days(pack_months(named, TRACKED))
@@ -62,7 +61,7 @@ def start_current_values(
 
 
 def apply_corrections(
-    landing_lines: DataFrame, table_path: str, years: YearRange = ALL_YEARS
+    landing_lines: DataFrame, table_path: str, years: YearRange = ANY_YEAR
 ) -> list[Month]:
     """Merge landed reports into the table, and return the months that were rewritten.
 

@@ -1,7 +1,7 @@
 """Building the stored Gold tables from Silver."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -11,27 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.operators.gold import GOLD_TABLES, station_totals
-from gaugelake.periods import Month
-from gaugelake.sinks.lakehouse import gold_table, silver_table
+from gaugelake.periods import Month, list_months
+from gaugelake.sinks.journal import Partition
+from gaugelake.sinks.lakehouse import gold_table, months_in_doubt, silver_table
 from gaugelake.sinks.scratch import cached, scratch_path
-from gaugelake.sinks.table import ParquetTable
-from gaugelake.sources.tables import InputTables
+from gaugelake.sinks.table import WHOLE_TABLE, ParquetTable
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class GoldReport:
-    """The completion record of a Gold job: Silver rows read, and rows now in each table."""
+    """The record of a Gold job: Silver rows read, and rows now in each table.
+
+    Gold lacks whatever Silver lacks of the ``months_in_doubt``, until those are loaded again.
+    """
 
     silver_rows: int
     table_rows: dict[str, int]
     period: Month | None = None
+    months_in_doubt: tuple[Month, ...] = ()
 
     def __str__(self) -> str:
+        doubted = list_months(self.months_in_doubt)
+        state = f"incomplete for {doubted}" if doubted else "complete"
         label = f" after {self.period}" if self.period else ""
         tables = ", ".join(f"{name} {rows:,}" for name, rows in self.table_rows.items())
-        return f"Gold complete{label}: {self.silver_rows:,} Silver rows read; rows in {tables}"
+        return f"Gold {state}{label}: {self.silver_rows:,} Silver rows read; rows in {tables}"
 
 
 def refresh_gold(
@@ -46,7 +53,8 @@ def refresh_gold(
     ``year`` and ``month`` name the load that prompted the refresh. They only label the report.
     """
     period = None if year is None and month is None else Month.checked(year, month)
-    return _publish(_silver(spark, silver_path).read(), gold_path, ParquetTable.replace, period)
+    silver = _silver(spark, silver_path)
+    return _publish(silver, WHOLE_TABLE, gold_path, ParquetTable.replace, period)
 
 
 def update_gold(
@@ -70,8 +78,8 @@ def update_gold(
         other_years = table.read().where(~F.col("year").isin(years))
         return table.rewrite(other_years.unionByName(rows))
 
-    changed_rows = _silver(spark, silver_path).read([(year,) for year in years])
-    return _publish(changed_rows, gold_path, replace_years)
+    changed = [(year,) for year in years]
+    return _publish(_silver(spark, silver_path), changed, gold_path, replace_years)
 
 
 def describe_gold(spark: SparkSession, gold_path: str) -> DataFrame:
@@ -106,35 +114,36 @@ def read_all_gold(spark: SparkSession, gold_path: str) -> DataFrame:
 
 
 def gold_annual_temperature_trends(
-    spark: SparkSession, tables_dir: str, gold_path: str | None = None
+    spark: SparkSession, tables_dir: str, gold_path: str | None = None, scope: Scope = ARCHIVE
 ) -> DataFrame:
     """Write the annual temperature table straight from the archive table, and return it."""
-    return _write_from_archive(spark, tables_dir, gold_path, "annual_temperature_trends")
+    return _write_from_archive(spark, tables_dir, gold_path, "annual_temperature_trends", scope)
 
 
 def gold_monthly_precipitation(
-    spark: SparkSession, tables_dir: str, gold_path: str | None = None
+    spark: SparkSession, tables_dir: str, gold_path: str | None = None, scope: Scope = ARCHIVE
 ) -> DataFrame:
     """Write the monthly precipitation table straight from the archive table, and return it."""
-    return _write_from_archive(spark, tables_dir, gold_path, "monthly_precipitation")
+    return _write_from_archive(spark, tables_dir, gold_path, "monthly_precipitation", scope)
 
 
 def gold_station_coverage(
-    spark: SparkSession, tables_dir: str, gold_path: str | None = None
+    spark: SparkSession, tables_dir: str, gold_path: str | None = None, scope: Scope = ARCHIVE
 ) -> DataFrame:
     """Write the station coverage table straight from the archive table, and return it."""
-    return _write_from_archive(spark, tables_dir, gold_path, "station_coverage")
+    return _write_from_archive(spark, tables_dir, gold_path, "station_coverage", scope)
 
 
 def _publish(
-    silver: DataFrame,
+    silver: ParquetTable,
+    partitions: Collection[Partition],
     gold_path: str,
     store: Callable[[ParquetTable, DataFrame], int],
     period: Month | None = None,
 ) -> GoldReport:
-    """Scan ``silver`` once, and ``store`` the rows of the three tables side by side."""
-    spark = silver.sparkSession
-    with cached(station_totals(silver)) as totals, ThreadPoolExecutor() as threads:
+    """Scan ``partitions`` once, and ``store`` the rows of the three tables side by side."""
+    spark, rows = silver.spark, silver.read(partitions)
+    with cached(station_totals(rows)) as totals, ThreadPoolExecutor() as threads:
         # This runs the one long scan, so the old tables stay readable until it has succeeded.
         silver_rows = totals.agg(F.sum("row_count")).first()[0] or 0
 
@@ -146,15 +155,15 @@ def _publish(
             for name in GOLD_TABLES
         }
         table_rows = {name: written.result() for name, written in writes.items()}
-    report = GoldReport(silver_rows, table_rows, period)
-    log.info("%s", report)
+    report = GoldReport(silver_rows, table_rows, period, tuple(months_in_doubt(silver)))
+    log.log(logging.WARNING if report.months_in_doubt else logging.INFO, "%s", report)
     return report
 
 
 def _write_from_archive(
-    spark: SparkSession, tables_dir: str, gold_path: str | None, name: str
+    spark: SparkSession, tables_dir: str, gold_path: str | None, name: str, scope: Scope
 ) -> DataFrame:
-    rows = GOLD_TABLES[name].from_silver(InputTables(spark, tables_dir).silver())
+    rows = GOLD_TABLES[name].from_silver(InputTables(spark, tables_dir, scope).silver())
     table = gold_table(spark, gold_path or scratch_path(spark, "gold"), name)
     # A rewrite leaves an earlier version readable while the archive is being scanned.
     table.rewrite(rows)
@@ -166,7 +175,4 @@ def _silver(spark: SparkSession, silver_path: str) -> ParquetTable:
     if not silver.exists():
         raise FileNotFoundError(f"no Silver table at {silver_path}; Gold is left as it was")
     silver.recover()
-    if in_doubt := sorted(silver.journal.in_doubt()):
-        months = ", ".join(str(Month(*partition)) for partition in in_doubt)
-        log.warning("these Silver months may be incomplete until they are loaded: %s", months)
     return silver

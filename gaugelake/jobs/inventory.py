@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.dates import days_in_month
 from gaugelake.operators.series import day_bit
-from gaugelake.periods import Month
 from gaugelake.schemas import BIGINT, BOOLEAN, INT, schema
-from gaugelake.sinks.lakehouse import silver_table
+from gaugelake.sinks.lakehouse import months_in_doubt, silver_table
 from gaugelake.sinks.table import BY_MONTH, ParquetTable
 from gaugelake.sources.records import from_records
 
-MONTH_FILES = schema(year=INT, month=INT, file_count=BIGINT, stored_bytes=BIGINT)
+DATA_FILES = schema(year=INT, month=INT, length=BIGINT)
 MONTH_DOUBTS = schema(year=INT, month=INT, in_doubt=BOOLEAN)
 
 
@@ -27,9 +26,14 @@ def silver_inventory(spark: SparkSession, silver_path: str) -> DataFrame:
         .groupBy(*BY_MONTH)
         .agg(F.count("*").alias("row_count"), F.bit_count(F.bit_or(day_bit())).alias("days"))
     )
-    doubts = [{**Month(*each)._asdict(), "in_doubt": True} for each in silver.journal.in_doubt()]
+    files = (
+        data_files(silver)
+        .groupBy(*BY_MONTH)
+        .agg(F.count("*").alias("file_count"), F.sum("length").alias("stored_bytes"))
+    )
+    doubts = [{**month._asdict(), "in_doubt": True} for month in months_in_doubt(silver)]
     return (
-        contents.join(files_by_month(silver), list(BY_MONTH), "full")
+        contents.join(files, list(BY_MONTH), "full")
         .join(from_records(spark, doubts, MONTH_DOUBTS), list(BY_MONTH), "full")
         .fillna(0)
         .fillna(False)
@@ -39,12 +43,10 @@ def silver_inventory(spark: SparkSession, silver_path: str) -> DataFrame:
     )
 
 
-def files_by_month(table: ParquetTable) -> DataFrame:
-    """Return the number and total size of each month's data files, without opening any."""
+def data_files(table: ParquetTable) -> DataFrame:
+    """Return the year, month and ``length`` of each data file, without opening any."""
     listing = table.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
     files = listing.load(table.path)
     if not set(BY_MONTH) <= set(files.columns):
-        return from_records(table.spark, [], MONTH_FILES)
-    return files.groupBy(*BY_MONTH).agg(
-        F.count("*").alias("file_count"), F.sum("length").alias("stored_bytes")
-    )
+        return from_records(table.spark, [], DATA_FILES)
+    return files.select(*DATA_FILES.names)

@@ -10,7 +10,7 @@ from gaugelake.functions import rules
 from gaugelake.operators.cleaning import READING_KEY
 from gaugelake.operators.landing import ARRIVAL_ORDER, is_first_delivery, landed_reports
 from gaugelake.operators.series import MONTH_KEY, is_day_in, reported_days
-from gaugelake.periods import ALL_YEARS, Month, YearRange
+from gaugelake.periods import Month, YearRange
 from gaugelake.schemas import SILVER
 from gaugelake.sinks.lakehouse import silver_table
 from gaugelake.sinks.scratch import cached, materialize
@@ -30,26 +30,27 @@ class Recovery(NamedTuple):
 
 
 def recover_late_rows(
-    landing_lines: DataFrame, silver_path: str, years: YearRange = ALL_YEARS
+    landing_lines: DataFrame, silver_path: str, years: YearRange | None = None
 ) -> Recovery:
     """Add clean reports that came in another month's folder to their own month of Silver.
 
     Only the first to arrive is added, and only if Silver has nothing for that station, day and
     element. Existing files are never touched, so a second or restarted run adds only what is
-    still missing. Pass ``changed_months`` on to ``update_gold``.
+    still missing. Pass ``changed_months`` on to ``update_gold``. By default, reports of all years
+    to date are taken.
 
     A month that has only recovered rows does not count as loaded. Its monthly run still takes
     place and replaces them; recover them again afterwards.
     """
     silver = silver_table(landing_lines.sparkSession, silver_path)
     silver.recover()
-    with cached(_first_strays(landing_lines, years)) as strays:
+    with cached(_first_strays(landing_lines, years or YearRange.to_date())) as strays:
         present = reported_days(silver.read(silver.partitions_of(strays)), MONTH_KEY)
         is_missing = ~is_day_in(F.coalesce("day_bits", F.lit(0)))
         missing = strays.join(present, list(MONTH_KEY), "left").where(is_missing)
         added_rows = materialize(missing.select(*SILVER.names, "folder"))
     changed = silver.partitions_of(added_rows)
-    if never_loaded := set(changed) - silver.stored(changed):
+    if never_loaded := set(changed) - silver.loaded(changed):
         silver.journal.doubt(never_loaded)
     silver.append(added_rows)
     recovery = Recovery(added_rows, [Month(*partition) for partition in changed])

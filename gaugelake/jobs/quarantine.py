@@ -33,12 +33,13 @@ def quarantine_lines(landing_lines: DataFrame, table_path: str) -> DataFrame:
     """Store the rejected lines of whole landing folders, and return all that the table holds.
 
     They are stored by the month of their folder (year and month 0 for a misnamed one). A rerun
-    replaces those months instead of doubling them, and keeps the lines of folders since expired.
+    replaces those months instead of doubling them, even by nothing, and keeps the lines of folders
+    since expired.
     """
-    year, month = rules.folder_period(F.col("folder"))
-    rejected = rejected_lines(landing_lines).withColumns({"year": year, "month": month})
+    period = dict(zip(BY_MONTH, map(F.zeroifnull, rules.folder_period(F.col("folder")))))
     table = ParquetTable(landing_lines.sparkSession, table_path, QUARANTINE, BY_MONTH)
-    table.replace_covered(rejected.fillna(0, list(BY_MONTH)))
+    months = table.partitions_of(landing_lines.select("folder").distinct().withColumns(period))
+    table.replace(rejected_lines(landing_lines).withColumns(period), months)
     return table.read().drop(*BY_MONTH)
 
 

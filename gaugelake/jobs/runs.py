@@ -1,6 +1,7 @@
 """Runs from end to end: the one-time historical load, the monthly run, and catching up."""
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -8,15 +9,16 @@ from functools import partial
 from time import sleep
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from gaugelake.jobs.gold import GoldReport, refresh_gold
-from gaugelake.jobs.silver import LoadReport, append_month, backfill
-from gaugelake.periods import ARCHIVE_YEARS, Month
-from gaugelake.schemas import BIGINT, INT, STRING, TIMESTAMP, schema
-from gaugelake.sinks.lakehouse import Lakehouse
-from gaugelake.sinks.table import ParquetTable
-from gaugelake.sources.csv_reports import delivered_months, month_folder_path
+from gaugelake.jobs.history import FAILED, INCOMPLETE, RUN_RECORDS, SUCCEEDED, run_log
+from gaugelake.jobs.silver import ConflictingLoad, LoadReport, append_month, backfill
+from gaugelake.jobs.trends import refresh_trends
+from gaugelake.periods import ARCHIVE_YEARS, Month, list_months
+from gaugelake.sinks.lakehouse import Lakehouse, silver_table
+from gaugelake.sinks.load_log import LoadLog, Origin
+from gaugelake.sources.csv_reports import CsvFiles, delivered_months, month_folder_path
 from gaugelake.sources.records import from_records
 
 log = logging.getLogger(__name__)
@@ -28,22 +30,6 @@ MAX_RETRIES = 2
 FIRST_RETRY_SECONDS = 120.0
 RETRY_BACKOFF = 2.0
 
-RUN_RECORDS = schema(
-    year=INT,
-    month=INT,
-    status=STRING,
-    append_outcome=STRING,
-    rows_read=BIGINT,
-    rows_written=BIGINT,
-    rows_filtered=BIGINT,
-    silver_rows=BIGINT,
-    temperature_rows=BIGINT,
-    precipitation_rows=BIGINT,
-    coverage_rows=BIGINT,
-    error=STRING,
-    finished_at=TIMESTAMP,
-)
-
 
 @dataclass(frozen=True)
 class RunReport:
@@ -87,79 +73,117 @@ def monthly_run(
     month: int,
     reprocess: bool = False,
     retry_seconds: float = FIRST_RETRY_SECONDS,
+    origin: str = "manual",
 ) -> RunReport:
     """Append a month from the landing zone to Silver, refresh Gold, and record the outcome.
 
     The same call loads a missed month and restarts a stopped run: it goes straight to Gold if the
     month is complete. ``reprocess`` replaces a loaded month with the files now in its folder.
     An impossible period is refused before anything is written; any other failure is recorded and
-    raised.
+    raised. If other months are in doubt, the run is recorded as incomplete and names them.
     """
-    period = Month.checked(year, month)
-    report = _run_months(spark, Lakehouse(base_path), [period], reprocess, retry_seconds)
+    period, lake = Month.checked(year, month), Lakehouse(base_path)
+    load = partial(_append, spark, lake, reprocess=reprocess)
+    report = _run_months(spark, lake, [period], load, retry_seconds, origin)
     return RunReport(report.loads[period], report.gold)
 
 
 def scheduled_run(spark: SparkSession, base_path: str) -> RunReport:
     """Do the monthly run for the month that has just ended; this is what a scheduler calls."""
-    return monthly_run(spark, base_path, *_last_complete_month())
+    return monthly_run(spark, base_path, *_last_complete_month(), origin="schedule")
 
 
 def load_missed_months(
     spark: SparkSession, base_path: str, retry_seconds: float = FIRST_RETRY_SECONDS
 ) -> MonthsReport:
-    """Do the monthly run for every delivered month, but refresh Gold only once.
+    """Load every delivered month that Silver lacks or holds only in part; refresh Gold once.
 
-    Loaded months are skipped as usual, so after an outage nobody has to work out which runs were
-    missed. The current month is left alone: its files are still arriving, and loading it now would
-    make its own run skip it.
+    A month is held in part if its load was stopped, or if files have landed since. Complete months
+    are skipped, so nobody has to work out which runs were missed. A month that fails does not hold
+    up the others. The current month is left alone: its files are still arriving, and loading it now
+    would make its own run skip it.
     """
     lake = Lakehouse(base_path)
     last = _last_complete_month()
     months = [month for month in delivered_months(spark, lake.landing_path) if month <= last]
     if not months:
         raise FileNotFoundError(f"no month that has ended was delivered to {lake.landing_path}")
-    return _run_months(spark, lake, months, reprocess=False, retry_seconds=retry_seconds)
+    origins = LoadLog(silver_table(spark, lake.silver_path)).origins()
+
+    def load(month: Month) -> LoadReport:
+        folder = CsvFiles(spark, month_folder_path(lake.landing_path, month))
+        return _append(spark, lake, month, reprocess=_has_grown(folder, origins.get(month)))
+
+    return _run_months(spark, lake, months, load, retry_seconds, origin="catch-up")
 
 
-def read_run_records(spark: SparkSession, base_path: str) -> DataFrame:
-    """Return the success and failure records of all monthly runs, the latest first."""
-    return _run_records(spark, Lakehouse(base_path)).read().orderBy("finished_at", ascending=False)
+def _append(spark: SparkSession, lake: Lakehouse, month: Month, reprocess: bool) -> LoadReport:
+    source_path = month_folder_path(lake.landing_path, month)
+    return append_month(spark, source_path, lake.silver_path, *month, reprocess)
+
+
+def _has_grown(folder: CsvFiles, loaded_from: Origin | None) -> bool:
+    """Tell whether a folder holds what its month's load did not read. Expired files don't count."""
+    if loaded_from is None or loaded_from.source != folder.path:
+        return False
+    present, read = set(folder.names()), set(loaded_from.files)
+    if present - read and read - present:
+        raise ConflictingLoad(
+            f"{folder.path} has new files but lacks some that were loaded. "
+            "If it holds the whole month, reprocess that month."
+        )
+    return present >= read and folder.total_bytes() != loaded_from.total_bytes
 
 
 def _run_months(
     spark: SparkSession,
     lake: Lakehouse,
     months: Sequence[Month],
-    reprocess: bool,
+    load: Callable[[Month], LoadReport],
     retry_seconds: float,
+    origin: str,
 ) -> MonthsReport:
-    """Append each month, then refresh Gold. Whatever happens, each month gets a record."""
+    """Load each month, then refresh Gold unless all failed. Each month gets its own record."""
+    request = {"request_id": uuid.uuid4().int >> 65, "origin": origin, "requested_at": _now()}
     loads: dict[Month, LoadReport] = {}
+    errors: dict[Month, Exception] = {}
+    for month in months:
+        try:
+            loads[month] = _with_retries(partial(load, month), retry_seconds)
+        except Exception as error:
+            errors[month] = error
 
-    def record(**outcome: object) -> None:
-        shared = {**outcome, "finished_at": datetime.now(timezone.utc)}
-        rows = [month._asdict() | _load_figures(loads.get(month)) | shared for month in months]
-        _run_records(spark, lake).append(from_records(spark, rows, RUN_RECORDS))
-
+    gold = None
     try:
-        for month in months:
-            source_path = month_folder_path(lake.landing_path, month)
-            append = partial(append_month, spark, source_path, lake.silver_path, *month, reprocess)
-            loads[month] = _with_retries(append, retry_seconds)
-        refresh = partial(refresh_gold, spark, lake.silver_path, lake.gold_path, *months[-1])
-        gold = _with_retries(refresh, retry_seconds)
+        if loads:
+            gold = _with_retries(partial(_refresh, spark, lake, max(loads)), retry_seconds)
     except Exception as error:
-        record(status="failed", error=f"{type(error).__name__}: {error}")
-        raise
-    record(status="succeeded", **_gold_figures(gold))
+        errors |= dict.fromkeys(loads, error)
+
+    records = [
+        {**month._asdict(), **request, "finished_at": _now()}
+        | _load_figures(loads.get(month))
+        | (_failure(errors[month]) if month in errors else _completion(gold))
+        for month in months
+    ]
+    run_log(spark, lake.runs_path).append(from_records(spark, records, RUN_RECORDS))
+    if errors:
+        raise errors[min(errors)]
     return MonthsReport(loads, gold)
 
 
+def _refresh(spark: SparkSession, lake: Lakehouse, month: Month) -> GoldReport:
+    report = refresh_gold(spark, lake.silver_path, lake.gold_path, *month)
+    refresh_trends(spark, lake.gold_path, *month)
+    return report
+
+
 def _with_retries(step: Callable[[], Result], first_wait_seconds: float) -> Result:
     for retry in range(MAX_RETRIES):
         try:
             return step()
+        except ConflictingLoad:
+            raise
         except Exception as error:
             wait_seconds = first_wait_seconds * RETRY_BACKOFF**retry
             log.warning("step failed, trying again in %.0f s: %s", wait_seconds, error)
@@ -178,8 +202,15 @@ def _load_figures(load: LoadReport | None) -> dict[str, object]:
     }
 
 
-def _gold_figures(gold: GoldReport) -> dict[str, object]:
+def _failure(error: Exception) -> dict[str, object]:
+    return {"status": FAILED, "error": f"{type(error).__name__}: {error}"}
+
+
+def _completion(gold: GoldReport) -> dict[str, object]:
+    doubted = list_months(gold.months_in_doubt)
     return {
+        "status": INCOMPLETE if doubted else SUCCEEDED,
+        "error": f"Silver months in doubt: {doubted}" if doubted else None,
         "silver_rows": gold.silver_rows,
         "temperature_rows": gold.table_rows["annual_temperature_trends"],
         "precipitation_rows": gold.table_rows["monthly_precipitation"],
@@ -187,9 +218,9 @@ def _gold_figures(gold: GoldReport) -> dict[str, object]:
     }
 
 
-def _run_records(spark: SparkSession, lake: Lakehouse) -> ParquetTable:
-    return ParquetTable(spark, lake.runs_path, RUN_RECORDS)
+def _now() -> datetime:
+    return datetime.now(timezone.utc)
 
 
 def _last_complete_month() -> Month:
-    return Month.before(datetime.now(timezone.utc).date())
+    return Month.before(_now().date())

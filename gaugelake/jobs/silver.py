@@ -2,18 +2,20 @@
 
 import logging
 import math
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.functions import rules
 from gaugelake.operators.cleaning import silver_columns, with_dates_in
-from gaugelake.periods import ARCHIVE_YEARS, Month, Period, YearRange
-from gaugelake.sinks.files import FileSystem
+from gaugelake.periods import ARCHIVE_YEARS, Month, Period, YearRange, list_months
+from gaugelake.sinks.journal import Partition
 from gaugelake.sinks.lakehouse import silver_table
+from gaugelake.sinks.load_log import LoadLog, Origin
 from gaugelake.sinks.table import BY_MONTH, ParquetTable
-from gaugelake.sources.csv_reports import read_reports
+from gaugelake.sources.csv_reports import CsvFiles, parse_lines
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +25,10 @@ PROCESSED, SKIPPED = "processed", "skipped"
 CSV_BYTES_PER_FILE = 400 * 2**20
 
 
+class ConflictingLoad(RuntimeError):
+    """A load was refused because it would lose or double rows that another has stored."""
+
+
 @dataclass(frozen=True)
 class LoadReport:
     """What a load did. ``rows_read`` counts the non-blank lines."""
@@ -30,6 +36,7 @@ class LoadReport:
     outcome: str
     rows_read: int = 0
     rows_written: int = 0
+    months_removed: tuple[Month, ...] = ()
 
     @property
     def rows_filtered(self) -> int:
@@ -44,9 +51,10 @@ class LoadReport:
     def __str__(self) -> str:
         if self.outcome == SKIPPED:
             return f"{SKIPPED}: already in Silver; reprocess the month to replace it"
+        removed = f"; removed {list_months(self.months_removed)}" if self.months_removed else ""
         return (
             f"{self.outcome}: {self.rows_read:,} rows read, {self.rows_written:,} written, "
-            f"{self.rows_filtered:,} filtered ({self.pct_filtered:.1f}%)"
+            f"{self.rows_filtered:,} filtered ({self.pct_filtered:.1f}%){removed}"
         )
 
 
@@ -56,16 +64,32 @@ def backfill(
     silver_path: str,
     year_start: int = ARCHIVE_YEARS.first,
     year_end: int = ARCHIVE_YEARS.last,
+    reprocess: bool = False,
+    replace_all: bool = False,
 ) -> LoadReport:
     """Load the archive's clean reports of a range of years into Silver.
 
     Only the months that receive rows are replaced. Running it again therefore finishes a stopped
     backfill without doubling rows, and without touching other years or months appended since.
+
+    Reports can be filed months late, so the source must hold every file with rows of these years.
+    To guard against a partial one, a month that was loaded from elsewhere is replaced only with
+    ``reprocess``. With ``replace_all``, every month that receives no row is removed as well, inside
+    the range or not: Silver ends as after a first load.
     """
     years = YearRange(year_start, year_end)
-    silver = silver_table(spark, silver_path)
+    source, silver = CsvFiles(spark, source_path), silver_table(spark, silver_path)
     silver.recover()
-    report = _load(source_path, silver, years, keep_unwritten=True)
+    if replace_all:
+        before = silver.partitions_of(silver.read())
+        everything = silver.all_stored().union(years.months(), silver.journal.in_doubt())
+        report = _load(source, silver, years, replacing=everything)
+        removed = sorted(set(before) - silver.loaded(before))
+        report = replace(report, months_removed=tuple(Month(*month) for month in removed))
+    else:
+        if not reprocess:
+            _refuse_partial_source(source, silver, years)
+        report = _load(source, silver, years)
     log.info("backfill of %d to %d %s", year_start, year_end, report)
     return report
 
@@ -90,40 +114,64 @@ def append_month(
     if not reprocess and silver.is_loaded(period):
         report = LoadReport(SKIPPED)
     else:
-        report = _load(source_path, silver, period, keep_unwritten=False)
+        report = _load(CsvFiles(spark, source_path), silver, period, replacing=[period])
     log.info("%s %s", period, report)
     return report
 
 
+def _refuse_partial_source(source: CsvFiles, silver: ParquetTable, years: YearRange) -> None:
+    origins = LoadLog(silver).origins()
+    foreign = {month for month, origin in origins.items() if not origin.lies_within(source.path)}
+    # Only a source that is in question is read an extra time.
+    if foreign := foreign.intersection(years.months()):
+        offered = silver.partitions_of(_clean(source.lines(), years))
+        if contested := silver.loaded(foreign.intersection(offered)):
+            months = list_months(Month(*month) for month in contested)
+            raise ConflictingLoad(
+                f"{source.path} would replace months that were loaded from elsewhere: {months}. "
+                "If it holds all their files, run again with reprocess."
+            )
+
+
 def _load(
-    source_path: str, silver: ParquetTable, period: Period, keep_unwritten: bool
+    source: CsvFiles, silver: ParquetTable, period: Period, replacing: Collection[Partition] = ()
 ) -> LoadReport:
     """Read the files once, and both write and count their rows in that one pass.
 
-    A count taken before the shuffle would be too high whenever a lost executor's tasks run again.
-    Dropped rows therefore cross the shuffle as rows of nulls, and are counted on its far side.
+    The months that receive rows are replaced, and those in ``replacing`` even if they receive none.
     """
-    months = period.months()
-    reports = silver_columns(with_dates_in(read_reports(silver.spark, source_path), period))
-    is_kept = rules.is_clean()
-    kept_or_blank = reports.withColumns(
-        {name: F.when(is_kept, F.col(name)) for name in reports.columns}
-    )
+    months, total_bytes = period.months(), source.total_bytes()
+    origin = Origin(source.path, total_bytes, source.names() if len(months) == 1 else [])
 
     # A large month is cut by station rather than by input order. Each file then holds whole months
     # of its stations, which later aggregations reduce thirtyfold before they shuffle.
-    file_count = FileSystem(silver.spark, source_path).size(source_path) // CSV_BYTES_PER_FILE + 1
-    slices = math.ceil(file_count / len(months))
+    file_count = total_bytes // CSV_BYTES_PER_FILE + 1
+    part = F.pmod(F.xxhash64("station_id"), F.lit(math.ceil(file_count / len(months))))
     tasks = max(file_count, silver.spark.sparkContext.defaultParallelism)
-    all_rows = Observation()
 
     def layout(rows: DataFrame) -> DataFrame:
-        return (
-            rows.withColumn("slice", F.pmod(F.xxhash64("station_id"), F.lit(slices)))
-            .hint("rebalance", tasks, *BY_MONTH, "slice")
-            .observe(all_rows, F.count("*").alias("count"))
-            .where(rules.has_date())
-        )
+        return rows.withColumn("part", part).hint("rebalance", tasks, *BY_MONTH, "part")
+
+    scan = Observation()
+    is_first_of_task = F.monotonically_increasing_id() % 2**33 == 0
+    lines = (
+        source.lines()
+        .withColumn("task", F.when(is_first_of_task, F.spark_partition_id()))
+        .observe(scan, F.count("*").alias("lines"), F.collect_list("task").alias("task_runs"))
+    )
+    rows_written = silver.replace(
+        _clean(lines, period),
+        replacing or months,
+        layout,
+        keep_unwritten=not replacing,
+        on_written=lambda written: LoadLog(silver).add(written.union(replacing), origin),
+    )
+    # A task that ran again after an executor was lost has counted its lines twice, and Spark keeps
+    # no figures from a scan that yields nothing. Then the lines are counted afresh.
+    is_exact = rows_written and len(scan.get["task_runs"]) == len(set(scan.get["task_runs"]))
+    rows_read = scan.get["lines"] if is_exact else source.lines().count()
+    return LoadReport(PROCESSED, rows_read, rows_written)
+
 
-    rows_written = silver.replace(kept_or_blank, months, layout, keep_unwritten)
-    return LoadReport(PROCESSED, all_rows.get["count"], rows_written)
+def _clean(lines: DataFrame, period: Period) -> DataFrame:
+    return silver_columns(with_dates_in(parse_lines(lines), period).where(rules.is_clean()))

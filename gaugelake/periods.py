@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from calendar import monthrange
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import MAXYEAR, MINYEAR, date
+from datetime import MAXYEAR, MINYEAR, date, datetime, timezone
 from typing import NamedTuple
 
 
@@ -56,6 +57,11 @@ class YearRange:
         _check_part("first year", self.first, MINYEAR, MAXYEAR)
         _check_part("last year", self.last, self.first, MAXYEAR)
 
+    @classmethod
+    def to_date(cls, first: int | None = None, last: int | None = None) -> YearRange:
+        """Return the years from the archive's first to the present one, unless an end is given."""
+        return cls(first or ARCHIVE_YEARS.first, last or current_year())
+
     def span(self) -> tuple[date, date]:
         """Return the first and the last day."""
         return date(self.first, 1, 1), date(self.last, 12, 31)
@@ -69,15 +75,26 @@ class YearRange:
 Period = Month | YearRange
 
 
+def list_months(months: Iterable[Month]) -> str:
+    """Return months in calendar order, for a message."""
+    return ", ".join(map(str, sorted(months)))
+
+
 def _check_part(name: str, value: object, lowest: int, highest: int) -> None:
     if isinstance(value, bool) or not isinstance(value, int) or not lowest <= value <= highest:
         raise ValueError(f"{name} must be a whole number from {lowest} to {highest}, not {value!r}")
 
 
-# The years held by the historical archive, and those delivered through the landing zone since.
+def current_year() -> int:
+    """Return the year that it is in UTC."""
+    return datetime.now(timezone.utc).year
+
+
+# The years held by the historical archive, and the first that the landing zone delivered.
 ARCHIVE_YEARS = YearRange(2010, 2019)
-FEED_YEARS = YearRange(2020, 2020)
-ALL_YEARS = YearRange(ARCHIVE_YEARS.first, FEED_YEARS.last)
+FIRST_FEED_YEAR = YearRange(2020, 2020)
+# For filters that are to let everything through, however long a stream runs.
+ANY_YEAR = YearRange(MINYEAR, MAXYEAR)
 
 # Models learn from the archive up to this year, and are tested on the years after it.
 LAST_TRAINING_YEAR = 2017

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from gaugelake.elements import PRECIPITATION, TEMPERATURES
 from gaugelake.functions import rules
 from gaugelake.operators.gold import mean_of_totals, station_totals, sum_of_totals, totals_by
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 
-def country_annual_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+def country_annual_temperature(
+    spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE
+) -> DataFrame:
     """Return the archive's annual mean temperatures by named country."""
-    tables = InputTables(spark, tables_dir)
+    tables = InputTables(spark, tables_dir, scope)
     return temperature_by_country(tables.silver(), tables.countries())
 
 
@@ -41,9 +43,9 @@ def temperature_by_country(silver: DataFrame, countries: DataFrame) -> DataFrame
     )
 
 
-def precipitation_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def precipitation_rollup(spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE) -> DataFrame:
     """Return the archive's precipitation by country, year and month, with subtotals and totals."""
-    return roll_up_precipitation(InputTables(spark, tables_dir).silver())
+    return roll_up_precipitation(InputTables(spark, tables_dir, scope).silver())
 
 
 def roll_up_precipitation(silver: DataFrame) -> DataFrame:

@@ -17,15 +17,15 @@ from gaugelake.operators.series import (
 )
 from gaugelake.operators.skew import first_rows
 from gaugelake.operators.streaks import streaks
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 # A station's hot days are those above this percentile of at least this many daily values.
 HOT_PERCENTILE, MIN_DAYS_FOR_THRESHOLD = 90, 365
 
 
-def extreme_days_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+def extreme_days_top(spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE) -> DataFrame:
     """Rank each country's ten hottest, coldest, wettest and snowiest days in the archive."""
-    return rank_extreme_days(InputTables(spark, tables_dir).silver())
+    return rank_extreme_days(InputTables(spark, tables_dir, scope).silver())
 
 
 def rank_extreme_days(silver: DataFrame, count: int = 10) -> DataFrame:
@@ -54,9 +54,9 @@ def rank_extreme_days(silver: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def record_breaking_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+def record_breaking_days(spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE) -> DataFrame:
     """List the archive's days that broke a station's heat, cold or rain record for the month."""
-    return find_broken_records(InputTables(spark, tables_dir).silver())
+    return find_broken_records(InputTables(spark, tables_dir, scope).silver())
 
 
 def find_broken_records(silver: DataFrame, min_earlier_years: int = 3) -> DataFrame:
@@ -95,9 +95,9 @@ def find_broken_records(silver: DataFrame, min_earlier_years: int = 3) -> DataFr
     )
 
 
-def heat_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+def heat_waves(spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE) -> DataFrame:
     """Detect the archive's heat waves."""
-    return find_heat_waves(InputTables(spark, tables_dir).silver())
+    return find_heat_waves(InputTables(spark, tables_dir, scope).silver())
 
 
 def find_heat_waves(silver: DataFrame, min_days: int = 3) -> DataFrame:

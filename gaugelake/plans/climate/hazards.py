@@ -16,16 +16,16 @@ from gaugelake.operators.series import (
     keep_days,
     pack_months,
 )
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 # A distribution is fitted only to at least this many years.
 MIN_YEARS_PER_FIT = 5
 EULER_GAMMA = 0.5772156649015329
 
 
-def drought_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+def drought_index(spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE) -> DataFrame:
     """Rate how dry or wet each station's last three months were, for every month of the archive."""
-    return standardise_precipitation(InputTables(spark, tables_dir).silver())
+    return standardise_precipitation(InputTables(spark, tables_dir, scope).silver())
 
 
 def standardise_precipitation(silver: DataFrame, span_months: int = 3) -> DataFrame:
@@ -63,9 +63,11 @@ def standardise_precipitation(silver: DataFrame, span_months: int = 3) -> DataFr
     )
 
 
-def rainfall_return_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rainfall_return_levels(
+    spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE
+) -> DataFrame:
     """Estimate the daily rainfall that each station exceeds once in 2, 10 and 50 years."""
-    return estimate_return_levels(InputTables(spark, tables_dir).silver())
+    return estimate_return_levels(InputTables(spark, tables_dir, scope).silver())
 
 
 def estimate_return_levels(silver: DataFrame, periods: Sequence[int] = (2, 10, 50)) -> DataFrame:

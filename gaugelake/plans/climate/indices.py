@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.elements import PRCP, TEMPERATURES, TMAX, TMIN, WET_DAY_TENTHS
 from gaugelake.operators.series import pack_months, station_days, unpack_days
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 # Thresholds in reported units: a heavy day has 10 mm, a summer day is above 25 degrees, a tropical
 # night above 20, and buildings are heated below and cooled above a daily mean of 18.
@@ -15,9 +15,11 @@ TROPICAL_NIGHT_TENTHS = 200
 DEGREE_DAY_BASE_TENTHS = 180
 
 
-def annual_precipitation_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
+def annual_precipitation_indices(
+    spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE
+) -> DataFrame:
     """Compute flood and drought indicators for each station and year of the archive."""
-    return index_precipitation(InputTables(spark, tables_dir).silver())
+    return index_precipitation(InputTables(spark, tables_dir, scope).silver())
 
 
 def index_precipitation(silver: DataFrame) -> DataFrame:
@@ -53,9 +55,11 @@ def index_precipitation(silver: DataFrame) -> DataFrame:
     )
 
 
-def annual_temperature_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
+def annual_temperature_indices(
+    spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE
+) -> DataFrame:
     """Compute frost and heat counts and degree days for each station and year of the archive."""
-    return index_temperature(InputTables(spark, tables_dir).silver())
+    return index_temperature(InputTables(spark, tables_dir, scope).silver())
 
 
 def index_temperature(silver: DataFrame) -> DataFrame:

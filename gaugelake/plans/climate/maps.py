@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from gaugelake.elements import TEMPERATURES, TMAX
 from gaugelake.functions import sphere
 from gaugelake.operators.series import monthly_means, with_anomalies
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 
-def area_weighted_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+def area_weighted_anomaly(
+    spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE
+) -> DataFrame:
     """Return the archive's network-wide monthly temperature anomalies, weighted by area."""
-    tables = InputTables(spark, tables_dir)
+    tables = InputTables(spark, tables_dir, scope)
     return weight_anomalies_by_area(tables.silver(), tables.stations())
 
 
@@ -44,9 +46,11 @@ def weight_anomalies_by_area(
     )
 
 
-def gridded_temperature_field(spark: SparkSession, tables_dir: str) -> DataFrame:
+def gridded_temperature_field(
+    spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE
+) -> DataFrame:
     """Interpolate the archive's monthly mean maximum temperatures onto a one-degree grid."""
-    tables = InputTables(spark, tables_dir)
+    tables = InputTables(spark, tables_dir, scope)
     return interpolate_to_grid(tables.silver(), tables.stations())
 
 

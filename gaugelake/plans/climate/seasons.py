@@ -11,16 +11,16 @@ from gaugelake.elements import SNOW, TMIN
 from gaugelake.functions import rules
 from gaugelake.functions.dates import month_start
 from gaugelake.operators.series import MIN_DAYS_PER_YEAR, pack_months, unpack_days
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 JANUARY, JULY = 1, 7
 # Frosts count as spring's up to the end of a growing year's seventh month, its warmest.
 SPRING_MONTHS = 7
 
 
-def snow_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+def snow_seasons(spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE) -> DataFrame:
     """Summarise the archive's snowfall by station and winter."""
-    tables = InputTables(spark, tables_dir)
+    tables = InputTables(spark, tables_dir, scope)
     return summarise_winters(tables.silver(), tables.stations())
 
 
@@ -43,9 +43,9 @@ def summarise_winters(silver: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def frost_free_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+def frost_free_seasons(spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE) -> DataFrame:
     """Find each station's growing seasons in the archive: the days between its frosts."""
-    tables = InputTables(spark, tables_dir)
+    tables = InputTables(spark, tables_dir, scope)
     return find_frost_free_seasons(tables.silver(), tables.stations())
 
 

@@ -8,12 +8,12 @@ from gaugelake.functions import rules
 from gaugelake.functions.arrays import array_count, array_sum
 from gaugelake.functions.units import temperature_columns
 from gaugelake.operators.series import first_date_of, pack_months, side_by_side, station_days
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 
-def station_daily_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def station_daily_table(spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE) -> DataFrame:
     """Return the archive as one row per station and day, with the elements side by side."""
-    return tabulate_days(InputTables(spark, tables_dir).silver())
+    return tabulate_days(InputTables(spark, tables_dir, scope).silver())
 
 
 def tabulate_days(silver: DataFrame) -> DataFrame:
@@ -28,9 +28,11 @@ def tabulate_days(silver: DataFrame) -> DataFrame:
     )
 
 
-def station_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def station_monthly_summary(
+    spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE
+) -> DataFrame:
     """Summarise each station's months in the archive."""
-    return summarise_months(InputTables(spark, tables_dir).silver())
+    return summarise_months(InputTables(spark, tables_dir, scope).silver())
 
 
 def summarise_months(silver: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ from gaugelake.elements import TEMPERATURES
 from gaugelake.functions.arrays import array_median
 from gaugelake.operators.gold import GOLD_TABLES
 from gaugelake.operators.series import MONTH_KEY, SERIES_KEY, monthly_means, with_anomalies
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 
-def temperature_trend_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def temperature_trend_statistics(
+    spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE
+) -> DataFrame:
     """Fit a trend to the archive's annual Gold temperatures."""
-    return fit_network_trend(InputTables(spark, tables_dir).silver())
+    return fit_network_trend(InputTables(spark, tables_dir, scope).silver())
 
 
 def fit_network_trend(silver: DataFrame) -> DataFrame:
@@ -45,9 +47,11 @@ def fit_annual_trend(annual_temperatures: DataFrame) -> DataFrame:
     )
 
 
-def station_monthly_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def station_monthly_anomalies(
+    spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE
+) -> DataFrame:
     """Return how far each station's months in the archive departed from its normals."""
-    return measure_anomalies(InputTables(spark, tables_dir).silver())
+    return measure_anomalies(InputTables(spark, tables_dir, scope).silver())
 
 
 def measure_anomalies(silver: DataFrame) -> DataFrame:
@@ -56,9 +60,11 @@ def measure_anomalies(silver: DataFrame) -> DataFrame:
     return anomalies.select(*MONTH_KEY, "mean_c", "normal_c", "normal_years", "anomaly_c")
 
 
-def station_warming_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+def station_warming_trends(
+    spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE
+) -> DataFrame:
     """Estimate each station's rate of warming over the archive."""
-    return estimate_warming(InputTables(spark, tables_dir).silver())
+    return estimate_warming(InputTables(spark, tables_dir, scope).silver())
 
 
 def estimate_warming(silver: DataFrame, min_pairs: int = 30) -> DataFrame:

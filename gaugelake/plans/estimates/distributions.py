@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.functions import rules
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 PERCENTS = (1, 25, 50, 75, 99)
 # An estimated percentile is off by at most one row in this many.
 RANK_ACCURACY = 2000
 
 
-def approx_value_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_value_percentiles(
+    spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE
+) -> DataFrame:
     """Estimate the percentiles of each element in each month of the archive."""
-    return estimate_percentiles(InputTables(spark, tables_dir).silver())
+    return estimate_percentiles(InputTables(spark, tables_dir, scope).silver())
 
 
 def estimate_percentiles(silver: DataFrame) -> DataFrame:

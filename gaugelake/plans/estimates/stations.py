@@ -12,7 +12,7 @@ from gaugelake.functions.dates import month_number
 from gaugelake.schemas import BIGINT, INT, STRING, schema
 from gaugelake.sinks.scratch import cached, scratch_path
 from gaugelake.sinks.table import BY_MONTH, ParquetTable
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 # 2**14 registers take at most 16 KB and give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -23,9 +23,11 @@ MONTHLY_SKETCHES = schema(
 )
 
 
-def approx_station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_station_coverage(
+    spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE
+) -> DataFrame:
     """Estimate the archive's distinct stations and station days per year."""
-    return estimate_coverage(InputTables(spark, tables_dir).silver())
+    return estimate_coverage(InputTables(spark, tables_dir, scope).silver())
 
 
 def estimate_coverage(silver: DataFrame) -> DataFrame:
@@ -38,11 +40,11 @@ def estimate_coverage(silver: DataFrame) -> DataFrame:
 
 
 def approx_rolling_active_stations(
-    spark: SparkSession, tables_dir: str, sketch_path: str | None = None
+    spark: SparkSession, tables_dir: str, sketch_path: str | None = None, scope: Scope = ARCHIVE
 ) -> DataFrame:
     """Store the archive's monthly sketches, and estimate the trailing twelve months from them."""
     sketch_path = sketch_path or scratch_path(spark, "station-sketches")
-    store_monthly_sketches(InputTables(spark, tables_dir).silver(), sketch_path)
+    store_monthly_sketches(InputTables(spark, tables_dir, scope).silver(), sketch_path)
     return rolling_active_stations(spark, sketch_path)
 
 

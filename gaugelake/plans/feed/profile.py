@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions import rules
 from gaugelake.operators.cleaning import dated_in
-from gaugelake.periods import ARCHIVE_YEARS, YearRange
-from gaugelake.sources.tables import InputTables
+from gaugelake.periods import YearRange
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 
 def bronze_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,12 +49,12 @@ def profile_columns(bronze: DataFrame) -> DataFrame:
     )
 
 
-def qc_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def qc_failure_rates(spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE) -> DataFrame:
     """Show how often each source of the archive fails quality control."""
-    return count_qc_failures(InputTables(spark, tables_dir).bronze())
+    return count_qc_failures(InputTables(spark, tables_dir, scope).bronze(), scope.years)
 
 
-def count_qc_failures(bronze: DataFrame, years: YearRange = ARCHIVE_YEARS) -> DataFrame:
+def count_qc_failures(bronze: DataFrame, years: YearRange) -> DataFrame:
     """Return failures, missing values and the commonest flag per year, source and element."""
     source = F.when(F.col("s_flag") != "", F.col("s_flag")).otherwise("none")
     by_flag = (

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions import rules
 from gaugelake.functions.dates import month_number
-from gaugelake.periods import ARCHIVE_YEARS, YearRange
-from gaugelake.sources.tables import InputTables
+from gaugelake.periods import YearRange
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 
-def monthly_volume_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_volume_check(spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE) -> DataFrame:
     """Compare each country's months in the archive with the same months a year earlier."""
-    return check_monthly_volume(InputTables(spark, tables_dir).silver())
+    return check_monthly_volume(InputTables(spark, tables_dir, scope).silver(), scope.years)
 
 
-def check_monthly_volume(silver: DataFrame, years: YearRange = ARCHIVE_YEARS) -> DataFrame:
+def check_monthly_volume(silver: DataFrame, years: YearRange) -> DataFrame:
     """Return every month of ``years`` for each country, with its rows, last year's and a status.
 
     The comparison is with the same month because many stations report only in one season.

@@ -7,12 +7,14 @@ from gaugelake.elements import TMAX
 from gaugelake.functions.dates import month_start
 from gaugelake.functions.segmentation import find_breaks
 from gaugelake.operators.series import monthly_means, with_anomalies
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 
-def temperature_break_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+def temperature_break_points(
+    spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE
+) -> DataFrame:
     """Locate lasting jumps in the archive's maximum temperatures."""
-    return locate_breaks(InputTables(spark, tables_dir).silver())
+    return locate_breaks(InputTables(spark, tables_dir, scope).silver())
 
 
 def locate_breaks(silver: DataFrame, min_months: int = 12, min_score: float = 4.0) -> DataFrame:

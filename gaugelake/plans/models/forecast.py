@@ -17,8 +17,9 @@ from gaugelake.elements import TMAX
 from gaugelake.functions import rules
 from gaugelake.operators.series import SERIES_KEY, daily_series
 from gaugelake.periods import LAST_TRAINING_YEAR
+from gaugelake.plans.models.scorecard import store_quality
 from gaugelake.sinks.scratch import materialize
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 log = logging.getLogger(__name__)
 
@@ -36,9 +37,14 @@ class Forecast(NamedTuple):
     previous_day_rmse_c: float | None
 
 
-def next_day_tmax_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on the archive up to 2017, log the held-out errors, and return the later forecasts."""
-    return forecast_next_day(InputTables(spark, tables_dir).silver()).predictions
+def next_day_tmax_forecast(
+    spark: SparkSession, tables_dir: str, scorecard_path: str | None = None, scope: Scope = ARCHIVE
+) -> DataFrame:
+    """Train on the years up to 2017, store the held-out errors, and return the later forecasts."""
+    errors = forecast_next_day(InputTables(spark, tables_dir, scope).silver())._asdict()
+    predictions = errors.pop("predictions")
+    store_quality(spark, scorecard_path, "next_day_tmax_forecast", **errors)
+    return predictions
 
 
 def forecast_next_day(silver: DataFrame, last_training_year: int = LAST_TRAINING_YEAR) -> Forecast:

@@ -17,8 +17,10 @@ from gaugelake.functions.pairs import jumps_between
 from gaugelake.operators.nearest import nearest_neighbours, placed_stations
 from gaugelake.operators.series import SERIES_KEY, monthly_means
 from gaugelake.operators.skew import salted_join
+from gaugelake.schemas import DOUBLE, INT, STRING, schema
 from gaugelake.sinks.scratch import materialize
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.records import from_records
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 # Per year. Far neighbours share less weather, so their pairs are noisier and show only large jumps.
 NEIGHBOURS, RADIUS_M = 5, 2_000_000
@@ -32,30 +34,37 @@ MIN_WITNESSES = 2
 # Smaller shifts are within what thermometers are calibrated to.
 MIN_SHIFT_C = 0.2
 
+BREAKS = schema(station_id=STRING, element=STRING, start=INT, shift_c=DOUBLE)
 
-def homogenised_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def homogenised_temperature(
+    spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE
+) -> DataFrame:
     """Return the archive's monthly temperatures adjusted for artificial jumps."""
-    tables = InputTables(spark, tables_dir)
+    tables = InputTables(spark, tables_dir, scope)
     return homogenise(tables.silver(), tables.stations())
 
 
-def homogenise(silver: DataFrame, stations: DataFrame, max_passes: int = 3) -> DataFrame:
+def homogenise(silver: DataFrame, stations: DataFrame) -> DataFrame:
     """Return every monthly mean as ``raw_c`` and ``homogenised_c``, with the adjustment between.
 
     Months before a break are moved to the level after it, so a series ends as its station measures
     today. The comparison is repeated on the adjusted series, because one station's break can hide
-    another's, until a pass finds nothing or ``max_passes`` are done. ``break_count`` counts the
-    series' breaks. A station whose ``neighbour_count`` is under two stays as it is.
+    another's, until a pass finds nothing new. That always comes, since a series can break only
+    once in each of its months. ``break_count`` counts the series' breaks. A station whose
+    ``neighbour_count`` is under two stays as it is.
     """
     means = monthly_means(silver.where(rules.is_plausible()), TEMPERATURES)
-    series = materialize(_unadjusted_series(means))
+    series = unadjusted = materialize(_unadjusted_series(means))
     links = links_to_check = materialize(_links(series, stations))
-    for _ in range(max_passes):
-        suspected = materialize(_suspected_breaks(_pair_jumps(series, links_to_check)))
+    breaks = from_records(silver.sparkSession, [], BREAKS)
+    while True:
+        found = _suspected_breaks(_pair_jumps(series, links_to_check))
+        suspected = materialize(found.join(breaks, [*SERIES_KEY, "start"], "left_anti"))
         if suspected.isEmpty():
             break
-        series = materialize(_with_breaks(series, _without_rivals(suspected)))
-        links_to_check = _links_near(links, suspected)
+        breaks = materialize(breaks.union(_without_rivals(suspected).select(*BREAKS.names)))
+        series, links_to_check = _with_breaks(unadjusted, breaks), _links_near(links, suspected)
 
     neighbours = links.groupBy(*SERIES_KEY).agg(F.count("*").cast("int").alias("neighbours"))
     return (
@@ -174,7 +183,7 @@ def _without_rivals(suspected: DataFrame) -> DataFrame:
         & (F.col("rival.shift_c") * F.col("shift_c") < 0)
         & (F.col("rival.standing") > F.col("claim.standing"))
     )
-    return suspected.join(outranked, [*SERIES_KEY, "start"], "left_anti")
+    return suspected.join(outranked, BREAKS.names, "left_anti")
 
 
 def _with_breaks(series: DataFrame, breaks: DataFrame) -> DataFrame:

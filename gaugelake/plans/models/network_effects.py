@@ -13,22 +13,24 @@ from pyspark.sql import functions as F
 from gaugelake.elements import TEMPERATURES
 from gaugelake.functions import rules
 from gaugelake.operators.series import SERIES_KEY, monthly_means
-from gaugelake.periods import ARCHIVE_YEARS, YearRange
+from gaugelake.periods import YearRange
 from gaugelake.schemas import BIGINT, DOUBLE, INT, STRING, schema
 from gaugelake.sources.records import from_records
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 ADJUSTED_YEARS = schema(
     year=INT, element=STRING, station_months=BIGINT, raw_temp_c=DOUBLE, adjusted_temp_c=DOUBLE
 )
 
 
-def network_adjusted_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+def network_adjusted_temperature(
+    spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE
+) -> DataFrame:
     """Estimate the archive's annual temperatures as if the network had never changed."""
-    return adjust_for_network(InputTables(spark, tables_dir).silver())
+    return adjust_for_network(InputTables(spark, tables_dir, scope).silver(), scope.years)
 
 
-def adjust_for_network(silver: DataFrame, years: YearRange = ARCHIVE_YEARS) -> DataFrame:
+def adjust_for_network(silver: DataFrame, years: YearRange) -> DataFrame:
     """Return each year's plain mean of monthly means, and its least-squares estimate."""
     # Two rows a year are collected, whatever the number of stations.
     equations = _year_equations(silver, years).collect()

@@ -10,14 +10,14 @@ from gaugelake.elements import TEMPERATURES
 from gaugelake.functions.clipping import clip_outliers
 from gaugelake.functions.evaluation import once_per_row
 from gaugelake.operators.series import SERIES_KEY, daily_series, pack_months
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 DAYS_PER_CYCLE = 365.25
 
 
-def clipped_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clipped_normals(spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE) -> DataFrame:
     """Compute monthly temperature normals from the archive that outliers cannot distort."""
-    return clip_normals(InputTables(spark, tables_dir).silver())
+    return clip_normals(InputTables(spark, tables_dir, scope).silver())
 
 
 def clip_normals(silver: DataFrame, deviations: int = 3, min_days: int = 20) -> DataFrame:
@@ -46,9 +46,9 @@ def clip_normals(silver: DataFrame, deviations: int = 3, min_days: int = 20) ->
     )
 
 
-def seasonal_cycle_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def seasonal_cycle_fit(spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE) -> DataFrame:
     """Fit an annual temperature cycle to each station of the archive."""
-    return fit_seasonal_cycle(InputTables(spark, tables_dir).silver())
+    return fit_seasonal_cycle(InputTables(spark, tables_dir, scope).silver())
 
 
 def fit_seasonal_cycle(silver: DataFrame, min_days_of_year: int = 300) -> DataFrame:

@@ -18,9 +18,10 @@ from gaugelake.elements import TEMPERATURES, TMAX, TMIN, TRACKED
 from gaugelake.functions import rules
 from gaugelake.operators.cleaning import READING_KEY, dated_in
 from gaugelake.operators.series import MONTH_KEY, is_day_in, pack_months
-from gaugelake.periods import ARCHIVE_YEARS, LAST_TRAINING_YEAR, YearRange
+from gaugelake.periods import LAST_TRAINING_YEAR, YearRange
+from gaugelake.plans.models.scorecard import store_quality
 from gaugelake.sinks.scratch import materialize
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 log = logging.getLogger(__name__)
 
@@ -36,14 +37,18 @@ class Screening(NamedTuple):
     area_under_roc: float | None
 
 
-def qc_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on the archive's flags up to 2017, log the held-out quality, and score the rest."""
-    return screen_reports(InputTables(spark, tables_dir).bronze()).scores
+def qc_failure_model(
+    spark: SparkSession, tables_dir: str, scorecard_path: str | None = None, scope: Scope = ARCHIVE
+) -> DataFrame:
+    """Train on the archive's flags up to 2017, store the held-out quality, and score the rest."""
+    scores, area_under_roc = screen_reports(InputTables(spark, tables_dir).bronze(), scope.years)
+    store_quality(spark, scorecard_path, "qc_failure_model", area_under_roc=area_under_roc)
+    return scores
 
 
 def screen_reports(
     bronze: DataFrame,
-    years: YearRange = ARCHIVE_YEARS,
+    years: YearRange,
     last_training_year: int = LAST_TRAINING_YEAR,
 ) -> Screening:
     """Give each report after the training years a ``score`` from 0 to 1, beside its outcome."""

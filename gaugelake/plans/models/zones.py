@@ -10,14 +10,14 @@ from gaugelake.functions import rules
 from gaugelake.operators.kmeans import refine_clusters
 from gaugelake.operators.series import pack_months, unpack_days
 from gaugelake.sinks.scratch import materialize
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 FEATURES = ("mean_tmax_c", "stddev_tmax_c", "wet_share")
 
 
-def climate_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+def climate_zones(spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE) -> DataFrame:
     """Cluster the archive's stations into five climate zones."""
-    return assign_zones(InputTables(spark, tables_dir).silver())
+    return assign_zones(InputTables(spark, tables_dir, scope).silver())
 
 
 def assign_zones(silver: DataFrame, zones: int = 5, min_days: int = 300) -> DataFrame:

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from gaugelake.functions import rules
 from gaugelake.functions.dates import days_in_month, days_in_year
 from gaugelake.operators.series import MONTH_KEY, dates_of_bits, day_bit, is_day_in, reported_days
-from gaugelake.periods import ARCHIVE_YEARS, YearRange
-from gaugelake.sources.tables import InputTables
+from gaugelake.periods import YearRange
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 # A month is complete if no more than this many of its days lack a report.
 MAX_MISSING_DAYS = 5
 
 
-def station_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+def station_completeness(spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE) -> DataFrame:
     """Measure how complete each station's years in the archive are."""
-    return measure_completeness(InputTables(spark, tables_dir).silver())
+    return measure_completeness(InputTables(spark, tables_dir, scope).silver())
 
 
 def measure_completeness(silver: DataFrame) -> DataFrame:
@@ -39,9 +39,11 @@ def measure_completeness(silver: DataFrame) -> DataFrame:
     )
 
 
-def station_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+def station_reporting_gaps(
+    spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE
+) -> DataFrame:
     """List the archive's outages of a week or longer."""
-    return find_outages(InputTables(spark, tables_dir).silver())
+    return find_outages(InputTables(spark, tables_dir, scope).silver())
 
 
 def find_outages(silver: DataFrame, min_days: int = 7) -> DataFrame:
@@ -68,12 +70,14 @@ def find_outages(silver: DataFrame, min_days: int = 7) -> DataFrame:
     )
 
 
-def station_network_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+def station_network_churn(
+    spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE
+) -> DataFrame:
     """Count each country's new, continuing, returned and lost stations per year of the archive."""
-    return count_churn(InputTables(spark, tables_dir).silver())
+    return count_churn(InputTables(spark, tables_dir, scope).silver(), scope.years)
 
 
-def count_churn(silver: DataFrame, years: YearRange = ARCHIVE_YEARS) -> DataFrame:
+def count_churn(silver: DataFrame, years: YearRange) -> DataFrame:
     """Explain each country's active stations per year by what they did the year before.
 
     A station is lost in the first year in which it no longer reports, and returned when it reports

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.functions import rules
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 
-def station_registry_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+def station_registry_check(
+    spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE
+) -> DataFrame:
     """Match the stations of the archive against the register."""
-    tables = InputTables(spark, tables_dir)
+    tables = InputTables(spark, tables_dir, scope)
     return match_register(tables.silver(), tables.stations(), tables.countries())
 
 
@@ -41,9 +43,9 @@ def match_register(silver: DataFrame, stations: DataFrame, countries: DataFrame)
     )
 
 
-def station_id_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def station_id_repairs(spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE) -> DataFrame:
     """Name the registered station behind each padded or lower-case id in the archive."""
-    tables = InputTables(spark, tables_dir)
+    tables = InputTables(spark, tables_dir, scope)
     return suggest_id_repairs(tables.silver(), tables.stations())
 
 

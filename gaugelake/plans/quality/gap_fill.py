@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from gaugelake.elements import TEMPERATURES
 from gaugelake.operators.series import SERIES_KEY, daily_series
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 
-def temperature_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+def temperature_gap_fill(spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE) -> DataFrame:
     """Return the archive's daily temperatures with gaps of up to three days filled."""
-    return fill_temperature_gaps(InputTables(spark, tables_dir).silver())
+    return fill_temperature_gaps(InputTables(spark, tables_dir, scope).silver())
 
 
 def fill_temperature_gaps(silver: DataFrame, max_gap_days: int = 3) -> DataFrame:

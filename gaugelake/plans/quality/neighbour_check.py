@@ -10,15 +10,15 @@ from gaugelake.operators.nearest import nearest_neighbours, placed_stations
 from gaugelake.operators.series import pack_months, unpack_days
 from gaugelake.operators.skew import salted_join
 from gaugelake.sinks.scratch import materialize
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 NEIGHBOURS, RADIUS_M = 5, 100_000
 MIN_NEIGHBOUR_VALUES = 2
 
 
-def neighbour_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def neighbour_outliers(spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE) -> DataFrame:
     """Flag the archive's daily maximum temperatures that their neighbours contradict."""
-    tables = InputTables(spark, tables_dir)
+    tables = InputTables(spark, tables_dir, scope)
     return find_neighbour_outliers(tables.silver(), tables.stations())
 
 

@@ -10,12 +10,14 @@ from gaugelake.functions.units import WIDE_INTEGER, rounded_mean
 from gaugelake.operators.cleaning import READING_KEY
 from gaugelake.operators.series import MONTH_KEY, day_bit, is_day_in, keep_days, pack_months
 from gaugelake.sinks.scratch import materialize
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 
-def repeated_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def repeated_observations(
+    spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE
+) -> DataFrame:
     """List the archive's station days with several clean reports of one element."""
-    return find_repeats(InputTables(spark, tables_dir).silver())
+    return find_repeats(InputTables(spark, tables_dir, scope).silver())
 
 
 def find_repeats(silver: DataFrame) -> DataFrame:
@@ -47,9 +49,9 @@ def find_repeats(silver: DataFrame) -> DataFrame:
     )
 
 
-def gold_mean_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+def gold_mean_bias(spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE) -> DataFrame:
     """Show how far repeats and impossible values move the archive's yearly Gold means."""
-    return measure_mean_bias(InputTables(spark, tables_dir).silver())
+    return measure_mean_bias(InputTables(spark, tables_dir, scope).silver())
 
 
 def measure_mean_bias(silver: DataFrame) -> DataFrame:

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from gaugelake.elements import PLAUSIBLE_RANGE, TEMPERATURES, TMAX, TMIN, TRACKED
 from gaugelake.operators.series import SERIES_KEY, pack_months, station_days, unpack_days
 from gaugelake.operators.streaks import streaks
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
 # A spike stands this many tenths of a degree above, or below, both adjacent days.
 SPIKE_TENTHS = 200
 SHORTEST_MONTH = 28
 
 
-def implausible_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+def implausible_values(spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE) -> DataFrame:
     """List the archive's daily values that are out of range, contradictory or one-day spikes."""
-    return find_implausible_values(InputTables(spark, tables_dir).silver())
+    return find_implausible_values(InputTables(spark, tables_dir, scope).silver())
 
 
 def find_implausible_values(silver: DataFrame) -> DataFrame:
@@ -50,9 +50,9 @@ def find_implausible_values(silver: DataFrame) -> DataFrame:
     )
 
 
-def stuck_sensor_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stuck_sensor_runs(spark: SparkSession, tables_dir: str, scope: Scope = ARCHIVE) -> DataFrame:
     """List the archive's thermometers that repeated one temperature for a week or longer."""
-    return find_stuck_sensors(InputTables(spark, tables_dir).silver())
+    return find_stuck_sensors(InputTables(spark, tables_dir, scope).silver())
 
 
 def find_stuck_sensors(silver: DataFrame, min_days: int = 7) -> DataFrame:

@@ -1,8 +1,8 @@
 """Small file operations on any file system that Spark can reach."""
 
+import posixpath
 import uuid
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -23,12 +23,8 @@ class FileSystem:
 
     def glob(self, pattern: str) -> list[str]:
         """Return the paths that match ``pattern``, sorted."""
-        return sorted(path.toString() for path in self._matches(pattern))
-
-    def size(self, pattern: str) -> int:
-        """Return the bytes stored in and under the paths that match ``pattern``."""
-        summaries = map(self.hadoop.getContentSummary, self._matches(pattern))
-        return sum(summary.getLength() for summary in summaries)
+        statuses = self.hadoop.globStatus(self.hadoop_path(pattern)) or ()
+        return sorted(status.getPath().toString() for status in statuses)
 
     def read_text(self, path: str) -> str:
         """Return the content of a small text file."""
@@ -46,6 +42,12 @@ class FileSystem:
         finally:
             stream.close()
 
+    def publish_text(self, path: str, text: str) -> None:
+        """Write a new small text file that appears whole or not at all."""
+        draft = WorkPath(self, posixpath.dirname(path), "_draft").path
+        self.write_text(draft, text)
+        self.move(draft, path)
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents if they are missing."""
         self.hadoop.mkdirs(self.hadoop_path(path))
@@ -56,10 +58,6 @@ class FileSystem:
         if not self.hadoop.rename(self.hadoop_path(source), self.hadoop_path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def _matches(self, pattern: str) -> list[JavaObject]:
-        statuses = self.hadoop.globStatus(self.hadoop_path(pattern)) or ()
-        return [status.getPath() for status in statuses]
-
 
 class WorkPath:
     """A new path under ``parent`` for a working file or folder of this run.

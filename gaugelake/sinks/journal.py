@@ -3,10 +3,14 @@
 Spark publishes a write folder by folder, and on an object store file by file, so a job that is
 stopped can leave part of a month behind. The note that it leaves as well tells the next run not to
 trust that month, and where a complete copy of its rows lies if the write had made one.
+
+No file is ever changed. A later job strikes partitions from a note by adding a file beside it, so
+a stop at any moment can leave too much in doubt, but never too little.
 """
 
 import json
-from collections.abc import Collection, Iterator
+import uuid
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -15,6 +19,8 @@ from gaugelake.sinks.files import FileSystem, WorkPath
 # The values of a table's partition columns, such as (2020, 1); () for an unpartitioned table.
 Partition = tuple[int, ...]
 
+_SETTLED = ".settled-"
+
 
 class Note(NamedTuple):
     """A note's file, the partitions in doubt, and the complete copy of their rows, if any."""
@@ -36,9 +42,15 @@ class Journal:
         return WorkPath(self._files, self.path, label)
 
     def open_notes(self) -> list[Note]:
-        """Return the notes whose partitions have not all been written anew since."""
-        notes = map(self._load, self._files.glob(f"{self.path}/note-*"))
-        return [note for note in notes if note.partitions]
+        """Return the notes whose partitions have not all been settled since."""
+        notes: dict[str, Note] = {}
+        for entry in map(self._load, self._files.glob(f"{self.path}/note-*")):
+            path, is_settlement, _ = entry.path.rpartition(_SETTLED)
+            if not is_settlement:
+                notes[entry.path] = entry
+            elif note := notes.get(path):
+                notes[path] = note._replace(partitions=note.partitions - entry.partitions)
+        return [note for note in notes.values() if note.partitions]
 
     def in_doubt(self) -> set[Partition]:
         """Return the partitions that may be incomplete."""
@@ -59,18 +71,17 @@ class Journal:
         yield
         note_file.remove()
 
-    def settle(self, partitions: Collection[Partition]) -> None:
-        """Strike completely written ``partitions`` from all notes."""
-        for note in self.open_notes():
-            if not note.partitions.isdisjoint(partitions):
-                self._save(note._replace(partitions=note.partitions.difference(partitions)))
+    def settle(self, notes: Iterable[Note], partitions: Collection[Partition]) -> None:
+        """Strike completely written ``partitions`` from ``notes``."""
+        for note in notes:
+            if settled := note.partitions.intersection(partitions):
+                self._save(Note(f"{note.path}{_SETTLED}{uuid.uuid4().hex}", settled, None))
 
     def _save(self, note: Note) -> None:
         content = {"partitions": sorted(note.partitions), "copy_path": note.copy_path}
-        self._files.write_text(note.path, json.dumps(content))
+        self._files.publish_text(note.path, json.dumps(content))
 
     def _load(self, path: str) -> Note:
-        # A note is empty if its job was stopped while saving it, before touching the table.
         content = json.loads(self._files.read_text(path) or "{}")
         partitions = frozenset(map(tuple, content.get("partitions", ())))
         return Note(path, partitions, content.get("copy_path"))

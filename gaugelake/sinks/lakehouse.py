@@ -1,15 +1,18 @@
 """Where and how the layers of the lakehouse are stored."""
 
+import logging
 import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugelake.operators.gold import GOLD_TABLES
-from gaugelake.periods import Month
+from gaugelake.periods import Month, Period, list_months
 from gaugelake.schemas import SILVER
 from gaugelake.sinks.table import BY_MONTH, ParquetTable
 
+log = logging.getLogger(__name__)
+
 # Long runs of one element and station compress well and let readers skip whole row groups.
 SERIES_ORDER = ("element", "station_id", "obs_date")
 
@@ -53,6 +56,19 @@ def gold_table(spark: SparkSession, gold_path: str, name: str) -> ParquetTable:
     return ParquetTable(spark, path, definition.schema, sort_by=definition.keys)
 
 
+def months_in_doubt(silver: ParquetTable) -> list[Month]:
+    """Return the months of Silver that may be incomplete until they are loaded again."""
+    return sorted(Month(*partition) for partition in silver.journal.in_doubt())
+
+
+def read_silver(spark: SparkSession, silver_path: str, period: Period) -> DataFrame:
+    """Return a period of Silver without touching other months; warn if it may be incomplete."""
+    silver, months = silver_table(spark, silver_path), period.months()
+    if doubted := [month for month in months_in_doubt(silver) if month in months]:
+        log.warning("these Silver months may be incomplete: %s", list_months(doubted))
+    return silver.read(months if len(months) == 1 else {(month.year,) for month in months})
+
+
 def read_silver_month(spark: SparkSession, silver_path: str, year: int, month: int) -> DataFrame:
-    """Return one month of Silver without touching the others; one that isn't stored is empty."""
-    return silver_table(spark, silver_path).read([Month.checked(year, month)])
+    """Return one month of Silver; one that isn't stored is empty."""
+    return read_silver(spark, silver_path, Month.checked(year, month))

@@ -74,6 +74,12 @@ class ParquetTable:
         """Return those of ``partitions`` that have a folder."""
         return {partition for partition in partitions if self.files.exists(self.folder(partition))}
 
+    def all_stored(self) -> set[Partition]:
+        """Return every partition that has a folder."""
+        folders = self.files.glob(self.folder(("*",) * len(self.partition_by)))
+        levels = (folder.split("/")[-len(self.partition_by) :] for folder in folders)
+        return {tuple(int(name.partition("=")[2]) for name in names) for names in levels}
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """Return the partitions that ``rows`` belong to, in order."""
         return sorted(map(tuple, rows.select(*self.partition_by).distinct().collect()))
@@ -91,6 +97,10 @@ class ParquetTable:
         """Tell whether a partition is intact and has rows."""
         return self.is_intact(partition) and not self.read([partition]).isEmpty()
 
+    def loaded(self, partitions: Collection[Partition]) -> set[Partition]:
+        """Like ``is_loaded``, for many partitions in one pass; return those that are."""
+        return set(self.partitions_of(self.read(partitions))) - self.journal.in_doubt()
+
     def balanced(self, rows: DataFrame) -> DataFrame:
         """The default layout: one file for a small partition, many even ones for a large one."""
         if self.sort_by and not self.partition_by:
@@ -114,19 +124,27 @@ class ParquetTable:
         partitions: Collection[Partition] = WHOLE_TABLE,
         layout: Layout | None = None,
         keep_unwritten: bool = False,
+        on_written: Callable[[set[Partition]], None] | None = None,
     ) -> int:
-        """Make ``rows`` the content of ``partitions`` and return how many were written.
+        """Make ``rows`` the whole content of ``partitions`` and return how many were written.
 
         Other partitions keep their files. One of ``partitions`` that receives no row is emptied,
-        unless ``keep_unwritten`` is set. Use ``rewrite`` for rows computed from the table itself.
+        unless ``keep_unwritten`` is set. ``on_written`` is told which ones received rows, while
+        they are still in doubt. Use ``rewrite`` for rows computed from the table itself.
         """
         self._check_complete(partitions)
+        earlier_notes = self.journal.open_notes()
         with self.journal.writing(partitions):
-            return self._overwrite(rows, partitions, layout, keep_unwritten)
+            row_count, written = self._overwrite(rows, () if keep_unwritten else partitions, layout)
+            if on_written:
+                on_written(written)
+            kept = self.stored(set(partitions) - written) if keep_unwritten else set()
+            self.journal.settle(earlier_notes, written.union(partitions) - kept)
+        return row_count
 
     def replace_covered(self, rows: DataFrame) -> int:
         """Like ``replace``, for whichever partitions ``rows`` turn out to belong to."""
-        return self._overwrite(rows, partitions=())
+        return self.replace(rows, partitions=())
 
     def rewrite(
         self,
@@ -137,15 +155,18 @@ class ParquetTable:
         """Like ``replace``, for ``rows`` that are computed from the partitions they replace.
 
         A stop halfway would destroy the only source of such rows. They are therefore copied aside
-        first, and ``recover`` can finish the write from the copy.
+        first, and ``recover`` can finish the write from the copy. A partition that was incomplete
+        before is still in doubt afterwards.
         """
         self._check_complete(partitions)
-        if not self.stored(partitions):
+        notes = self.journal.open_notes()
+        if not self.stored(partitions) and all(n.partitions.isdisjoint(partitions) for n in notes):
             return self.replace(rows, partitions, layout)
         copy = self.journal.work_path("copy")
         rows.select(*self.schema.names).write.parquet(copy.path)
         with self.journal.writing(partitions, copy.path):
-            row_count = self._overwrite(self._read_copy(copy.path), partitions, layout)
+            row_count, _ = self._overwrite(self._read_copy(copy.path), partitions, layout)
+            self.journal.settle([note for note in notes if note.copy_path], partitions)
         copy.remove()
         return row_count
 
@@ -169,15 +190,13 @@ class ParquetTable:
                 continue
             rows = self._read_copy(note.copy_path).where(self.is_in(note.partitions))
             self._overwrite(rows, note.partitions)
+            self.journal.settle([note], note.partitions)
             log.warning("finished a stopped rewrite; %s is no longer needed", note.copy_path)
 
     def _overwrite(
-        self,
-        rows: DataFrame,
-        partitions: Collection[Partition],
-        layout: Layout | None = None,
-        keep_unwritten: bool = False,
-    ) -> int:
+        self, rows: DataFrame, partitions: Collection[Partition], layout: Layout | None = None
+    ) -> tuple[int, set[Partition]]:
+        """Write ``rows``, empty the rest of ``partitions``, and return what was written where."""
         # Observed after the shuffle, where Spark counts each task once however often it is retried.
         observation = Observation()
         observed = (layout or self.balanced)(rows).observe(
@@ -191,13 +210,9 @@ class ParquetTable:
         figures = observation.get
         written = set(map(tuple, figures["partitions"]))
         # A dynamic overwrite leaves a partition alone if no row goes there.
-        passed_over = self.stored(set(partitions) - written) if self.partition_by else set()
-        if keep_unwritten:
-            self.journal.settle(written.union(partitions) - passed_over)
-        else:
-            self._empty(passed_over)
-            self.journal.settle(written.union(partitions))
-        return figures["rows"]
+        if self.partition_by:
+            self._empty(self.stored(set(partitions) - written))
+        return figures["rows"], written
 
     def _empty(self, partitions: Collection[Partition]) -> None:
         for partition in partitions:

@@ -4,6 +4,8 @@ Files, file streams and the landing table all go through ``parse_lines``, so a l
 wherever it is read.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from gaugelake.periods import Month
 from gaugelake.schemas import BRONZE
 from gaugelake.sinks.files import FileSystem
 
+_SCHEME_AND_AUTHORITY = "^[^/]*(//[^/]*)?"
+
 
 def non_blank(lines: DataFrame) -> DataFrame:
     """Drop the rows whose ``line_text`` is empty or all spaces; they are not reports."""
@@ -36,14 +40,33 @@ def parse_lines(lines: DataFrame, keep_corrupt: bool = False) -> DataFrame:
     return lines.withColumn("fields", once_per_row(fields)).withColumns(columns).drop("fields")
 
 
+class CsvFiles:
+    """Every file under ``path``, whatever its name ends in. They are listed once, at the start."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._text = spark.read.text(path, recursiveFileLookup=True)
+        self.path = FileSystem(spark, path).qualified(path)
+
+    def lines(self) -> DataFrame:
+        """Return the lines that are not blank, as ``line_text``."""
+        return non_blank(self._text.toDF("line_text"))
+
+    def names(self) -> list[str]:
+        """Return the files' paths, without scheme and authority."""
+        return sorted(re.sub(_SCHEME_AND_AUTHORITY, "", uri) for uri in self._text.inputFiles())
+
+    def total_bytes(self) -> int:
+        """Return the size of all files."""
+        return self._text._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def read_reports(spark: SparkSession, path: str, keep_corrupt: bool = False) -> DataFrame:
-    """Read every file under ``path``, whatever its name ends in, as Bronze rows."""
-    lines = spark.read.text(path, recursiveFileLookup=True).toDF("line_text")
-    return parse_lines(non_blank(lines), keep_corrupt).drop("line_text")
+    """Read every file under ``path`` as Bronze rows."""
+    return parse_lines(CsvFiles(spark, path).lines(), keep_corrupt).drop("line_text")
 
 
 def stream_reports(spark: SparkSession, landing_path: str, batch_bytes: int) -> DataFrame:
-    """Follow the files arriving under ``landing_path`` as Bronze rows with their ``folder``."""
+    """Follow the files arriving under ``landing_path`` as Bronze rows, with folder and file."""
     month_folder = F.regexp_extract("_metadata.file_path", r".*/([0-9]{4}/[0-9]{2}/)", 1)
     lines = (
         spark.readStream.option("maxBytesPerTrigger", batch_bytes)
@@ -53,6 +76,7 @@ def stream_reports(spark: SparkSession, landing_path: str, batch_bytes: int) ->
         .select(
             F.col("value").alias("line_text"),
             F.concat(F.lit("landing/"), month_folder).alias("folder"),
+            F.regexp_replace("_metadata.file_path", _SCHEME_AND_AUTHORITY, "").alias("file"),
         )
     )
     return parse_lines(non_blank(lines)).drop("line_text")

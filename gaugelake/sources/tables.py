@@ -6,10 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gaugelake import schemas
-from gaugelake.functions import rules
 from gaugelake.operators.cleaning import to_silver
-from gaugelake.periods import ARCHIVE_YEARS, YearRange
-from gaugelake.sinks.lakehouse import Lakehouse, silver_table
+from gaugelake.periods import ARCHIVE_YEARS, FIRST_FEED_YEAR, YearRange
+from gaugelake.sinks.lakehouse import read_silver, silver_table
+
+
+@dataclass(frozen=True)
+class Scope:
+    """What a report covers: the ``years`` of the history and the ``feed_years`` of landed lines.
+
+    With ``silver_path``, clean rows come from that stored table, which is far cheaper to read and
+    also holds the months loaded since. Otherwise the raw archive is cleaned while it is read.
+    """
+
+    years: YearRange
+    feed_years: YearRange
+    silver_path: str | None = None
+
+
+# The archive's decade, and the year of deliveries after it. Commands cover all years to date.
+ARCHIVE = Scope(ARCHIVE_YEARS, FIRST_FEED_YEAR)
 
 
 @dataclass(frozen=True)
@@ -18,21 +34,20 @@ class InputTables:
 
     spark: SparkSession
     path: str
+    scope: Scope = ARCHIVE
 
     def bronze(self) -> DataFrame:
         """The historical archive: one raw row per report."""
         return self._read("bronze_observations", schemas.BRONZE)
 
-    def silver(self, years: YearRange = ARCHIVE_YEARS) -> DataFrame:
-        """The archive's clean rows of ``years``.
-
-        If the folder is also the base path of a lakehouse, they come from its stored Silver, which
-        is far cheaper to read. Otherwise the raw rows are cleaned while they are read.
-        """
-        stored = silver_table(self.spark, Lakehouse(self.path).silver_path)
-        if stored.exists():
-            return stored.read().where(rules.in_years(years))
-        return to_silver(self.bronze(), years)
+    def silver(self) -> DataFrame:
+        """The clean rows of the scope's years."""
+        silver_path, years = self.scope.silver_path, self.scope.years
+        if silver_path is None:
+            return to_silver(self.bronze(), years)
+        if not silver_table(self.spark, silver_path).exists():
+            raise FileNotFoundError(f"no Silver table at {silver_path}")
+        return read_silver(self.spark, silver_path, years)
 
     def landing_lines(self) -> DataFrame:
         """The landing zone: one row per text line of each delivered file."""

@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugelake.functions import rules
+from gaugelake.jobs.silver import ConflictingLoad
 from gaugelake.operators.cleaning import silver_columns, with_dates
 from gaugelake.operators.landing import landed_reports
+from gaugelake.periods import Month, list_months
 from gaugelake.schemas import DATE, INT, STRING, schema
+from gaugelake.sinks.files import FileSystem
 from gaugelake.sinks.lakehouse import SERIES_ORDER, silver_table
+from gaugelake.sinks.load_log import LoadLog
 from gaugelake.sinks.scratch import cached
 from gaugelake.sinks.table import BY_MONTH, ParquetTable
-from gaugelake.sources.csv_reports import stream_reports
+from gaugelake.sources.csv_reports import delivered_months, month_folder_path, stream_reports
+from gaugelake.sources.records import from_records
 from gaugelake.streaming.runner import BATCH_BYTES, AppendOnce, StreamState, catch_up
 
 DISTINCT_READINGS = schema(
@@ -28,10 +33,23 @@ def start_silver_stream(
     """Append each CSV file that arrives in a ``YYYY/MM`` folder of ``landing_path`` to Silver.
 
     The rules are those of the monthly load: only clean rows dated in their folder's month stay.
+    Files that a monthly load has read are passed over. A first start is refused if Silver holds a
+    delivered month from any other source, since the stream might double its rows.
     """
+    silver = silver_table(spark, silver_path)
+    if not state.has_started(spark):
+        _refuse_foreign_months(silver, landing_path)
+    append = AppendOnce(silver, state)
+
+    def append_unread(batch: DataFrame, batch_id: int) -> None:
+        origins = LoadLog(silver).origins().values()
+        read = [{"file": file} for origin in origins for file in origin.files]
+        unread = batch.join(from_records(spark, read, schema(file=STRING)), "file", "left_anti")
+        append(silver_columns(unread), batch_id)
+
     reports = with_dates(stream_reports(spark, landing_path, batch_bytes))
-    rows = silver_columns(reports.where(rules.is_clean() & rules.in_own_folder()))
-    return state.for_each_batch(rows, AppendOnce(silver_table(spark, silver_path), state))
+    clean = reports.where(rules.is_clean() & rules.in_own_folder())
+    return state.for_each_batch(clean, append_unread)
 
 
 def stream_distinct_observations(
@@ -66,5 +84,20 @@ def start_distinct_readings(
     return state.for_each_batch(readings, append_unseen)
 
 
+def _refuse_foreign_months(silver: ParquetTable, landing_path: str) -> None:
+    landing_path = FileSystem(silver.spark, landing_path).qualified(landing_path)
+    sources = {month: origin.source for month, origin in LoadLog(silver).origins().items()}
+    unexplained = [
+        month
+        for month in delivered_months(silver.spark, landing_path)
+        if sources.get(month) != month_folder_path(landing_path, month)
+    ]
+    if held := silver.partitions_of(silver.read(unexplained)):
+        raise ConflictingLoad(
+            f"Silver already holds rows of {list_months(Month(*month) for month in held)}, but not "
+            f"from a load of {landing_path}. Reprocess those months before starting the stream."
+        )
+
+
 def _distinct_readings(spark: SparkSession, table_path: str) -> ParquetTable:
     return ParquetTable(spark, table_path, DISTINCT_READINGS, BY_MONTH, SERIES_ORDER)

@@ -11,11 +11,11 @@ from gaugelake.functions.dates import utc_date
 from gaugelake.functions.units import severity
 from gaugelake.operators.landing import landed_reports
 from gaugelake.operators.series import MONTH_KEY, SERIES_KEY, day_bit
-from gaugelake.periods import FEED_YEARS, YearRange
+from gaugelake.periods import ANY_YEAR, YearRange
 from gaugelake.schemas import BIGINT, BOOLEAN, DATE, INT, STRING, schema
 from gaugelake.sinks.scratch import cached
 from gaugelake.sinks.table import BY_MONTH, ParquetTable
-from gaugelake.sources.tables import InputTables
+from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 from gaugelake.streaming.runner import AppendOnce, StreamState, catch_up
 
 LINE_COUNTS = dict(rows_read=BIGINT, rows_kept=BIGINT, rows_misrouted=BIGINT, rows_unclean=BIGINT)
@@ -76,10 +76,11 @@ def start_arrival_quality(lines: DataFrame, table_path: str, state: StreamState)
 
 
 def stream_record_alerts(
-    spark: SparkSession, tables_dir: str, work_path: str | None = None
+    spark: SparkSession, tables_dir: str, work_path: str | None = None, scope: Scope = ARCHIVE
 ) -> DataFrame:
     """Stream the landing table, and return the lines that beat a record of the archive."""
-    start = partial(start_record_alerts, history=InputTables(spark, tables_dir).silver())
+    history = InputTables(spark, tables_dir, scope).silver()
+    start = partial(start_record_alerts, history=history, years=scope.feed_years)
     return ParquetTable(spark, catch_up(spark, tables_dir, start, work_path), ALERTS).read()
 
 
@@ -88,7 +89,7 @@ def start_record_alerts(
     table_path: str,
     state: StreamState,
     history: DataFrame,
-    years: YearRange = FEED_YEARS,
+    years: YearRange = ANY_YEAR,
 ) -> StreamingQuery:
     """Append an alert for each clean line beyond its station's record for that calendar month.
 

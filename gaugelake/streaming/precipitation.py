@@ -4,6 +4,8 @@ Both streams keep a ledger of what each batch contributed, already reduced, and
 part of their table from it. That is how a row can also vanish, which an aggregation cannot express.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,12 +15,13 @@ from gaugelake.functions import rules
 from gaugelake.operators.gold import monthly_precipitation
 from gaugelake.operators.landing import is_first_delivery, landed_reports
 from gaugelake.operators.streaks import streaks
-from gaugelake.periods import FEED_YEARS, YearRange
+from gaugelake.periods import ANY_YEAR, Month, YearRange
 from gaugelake.schemas import BIGINT, DATE, DOUBLE, INT, STRING, schema
 from gaugelake.sinks.lakehouse import gold_table
 from gaugelake.sinks.scratch import cached
 from gaugelake.sinks.table import BY_MONTH, ParquetTable
-from gaugelake.streaming.runner import AppendOnce, StreamState, catch_up, station_bucket
+from gaugelake.sources.tables import ARCHIVE, Scope
+from gaugelake.streaming.runner import AppendOnce, StreamState, catch_up
 
 DELIVERY_TOTALS = schema(
     delivery=INT,
@@ -29,9 +32,15 @@ DELIVERY_TOTALS = schema(
     year=INT,
     month=INT,
 )
-WET_DAYS = schema(station_id=STRING, obs_date=DATE, value=INT, bucket=INT)
+WET_DAYS = schema(station_id=STRING, obs_date=DATE, value=INT, year=INT, month=INT)
 WET_SPELLS = schema(
-    station_id=STRING, start_date=DATE, end_date=DATE, days=INT, total_mm=DOUBLE, bucket=INT
+    station_id=STRING,
+    start_date=DATE,
+    end_date=DATE,
+    days=INT,
+    total_mm=DOUBLE,
+    year=INT,
+    month=INT,
 )
 MIN_SPELL_DAYS = 2
 
@@ -69,25 +78,25 @@ def start_gold_precipitation(
 
 
 def stream_wet_spells(
-    spark: SparkSession, tables_dir: str, work_path: str | None = None
+    spark: SparkSession, tables_dir: str, work_path: str | None = None, scope: Scope = ARCHIVE
 ) -> DataFrame:
     """Stream the landing table, and return each station's spells of rainy days."""
-    table_path = catch_up(spark, tables_dir, start_wet_spells, work_path)
-    return _wet_spells(spark, table_path).read().drop("bucket")
+    start = partial(start_wet_spells, years=scope.feed_years)
+    return _wet_spells(spark, catch_up(spark, tables_dir, start, work_path)).read().drop(*BY_MONTH)
 
 
 def start_wet_spells(
-    lines: DataFrame, table_path: str, state: StreamState, years: YearRange = FEED_YEARS
+    lines: DataFrame, table_path: str, state: StreamState, years: YearRange = ANY_YEAR
 ) -> StreamingQuery:
     """Keep each station's spells of consecutive wet days in first deliveries, open ones too.
 
     A late report can lengthen a spell or join two, and the fragments then disappear. A day's
     amount is its highest report, so a wet day never turns dry and dry reports need no memory.
-    A batch derives the spells of its stations' buckets anew, from their wet days of ``years``.
+    Spells are stored by the month in which they end, and a batch redoes only those at its days.
     """
     spark = lines.sparkSession
     table = _wet_spells(spark, table_path)
-    ledger = ParquetTable(spark, f"{state.path}/wet_days", WET_DAYS, ("bucket",))
+    ledger = ParquetTable(spark, f"{state.path}/wet_days", WET_DAYS, BY_MONTH)
     wet_reports = landed_reports(lines.where(is_first_delivery())).where(
         rules.is_clean()
         & rules.has_station()
@@ -97,19 +106,14 @@ def start_wet_spells(
     )
 
     def update_spells(batch: DataFrame, _batch_id: int) -> None:
+        table.recover()
         with cached(_daily_highest(batch)) as wet_days:
-            buckets = ledger.partitions_of(wet_days)
-            # A batch that is recorded twice leaves every day's highest report as it was.
-            ledger.append(wet_days)
-        spells = streaks(
-            _daily_highest(ledger.read(buckets)),
-            ["station_id", "bucket"],
-            MIN_SPELL_DAYS,
-            (F.sum("value") / 10).alias("total_mm"),
-        )
-        table.replace(spells, buckets)
-
-    readings = wet_reports.select("station_id", "obs_date", "value")
+            if months := ledger.partitions_of(wet_days):
+                # A batch that is recorded twice leaves every day's highest report as it was.
+                ledger.append(wet_days)
+                _redo_spells(table, ledger, wet_days, Month(*months[0]))
+
+    readings = wet_reports.select("station_id", "obs_date", "value", *BY_MONTH)
     return state.for_each_batch(readings, update_spells)
 
 
@@ -139,11 +143,37 @@ def _highest_delivery(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _daily_highest(reports: DataFrame) -> DataFrame:
-    return reports.groupBy("station_id", "obs_date").agg(
-        F.max("value").alias("value"), station_bucket()
+def _redo_spells(
+    table: ParquetTable, ledger: ParquetTable, new_days: DataFrame, first_month: Month
+) -> None:
+    """Replace the spells that hold or border on ``new_days``, none of which precedes a month."""
+    since = Month.before(first_month.span()[0])
+    recent = table.read([month for month in table.all_stored() if month >= since]).alias("spell")
+    is_near = F.expr(
+        "spell.station_id = day.station_id AND obs_date BETWEEN start_date - 1 AND end_date + 1"
     )
+    superseded = recent.join(new_days.alias("day"), is_near, "left_semi")
+
+    # A wet day next to a new one is either in such a spell or stands alone.
+    neighbours = F.sequence(F.date_sub("obs_date", 1), F.date_add("obs_date", 1))
+    wanted = new_days.select("station_id", F.explode(neighbours).alias("obs_date")).union(
+        superseded.select("station_id", F.explode(F.sequence("start_date", "end_date")))
+    )
+    known = ledger.read(ledger.partitions_of(_with_month(wanted, "obs_date")))
+    wet_days = _daily_highest(known.join(wanted, ["station_id", "obs_date"], "left_semi"))
+    total_mm = (F.sum("value") / 10).alias("total_mm")
+    spells = _with_month(streaks(wet_days, ["station_id"], MIN_SPELL_DAYS, total_mm), "end_date")
+    with cached(spells):
+        table.merge(superseded.unionByName(spells), spells, on=["station_id", "end_date"])
+
+
+def _with_month(rows: DataFrame, day: str) -> DataFrame:
+    return rows.withColumns({"year": F.year(day), "month": F.month(day)})
+
+
+def _daily_highest(reports: DataFrame) -> DataFrame:
+    return reports.groupBy("station_id", "obs_date", *BY_MONTH).agg(F.max("value").alias("value"))
 
 
 def _wet_spells(spark: SparkSession, table_path: str) -> ParquetTable:
-    return ParquetTable(spark, table_path, WET_SPELLS, ("bucket",), ("station_id", "start_date"))
+    return ParquetTable(spark, table_path, WET_SPELLS, BY_MONTH, ("station_id", "start_date"))

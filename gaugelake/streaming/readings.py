@@ -1,10 +1,11 @@
 """Current readings per station: the latest of each element, and each day's pair of temperatures.
 
-Both are streaming aggregations with a state of fixed size per key. Reports are combined before the
-shuffle, so a station that floods the feed costs no more than another, and only the keys that a
-batch changes are merged into the stored table.
+Reports are combined before the shuffle, so a station that floods the feed costs no more than
+another. A batch writes only the keys that it changes; read the tables with the functions here.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,23 +16,23 @@ from gaugelake.functions.dates import utc_date
 from gaugelake.functions.units import temperature_columns
 from gaugelake.operators.landing import ARRIVAL_ORDER, is_first_delivery, landed_reports
 from gaugelake.operators.series import SERIES_KEY
-from gaugelake.periods import FEED_YEARS, YearRange
-from gaugelake.schemas import BIGINT, DATE, DOUBLE, INT, STRING, schema
-from gaugelake.sinks.scratch import cached
+from gaugelake.periods import ANY_YEAR, YearRange
+from gaugelake.schemas import BIGINT, DATE, INT, STRING, schema
 from gaugelake.sinks.table import BY_MONTH, ParquetTable
+from gaugelake.sources.tables import ARCHIVE, Scope
+from gaugelake.streaming.folding import FoldingTable
 from gaugelake.streaming.runner import StreamState, catch_up, station_bucket
 
 LATEST_READINGS = schema(
     station_id=STRING, element=STRING, obs_date=DATE, value=INT, reports_seen=BIGINT, bucket=INT
 )
-TEMPERATURE_PAIRS = schema(
+DAILY_TEMPERATURES = schema(
     station_id=STRING,
     obs_date=DATE,
-    tmax_c=DOUBLE,
-    tmin_c=DOUBLE,
-    tmean_c=DOUBLE,
-    range_c=DOUBLE,
-    paired_on=DATE,
+    tmax=INT,
+    tmin=INT,
+    tmax_since=DATE,
+    tmin_since=DATE,
     year=INT,
     month=INT,
 )
@@ -43,6 +44,11 @@ def stream_station_latest(
 ) -> DataFrame:
     """Stream the landing table, and return every station's latest reading of each element."""
     table_path = catch_up(spark, tables_dir, start_latest_readings, work_path)
+    return read_latest_readings(spark, table_path)
+
+
+def read_latest_readings(spark: SparkSession, table_path: str) -> DataFrame:
+    """Return the table that ``start_latest_readings`` keeps."""
     return _latest_readings(spark, table_path).read().drop("bucket")
 
 
@@ -63,64 +69,70 @@ def start_latest_readings(lines: DataFrame, table_path: str, state: StreamState)
         )
         .select(*SERIES_KEY, "latest.obs_date", "latest.value", "reports_seen", station_bucket())
     )
-    return _upsert(latest, _latest_readings(lines.sparkSession, table_path), SERIES_KEY, state)
+    return state.for_each_batch(latest, _latest_readings(lines.sparkSession, table_path).upsert)
 
 
 def stream_temperature_pairs(
-    spark: SparkSession, tables_dir: str, work_path: str | None = None
+    spark: SparkSession, tables_dir: str, work_path: str | None = None, scope: Scope = ARCHIVE
 ) -> DataFrame:
     """Stream the landing table, and return each station day that received both temperatures."""
-    table_path = catch_up(spark, tables_dir, start_temperature_pairs, work_path)
-    return _temperature_pairs(spark, table_path).read().drop(*BY_MONTH)
+    start = partial(start_temperature_pairs, years=scope.feed_years)
+    return read_temperature_pairs(spark, catch_up(spark, tables_dir, start, work_path))
+
+
+def read_temperature_pairs(spark: SparkSession, table_path: str) -> DataFrame:
+    """Return the complete pairs in the table that ``start_temperature_pairs`` keeps.
+
+    ``paired_on`` is the day on which the second of the two first arrived.
+    """
+    days = _daily_temperatures(spark, table_path).read()
+    return days.dropna(subset=["tmax", "tmin"]).select(
+        *STATION_DAY,
+        *temperature_columns(F.col("tmax"), F.col("tmin")),
+        F.greatest("tmax_since", "tmin_since").alias("paired_on"),
+    )
 
 
 def start_temperature_pairs(
-    lines: DataFrame, table_path: str, state: StreamState, years: YearRange = FEED_YEARS
+    lines: DataFrame, table_path: str, state: StreamState, years: YearRange = ANY_YEAR
 ) -> StreamingQuery:
     """Pair each day's highest TMAX and TMIN in first deliveries, however far apart they arrive.
 
-    ``paired_on`` is the day on which the pair became complete. Joining a TMAX stream to a TMIN
-    stream would multiply the many reports of a shared station id; this keeps one entry per station
-    and day of ``years``.
+    Joining a TMAX stream to a TMIN stream would multiply the many reports of a shared station id,
+    and hold them for ever. Here a lone reading waits in the stored table, and there is no state.
     """
 
-    def of(element: str, column: str) -> Column:
-        return F.when(F.col("element") == element, F.col(column))
+    def of(element: str) -> list[Column]:
+        is_own, name = F.col("element") == element, element.lower()
+        since = F.when(is_own, utc_date("arrived_at"))
+        return [F.when(is_own, F.col("value")).alias(name), since.alias(f"{name}_since")]
 
     is_wanted = rules.has_station() & rules.is_element(TEMPERATURES) & rules.in_years(years)
-    first_arrivals = (F.min(of(element, "arrived_at")) for element in TEMPERATURES)
-    pairs = (
+    readings = (
         landed_reports(lines.where(is_first_delivery()))
         .where(rules.is_clean() & is_wanted)
-        .groupBy(*STATION_DAY, *BY_MONTH)
-        .agg(
-            *(F.max(of(element, "value")).alias(element) for element in TEMPERATURES),
-            F.greatest(*first_arrivals).alias("paired_at"),
-        )
-        .dropna(subset=list(TEMPERATURES))
-        .select(
-            *STATION_DAY,
-            *temperature_columns(F.col(TMAX), F.col(TMIN)),
-            utc_date("paired_at").alias("paired_on"),
-            *BY_MONTH,
-        )
+        .select(*STATION_DAY, *BY_MONTH, *of(TMAX), *of(TMIN))
     )
-    return _upsert(pairs, _temperature_pairs(lines.sparkSession, table_path), STATION_DAY, state)
+    table = _daily_temperatures(lines.sparkSession, table_path)
+    return state.for_each_batch(readings, table.upsert)
 
 
-def _upsert(
-    rows: DataFrame, table: ParquetTable, keys: tuple[str, ...], state: StreamState
-) -> StreamingQuery:
-    def merge_changes(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch) as changed:
-            table.merge(changed, changed, on=keys)
-
-    return state.for_each_batch(rows, merge_changes)
+def _latest_readings(spark: SparkSession, table_path: str) -> FoldingTable:
+    def newest(versions: DataFrame) -> DataFrame:
+        last = F.max(F.struct("reports_seen", "obs_date", "value")).alias("last")
+        by_key = versions.groupBy(*SERIES_KEY, "bucket").agg(last)
+        return by_key.select("*", "last.*").select(*LATEST_READINGS.names)
 
+    stored = ParquetTable(spark, table_path, LATEST_READINGS, ("bucket",), SERIES_KEY)
+    return FoldingTable(stored, newest)
 
-def _latest_readings(spark: SparkSession, table_path: str) -> ParquetTable:
-    return ParquetTable(spark, table_path, LATEST_READINGS, ("bucket",), SERIES_KEY)
 
+def _daily_temperatures(spark: SparkSession, table_path: str) -> FoldingTable:
+    def highest(readings: DataFrame) -> DataFrame:
+        return readings.groupBy(*STATION_DAY, *BY_MONTH).agg(
+            *(F.max(name).alias(name) for name in ("tmax", "tmin")),
+            *(F.min(name).alias(name) for name in ("tmax_since", "tmin_since")),
+        )
 
-def _temperature_pairs(spark: SparkSession, table_path: str) -> ParquetTable:
-    return ParquetTable(spark, table_path, TEMPERATURE_PAIRS, BY_MONTH, STATION_DAY)
+    stored = ParquetTable(spark, table_path, DAILY_TEMPERATURES, BY_MONTH, STATION_DAY)
+    return FoldingTable(stored, highest)

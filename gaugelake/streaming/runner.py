@@ -3,6 +3,7 @@
 import posixpath
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,8 @@ from gaugelake.sources.tables import InputTables
 BATCH_BYTES = 64 * 2**30
 # Tables without a date are stored in this many partitions. Stored tables depend on the figure.
 STATION_BUCKETS = 16
+# On an object store a move is a copy, so many run at once.
+PARALLEL_MOVES = 32
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
@@ -58,6 +61,10 @@ class StreamState:
 
         return self.start(rows.writeStream.outputMode("update").foreachBatch(apply_adaptively))
 
+    def has_started(self, spark: SparkSession) -> bool:
+        """Tell whether the stream has ever begun a batch."""
+        return bool(FileSystem(spark, self.path).glob(f"{self.path}/checkpoint/offsets/[0-9]*"))
+
     def identity(self, spark: SparkSession) -> str:
         """Return an id that stays the same for as long as the recorded progress does."""
         files, id_path = FileSystem(spark, self.path), f"{self.path}/stream_id"
@@ -85,11 +92,16 @@ class AppendOnce:
         label = f"stream-{self._stream_id}-batch-{batch_id}"
         seals = files.glob(f"{table.journal.path}/{label}-*/_SEALED")
         folder = posixpath.dirname(seals[0]) if seals else self._stage(rows, label)
-        for staged in files.glob(folder + "/*" * len(table.partition_by) + "/part-*"):
+
+        def move_in(staged: str) -> None:
             target = table.path + staged.removeprefix(folder)
             if not files.exists(target):
                 files.move(staged, target)
 
+        staged_files = files.glob(folder + "/*" * len(table.partition_by) + "/part-*")
+        with ThreadPoolExecutor(PARALLEL_MOVES) as threads:
+            list(threads.map(move_in, staged_files))
+
     def _stage(self, rows: DataFrame, label: str) -> str:
         table = self._table
         # The previous batch is committed by now, so its seal will not be asked for again.

@@ -6,6 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,8 @@ SPARK_TYPES = {
     "DOUBLE": "double",
     "INTEGER": "int",
     "INTEGER[]": "array<int>",
+    "TIMESTAMP": "timestamp",
+    "TIMESTAMP WITH TIME ZONE": "timestamp",
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
 }
@@ -30,7 +33,7 @@ def run_sql(statement: str, tables_dir: str) -> list[tuple]:
             path = Path(tables_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
-        return connection.sql(statement).fetchall()
+        return _tuples(connection.sql(statement).to_arrow_table())
 
 
 def assert_matches_sql(result: DataFrame, statement: str, tables_dir: str) -> None:
@@ -42,8 +45,7 @@ def assert_matches_sql(result: DataFrame, statement: str, tables_dir: str) -> No
 
 def rows_of(result: DataFrame) -> list[tuple]:
     """Return a result's rows as sorted tuples."""
-    columns = (column.to_pylist() for column in result.toArrow().columns)
-    return sorted(zip(*columns), key=_order)
+    return sorted(_tuples(result.toArrow()), key=_order)
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: float = 1e-9) -> None:
@@ -73,6 +75,15 @@ def side_by_side(
     threads.shutdown(cancel_futures=True)
 
 
+def _tuples(table: pa.Table) -> list[tuple]:
+    """Return a table's rows, with all instants in UTC."""
+    columns = (
+        column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
+        for column in table.columns
+    )
+    return list(zip(*(column.to_pylist() for column in columns)))
+
+
 def _is_close(got: object, wanted: object, tolerance: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)

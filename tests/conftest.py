@@ -34,9 +34,17 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def no_waiting(monkeypatch: pytest.MonkeyPatch) -> None:
+    """A run that fails in a test retries at once."""
+    monkeypatch.setattr("gaugelake.jobs.runs.sleep", lambda seconds: None)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Ten years of some sixty stations."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from gaugelake import schemas
 from gaugelake.operators.cleaning import to_silver
-from gaugelake.periods import ALL_YEARS
+from gaugelake.periods import YearRange
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 FLOODING_ID = "AAV99999999"
@@ -78,7 +78,7 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> Dat
 
 def silver_of(spark: SparkSession, reports: Iterable[tuple]) -> DataFrame:
     """Return the Silver rows that cleaning makes of some reports."""
-    return to_silver(frame(spark, reports, schemas.BRONZE), ALL_YEARS)
+    return to_silver(frame(spark, reports, schemas.BRONZE), YearRange.to_date())
 
 
 def write_lines(path: Path, *lines: str) -> None:

@@ -1,15 +1,27 @@
 """The command line. All CSV lines are made up."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 import pytest
 
 from gaugelake.cli import COMMANDS, main
 from gaugelake.periods import Month
+from gaugelake.reports import REPORTS
 from gaugelake.sinks.lakehouse import silver_table
 from gaugelake.sources.csv_reports import month_folder_path
-from tests.made_up import landing_file, report, silver_of, utc, write_lines, write_tables
+from tests.made_up import days, landing_file, report, silver_of, utc, write_lines, write_tables
+
+
+@pytest.fixture
+def run(spark, capsys):
+    """Run a command, and return what it prints without the spaces."""
+
+    def run_command(*arguments):
+        main(arguments)
+        return capsys.readouterr().out.replace(" ", "")
+
+    return run_command
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -46,12 +58,7 @@ def test_a_month_is_loaded_once_and_replaced_on_request(lake, capsys):
     assert skipped.startswith("skipped")
 
 
-@pytest.mark.usefixtures("spark")
-def test_a_lakehouse_is_loaded_repaired_and_checked_by_commands_alone(lake, capsys):
-    def run(*arguments):
-        main(arguments)
-        return capsys.readouterr().out.replace(" ", "")
-
+def test_a_lakehouse_is_loaded_repaired_and_checked_by_commands_alone(lake, run):
     base = Path(lake.base_path)
     silver, gold = ("--silver_path", lake.silver_path), ("--gold_path", lake.gold_path)
     archive, tables = ("--source_path", str(base / "archive")), ("--tables_dir", str(base))
@@ -63,7 +70,7 @@ def test_a_lakehouse_is_loaded_repaired_and_checked_by_commands_alone(lake, caps
 
     run("backfill", *archive, *silver)
     run("scheduled-run", "--base_path", str(base))
-    assert "|succeeded|processed|1|1|0|2|" in run("run-history", "--base_path", str(base))
+    assert "|succeeded|processed|1|1|0|2|" in run("run-history", "--runs_path", lake.runs_path)
     run("recover-late-rows", *tables, *silver, *gold)
     assert "|2019|TMAX|2|5|2|" in run("check-gold", *silver, *gold)
     assert "|2019|1|1|2|2|false|[6]|true|" in run("reconcile", *archive, *silver, *gold)
@@ -81,8 +88,40 @@ def test_a_report_is_shown_and_stored(spark, awkward_dir, tmp_path, capsys):
     assert not spark.read.parquet(output).isEmpty()
 
 
-def test_a_report_on_a_lakehouse_reads_its_stored_silver(spark, lake, capsys):
-    reports = [report("A", day, "TMAX", 1) for day in ("20150101", "20150201")]
-    silver_table(spark, lake.silver_path).append(silver_of(spark, reports))
-    main(["report", "--name", "station_reporting_gaps", "--tables_dir", lake.base_path])
-    assert "|2015-01-02|2015-01-31|30" in capsys.readouterr().out
+def test_a_report_reads_stored_silver_only_when_asked(spark, lake, run):
+    def readings(*days):
+        return [report("A", day, "TMAX", 1) for day in days]
+
+    write_tables(Path(lake.base_path), bronze_observations=readings("20150101", "20150201"))
+    silver_table(spark, lake.silver_path).append(silver_of(spark, readings("20210101", "20210111")))
+    gaps = ("report", "--name", "station_reporting_gaps", "--tables_dir", lake.base_path)
+    assert "|2015-01-02|2015-01-31|30" in run(*gaps)
+    assert "|2021-01-02|2021-01-10|9" in run(*gaps, "--stored_silver", lake.silver_path)
+    assert REPORTS["station_reporting_gaps"](spark, lake.base_path).count() == 1
+
+
+def test_commands_cover_the_years_after_the_archive(spark, lake, run):
+    month_of_records = days(date(2015, 2, 1), date(2015, 2, 20))
+    history = [day.replace(year=year) for day in month_of_records for year in (2015, 2016, 2021)]
+    lines = ["A,20210226,TMAX,90", "A,20210226,TMIN,10", "A,20210227,PRCP,20", "A,20210228,PRCP,30"]
+    tables_dir = write_tables(
+        Path(lake.base_path),
+        bronze_observations=[report("A", day, "TMAX", 50) for day in history],
+        landing_lines=landing_file(1, 12, utc(2021, 3, 1), lines),
+    )
+    tables, annual = ("--tables_dir", tables_dir), ("--name", "gold_annual_temperature_trends")
+
+    def stream(name):
+        work = ("--work_path", f"{tables_dir}/{name}")
+        return run("stream-table", "--stream_name", name, *work, *tables)
+
+    assert "|2021|TMAX|5.0|" in run("report", *annual, *tables)
+    assert "|2021|" not in run("report", *annual, *tables, "--last_year", "2020")
+    assert REPORTS["gold_annual_temperature_trends"](spark, tables_dir).count() == 2
+    assert "|60|60|0|" in run("audit-cleaning", *tables)
+    assert "|A|2021-02-28|PRCP|30|1|" in run("current-values", *tables, "--first_year", "2021")
+    stored = ("--silver_path", lake.silver_path, "--gold_path", lake.gold_path)
+    assert "4Silverrows" in run("recover-late-rows", *tables, *stored)
+    assert "|A|2021-02-27|2021-02-28|2|5.0|" in stream("stream_wet_spells")
+    assert "|A|2021-02-26|9.0|1.0|" in stream("stream_temperature_pairs")
+    assert "|A|2021-02-26|TMAX|90|50|" in stream("stream_record_alerts")

@@ -35,8 +35,8 @@ def error_c(row):
 
 
 @pytest.fixture(scope="module")
-def months_in(spark):
-    """The homogenised months of a valley. All stations share their weather and warm in 2014."""
+def network(spark):
+    """Silver and the register. All stations share their weather and warm in 2014."""
     chance = random.Random(11)
     months = ARCHIVE_YEARS.months()
     weather = {month: chance.gauss(10, 3) + 2 * (month.year >= 2014) for month in months}
@@ -47,7 +47,13 @@ def months_in(spark):
             first_days = days(date(*month, 1), date(*month, 20))
             reports += [report(station, day, "TMAX", round(degrees * 10)) for day in first_days]
     register = [(station, latitude, 8.0, None, None) for station, latitude in LATITUDES.items()]
-    rows = homogenise(silver_of(spark, reports), frame(spark, register, STATIONS)).collect()
+    return silver_of(spark, reports), frame(spark, register, STATIONS)
+
+
+@pytest.fixture(scope="module")
+def months_in(network):
+    """The homogenised months of a valley."""
+    rows = homogenise(*network).collect()
     return lambda valley: [row for row in rows if row.station_id.startswith(valley)]
 
 
@@ -75,3 +81,17 @@ def test_two_pairs_that_blame_each_other_are_not_both_adjusted(months_in):
     errors = [error_c(row) for row in rows if row.year < 2015]
     assert max(errors) - min(errors) < 0.15
     assert len({row.station_id for row in rows if row.break_count}) == 2
+
+
+def test_the_comparison_goes_on_for_as_many_passes_as_it_takes(network, monkeypatch):
+    passes = []
+
+    def one_break_per_pass(suspected):
+        passes.append(suspected)
+        return suspected.orderBy("station_id", "start").limit(1)
+
+    monkeypatch.setattr("gaugelake.plans.models.homogenisation._without_rivals", one_break_per_pass)
+    silver, register = network
+    rows = homogenise(silver.where("station_id NOT LIKE 'split%'"), register).collect()
+    assert len(passes) >= 4
+    assert max(abs(error_c(row)) for row in rows) <= 0.15

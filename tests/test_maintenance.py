@@ -9,10 +9,11 @@ import pytest
 from gaugelake.jobs import catalog, corrections
 from gaugelake.jobs.audit import cleaning_audit, compare_with_gold, reconcile_layers
 from gaugelake.jobs.compaction import compact_silver
+from gaugelake.jobs.expiry import find_unsaved_files
 from gaugelake.jobs.gold import refresh_gold
 from gaugelake.jobs.inventory import silver_inventory
 from gaugelake.jobs.late_rows import recover_late_rows
-from gaugelake.jobs.quarantine import rejected_line_quarantine
+from gaugelake.jobs.quarantine import quarantine_lines, rejected_line_quarantine
 from gaugelake.jobs.replay import run_request_replay
 from gaugelake.periods import Month, YearRange
 from gaugelake.schemas import BRONZE, LANDING_LINES
@@ -63,6 +64,37 @@ def test_compaction_cuts_a_large_month_into_even_files(spark, lake):
     assert data_files(silver.path) == files
 
 
+def test_compaction_sees_small_files_beside_an_oversized_one(spark, lake):
+    chance = random.Random(1)
+    reports = [report(f"S{n}", "20190601", "TMAX", chance.getrandbits(30)) for n in range(40_000)]
+    silver = silver_table(spark, lake.silver_path)
+    for part, files in ((reports[8:], 1), (reports[:8], 8)):
+        silver.writer(silver_of(spark, part).repartition(files)).parquet(silver.path, "append")
+    compact_silver(spark, silver.path, max_file_bytes=60_000)
+
+    sizes = sorted(Path(silver.path, file).stat().st_size for file in data_files(silver.path))
+    assert 30_000 <= sizes[1] and sizes[-1] <= 75_000
+    assert silver.read().count() == len(reports)
+
+
+def test_files_with_readings_that_silver_lacks_are_found_before_they_expire(spark, silver):
+    saved, revised, new = "A,20190601,PRCP,2", "A,20190531,TMAX,5", "B,20190601,PRCP,2"
+    lines = landing_file(1, 1, utc(2020, 1, 1, 23), [saved, revised, new, new, f"{new},,X"])
+    lines += landing_file(2, 1, utc(2020, 1, 2), [saved])
+    unsaved = find_unsaved_files(frame(spark, lines, LANDING_LINES), silver.path)
+    assert rows_of(unsaved) == [(1, "landing/2020/01/", date(2020, 3, 1), 2, 1)]
+
+
+def test_a_folder_without_rejected_lines_leaves_the_quarantine(spark, tmp_path):
+    def quarantine(*files):
+        lines = [landing_file(month, month, utc(2020, 3, 1), [text])[0] for month, text in files]
+        held = quarantine_lines(frame(spark, lines, LANDING_LINES), str(tmp_path))
+        return rows_of(held.select("line_text"))
+
+    assert quarantine((1, "junk"), (2, "more")) == [("junk",), ("more",)]
+    assert quarantine((1, "A,20200101,TMAX,1")) == [("more",)]
+
+
 def test_late_rows_are_added_once_and_only_where_silver_has_none(spark, silver):
     files = data_files(silver.path)
     strays = ["A,20190601,PRCP,9", "A,20190602,PRCP,3,T,,a,0700", ",20190603,PRCP,9"]
@@ -88,7 +120,7 @@ def test_recovered_rows_do_not_make_a_month_count_as_loaded(spark, silver):
 def test_corrections_survive_a_stop_and_spare_other_months(spark, tmp_path):
     table = corrections.current_values_table(spark, str(tmp_path / "current"))
     archive = [MAY, JUNE, report("B", "20190601", "PRCP", 3), report("C", "20190601", "PRCP", 4)]
-    corrections.start_current_values(silver_of(spark, archive), table.path)
+    corrections.start_current_values(silver_of(spark, archive), table.path, YearRange(2019, 2019))
     files_of_may = data_files(table.folder((2019, 5)))
     revisions = ["A,20190601,PRCP,8", "A,20190601,PRCP,7"]
     changes = [*revisions, "B,20190601,PRCP,3,, ", "D,20200101,SNOW,5"]

@@ -9,9 +9,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from gaugelake.periods import ARCHIVE_YEARS
 from gaugelake.plans.models import forecast, network_effects, zones
 from gaugelake.plans.models.screening import screen_reports
 from gaugelake.reports import TOPICS
+from gaugelake.reports import REPORTS
 from gaugelake.schemas import BRONZE
 from gaugelake.sources.tables import InputTables
 from gaugelake.sql import has_statement, with_common_tables
@@ -79,7 +81,7 @@ def test_closing_a_cold_station_is_not_taken_for_warming(spark):
         for station, year, value in readings
         for day in days(date(year, 1, 1), date(year, 1, 20))
     ]
-    adjusted = network_effects.adjust_for_network(silver_of(spark, reports))
+    adjusted = network_effects.adjust_for_network(silver_of(spark, reports), ARCHIVE_YEARS)
     assert_same_rows(
         rows_of(adjusted.select("year", "raw_temp_c", "adjusted_temp_c")),
         [(2010, 10.0, 20.0), (2011, 20.0, 20.0), (2014, 40.0, 20.0)],
@@ -175,7 +177,7 @@ def test_every_held_out_report_is_scored(fitted, tables_dir):
 
 def test_scores_rank_failures_first_without_seeing_their_flags(spark, sample_dir):
     bronze = InputTables(spark, sample_dir).bronze()
-    result = screen_reports(bronze)
+    result = screen_reports(bronze, ARCHIVE_YEARS)
     scores = pd.DataFrame(rows_of(result.scores), columns=result.scores.columns)
     failed, passed = scores.failed.sum(), (~scores.failed).sum()
     wins = scores.score.rank()[scores.failed].sum() - failed * (failed + 1) / 2
@@ -183,13 +185,13 @@ def test_scores_rank_failures_first_without_seeing_their_flags(spark, sample_dir
     assert result.area_under_roc >= 0.8
 
     unflagged = bronze.withColumn("q_flag", F.when(F.col("obs_date") < "2018", F.col("q_flag")))
-    blind_scores = rows_of(screen_reports(unflagged).scores.drop("failed"))
+    blind_scores = rows_of(screen_reports(unflagged, ARCHIVE_YEARS).scores.drop("failed"))
     assert_same_rows(blind_scores, rows_of(result.scores.drop("failed")), tolerance=1e-6)
 
 
 def test_without_a_failure_to_learn_from_all_scores_are_even(spark):
     reports = [report("A", "20150101", "TMAX", 1), report("B", "20190101", "TMAX", 999, "X")]
-    result = screen_reports(frame(spark, reports, BRONZE))
+    result = screen_reports(frame(spark, reports, BRONZE), ARCHIVE_YEARS)
     assert (rows_of(result.scores.select("score")), result.area_under_roc) == ([(0.5,)], None)
 
 
@@ -202,3 +204,10 @@ def test_homogenisation_returns_every_plausible_monthly_mean(fitted, tables_dir)
     """
     rows = fitted("homogenised_temperature")
     assert_same_rows([row[:5] for row in rows], exact(select, tables_dir))
+
+
+def test_each_model_stores_its_held_out_quality(spark, awkward_dir, tmp_path):
+    for name in ("next_day_tmax_forecast", "qc_failure_model"):
+        REPORTS[name](spark, awkward_dir, str(tmp_path))
+    measures = rows_of(spark.read.parquet(str(tmp_path)).select("measure"))
+    assert measures == [("area_under_roc",), ("model_rmse_c",), ("previous_day_rmse_c",)]

@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from gaugelake.jobs import runs
+from gaugelake.jobs.history import list_runs, run_log
 from gaugelake.jobs.silver import PROCESSED, SKIPPED, append_month
+from gaugelake.jobs.trends import trend_history
 from gaugelake.periods import Month
 from gaugelake.sinks.lakehouse import gold_table
 from gaugelake.sources.csv_reports import month_folder_path
@@ -29,7 +31,8 @@ def gold_records(spark, lake):
 
 
 def run_records(spark, lake):
-    return rows_of(runs.read_run_records(spark, lake.base_path).drop("finished_at"))
+    records = run_log(spark, lake.runs_path).read()
+    return rows_of(records.drop("request_id", "origin", "requested_at", "finished_at"))
 
 
 def test_a_historical_load_can_be_run_again(spark, lake):
@@ -105,3 +108,29 @@ def test_catching_up_loads_what_is_missing_but_no_month_that_has_not_ended(spark
         (2020, 6, "succeeded", PROCESSED),
         (2020, 7, "succeeded", SKIPPED),
     ]
+
+
+def test_a_failure_can_be_found_behind_later_successes(spark, lake):
+    with pytest.raises(AnalysisException):
+        runs.monthly_run(spark, lake.base_path, 2020, 1, retry_seconds=0)
+    for month in (2, 3, 4):
+        deliver(lake, 2020, month)
+    runs.load_missed_months(spark, lake.base_path)
+
+    def newest(status):
+        listed = list_runs(spark, lake.runs_path, status, max_results=2)
+        return rows_of(listed.select("position", "month", "origin", "status_runs"))
+
+    assert newest(None) == [(1, 4, "catch-up", 3), (2, 3, "catch-up", 3)]
+    assert newest("failed") == [(1, 1, "manual", 1)]
+
+
+def test_each_run_stores_the_trend_over_all_years_once(spark, lake):
+    write_lines(Path(lake.landing_path, "2020/01/a.csv"), "A,20200101,TMAX,100")
+    write_lines(Path(lake.landing_path, "2022/01/a.csv"), "A,20220101,TMAX,104")
+    for year in (2020, 2022, 2022):
+        runs.monthly_run(spark, lake.base_path, year, 1)
+
+    stored = trend_history(spark, lake.gold_path).read()
+    trends = rows_of(stored.select("load_year", "last_year", "slope_c_per_decade"))
+    assert trends == [(2020, 2020, None), (2022, 2022, 2.0)]

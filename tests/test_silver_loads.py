@@ -5,13 +5,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import Observation
 
 from gaugelake.jobs import silver as silver_jobs
 from gaugelake.jobs.silver import PROCESSED, SKIPPED, LoadReport, append_month, backfill
 from gaugelake.sinks.lakehouse import read_silver_month, silver_table
+from gaugelake.sinks.table import ParquetTable
 from tests.comparison import rows_of
 from tests.made_up import data_files, write_lines
-from tests.query_plans import settings
+from tests.query_plans import settings, shuffled_rows
 from tests.stops import stopped_while_publishing
 
 ARCHIVE_VALUES = [1, 2, 2, 3]
@@ -140,6 +142,30 @@ def test_a_flood_of_one_station_and_day_is_shared_between_tasks(spark, tmp_path,
     assert len(data_files(lake.silver_path)) >= 4
 
 
+def test_rejected_lines_are_counted_but_not_shuffled(spark, tmp_path, lake, monkeypatch):
+    lines = (f"S{n},{2000 + n % 10 * 2}01{n % 28 + 1:02d},TMAX,{n}" for n in range(20_000))
+    writer, written = ParquetTable.writer, []
+
+    def remember(table, rows):
+        written.append(rows)
+        return writer(table, rows)
+
+    monkeypatch.setattr(ParquetTable, "writer", remember)
+    report = backfill(spark, deliver(tmp_path / "in", *lines), lake.silver_path, 2010, 2010)
+    assert report == LoadReport(PROCESSED, rows_read=20_000, rows_written=2_000)
+    assert shuffled_rows(written[0]) == 2_000
+
+
+def test_lines_are_counted_afresh_if_a_task_ran_twice(spark, archive, lake, monkeypatch):
+    class DoubledScan(Observation):
+        @property
+        def get(self):
+            return {name: 2 * figure for name, figure in super().get.items()}
+
+    monkeypatch.setattr(silver_jobs, "Observation", DoubledScan)
+    assert backfill(spark, archive, lake.silver_path).rows_read == 8
+
+
 def test_reading_a_month_touches_no_other(spark, loaded_lake):
     june = read_silver_month(spark, loaded_lake.silver_path, 2015, 6)
     assert rows_of(june.select("value", "year", "month")) == [(2, 2015, 6)] * 2

@@ -1,18 +1,34 @@
 """Streams give the same tables however their input is batched, ordered and interrupted."""
 
 import random
+from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugelake.reports import STREAMS
+from gaugelake.schemas import INT, schema
 from gaugelake.sinks.files import FileSystem
 from gaugelake.sinks.lakehouse import silver_table
+from gaugelake.sinks.table import ParquetTable
 from gaugelake.sql import statement_for
+from gaugelake.streaming.folding import FoldingTable
 from gaugelake.streaming.ingest import start_silver_stream
 from gaugelake.streaming.runner import StreamState
 from tests.comparison import assert_matches_sql, rows_of, side_by_side
-from tests.made_up import add_to_table, awkward_tables, report, silver_of, write_lines, write_tables
+from tests.made_up import (
+    add_to_table,
+    awkward_tables,
+    data_files,
+    frame,
+    landing_file,
+    report,
+    silver_of,
+    utc,
+    write_lines,
+    write_tables,
+)
 
 
 def forget_last_commit(state_path):
@@ -54,6 +70,40 @@ def test_shuffled_waves_restarts_and_a_repeated_batch_change_nothing(checks, nam
     checks[name].result()
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_wet_spells", "stream_station_latest", "stream_temperature_pairs"]
+)
+def test_a_small_batch_leaves_most_files_alone(spark, tmp_path, name):
+    year = [
+        f"S{station},2020{month:02d}0{day},{element},50"
+        for station, month, day in product(range(60), range(1, 13), (1, 2))
+        for element in ("TMAX", "TMIN", "PRCP")
+    ]
+    tables_dir = write_tables(tmp_path, landing_lines=landing_file(1, 12, utc(2021, 1, 1), year))
+    STREAMS[name](spark, tables_dir, str(tmp_path / "work"))
+    before = data_files(tmp_path / "work" / "output").items()
+
+    next_day = [line.replace("1202,", "1203,") for line in year if "1202," in line]
+    add_to_table(tmp_path, "landing_lines", landing_file(2, 12, utc(2021, 1, 2), next_day))
+    result = STREAMS[name](spark, tables_dir, str(tmp_path / "work"))
+    assert_matches_sql(result, statement_for(STREAMS[name]), tables_dir)
+    assert len(before) >= 12 and len(before - data_files(tmp_path / "work" / "output").items()) <= 1
+    has_state = (tmp_path / "work" / "state" / "checkpoint" / "state").exists()
+    assert has_state == (name == "stream_station_latest")
+
+
+def test_changes_are_folded_in_once_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gaugelake.streaming.folding.WRITES_PER_FOLD", 3)
+    stored = ParquetTable(spark, str(tmp_path), schema(value=INT, key=INT), ("key",))
+    highest = F.max("value").alias("value")
+    table = FoldingTable(stored, lambda rows: rows.groupBy("key").agg(highest))
+    row_counts = []
+    for value in (5, 9, 7, 8):
+        table.upsert(frame(spark, [(value, 1)], stored.schema), 0)
+        row_counts.append(stored.read().count())
+    assert row_counts == [1, 2, 1, 2] and rows_of(table.read()) == [(1, 9)]
+
+
 class TestSilverStream:
     """The CSV lines are made up."""
 
