@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gaugelake.reports import REPORTS
 from gaugelake.sql import has_statement, statement_for
@@ -12,14 +13,27 @@ from tests.query_plans import physical_plan
 UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Coalesce "
 
 
+def assert_scalable(rows):
+    assert not re.findall(UNSCALABLE_STEPS, physical_plan(rows))
+
+
 @pytest.fixture(scope="module")
 def checks(request, spark, tables_dir):
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
     def check(name):
         result = REPORTS[name](spark, tables_dir)
-        assert not re.findall(UNSCALABLE_STEPS, physical_plan(result))
+        assert_scalable(result)
         assert_matches_sql(result, statement_for(REPORTS[name]), tables_dir)
 
-    yield from side_by_side(request, check)
+    # Streams and jobs return a plain scan, so every plan that they write is checked as well.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield from side_by_side(request, check)
 
 
 @pytest.mark.parametrize("name", [name for name in REPORTS if has_statement(REPORTS[name])])

@@ -1,26 +1,50 @@
 """What keeps the work small and even on a large cluster. All readings are made up."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from gaugelake.elements import TRACKED
+from gaugelake.functions.dates import format_date
 from gaugelake.operators.gold import GOLD_TABLES, station_totals
 from gaugelake.operators.landing import is_first_delivery, landed_reports
 from gaugelake.operators.series import pack_months
 from gaugelake.operators.skew import first_rows, salted_join, spread
+from gaugelake.periods import ARCHIVE_YEARS
 from gaugelake.plans.climate.extremes import find_heat_waves, rank_extreme_days
 from gaugelake.plans.feed.deliveries import profile_delays
+from gaugelake.plans.models.screening import screen_reports
 from gaugelake.plans.quality.repeats import find_repeats
 from gaugelake.plans.quality.sensors import find_implausible_values
+from gaugelake.schemas import BRONZE
+from gaugelake.sinks.scratch import materialize
+from gaugelake.sources.csv_reports import read_reports
 from gaugelake.sources.tables import InputTables
+from gaugelake.streaming.monitoring import start_record_alerts
+from gaugelake.streaming.runner import BATCH_BYTES, StreamState
 from tests.comparison import rows_of
-from tests.made_up import FLOODING_ID, report, silver_of
+from tests.made_up import (
+    FLOODING_ID,
+    add_to_table,
+    days,
+    landing_file,
+    report,
+    silver_of,
+    utc,
+    write_lines,
+)
 from tests.query_plans import physical_plan, settings, shuffled_rows
 
 NO_BROADCAST_OR_COALESCING = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.enabled": "false",
 }
+SHUFFLED_JOINS_OF_TINY_TASKS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+}
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +81,44 @@ def test_a_flooding_station_is_reduced_before_any_shuffle(flood, analysis):
     assert 0 < shuffled_rows(analysis(flood)) < 100
 
 
+def score_as_raw_reports(silver):
+    bronze = silver.withColumn("obs_date", format_date(F.col("obs_date"))).select(*BRONZE.names)
+    return screen_reports(bronze, ARCHIVE_YEARS, last_training_year=2014).scores
+
+
+@pytest.mark.parametrize("analysis", [find_repeats, score_as_raw_reports])
+def test_a_join_splits_the_flooding_station(spark, flood, analysis):
+    with settings(spark, SHUFFLED_JOINS_OF_TINY_TASKS):
+        result = analysis(materialize(flood))
+        result.toArrow()
+        assert "skew=true" in physical_plan(result)
+
+
+def test_the_alert_stream_splits_the_flooding_station(spark, tmp_path, capsys):
+    for file_id in range(4):
+        lines = (f"{FLOODING_ID},20200101,TMAX,{value}" for value in range(5_000))
+        add_to_table(tmp_path, "landing_lines", landing_file(file_id, 1, utc(2020, 2, 1), lines))
+    januaries = [day for day in days(date(2015, 1, 1), date(2016, 1, 31)) if day.month == 1]
+    history = silver_of(spark, [report(FLOODING_ID, day, "TMAX", 4_998) for day in januaries])
+    with settings(spark, SHUFFLED_JOINS_OF_TINY_TASKS):
+        lines = InputTables(spark, str(tmp_path)).landing_stream(BATCH_BYTES)
+        state = StreamState(f"{tmp_path}/state")
+        stream = start_record_alerts(lines, f"{tmp_path}/out", state, history)
+        stream.awaitTermination()
+    stream.explain()
+    assert "skew=true" in capsys.readouterr().out
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 4
+
+
+def test_many_small_files_share_few_tasks(spark, tmp_path):
+    for number in range(600):
+        write_lines(tmp_path / f"{number}.csv", "A,20200101,TMAX,1")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "32m"}):
+        tasks = read_reports(spark, str(tmp_path)).select(F.spark_partition_id()).distinct().count()
+    # At Spark's default cost of 4 MB for opening a file, there would be 75.
+    assert tasks <= max(10, spark.sparkContext.defaultParallelism)
+
+
 def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
     skewed = spark.range(8_000).select("id", key)
