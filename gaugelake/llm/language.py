@@ -22,6 +22,7 @@ from gaugelake.operators.skew import spread
 from gaugelake.sinks.scratch import cached
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 1000
 LONGEST_GRAM = 4
 # A language that lacks a feature scores it as this many times rarer than the rarest known one.
 UNSEEN_FACTOR = 10
@@ -32,10 +33,23 @@ _DRAWS = 1 << 40
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """The hashes of some words or n-grams, and a row of log frequencies for each."""
+    """The hashes of some words or n-grams, and for each the ``languages`` that have it.
+
+    ``gains`` say by how much their log frequencies exceed that of a language without it.
+    """
 
     keys: pd.Index
-    scores: np.ndarray
+    languages: Ragged
+    gains: Ragged
+
+    def score(self, features: Ragged, languages: int) -> tuple[np.ndarray, np.ndarray]:
+        """Return each list's mean gains over its known features, and whether it has any."""
+        found = features.with_values(self.keys.get_indexer(features.values))
+        known = found.where(found.values >= 0)
+        entries = known.expand(self.languages)
+        cells, gains = entries.owners * languages + entries.values, known.expand(self.gains).values
+        sums = np.bincount(cells, gains, len(known) * languages).reshape(-1, languages)
+        return sums / np.maximum(known.lengths, 1)[:, None], known.lengths > 0
 
 
 @dataclass(frozen=True)
@@ -66,39 +80,35 @@ class LanguageModel:
 
     def _score_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Return the scores of each distinct word, and whether anything of it is known."""
-        scores = np.zeros((len(words.distinct), len(self.languages)), np.float32)
-        rows = self.tables[_WORDS].keys.get_indexer(words.hashes())
-        is_scored = rows >= 0
-        scores[is_scored] = self.tables[_WORDS].scores[rows[is_scored]]
+        whole = Ragged(words.hashes(), np.arange(len(words.distinct) + 1))
+        scores, is_scored = self.tables[_WORDS].score(whole, len(self.languages))
         for length in range(len(self.tables) - 1, 0, -1):
             unseen, table = np.flatnonzero(~is_scored), self.tables[length]
             grams = _grams(words.distinct.take(unseen), length)
-            found = grams.with_values(table.keys.get_indexer(grams.values))
-            known = found.where(found.values >= 0)
-            sums = known.with_values(table.scores[known.values]).sums()
-            scores[unseen] = sums / np.maximum(known.lengths, 1)[:, None]
-            is_scored[unseen] = known.lengths > 0
+            scores[unseen], is_scored[unseen] = table.score(grams, len(self.languages))
         return scores, is_scored
 
 
 def train_language_model(
-    labelled: DataFrame, documents_per_language: int = 5_000, min_frequency: float = 2e-6
+    labelled: DataFrame, documents_per_language: int = 5_000, max_entries: int = 2_000_000
 ) -> LanguageModel:
     """Learn from the ``text`` and non-null ``lang`` of a bounded sample of rows.
 
     About ``documents_per_language`` whole texts of each language are drawn by their hash; all, if
-    it has fewer. Copies count once. Features rarer than ``min_frequency`` are left out, so a table
-    holds at most its inverse for each language.
+    it has fewer. Copies count once. A feature must be so frequent that no table of the model can
+    exceed ``max_entries``, however many languages share it.
     """
     rows = labelled.where("lang IS NOT NULL").select("lang", text_column().alias("text"))
-    sizes = dict(rows.groupBy("lang").count().collect())
+    sizes = dict(rows.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has over {MAX_LANGUAGES} values, so it is no column of languages")
     languages = sorted(sizes, key=lambda language: (-sizes[language], language))
     if not languages:
         return LanguageModel([], [])
 
     number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     rates = F.lit([documents_per_language / sizes[language] for language in languages])
-    is_drawn = F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) < rates[number] * _DRAWS
+    is_drawn = F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) < F.get(rates, number) * _DRAWS
     sample = rows.where(is_drawn).select(number.alias("language"), "text").distinct()
     counts = (
         spread(sample, ["text"])
@@ -111,11 +121,11 @@ def train_language_model(
         features = (
             counts.join(F.broadcast(totals), ["language", "length"])
             .select("language", "length", "key", (F.col("count") / F.col("total")).alias("share"))
-            .where(F.col("share") >= min_frequency)
+            .where(F.col("share") >= len(languages) / max_entries)
             .toArrow()
         )
     by_length = (features.filter(pc.field("length") == n) for n in range(LONGEST_GRAM + 1))
-    return LanguageModel(languages, [_tabulate(part, len(languages)) for part in by_length])
+    return LanguageModel(languages, list(map(_tabulate, by_length)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -182,9 +192,10 @@ def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield keys, np.bincount(indices, counts[grams.owners], len(keys))
 
 
-def _tabulate(features: pa.Table, languages: int) -> FeatureTable:
-    keys, rows = np.unique(features["key"].to_numpy(), return_inverse=True)
-    shares = features["share"].to_numpy()
-    frequencies = np.full((len(keys), languages), shares.min(initial=1) / UNSEEN_FACTOR, np.float32)
-    frequencies[rows, features["language"].to_numpy()] = shares
-    return FeatureTable(pd.Index(keys), np.log(frequencies))
+def _tabulate(features: pa.Table) -> FeatureTable:
+    ordered = features.sort_by("key")
+    keys, lengths = np.unique(ordered["key"].to_numpy(), return_counts=True)
+    shares = ordered["share"].to_numpy()
+    gains = np.log(UNSEEN_FACTOR * shares / shares.min(initial=1)).astype(np.float32)
+    languages = Ragged.from_lengths(ordered["language"].to_numpy().astype(np.int16), lengths)
+    return FeatureTable(pd.Index(keys), languages, languages.with_values(gains))
