@@ -5,13 +5,13 @@ taken to precede and follow every chain. All chains of a batch advance one token
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 
 from gaugelake.llm.common.ragged import Ragged
 
-BATCH_CHAINS = 64
+# The chains in one batch.
+TRAINING_CHAINS, DECODING_CHAINS = 64, 4096
 LEARNING_RATE = 0.3
 
 
@@ -32,8 +32,8 @@ class Crf:
         random, truth = np.random.default_rng(0), chains.with_values(labels)
         for _ in range(epochs):
             order = random.permutation(len(chains))
-            for start in range(0, len(order), BATCH_CHAINS):
-                batch = order[start : start + BATCH_CHAINS]
+            for start in range(0, len(order), TRAINING_CHAINS):
+                batch = order[start : start + TRAINING_CHAINS]
                 gradients = crf.gradients(chains.take(batch), truth.take(batch).values)
                 for values, square, gradient in zip(parameters, squares, gradients):
                     square += gradient**2
@@ -42,16 +42,9 @@ class Crf:
 
     def decode(self, chains: Ragged) -> np.ndarray:
         """Return each token's label on the best path of its chain, by the Viterbi algorithm."""
-        best, steps = self._emissions(chains), _steps(chains)
-        for before, tokens in pairwise(steps):
-            arrivals = zip(best[before[: len(tokens)]].T, self.transitions)
-            best[tokens] += np.maximum.reduce([score[:, None] + row for score, row in arrivals])
-        labels = np.zeros(len(best), np.int64)
-        following = np.zeros(len(chains), np.int64)
-        for tokens in reversed(steps):
-            onward = self.transitions.T[following[: len(tokens)]]
-            labels[tokens] = following[: len(tokens)] = (best[tokens] + onward).argmax(axis=1)
-        return labels
+        count = len(chains)
+        batches = np.split(np.arange(count), range(DECODING_CHAINS, count, DECODING_CHAINS))
+        return np.concatenate([self._best_paths(chains.take(batch)) for batch in batches])
 
     def gradients(self, chains: Ragged, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the slopes of the log-likelihood: observed counts less expected ones."""
@@ -79,6 +72,17 @@ class Crf:
         by_move[:, 0] += surprise[chains.offsets[1:] - 1].sum(axis=0)
         return by_feature, by_move
 
+    def _best_paths(self, chains: Ragged) -> np.ndarray:
+        best, steps = self._emissions(chains), _steps(chains)
+        for tokens in steps[1:]:
+            best[tokens] += (best[tokens - 1, :, None] + self.transitions).max(axis=1)
+        labels = np.zeros(len(best), np.int64)
+        following = np.zeros(len(chains), np.int64)
+        for tokens in reversed(steps):
+            onward = self.transitions.T[following[: len(tokens)]]
+            labels[tokens] = following[: len(tokens)] = (best[tokens] + onward).argmax(axis=1)
+        return labels
+
     def _emissions(self, chains: Ragged) -> np.ndarray:
         """Score each label of each token; a chain's first includes the move from label 0."""
         scores = sum(self.weights[column] for column in chains.values.T)
