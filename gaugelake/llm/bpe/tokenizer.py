@@ -10,6 +10,7 @@ import json
 import os
 import re
 import string
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
@@ -30,11 +31,9 @@ _BYTE_OF_SYMBOL = {0x100 + index: byte for index, byte in enumerate(_HIDDEN_BYTE
 MEMO_CHUNKS = 600_000
 MEMO_BYTES = 16 * MEMO_CHUNKS
 
-# Kinds of bytes that tell where a word ends. Some white space starts with 0xC2 or 0xE1 to 0xE3.
 _STOPS = ".,;:!?\n"
-_IS_STOP = np.isin(np.arange(0x100), list(_STOPS.encode()))
-_IS_LETTER = np.isin(np.arange(0x100), list(string.ascii_letters.encode()))
-_STARTS_VISIBLE = ~np.isin(np.arange(0x100), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# White space in UTF-8 starts with one of these bytes.
+_SPACE_STARTS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 _UNSUPPORTED_MODEL_OPTIONS = (
     "dropout",
@@ -88,7 +87,7 @@ class BpeTokenizer:
         """Return the ids of each text; none may be null."""
         if len(self._memo) > MEMO_CHUNKS or self._memo_bytes > MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
-        distinct, codes = _cut_into_chunks(texts)
+        distinct, codes = _cut_into_chunks(texts, self._special_ids)
         chunks = distinct.to_numpy(zero_copy_only=False)
         ids = np.fromiter(map(self._memo.get, chunks), object, len(chunks))
         is_new = np.equal(ids, None)
@@ -161,17 +160,18 @@ def _bytes(symbols: str) -> bytes:
     return symbols.translate(_BYTE_OF_SYMBOL).encode("latin-1")
 
 
-def _cut_into_chunks(texts: pa.Array) -> Words:
+def _cut_into_chunks(texts: pa.Array, special_tokens: Iterable[str]) -> Words:
     """Cut texts before a space that leads a visible sign, and between a letter and a stop.
 
-    Both kinds of tokenizer end a word there, whatever else is around.
+    Both kinds of tokenizer end a word there, unless the sign begins a special token.
     """
     data = Ragged.from_binary(texts, np.uint8)
     is_cut = np.zeros(len(data.values) + 1, bool)
     spaces = np.flatnonzero(data.values[:-1] == ord(" "))
-    is_cut[spaces] = _STARTS_VISIBLE[data.values[spaces + 1]]
-    stops = np.flatnonzero(_IS_STOP.take(data.values))
-    is_cut[stops] = _IS_LETTER[data.values[stops - 1]]
+    special_starts = bytes(token.encode()[0] for token in special_tokens)
+    is_cut[spaces] = ~_is_among(data.values[spaces + 1], _SPACE_STARTS + special_starts)
+    stops = np.flatnonzero(_is_among(data.values, _STOPS.encode()))
+    is_cut[stops] = _is_among(data.values[stops - 1], string.ascii_letters.encode())
     is_cut[data.offsets] = True
     cuts = np.flatnonzero(is_cut)
     chunks = Ragged(data.values, cuts).to_binary().view(pa.string()).dictionary_encode()
@@ -179,6 +179,10 @@ def _cut_into_chunks(texts: pa.Array) -> Words:
     return Words(chunks.dictionary, codes)
 
 
+def _is_among(values: np.ndarray, members: bytes) -> np.ndarray:
+    return np.isin(np.arange(0x100), list(members))[values]
+
+
 def _check_supported(spec: dict) -> None:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     last_step = splitter.get("pretokenizers", [splitter])[-1]
