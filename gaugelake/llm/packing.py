@@ -144,7 +144,9 @@ def _fill_sequence(unpacked: np.ndarray, capacity: int) -> list[int]:
         chosen.append(fitting[-1])
         unpacked[chosen[-1]] -= 1
         gap -= chosen[-1]
-    if gap and sum(pair := _best_pair(unpacked, gap + chosen[-1])) > chosen[-1]:
+    # The largest piece always stays: it would fit no better anywhere else.
+    pair = _best_pair(unpacked, gap + chosen[-1]) if gap and len(chosen) > 1 else []
+    if sum(pair) > chosen[-1]:
         unpacked[chosen.pop()] += 1
         np.subtract.at(unpacked, pair, 1)
         chosen += pair
