@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugelake.llm.common.batches import spare_name
-from gaugelake.sinks.files import FileSystem, WorkPath
+from gaugelake.sinks.files import FileSystem
 
 SLOTS = 4096
 # Rebalancing stops once the shards differ by no more than this share of their mean size.
@@ -65,9 +65,7 @@ class SlotMapStore:
         target = self._file(slot_map.version)
         if self._files.exists(target):
             raise FileExistsError(f"version {slot_map.version} is already stored in {self._path}")
-        draft = WorkPath(self._files, self._path, "_draft").path
-        self._files.write_text(draft, json.dumps(asdict(slot_map)))
-        self._files.move(draft, target)
+        self._files.publish_text(target, json.dumps(asdict(slot_map)))
 
     def load(self, version: int | None = None) -> SlotMap | None:
         """Return a version, by default the latest; ``None`` if it is not stored."""
