@@ -1,125 +1,72 @@
 """Setting aside the documents that can have no partner.
 
 A shingle that no other row holds is in no intersection, and most documents consist largely of such
-shingles. Counting them first spares the join most of the corpus. The counts use shortened hashes,
-which can only make a shingle look shared, so no link is lost.
+shingles. Once more of them are known than a partner may lack, the document is proven to have no
+link, and the join is spared most of the corpus.
+
+That proof needs only part of a document's shingles, so this step counts those with the lowest
+hashes, in all documents. Whatever it cannot prove goes on to the join with its whole set.
 """
 
-import math
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.llm.common.batches import slices, text_column
-from gaugelake.llm.common.ragged import Ragged, run_starts
 from gaugelake.llm.common.rows import row_key
 from gaugelake.llm.jaccard.shingles import Similarity, shingle_sets
 from gaugelake.sinks.scratch import materialize
 
-# This much text has about a million shingles, which one task sorts in memory.
-BUCKET_TEXT_BYTES = 8 << 20
-
-# The shingles that one slice of documents sends to one bucket. ``counts`` says how many of the
-# 32-bit ``marks`` belong to each of the ``owners``. Without marks, they are known to be shared.
-_PARCEL = "bucket long, owners array<long>, counts array<int>, marks binary"
+# Enough is counted to set aside a document of which about this share is in no other.
+ORIGINAL_SHARE = 0.6
 
 
 def screened_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Return each row's ``row_key``, set ``size`` and, if it may have a partner, ``shingles``."""
     texts = docs.select(row_key().alias("row_key"), text_column().alias("text"))
-    texts = texts.withColumn("owner", F.xxhash64("row_key"))
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    buckets = math.ceil(text_bytes / BUCKET_TEXT_BYTES)
-
-    def to_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                sets = shingle_sets(batch["text"][part], similarity.words)
-                yield from _parcels(batch["owner"][part].to_numpy(), sets, buckets)
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in map(batch.__getitem__, slices(batch["text"])):
-                sets = shingle_sets(part["text"], similarity.words)
-                may_link = similarity.holds(part["shared"].fill_null(0).to_numpy(), sets.lengths)
-                shingles = sets.where(may_link[sets.owners]).to_arrow()
+            for part in slices(batch["text"]):
+                rows = batch[part]
+                sets = shingle_sets(rows["text"], similarity.words)
+                sizes, unique = sets.lengths, rows["unique"].fill_null(0).to_numpy()
+                shingles = sets.where(similarity.holds(sizes - unique, sizes)[sets.owners])
                 yield pa.record_batch(
-                    {"row_key": part["row_key"], "size": sets.lengths, "shingles": shingles}
+                    {"row_key": rows["row_key"], "size": sizes, "shingles": shingles.to_arrow()}
                 )
 
-    shared = materialize(
-        texts.select("owner", "text")
-        .mapInArrow(to_parcels, _PARCEL)
-        .groupBy("bucket")
-        .applyInArrow(_count_shared, "owner long, shared long")
-        .groupBy("owner")
-        .agg(F.sum("shared").alias("shared"))
-    )
-    key_type = texts.schema["row_key"].dataType.simpleString()
-    return texts.join(shared, "owner", "left").mapInArrow(
-        to_sets, f"row_key {key_type}, size long, shingles array<long>"
-    )
+    counted = texts.join(materialize(_count_unique(texts, similarity)), "row_key", "left")
+    return counted.mapInArrow(to_sets, f"{_key_field(texts)}, size long, shingles array<long>")
 
 
-def _parcels(owners: np.ndarray, sets: Ragged, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Deal out the shingles of a slice.
-
-    One that repeats within the slice is settled here and sent only once, so even a shingle of every
-    document adds no more to its bucket than any other.
-    """
-    order = np.argsort(sets.values)
-    is_first = np.empty(len(order), bool)
-    is_first[order] = run_starts(sets.values[order])
-    is_repeated = _mark_repeats(sets.values, order)
-    rows = sets.owners
-
-    settled = np.bincount(rows[is_repeated], minlength=len(sets)).astype(np.int32)
-    yield pa.record_batch(
-        {
-            "bucket": [int(owners[0]) % buckets],
-            "owners": pa.array([owners[settled > 0]], pa.list_(pa.int64())),
-            "counts": pa.array([settled[settled > 0]], pa.list_(pa.int32())),
-            "marks": pa.nulls(1, pa.binary()),
-        }
-    )
+def _count_unique(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return, by ``row_key``, a number of shingles that are known to be ``unique`` to that row."""
+    counted_share = (100.5 - similarity.percent) / 100 / ORIGINAL_SHARE
+    highest = (counted_share - 0.5) * 2**64
 
-    # The settled shingles travel under an extra owner, so that they are not counted again.
-    owners = np.append(owners, 0)
-    rows = np.where(is_repeated, len(sets), rows)[is_first]
-    hashes = sets.values[is_first]
-    cells = (hashes >> 32) % buckets * len(owners) + rows
-    order = np.argsort(cells)
-    cells, counts = np.unique(cells[order], return_counts=True)
-    bucket_ids, firsts = np.unique(cells // len(owners), return_index=True)
-    by_bucket = Ragged(counts.astype(np.int32), np.append(firsts, len(cells)))
-    marks = Ragged.from_lengths(hashes[order].astype(np.uint32), by_bucket.sums())
-    yield pa.record_batch(
-        {
-            "bucket": bucket_ids,
-            "owners": by_bucket.with_values(owners[cells % len(owners)]).to_arrow(),
-            "counts": by_bucket.to_arrow(),
-            "marks": marks.to_binary(),
-        }
+    def to_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"]):
+                sets = shingle_sets(batch["text"][part], similarity.words)
+                lowest = sets.where(sets.values <= highest).to_arrow()
+                yield pa.record_batch({"row_key": batch["row_key"][part], "lowest": lowest})
+
+    # Spark counts before it shuffles, so a shingle of every document costs no more than another.
+    parts = texts.schema["row_key"].dataType.names
+    return (
+        texts.mapInArrow(to_lowest, f"{_key_field(texts)}, lowest array<long>")
+        .select("row_key.*", F.explode("lowest").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("rows"), *(F.max(part).alias(part) for part in parts))
+        .where("rows = 1")
+        .groupBy(*parts)
+        .count()
+        .select(F.struct(*parts).alias("row_key"), F.col("count").alias("unique"))
     )
 
 
-def _count_shared(parcels: pa.Table) -> pa.Table:
-    """Count, for each owner, its shingles of one bucket that some other row holds too."""
-    owners = Ragged.from_arrow(parcels["owners"].combine_chunks())
-    counts = Ragged.from_arrow(parcels["counts"].combine_chunks()).values.astype(np.int64)
-    is_open = parcels["marks"].is_valid().to_numpy()[owners.owners]
-    marks = Ragged.from_binary(parcels["marks"].combine_chunks().drop_null(), np.uint32).values
-    is_shared = _mark_repeats(marks, np.argsort(marks))
-    counts[is_open] = Ragged.from_lengths(is_shared, counts[is_open]).sums()
-    return pa.table({"owner": owners.values[counts > 0], "shared": counts[counts > 0]})
-
-
-def _mark_repeats(values: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Mark every value that occurs twice or more. ``order`` sorts the values."""
-    starts = run_starts(values[order])
-    is_repeated = np.empty(len(values), bool)
-    is_repeated[order] = ~(starts & np.roll(starts, -1))
-    return is_repeated
+def _key_field(texts: DataFrame) -> str:
+    return f"row_key {texts.schema['row_key'].dataType.simpleString()}"

@@ -88,11 +88,10 @@ def test_one_row_of_each_component_stays_with_its_columns(spark):
     assert tally(kept, "doc_id", "text") == Counter([(3, text), (3, other), (8, ""), (9, None)])
 
 
-def test_the_screen_sets_aside_texts_that_share_only_boilerplate(spark, monkeypatch):
-    monkeypatch.setattr("gaugelake.llm.jaccard.screen.BUCKET_TEXT_BYTES", 10_000)
+def test_the_screen_sets_aside_texts_that_share_only_boilerplate(spark):
     chance = random.Random(0)
     footer = prose(chance, 50)
-    rows = [(index, f"{prose(chance, 50)} {footer}") for index in range(200)]
+    rows = [(index, f"{prose(chance, 500)} {footer}") for index in range(200)]
     rows.append((200, edited(chance, rows[0][1], 1)))
     suspects = screened_sets(documents(spark, rows), Similarity()).where("size(shingles) > 0")
     assert tally(suspects, "row_key.doc_id") == Counter([(0,), (200,)])
