@@ -1,4 +1,4 @@
-"""Encoding and decoding whole tables. Neither shuffles, and each row keeps its other columns."""
+"""Encoding and decoding whole tables. Nothing is shuffled, and rows keep their other columns."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,3 +30,16 @@ def decode_documents(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
         return [tokenizer.decode(ids)]
 
     return with_fields(encoded, computed(F.col("ids"), decode, "decoded string"))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
+    """Add both ``ids`` and ``decoded``, which shows what a tokenizer loses of each text.
+
+    One Python worker does both, slice by slice. Two steps would take twice the memory.
+    """
+
+    def round_trip(texts: pa.Array) -> list[pa.Array]:
+        ids = tokenizer.encode(texts).to_arrow()
+        return [ids, tokenizer.decode(ids)]
+
+    return with_fields(docs, computed(text_column(), round_trip, "ids array<int>, decoded string"))

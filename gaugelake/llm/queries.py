@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.llm import packing
-from gaugelake.llm.bpe.coding import decode_documents, encode_documents
+from gaugelake.llm.bpe.coding import encode_and_decode
 from gaugelake.llm.bpe.tokenizer import BpeTokenizer, tokenizer_path
 from gaugelake.llm.exact_dedup import find_exact_duplicates
 from gaugelake.llm.jaccard.join import find_near_duplicates
@@ -98,8 +98,7 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode each document, decode it again, and give digests of the ids and of the text."""
     tokenizer = BpeTokenizer(tokenizer_path(WORD_TOKENIZER))
-    encoded = encode_documents(read_documents(spark, tables_dir), tokenizer)
-    return decode_documents(encoded, tokenizer).select(
+    return encode_and_decode(read_documents(spark, tables_dir), tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
