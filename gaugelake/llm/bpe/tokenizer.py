@@ -116,6 +116,7 @@ class BpeTokenizer:
         plain = pc.ascii_ltrim(chunks.filter(is_plain), "" if self._keeps_spaces else " ")
         split = list(map(self._pre_tokenize, as_list(chunks.filter(~is_plain))))
         words = list(chain.from_iterable(split))
+        # A special token passes through the merges as a word of one part.
         specials = {index: word for index, word in enumerate(words) if isinstance(word, int)}
         for index in specials:
             words[index] = b"!"
@@ -129,6 +130,7 @@ class BpeTokenizer:
 
         word_counts = np.concatenate([[0, *map(len, split)], np.ones(len(plain), int)])
         by_chunk = Ragged(merged.values, merged.offsets[np.cumsum(word_counts)])
+        # The plain chunks came last; put each back in its place.
         return by_chunk.take(np.argsort(np.argsort(is_plain, kind="stable"), kind="stable"))
 
     def _pre_tokenize(self, chunk: str) -> list[bytes | int]:
