@@ -21,6 +21,8 @@ from gaugelake.sinks.scratch import materialize
 TIER_RATIO = 8
 # A set weighs its shingles, but at least this much, which bounds the number of sets in a block.
 MIN_SET_WEIGHT = 256
+# Well below that bound, a family already gets one tile for about every so many of its sets.
+SETS_PER_TILE = 16
 
 
 def order_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -68,7 +70,7 @@ def assign_blocks(ordered: DataFrame, block_weight: int) -> DataFrame:
     """Return the ``block`` and ``weight`` of each ``set_id``; a heavy anchor has many blocks."""
     weight = F.greatest("size", F.lit(MIN_SET_WEIGHT)).alias("weight")
     members = ordered.select("set_id", "anchor", weight)
-    parts = members.groupBy("anchor").agg(_parts(block_weight))
+    parts = members.groupBy("anchor").agg(_parts(F.count("*"), block_weight))
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), F.col("parts")))
     return salted_join(members, parts, ["anchor"], ["set_id"]).select(
         "set_id", "weight", block.alias("block")
@@ -80,32 +82,36 @@ def plan_tiles(
 ) -> DataFrame:
     """Return each ``block`` of each tile (``host``, ``lane``), and whether it ``is_guest`` there.
 
-    Two blocks meet in one tile at most. A block is its own guest if it has several members.
+    Two blocks meet in one tile at most, and the heavier one is the host. A block is its own guest
+    if it has several members.
     """
-    totals = blocks.groupBy("block").agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
-    inward = totals.where("n > 1").select(
-        F.col("block").alias("host"), F.col("block").alias("guest"), "weight"
+    total = F.struct(F.sum("weight").alias("weight"), F.count("*").alias("sets"), "block")
+    totals = blocks.groupBy("block").agg(total.alias("total"))
+    inward = totals.where("total.sets > 1").select("total", "total").toDF("host", "guest")
+    outward = (
+        _meeting_blocks(ordered, blocks, similarity)
+        .join(totals.toDF("first", "one"), "first")
+        .join(totals.toDF("second", "other"), "second")
+        .select(F.greatest("one", "other").alias("host"), F.least("one", "other").alias("guest"))
     )
-    outward = _meeting_blocks(ordered.join(blocks, "set_id"), similarity).join(
-        totals.select(F.col("block").alias("guest"), "weight"), "guest"
-    )
-    visits = materialize(inward.unionByName(outward))
-    lanes = visits.groupBy("host").agg(_parts(block_weight))
+    visits = materialize(inward.union(outward).select(F.col("host.block").alias("host"), "guest.*"))
+    lanes = visits.groupBy("host").agg(_parts(F.sum("sets"), block_weight))
     return (
-        salted_join(visits, lanes, ["host"], ["guest"])
+        salted_join(visits, lanes, ["host"], ["block"])
         .select(
             "host",
-            F.pmod(F.xxhash64("guest"), F.col("parts")).alias("lane"),
-            F.posexplode(F.array("host", "guest")).alias("role", "block"),
+            F.pmod(F.xxhash64("block"), F.col("parts")).alias("lane"),
+            F.posexplode(F.array("host", "block")).alias("role", "block"),
         )
         .groupBy("host", "lane", "block")
         .agg((F.max("role") == 1).alias("is_guest"))
     )
 
 
-def _meeting_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _meeting_blocks(ordered: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
     """Pair the blocks whose groups share a prefix shingle and pass the size and position filter."""
-    groups = members.select("block", "size", _prefix().alias("prefix")).distinct()
+    prefixes = ordered.select("set_id", "size", _prefix().alias("prefix"))
+    groups = prefixes.join(blocks, "set_id").select("block", "size", "prefix").distinct()
     entries = materialize(
         groups.select("block", "size", F.posexplode("prefix").alias("position", "shingle"))
         .groupBy("shingle", "block")
@@ -118,7 +124,7 @@ def _meeting_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
         entries.alias("a")
         .join(entries.alias("b"), "shingle")
         .where("a.block < b.block AND a.smallest <= b.reach AND b.smallest <= a.reach")
-        .select(F.col("a.block").alias("host"), F.col("b.block").alias("guest"))
+        .select(F.col("a.block").alias("first"), F.col("b.block").alias("second"))
         .distinct()
     )
 
@@ -127,5 +133,7 @@ def _prefix() -> Column:
     return F.slice("ordered", 1, F.col("prefix_length"))
 
 
-def _parts(limit: int) -> Column:
-    return F.ceil(F.sum("weight") / limit).alias("parts")
+def _parts(sets: Column, limit: int) -> Column:
+    """Return into how many parts some sets are dealt; all pairs of the parts become tiles."""
+    for_many_tasks = F.floor(F.sqrt(2 * sets / SETS_PER_TILE))
+    return F.greatest(F.ceil(F.sum("weight") / limit), for_many_tasks).alias("parts")
