@@ -1,4 +1,4 @@
-"""The similarity join from end to end: screen, collapse copies, join prefixes, verify, connect."""
+"""The similarity join from end to end: collapse copies, screen, join prefixes, verify, connect."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from gaugelake.llm.common.rows import keep_rows
 from gaugelake.llm.common.steps import shuffles_released
 from gaugelake.llm.jaccard.candidates import assign_blocks, order_sets, plan_tiles
-from gaugelake.llm.jaccard.screen import screened_sets
+from gaugelake.llm.jaccard.screen import TEXT_KEY, screened_texts, text_key
 from gaugelake.llm.jaccard.shingles import Similarity
 from gaugelake.llm.jaccard.tiles import LINKS, verify_tile
 from gaugelake.operators.components import connected_components
@@ -31,44 +31,47 @@ def find_near_duplicates(
     repeated rows link with each other. A null id is never a ``component_id`` unless its component
     has no other. Other columns are ignored, and an empty table gives an empty one.
     """
-    return _link(docs, similarity, block_weight).select(
-        "row_key.doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links"
+    verdicts = _link(docs, similarity, block_weight)
+    rows = materialize(docs.select("doc_id", *text_key()))
+    return salted_join(rows, verdicts, TEXT_KEY, ["doc_id"]).select(
+        "doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep, with all its columns, one row of each component: that with the least id."""
-    rows = _link(docs, similarity, BLOCK_WEIGHT)
-    return keep_rows(docs, rows.where(F.col("row_key") == F.col("leader")))
+    leaders = _link(docs, similarity, BLOCK_WEIGHT).where("first.row_key = leader")
+    return keep_rows(docs, leaders.select("first.row_key"))
 
 
 def _link(docs: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
-    """Return each ``row_key`` with its counts and the row key of its component's ``leader``."""
+    """Return each distinct text's counts, and the row key of its component's ``leader``."""
     with shuffles_released(docs.sparkSession):
-        # Two hashes with different seeds name a set, so that its copies need not carry it along.
+        # Two hashes with different seeds name a set, which texts that differ in case may share.
         name = F.struct(F.xxhash64("shingles"), F.xxhash64("size", "shingles"))
-        rows = screened_sets(docs, similarity)
-        rows = materialize(rows.withColumn("name", F.when(F.size("shingles") > 0, name)))
-        suspects = rows.where(F.col("name").isNotNull())
+        texts = screened_texts(docs, similarity)
+        texts = materialize(texts.withColumn("name", F.when(F.size("shingles") > 0, name)))
+        suspects = texts.where(F.col("name").isNotNull())
         sets = materialize(_distinct_sets(suspects))
         links = materialize(_verified_links(sets, similarity, block_weight))
         verdicts = materialize(_verdicts(sets, links))
 
-    counted = ["row_key", F.col("size").alias("n_shingles")]
-    alone = rows.where(F.col("name").isNull()).select(
-        *counted, F.col("row_key").alias("leader"), F.lit(0).cast("long").alias("n_links")
+    described = [*TEXT_KEY, "first", F.col("size").alias("n_shingles")]
+    alone = texts.where(F.col("name").isNull()).select(
+        *described,
+        F.col("first.row_key").alias("leader"),
+        F.when(F.col("size") > 0, F.col("copies") - 1).otherwise(0).alias("n_links"),
     )
-    judged = salted_join(suspects, verdicts, ["name"], ["row_key"])
-    return alone.unionByName(judged.select(*counted, "leader", "n_links"))
+    judged = salted_join(suspects, verdicts, ["name"], TEXT_KEY)
+    return alone.unionByName(judged.select(*described, "leader", "n_links"))
 
 
-def _distinct_sets(rows: DataFrame) -> DataFrame:
-    seniority = F.struct(F.isnull("row_key.doc_id").alias("lacks_id"), "row_key")
+def _distinct_sets(texts: DataFrame) -> DataFrame:
     return (
-        rows.groupBy("name", "size")
+        texts.groupBy("name", "size")
         .agg(
-            F.count("*").alias("copies"),
-            F.min(seniority).alias("first"),
+            F.sum("copies").alias("copies"),
+            F.min("first").alias("first"),
             F.first("shingles").alias("shingles"),
         )
         .withColumn("set_id", F.monotonically_increasing_id())

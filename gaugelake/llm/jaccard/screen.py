@@ -1,31 +1,53 @@
-"""Setting aside the documents that can have no partner.
+"""Collapsing copies of a text, and setting aside the texts that can have no other partner.
 
-A shingle that no other row holds is in no intersection, and most documents consist largely of such
-shingles. Once more of them are known than a partner may lack, the document is proven to have no
-link, and the join is spared most of the corpus.
+A shingle that no other text holds is in no intersection, and most texts consist largely of such
+shingles. Once more of them are known than a partner may lack, the text is proven to link only with
+its own copies, and the join is spared most of the corpus.
 
-That proof needs only part of a document's shingles, so this step counts those with the lowest
-hashes, in all documents. Whatever it cannot prove goes on to the join with its whole set.
+That proof needs only part of a text's shingles, so this step counts those with the lowest hashes,
+in all documents. Whatever it cannot prove goes on to the join with its whole set.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.llm.common.batches import slices, text_column
 from gaugelake.llm.common.rows import row_key
 from gaugelake.llm.jaccard.shingles import Similarity, shingle_sets
+from gaugelake.llm.text_measures import has_word
 from gaugelake.sinks.scratch import materialize
 
-# Enough is counted to set aside a document of which about this share is in no other.
+TEXT_KEY = ("text_hash", "text_check")
+
+# Enough is counted to set aside a text of which about this share is in no other.
 ORIGINAL_SHARE = 0.6
 
 
-def screened_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return each row's ``row_key``, set ``size`` and, if it may have a partner, ``shingles``."""
-    texts = docs.select(row_key().alias("row_key"), text_column().alias("text"))
+def text_key() -> list[Column]:
+    """Return two independent hashes, of 96 bits together, that name a text.
+
+    One without words does not even link with its copies, so its name includes the id.
+    """
+    text = F.coalesce("text", F.lit(""))
+    parts = text, F.when(~has_word(text), F.col("doc_id"))
+    hashes = F.xxhash64(*parts), F.hash(*parts)
+    return [value.alias(name) for name, value in zip(TEXT_KEY, hashes)]
+
+
+def screened_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return each distinct text's key, set ``size`` and, if it may have a partner, ``shingles``.
+
+    ``copies`` counts its rows, and ``first`` has the ``row_key`` of that with the least id.
+    """
+    seniority = F.struct(F.isnull("doc_id").alias("lacks_id"), row_key().alias("row_key"))
+    texts = docs.groupBy(*text_key()).agg(
+        F.count("*").alias("copies"),
+        F.min(seniority).alias("first"),
+        F.first(text_column()).alias("text"),
+    )
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -34,17 +56,17 @@ def screened_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 sets = shingle_sets(rows["text"], similarity.words)
                 sizes, unique = sets.lengths, rows["unique"].fill_null(0).to_numpy()
                 shingles = sets.where(similarity.holds(sizes - unique, sizes)[sets.owners])
-                yield pa.record_batch(
-                    {"row_key": rows["row_key"], "size": sizes, "shingles": shingles.to_arrow()}
-                )
+                described = rows.drop_columns(["text", "unique"]).append_column("size", sizes)
+                yield described.append_column("shingles", shingles.to_arrow())
 
-    counted = texts.join(materialize(_count_unique(texts, similarity)), "row_key", "left")
-    return counted.mapInArrow(to_sets, f"{_key_field(texts)}, size long, shingles array<long>")
+    counted = texts.join(materialize(_count_unique(docs, similarity)), list(TEXT_KEY), "left")
+    schema = f"{texts.drop('text').schema.toDDL()}, size long, shingles array<long>"
+    return counted.mapInArrow(to_sets, schema)
 
 
-def _count_unique(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return, by ``row_key``, a number of shingles that are known to be ``unique`` to that row."""
-    counted_share = (100.5 - similarity.percent) / 100 / ORIGINAL_SHARE
+def _count_unique(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return, for each text, a number of shingles that are known to be ``unique`` to it."""
+    counted_share = max(100 - similarity.percent, 5) / 100 / ORIGINAL_SHARE
     highest = (counted_share - 0.5) * 2**64
 
     def to_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,21 +74,16 @@ def _count_unique(texts: DataFrame, similarity: Similarity) -> DataFrame:
             for part in slices(batch["text"]):
                 sets = shingle_sets(batch["text"][part], similarity.words)
                 lowest = sets.where(sets.values <= highest).to_arrow()
-                yield pa.record_batch({"row_key": batch["row_key"][part], "lowest": lowest})
+                yield batch[part].drop_columns("text").append_column("lowest", lowest)
 
-    # Spark counts before it shuffles, so a shingle of every document costs no more than another.
-    parts = texts.schema["row_key"].dataType.names
+    # Spark combines before it shuffles, so a shingle of every document costs no more than another.
     return (
-        texts.mapInArrow(to_lowest, f"{_key_field(texts)}, lowest array<long>")
-        .select("row_key.*", F.explode("lowest").alias("shingle"))
+        docs.select(*text_key(), text_column().alias("text"))
+        .mapInArrow(to_lowest, "text_hash long, text_check int, lowest array<long>")
+        .select(*TEXT_KEY, F.explode("lowest").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.count("*").alias("rows"), *(F.max(part).alias(part) for part in parts))
-        .where("rows = 1")
-        .groupBy(*parts)
-        .count()
-        .select(F.struct(*parts).alias("row_key"), F.col("count").alias("unique"))
+        .agg(F.min("text_hash").alias("least"), *(F.max(name).alias(name) for name in TEXT_KEY))
+        .where("least = text_hash")
+        .groupBy(*TEXT_KEY)
+        .agg(F.count("*").alias("unique"))
     )
-
-
-def _key_field(texts: DataFrame) -> str:
-    return f"row_key {texts.schema['row_key'].dataType.simpleString()}"

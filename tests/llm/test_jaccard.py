@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from gaugelake.llm.jaccard.join import drop_near_duplicates, find_near_duplicates
-from gaugelake.llm.jaccard.screen import screened_sets
+from gaugelake.llm.jaccard.screen import screened_texts
 from gaugelake.llm.jaccard.shingles import Similarity
 from tests.llm.corpora import (
     documents,
@@ -88,13 +88,13 @@ def test_one_row_of_each_component_stays_with_its_columns(spark):
     assert tally(kept, "doc_id", "text") == Counter([(3, text), (3, other), (8, ""), (9, None)])
 
 
-def test_the_screen_sets_aside_texts_that_share_only_boilerplate(spark):
+def test_the_screen_sets_aside_copies_and_texts_that_share_only_boilerplate(spark):
     chance = random.Random(0)
     footer = prose(chance, 50)
     rows = [(index, f"{prose(chance, 500)} {footer}") for index in range(200)]
-    rows.append((200, edited(chance, rows[0][1], 1)))
-    suspects = screened_sets(documents(spark, rows), Similarity()).where("size(shingles) > 0")
-    assert tally(suspects, "row_key.doc_id") == Counter([(0,), (200,)])
+    rows += [(200, edited(chance, rows[0][1], 1)), (201, rows[1][1])]
+    suspects = screened_texts(documents(spark, rows), Similarity()).where("size(shingles) > 0")
+    assert tally(suspects, "first.row_key.doc_id") == Counter([(0,), (200,)])
 
 
 def test_a_threshold_must_be_a_positive_percentage():
