@@ -44,10 +44,15 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def split_terms(texts: pa.Array, pattern: str, replacement: str) -> Words:
-    """Split texts into words once they are lower-cased and ``pattern`` is replaced."""
+    """Split texts into words once they are lower-cased and ``pattern`` is replaced.
+
+    The pattern must match no letter, so that it need not be tried on most words.
+    """
     words = split_words(texts)
     lowered = pc.utf8_lower(words.distinct)
-    terms = split_words(pc.replace_substring_regex(lowered, pattern, replacement))
+    is_mixed = pc.invert(pc.utf8_is_alpha(lowered))
+    replaced = pc.replace_substring_regex(lowered.filter(is_mixed), pattern, replacement)
+    terms = split_words(pc.replace_with_mask(lowered, is_mixed, replaced))
     return Words(terms.distinct, words.codes.expand(terms.codes))
 
 

@@ -14,6 +14,8 @@ import numpy as np
 
 from gaugelake.llm.common.ragged import Ragged, run_starts
 
+_CACHED_VALUES = 1 << 15
+
 
 class Layers(NamedTuple):
     """Views into one flat vector of weights, or of their gradients."""
@@ -82,9 +84,9 @@ class WindowNetwork:
         hidden = _hidden(layers, _inputs(layers, windows))
         result = _log_softmax_at(layers.classes, layers.class_bias, hidden, classes)
         for rows, ids in self._by_class(classes):
-            result[rows] += _log_softmax_at(
-                layers.tokens[ids], layers.token_bias[ids], hidden[rows], targets[rows] - ids.start
-            )
+            weights, bias = layers.tokens[ids], layers.token_bias[ids]
+            seen, choices = hidden.take(rows, axis=0), targets[rows] - ids.start
+            result[rows] += _log_softmax_at(weights, bias, seen, choices)
         return result
 
     def gradient(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -98,8 +100,9 @@ class WindowNetwork:
         slopes.classes[:], slopes.class_bias[:] = errors @ hidden, errors.sum(axis=1)
         back = errors.T @ layers.classes
         for rows, ids in self._by_class(classes):
-            weights, seen, choices = layers.tokens[ids], hidden[rows], targets[rows] - ids.start
-            errors = _softmax_errors(weights, layers.token_bias[ids], seen, choices)
+            weights, bias = layers.tokens[ids], layers.token_bias[ids]
+            seen, choices = hidden.take(rows, axis=0), targets[rows] - ids.start
+            errors = _softmax_errors(weights, bias, seen, choices)
             slopes.tokens[ids], slopes.token_bias[ids] = errors @ seen, errors.sum(axis=1)
             back[rows] += errors.T @ weights
 
@@ -153,13 +156,30 @@ def _log_softmax_at(
 ) -> np.ndarray:
     logits = _logits(weights, bias, hidden)
     chosen = logits[choices, np.arange(len(choices))]
-    return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+    return chosen - np.log(_exp(logits).sum(axis=0))
 
 
 def _softmax_errors(
     weights: np.ndarray, bias: np.ndarray, hidden: np.ndarray, choices: np.ndarray
 ) -> np.ndarray:
-    errors = np.exp(_logits(weights, bias, hidden))
+    errors = _exp(_logits(weights, bias, hidden))
     errors /= -errors.sum(axis=0)
     errors[choices, np.arange(len(choices))] += 1
     return errors
+
+
+def _exp(logits: np.ndarray) -> np.ndarray:
+    """Return the exponential of values up to 0, to about single precision.
+
+    This is the 32nd power of a Padé approximant. Exponentials are the network's largest cost, and
+    where numpy has no vector code for them, as on ARM, this takes half as long.
+    """
+    result = np.maximum(logits, -100).ravel()
+    for start in range(0, len(result), _CACHED_VALUES):
+        values = result[start : start + _CACHED_VALUES]
+        even = values * values + 12 * 32**2
+        values *= 6 * 32
+        np.divide(even + values, even - values, out=values)
+        for _ in range(5):
+            values *= values
+    return result.reshape(logits.shape)

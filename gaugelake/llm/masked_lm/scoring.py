@@ -8,7 +8,7 @@ from gaugelake.llm.common.batches import computed, text_column, with_fields
 from gaugelake.llm.masked_lm.training import MaskedModel
 
 # The network's layers are computed for this many tokens at a time, however long a text is.
-_TOKENS_AT_ONCE = 1 << 15
+_TOKENS_AT_ONCE = 1 << 16
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
