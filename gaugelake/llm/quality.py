@@ -74,10 +74,8 @@ def apply_quality_rules(
 
 def _boilerplate(docs: DataFrame, limits: QualityLimits) -> DataFrame:
     """Return the ``row_key``, ``number`` and count of ``words`` of each line to remove."""
-    lines = materialize(
-        docs.select("row_key", "host", F.inline(F.transform(lines_of(F.col("text")), _describe)))
-        .where("words > 0")
-    )
+    described = F.inline(F.transform(lines_of(F.col("text")), _describe))
+    lines = materialize(docs.select("row_key", "host", described).where("words > 0"))
     documents = F.count_distinct("row_key")
     recurring = (
         lines.groupBy("host", "line")
@@ -88,7 +86,7 @@ def _boilerplate(docs: DataFrame, limits: QualityLimits) -> DataFrame:
     frequent = salted_join(materialize(recurring), hosts, ["host"], ["line"]).where(
         100 * F.col("documents") > limits.max_line_percent * F.col("host_documents")
     )
-    return salted_join(lines, frequent, ["host", "line"], ["row_key"], "left_semi")
+    return salted_join(lines, frequent, ["host", "line"], ["row_key"], "left_semi").distinct()
 
 
 def _describe(line: Column, number: Column) -> Column:

@@ -65,10 +65,11 @@ def test_a_line_goes_only_where_its_own_host_repeats_it(spark):
     rows = [(index, f"{bodies[index]}\n{footer}", "en", "a") for index in range(3)]
     rows += [(3, f" {footer.upper()}\r\n{prose(chance, 15)}", "en", "a")]
     rows += [(4, f"{bodies[4]}\n{footer}", "en", "b")] * 5
-    judged = apply_quality_rules(documents(spark, rows))
+    judged = apply_quality_rules(documents(spark, rows + rows[:1] * 4))
     assert tally(judged, "doc_id", "n_removed_lines", "base_failed", "kept") == Counter(
         [(0, 1, False, True), (1, 1, False, True), (2, 1, False, True), (3, 1, False, False)]
         + [(4, 0, False, True)] * 5
+        + [(0, 1, False, True)] * 4
     )
 
 
