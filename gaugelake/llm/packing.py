@@ -78,7 +78,7 @@ def place_pieces(
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = 0
-        # Only a flood of rows with one id makes a pool so large that it is packed in parts.
+        # Only a flood of identical rows makes a pool so large that it is packed in parts.
         for rows in _gather(batches, 2 * pool_documents):
             sequences, offsets = best_two_fit(rows["length"].to_numpy(), capacity)
             ids = (rows[pool].to_numpy() << _SEQUENCE_BITS) + used + sequences
@@ -87,9 +87,9 @@ def place_pieces(
             yield from placed.append_column("offset", [offsets]).to_batches()
 
     # Full pieces have pools of their own, so that no pool holds two pieces of one document.
-    number = F.col("piece").cast("long") * pools + F.pmod(F.xxhash64("doc_id"), F.lit(pools))
+    number = F.col("piece").cast("long") * pools + F.pmod(turn, F.lit(pools))
     return (
-        spread(pieces.withColumns({pool: number, turn: F.xxhash64(F.struct("*"))}), [pool])
+        spread(pieces.withColumn(turn, F.xxhash64(F.struct("*"))).withColumn(pool, number), [pool])
         .sortWithinPartitions(pool, turn)
         .groupBy(pool)
         .applyInArrow(place, f"{pieces.schema.toDDL()}, sequence_id long, offset long")

@@ -67,8 +67,9 @@ def test_sequences_hold_every_token_of_odd_rows(spark, byte_tokenizer):
 def test_pools_waste_little_and_ignore_partitioning(spark):
     chance = random.Random(0)
     lengths = sorted(min(2048, round(chance.lognormvariate(6, 0.9)) + 1) for _ in range(9000))
-    # A third of the rows share one id, and so one pool.
     rows = [(index if index % 3 else None, 0, length) for index, length in enumerate(lengths)]
+    # Identical rows share one pool.
+    rows += [(0, 0, 512)] * 4000
     pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long")
     first, second = (
         tally(packing.place_pieces(layout, len(rows), pool_documents=1000))
@@ -76,4 +77,4 @@ def test_pools_waste_little_and_ignore_partitioning(spark):
     )
     assert first == second
     used = count_sequences([(row[3], row[4], row[2]) for row in first.elements()], 2048)
-    assert used <= 1.01 * math.ceil(sum(lengths) / 2048)
+    assert used <= 1.01 * math.ceil(sum(row[2] for row in rows) / 2048)
