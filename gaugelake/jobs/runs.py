@@ -101,7 +101,8 @@ def load_missed_months(
     A month is held in part if its load was stopped, or if files have landed since. Complete months
     are skipped, so nobody has to work out which runs were missed. A month that fails does not hold
     up the others. The current month is left alone: its files are still arriving, and loading it now
-    would make its own run skip it.
+    would make its own run skip it. A reloaded month holds just what its folder holds, so recover
+    its late rows again afterwards.
     """
     lake = Lakehouse(base_path)
     last = _last_complete_month()

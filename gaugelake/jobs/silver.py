@@ -73,8 +73,8 @@ def backfill(
     backfill without doubling rows, and without touching other years or months appended since.
 
     Reports can be filed months late, so the source must hold every file with rows of these years.
-    To guard against a partial one, a month that was loaded from elsewhere is replaced only with
-    ``reprocess``. With ``replace_all``, every month that receives no row is removed as well, inside
+    To guard against a partial one, a source with rows of a month that was loaded from elsewhere
+    needs ``reprocess``. With ``replace_all``, every month that receives no row is removed, inside
     the range or not: Silver ends as after a first load.
     """
     years = YearRange(year_start, year_end)
@@ -120,17 +120,23 @@ def append_month(
 
 
 def _refuse_partial_source(source: CsvFiles, silver: ParquetTable, years: YearRange) -> None:
-    origins = LoadLog(silver).origins()
-    foreign = {month for month, origin in origins.items() if not origin.lies_within(source.path)}
+    """Refuse a source with rows of months that it would replace, or that another part of the
+    archive was loaded without."""
+    foreign = {
+        month
+        for month, origin in LoadLog(silver).origins().items()
+        if not origin.lies_within(source.path) and (month in years.months() or not origin.files)
+    }
+    if not foreign:
+        return
     # Only a source that is in question is read an extra time.
-    if foreign := foreign.intersection(years.months()):
-        offered = silver.partitions_of(_clean(source.lines(), years))
-        if contested := silver.loaded(foreign.intersection(offered)):
-            months = list_months(Month(*month) for month in contested)
-            raise ConflictingLoad(
-                f"{source.path} would replace months that were loaded from elsewhere: {months}. "
-                "If it holds all their files, run again with reprocess."
-            )
+    offered = _clean(source.lines(), YearRange(min(foreign).year, max(foreign).year))
+    if contested := silver.loaded(foreign.intersection(silver.partitions_of(offered))):
+        months = list_months(Month(*month) for month in contested)
+        raise ConflictingLoad(
+            f"{source.path} has rows of months that were loaded from elsewhere: {months}. Load a "
+            "folder that holds both sources, or run again with reprocess if this one is complete."
+        )
 
 
 def _load(

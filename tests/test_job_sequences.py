@@ -102,8 +102,9 @@ def test_an_archive_cannot_be_loaded_in_parts_that_share_a_month(spark, tmp_path
     for year in (2014, 2016):
         backfill(spark, f"{archive}/{year}*", silver.path)
 
-    with pytest.raises(ConflictingLoad, match="2014-12"):
-        backfill(spark, f"{archive}/2015*", silver.path)
+    for year_start in (2010, 2015):
+        with pytest.raises(ConflictingLoad, match="2014-12"):
+            backfill(spark, f"{archive}/2015*", silver.path, year_start)
     assert silver.read().count() == 60
     backfill(spark, str(archive), silver.path)
     assert silver.read().count() == 91
