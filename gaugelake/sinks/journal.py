@@ -19,6 +19,9 @@ from gaugelake.sinks.files import FileSystem, WorkPath
 # The values of a table's partition columns, such as (2020, 1); () for an unpartitioned table.
 Partition = tuple[int, ...]
 
+# The copy path of a rewrite that found nothing stored. That of a load is None.
+NO_COPY = ""
+
 _SETTLED = ".settled-"
 
 

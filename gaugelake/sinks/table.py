@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugelake.sinks.files import FileSystem
-from gaugelake.sinks.journal import Journal, Partition
+from gaugelake.sinks.journal import NO_COPY, Journal, Partition
 from gaugelake.sources.records import from_records
 
 log = logging.getLogger(__name__)
@@ -159,15 +159,16 @@ class ParquetTable:
         before is still in doubt afterwards.
         """
         self._check_complete(partitions)
-        notes = self.journal.open_notes()
-        if not self.stored(partitions) and all(n.partitions.isdisjoint(partitions) for n in notes):
-            return self.replace(rows, partitions, layout)
-        copy = self.journal.work_path("copy")
-        rows.select(*self.schema.names).write.parquet(copy.path)
-        with self.journal.writing(partitions, copy.path):
-            row_count, _ = self._overwrite(self._read_copy(copy.path), partitions, layout)
-            self.journal.settle([note for note in notes if note.copy_path], partitions)
-        copy.remove()
+        rewrites = [note for note in self.journal.open_notes() if note.copy_path is not None]
+        copy = self.journal.work_path("copy") if self.stored(partitions) else None
+        if copy:
+            rows.select(*self.schema.names).write.parquet(copy.path)
+            rows = self._read_copy(copy.path)
+        with self.journal.writing(partitions, copy.path if copy else NO_COPY):
+            row_count, _ = self._overwrite(rows, partitions, layout)
+            self.journal.settle(rewrites, partitions)
+        if copy:
+            copy.remove()
         return row_count
 
     def merge(self, keys: DataFrame, rows: DataFrame, on: Sequence[str]) -> list[Partition]:
@@ -186,7 +187,7 @@ class ParquetTable:
     def recover(self) -> None:
         """Finish any stopped ``rewrite``. A job calls this before it relies on the stored rows."""
         for note in self.journal.open_notes():
-            if note.copy_path is None:
+            if note.copy_path in (None, NO_COPY):
                 continue
             rows = self._read_copy(note.copy_path).where(self.is_in(note.partitions))
             self._overwrite(rows, note.partitions)

@@ -79,6 +79,14 @@ def test_a_stopped_rewrite_is_finished_from_its_copy(table):
     assert not table.journal.in_doubt()
 
 
+def test_a_stopped_merge_into_a_new_partition_is_settled_by_its_repeat(spark, table):
+    changes = frame(spark, [("d", 4, 2021)], ENTRIES)
+    with stopped_while_publishing(table.path):
+        table.merge(changes, changes, on=["key"])
+    table.merge(changes, changes, on=["key"])
+    assert table.is_loaded((2021,))
+
+
 def test_an_outdated_copy_does_not_undo_a_later_write(spark, table):
     with stopped_while_publishing(table.path):
         table.rewrite(table.read([(2020,)]), [(2020,)])
