@@ -52,25 +52,33 @@ def screen_reports(
     last_training_year: int = LAST_TRAINING_YEAR,
 ) -> Screening:
     """Give each report after the training years a ``score`` from 0 to 1, beside its outcome."""
-    examples = _examples(bronze, years).withColumn("held_out", F.col("year") > last_training_year)
-    cases = materialize(examples.groupBy("held_out", "failed", "source_group", *SIGNS).count())
+    context = materialize(_month_context(_labelled(bronze, years)))
+    examples = _examples(_labelled(bronze, years), context)
+    held_out = (F.col("year") > last_training_year).alias("held_out")
+    cases = materialize(examples.groupBy(held_out, "failed", "source_group", *SIGNS).count())
     score = _learn_score(cases.where(~F.col("held_out"))).alias("score")
     area_under_roc = _area_under_roc(cases.where("held_out").select(score, "failed", "count"))
     log.info("held-out area under the ROC curve: %s", area_under_roc)
-    scores = examples.where("held_out").select(*READING_KEY, "value", "failed", score)
+    # Dates sort as text, so this scan skips the training years.
+    later = _labelled(bronze.where(F.col("obs_date") >= f"{last_training_year + 1:04d}"), years)
+    scores = _examples(later, context).select(*READING_KEY, "value", "failed", score)
     return Screening(scores, area_under_roc)
 
 
-def _examples(bronze: DataFrame, years: YearRange) -> DataFrame:
-    """Return the reports of ``years`` with their signs of trouble, and whether they ``failed``."""
-    reports = (
+def _labelled(bronze: DataFrame, years: YearRange) -> DataFrame:
+    """Return the reports of ``years``, and whether they ``failed``."""
+    return (
         dated_in(bronze, years)
         .where(rules.has_station() & rules.has_value() & rules.is_element())
         .withColumn("failed", ~rules.passed_qc())
     )
+
+
+def _examples(reports: DataFrame, context: DataFrame) -> DataFrame:
+    """Add the reports' signs of trouble."""
     # As a written table the context is broadcast if it is small. Otherwise both sides are plainly
     # shuffled, and Spark splits the months of a station that floods the feed.
-    return _with_signs(reports.join(materialize(_month_context(reports)), list(MONTH_KEY)))
+    return _with_signs(reports.join(context, list(MONTH_KEY)))
 
 
 def _month_context(reports: DataFrame) -> DataFrame:
