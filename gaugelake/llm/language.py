@@ -139,7 +139,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, computed(text_column(), model.predict, fields))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
     """Keep, unchanged, the rows whose language is identified with at least ``min_score``.
 
     A model that saw no label can reject only the texts without a letter.
