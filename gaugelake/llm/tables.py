@@ -2,10 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# This much Parquet is a few seconds of work for one task.
+TASK_BYTES = 2 << 20
+
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The texts: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-    return spark.read.parquet(f"{tables_dir}/documents.parquet")
+    """The texts: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``.
+
+    One small file is a single row group, which one task would work through alone. Its rows are
+    dealt out to several.
+    """
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    tasks = docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() // TASK_BYTES
+    if 1 < tasks <= spark.sparkContext.defaultParallelism and len(docs.inputFiles()) == 1:
+        return docs.repartition(tasks, "doc_id")
+    return docs
 
 
 def read_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
