@@ -15,7 +15,10 @@ def row_key(*more: Column) -> Column:
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """Return one row of ``docs``, unchanged, for each ``row_key`` in ``keys``."""
     key, copy = spare_name("row_key"), spare_name("copy")
-    # Spark drops the repeats of a row before the shuffle too, and the join reuses that shuffle.
+    wanted = keys.select(F.col("row_key").alias(key))
+    # With exactly the same type on both sides, the join reuses the window's shuffle.
+    keyed = docs.withColumn(key, row_key().cast(wanted.schema[key].dataType))
+    # Spark drops the repeats of a row before that shuffle too.
     number = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    once = docs.withColumn(key, row_key()).withColumn(copy, number).where(F.col(copy) == 1)
-    return once.join(keys.select(F.col("row_key").alias(key)), key, "left_semi").drop(key, copy)
+    once = keyed.withColumn(copy, number).where(F.col(copy) == 1)
+    return once.join(wanted, key, "left_semi").drop(key, copy)

@@ -2,14 +2,16 @@
 
 import hashlib
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from gaugelake.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
+from gaugelake.llm.tables import read_documents
 from tests.llm.corpora import documents, lower_ascii, odd_rows, prose, tally, with_clashing_columns
-from tests.query_plans import settings
+from tests.query_plans import physical_plan, settings
 
 SMALL_RANGES = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -60,6 +62,12 @@ def test_kept_rows_are_unchanged(spark):
     assert tally(kept, "doc_id", "text") == Counter([(2, "Aé"), (6, "aÉ"), (6, "b"), (8, None)])
 
 
+def test_dropping_rows_shuffles_the_texts_only_once_more(spark, sample_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(drop_exact_duplicates(read_documents(spark, sample_dir)))
+    assert len(re.findall(r"Exchange\nInput .*\btext#", plan)) == 1, plan
+
+
 def test_an_unknown_rule_is_refused(spark):
     with pytest.raises(ValueError):
         find_exact_duplicates(documents(spark, []), keep="newest")
