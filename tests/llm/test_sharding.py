@@ -13,13 +13,14 @@ from gaugelake.llm.sharding import (
     write_shards,
 )
 from gaugelake.llm.tables import read_documents
+from gaugelake.sinks.scratch import materialize
 from tests.llm.corpora import documents, odd_rows, prose, tally, with_clashing_columns
 from tests.query_plans import physical_plan
 
 
-def varied_rows(count, seed=0):
-    chance = random.Random(seed)
-    return [(seed * count + n, prose(chance, chance.randrange(3, 60))) for n in range(count)]
+def varied_rows(count):
+    chance = random.Random(0)
+    return [(n, prose(chance, chance.randrange(3, 60))) for n in range(count)]
 
 
 def collect_checked(sharded, shards, spread):
@@ -44,12 +45,13 @@ def test_sample_shards_are_even_and_keep_copies_together(spark, sample_dir, tmp_
 
 def test_a_flood_of_copies_is_spread(spark, tmp_path):
     rows = varied_rows(2000) + [(-n, "the same text " * 15) for n in range(1, 1001)]
-    collect_checked(shard_documents(documents(spark, rows), 8, str(tmp_path)), 8, spread=0.01)
+    docs = materialize(documents(spark, rows))
+    collect_checked(shard_documents(docs, 8, str(tmp_path)), 8, spread=0.01)
     assert len(SlotMapStore(spark, str(tmp_path)).load().flooding_texts) == 1
 
 
 def test_rebalancing_edits_the_map_and_keeps_old_versions(spark, tmp_path):
-    docs, path = documents(spark, varied_rows(3000)), str(tmp_path)
+    docs, path = materialize(documents(spark, varied_rows(3000))), str(tmp_path)
 
     def shard_of(shards):
         rows = collect_checked(shard_documents(docs, shards, path), shards, spread=0.01)
