@@ -67,30 +67,70 @@ def order_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def assign_blocks(ordered: DataFrame, block_weight: int) -> DataFrame:
-    """Return the ``block`` and ``weight`` of each ``set_id``; a heavy anchor has many blocks."""
+    """Return the ``block`` and ``weight`` of each ``set_id``.
+
+    A ``family`` is the sets of one anchor and one ``clan``, which names sets that are known to be
+    connected and is null for all others. A family ``is_crowded`` if it outweighs a block.
+    """
     weight = F.greatest("size", F.lit(MIN_SET_WEIGHT)).alias("weight")
-    members = ordered.select("set_id", "anchor", weight)
-    parts = members.groupBy("anchor").agg(_parts(F.count("*"), block_weight))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), F.col("parts")))
-    return salted_join(members, parts, ["anchor"], ["set_id"]).select(
-        "set_id", "weight", block.alias("block")
+    members = ordered.select("set_id", "clan", F.xxhash64("anchor", "clan").alias("family"), weight)
+    is_crowded = (F.sum("weight") > block_weight).alias("is_crowded")
+    families = members.groupBy("family").agg(_parts(F.count("*"), block_weight), is_crowded)
+    block = F.xxhash64("family", F.pmod(F.xxhash64("set_id"), F.col("parts")))
+    dealt = salted_join(members, families, ["family"], ["set_id"])
+    return dealt.withColumn("block", block).drop("parts")
+
+
+def meetings(ordered: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pair the blocks whose groups share a prefix shingle and pass the size and position filter.
+
+    Each pair comes once, as ``first`` and ``second``. Blocks of one clan do not meet.
+    """
+    prefixes = ordered.select("set_id", "size", _prefix().alias("prefix"))
+    groups = prefixes.join(blocks, "set_id").select("block", "clan", "size", "prefix").distinct()
+    entries = materialize(
+        groups.select("block", "clan", "size", F.posexplode("prefix").alias("position", "shingle"))
+        .groupBy("shingle", "clan", "block")
+        .agg(
+            F.min("size").alias("smallest"),
+            F.max(similarity.largest_partner(F.col("size"), F.col("position"))).alias("reach"),
+        )
+    )
+    # The largest clan of a shingle is on one side only, so its own pairs are never formed.
+    in_clans = entries.where("clan IS NOT NULL")
+    largest = in_clans.groupBy("shingle").agg(F.mode("clan", deterministic=True).alias("clan"))
+    return (
+        entries.join(largest, ["shingle", "clan"], "left_anti")
+        .alias("a")
+        .join(entries.alias("b"), "shingle")
+        .where("IF(b.clan IS NULL, a.clan IS NULL AND a.block < b.block, NOT a.clan <=> b.clan)")
+        .where("a.smallest <= b.reach AND b.smallest <= a.reach")
+        .selectExpr("least(a.block, b.block) AS first", "greatest(a.block, b.block) AS second")
+        .distinct()
     )
 
 
-def plan_tiles(
-    ordered: DataFrame, blocks: DataFrame, similarity: Similarity, block_weight: int
-) -> DataFrame:
+def hub_meetings(ordered: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pair each block with one block of its family, the hub, and the hubs as ``meetings`` does."""
+    members = blocks.select("family", "block").distinct()
+    hubs = members.groupBy("family").agg(F.min("block").alias("hub"))
+    spokes = salted_join(members, hubs, ["family"], ["block"]).where("hub != block")
+    in_hubs = blocks.join(hubs.select(F.col("hub").alias("block")), "block", "left_semi")
+    return meetings(ordered, in_hubs, similarity).union(spokes.select("hub", "block"))
+
+
+def plan_tiles(blocks: DataFrame, pairs: DataFrame, block_weight: int) -> DataFrame:
     """Return each ``block`` of each tile (``host``, ``lane``), and whether it ``is_guest`` there.
 
-    Two blocks meet in one tile at most, and the heavier one is the host. A block is its own guest
-    if it has several members.
+    Each of the ``pairs`` of blocks meets in one tile, and the heavier one is the host. A block is
+    its own guest if it has several members and no clan.
     """
     total = F.struct(F.sum("weight").alias("weight"), F.count("*").alias("sets"), "block")
-    totals = blocks.groupBy("block").agg(total.alias("total"))
-    inward = totals.where("total.sets > 1").select("total", "total").toDF("host", "guest")
+    described = blocks.groupBy("block", "clan").agg(total.alias("total"))
+    unconnected, totals = described.where("total.sets > 1 AND clan IS NULL"), described.drop("clan")
+    inward = unconnected.select("total", "total").toDF("host", "guest")
     outward = (
-        _meeting_blocks(ordered, blocks, similarity)
-        .join(totals.toDF("first", "one"), "first")
+        pairs.join(totals.toDF("first", "one"), "first")
         .join(totals.toDF("second", "other"), "second")
         .select(F.greatest("one", "other").alias("host"), F.least("one", "other").alias("guest"))
     )
@@ -108,27 +148,6 @@ def plan_tiles(
     )
 
 
-def _meeting_blocks(ordered: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair the blocks whose groups share a prefix shingle and pass the size and position filter."""
-    prefixes = ordered.select("set_id", "size", _prefix().alias("prefix"))
-    groups = prefixes.join(blocks, "set_id").select("block", "size", "prefix").distinct()
-    entries = materialize(
-        groups.select("block", "size", F.posexplode("prefix").alias("position", "shingle"))
-        .groupBy("shingle", "block")
-        .agg(
-            F.min("size").alias("smallest"),
-            F.max(similarity.largest_partner(F.col("size"), F.col("position"))).alias("reach"),
-        )
-    )
-    return (
-        entries.alias("a")
-        .join(entries.alias("b"), "shingle")
-        .where("a.block < b.block AND a.smallest <= b.reach AND b.smallest <= a.reach")
-        .select(F.col("a.block").alias("first"), F.col("b.block").alias("second"))
-        .distinct()
-    )
-
-
 def _prefix() -> Column:
     return F.slice("ordered", 1, F.col("prefix_length"))
 

@@ -1,17 +1,19 @@
 """The similarity join from end to end: collapse copies, screen, join prefixes, verify, connect."""
 
-import pyarrow as pa
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.llm.common.rows import keep_rows
 from gaugelake.llm.common.steps import shuffles_released
-from gaugelake.llm.jaccard.candidates import assign_blocks, order_sets, plan_tiles
+from gaugelake.llm.jaccard.candidates import order_sets
+from gaugelake.llm.jaccard.links import LinkSearch
 from gaugelake.llm.jaccard.screen import TEXT_KEY, screened_texts, text_key
 from gaugelake.llm.jaccard.shingles import Similarity
-from gaugelake.llm.jaccard.tiles import LINKS, verify_tile
+from gaugelake.llm.jaccard.variants import name_variants, one_set_per_name
 from gaugelake.operators.components import connected_components
-from gaugelake.operators.skew import salted_join, spread
+from gaugelake.operators.skew import salted_join
 from gaugelake.sinks.scratch import materialize
 
 # About this many shingles, of at most a thousand sets, form one side of a comparison.
@@ -31,33 +33,42 @@ def find_near_duplicates(
     repeated rows link with each other. A null id is never a ``component_id`` unless its component
     has no other. Other columns are ignored, and an empty table gives an empty one.
     """
-    verdicts = _link(docs, similarity, block_weight)
+    verdicts = _link(docs, similarity, block_weight, LinkSearch.all_links)
     rows = materialize(docs.select("doc_id", *text_key()))
     return salted_join(rows, verdicts, TEXT_KEY, ["doc_id"]).select(
         "doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links"
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep, with all its columns, one row of each component: that with the least id."""
-    leaders = _link(docs, similarity, BLOCK_WEIGHT).where("first.row_key = leader")
-    return keep_rows(docs, leaders.select("first.row_key"))
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_weight: int = BLOCK_WEIGHT
+) -> DataFrame:
+    """Keep, with all its columns, one row of each component: that with the least id.
 
+    The components are those of ``find_near_duplicates``. Links are not counted, so the members of
+    a large family are compared only until they are known to be connected.
+    """
+    verdicts = _link(docs, similarity, block_weight, LinkSearch.connecting_links)
+    return keep_rows(docs, verdicts.where("first.row_key = leader").select("first.row_key"))
 
-def _link(docs: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
+
+def _link(
+    docs: DataFrame,
+    similarity: Similarity,
+    block_weight: int,
+    find_links: Callable[[LinkSearch], DataFrame],
+) -> DataFrame:
     """Return each distinct text's counts, and the row key of its component's ``leader``."""
+    is_suspect = F.size("shingles") > 0
     with shuffles_released(docs.sparkSession):
-        # Two hashes with different seeds name a set, which texts that differ in case may share.
-        name = F.struct(F.xxhash64("shingles"), F.xxhash64("size", "shingles"))
-        texts = screened_texts(docs, similarity)
-        texts = materialize(texts.withColumn("name", F.when(F.size("shingles") > 0, name)))
-        suspects = texts.where(F.col("name").isNotNull())
-        sets = materialize(_distinct_sets(suspects))
-        links = materialize(_verified_links(sets, similarity, block_weight))
-        verdicts = materialize(_verdicts(sets, links))
+        texts = materialize(screened_texts(docs, similarity))
+        suspects = materialize(name_variants(texts.where(is_suspect), similarity))
+        sets = materialize(one_set_per_name(suspects))
+        search = LinkSearch(materialize(order_sets(sets, similarity)), similarity, block_weight)
+        verdicts = materialize(_verdicts(sets, materialize(find_links(search))))
 
     described = [*TEXT_KEY, "first", F.col("size").alias("n_shingles")]
-    alone = texts.where(F.col("name").isNull()).select(
+    alone = texts.where(~is_suspect).select(
         *described,
         F.col("first.row_key").alias("leader"),
         F.when(F.col("size") > 0, F.col("copies") - 1).otherwise(0).alias("n_links"),
@@ -66,29 +77,6 @@ def _link(docs: DataFrame, similarity: Similarity, block_weight: int) -> DataFra
     return alone.unionByName(judged.select(*described, "leader", "n_links"))
 
 
-def _distinct_sets(texts: DataFrame) -> DataFrame:
-    return (
-        texts.groupBy("name", "size")
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.min("first").alias("first"),
-            F.first("shingles").alias("shingles"),
-        )
-        .withColumn("set_id", F.monotonically_increasing_id())
-    )
-
-
-def _verified_links(sets: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
-    def verify(tile: pa.Table) -> pa.Table:
-        return verify_tile(tile, similarity)
-
-    ordered = materialize(order_sets(sets, similarity))
-    blocks = materialize(assign_blocks(ordered, block_weight))
-    seats = plan_tiles(ordered, blocks, similarity, block_weight).join(blocks, "block")
-    members = spread(seats.join(ordered, "set_id").drop("weight", "anchor"), ["host", "lane"])
-    return members.groupBy("host", "lane").applyInArrow(verify, LINKS)
-
-
 def _verdicts(sets: DataFrame, links: DataFrame) -> DataFrame:
     """Return the ``leader`` and ``n_links`` for each ``name`` of a set."""
     components = connected_components(links.select("set_id", "root"))

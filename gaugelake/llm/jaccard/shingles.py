@@ -1,6 +1,7 @@
 """Shingle sets, and the arithmetic of a Jaccard threshold in whole numbers."""
 
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from gaugelake.llm.common.ragged import Ragged, run_starts
 from gaugelake.llm.common.words import split_words, window_hashes
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -23,7 +26,7 @@ class Similarity:
         if self.words < 1 or not 0 < self.percent <= 100:
             raise ValueError("words must be positive, and percent between 1 and 100")
 
-    def holds(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
+    def holds(self, shared: Counts, union: Counts) -> Counts:
         """Tell which intersections are large enough for their unions."""
         return 100 * shared >= self.percent * union
 

@@ -2,12 +2,17 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from gaugelake.llm.jaccard.candidates import meetings
 from gaugelake.llm.jaccard.join import drop_near_duplicates, find_near_duplicates
 from gaugelake.llm.jaccard.screen import screened_texts
 from gaugelake.llm.jaccard.shingles import Similarity
+from gaugelake.llm.jaccard.variants import name_variants, one_set_per_name
+from gaugelake.sinks.scratch import materialize
 from tests.llm.corpora import (
     documents,
     edited,
@@ -70,6 +75,37 @@ def test_families_that_span_many_blocks(spark, similarity, block_weight):
     assert tally(found) == compare_all_pairs(rows, similarity)
 
 
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(3, 90)])
+def test_dropping_connects_crowded_families_without_losing_a_link(spark, similarity):
+    rows = families(similarity.percent)
+    kept = drop_near_duplicates(documents(spark, rows), similarity, block_weight=3_000)
+    leaders = {(leader,) for _, _, leader, _ in compare_all_pairs(rows, similarity)}
+    assert tally(kept, "doc_id") == Counter(leaders)
+
+
+def test_blocks_meet_unless_they_are_of_one_clan(spark):
+    clans = [7, 7, 7, 8, 8, None, None]
+    rows = [(block, block, clan) for block, clan in enumerate(clans)]
+    blocks = spark.createDataFrame(rows, "set_id long, block long, clan long")
+    one_set = {"size": F.lit(1), "ordered": F.array(F.lit(5)), "prefix_length": F.lit(1)}
+    found = meetings(blocks.select("set_id").withColumns(one_set), blocks, Similarity())
+    pairs = combinations(range(len(clans)), 2)
+    assert tally(found) == Counter((a, b) for a, b in pairs if clans[a] != clans[b] or not clans[a])
+
+
+def test_pages_of_one_template_collapse_only_if_they_link(spark):
+    chance = random.Random(0)
+    # With 8 shared shingles and one of their own, pages are at exactly 80%; with 7 they are under.
+    linking, too_short = prose(chance, 12), prose(chance, 11)
+    texts = [f"{template} no{number}" for template in (linking, too_short) for number in range(20)]
+    rows = list(enumerate([*texts, texts[0], linking]))
+    docs = documents(spark, rows)
+    suspects = materialize(screened_texts(docs, Similarity()))
+    sets = one_set_per_name(name_variants(suspects, Similarity()))
+    assert tally(sets, "size", "copies") == {(9, 21): 1, (8, 1): 21}
+    assert tally(find_near_duplicates(docs)) == compare_all_pairs(rows)
+
+
 def test_odd_rows_and_the_threshold_itself(spark):
     words = prose(random.Random(0), 104).split()
     # 100, 80 and 63 shingles: the middle one is at 80% of the first, the last just under its 80%.
