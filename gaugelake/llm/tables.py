@@ -1,6 +1,7 @@
 """The corpus tables: Parquet files or folders named ``<table>.parquet`` in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # This much Parquet is a few seconds of work for one task.
 TASK_BYTES = 2 << 20
@@ -19,6 +20,13 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs
 
 
+def documents_version(spark: SparkSession, tables_dir: str) -> str:
+    """Return a digest that changes when a file of the documents is added, replaced or removed."""
+    files = spark.read.format("binaryFile").load(f"{tables_dir}/documents.parquet")
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(digest)).first()[0]
+
+
 def read_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw web pages: ``page_id``, ``url`` and ``html``."""
     return spark.read.parquet(f"{tables_dir}/pages.parquet")
