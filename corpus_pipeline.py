@@ -4,8 +4,14 @@ A stage takes the documents that the one before it kept. All but the last return
 change nothing but personal data. Each stage's result is written as Parquet under
 ``spark.checkpoint.dir`` and read again, so a lost executor never repeats an earlier stage. Every
 stage accepts an empty table, extra columns, and nulls in any column.
+
+As a script, it keeps every stage's result in an output folder and can resume a stopped run.
 """
 
+import argparse
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +26,9 @@ from gaugelake.llm.pii.detection import redact_personal_data
 from gaugelake.llm.pii.examples import labelled_examples
 from gaugelake.llm.pii.tagger import train_tagger
 from gaugelake.llm.queries import PACKING_TOKENIZER
+from gaugelake.llm.stages import run_stages
 from gaugelake.llm.tables import read_documents
+from gaugelake.session import open_session
 from gaugelake.sinks.scratch import materialize
 
 
@@ -79,3 +87,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             rows = materialize(stage(spark, rows, sf_dir))
     return rows
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print one JSON line per stage with its rows and folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="where the stages' results are kept")
+    options = parser.parse_args(arguments)
+    spark = open_session("corpus pipeline")
+    for report in run_stages(spark, STAGES, options.tables_dir, options.output_dir):
+        print(json.dumps(report._asdict()))
+
+
+if __name__ == "__main__":
+    main()
