@@ -1,14 +1,20 @@
-"""Scoring whole tables with a trained model, without a shuffle."""
+"""Scoring whole tables with a trained model.
+
+The network and the frequent tokens travel with the tasks. The counts of all others come by a join.
+"""
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gaugelake.llm.common.batches import computed, text_column, with_fields
+from gaugelake.llm.common.batches import computed, spare_name, text_column
+from gaugelake.llm.common.rows import row_key
 from gaugelake.llm.masked_lm.training import MaskedModel
+from gaugelake.sinks.scratch import materialize
 
 # The network's layers are computed for this many tokens at a time, however long a text is.
 _TOKENS_AT_ONCE = 1 << 16
+_SCORE = "n_tokens long, log_likelihood double, unlisted array<struct<key: long, uses: long>>"
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -18,17 +24,48 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     token; lower is more like the corpus), in place of any columns of those names. A null or blank
     text has no tokens, the sum 0 and a null perplexity. Repeated rows stay and score alike, and an
     empty table gives an empty one.
+
+    If the vocabulary has unlisted tokens, the texts are scored at once and read again for the
+    result, whose rows come in any order. Texts are shuffled only if ``text`` is used.
     """
+    head, table, network = model.vocabulary.head(), model.vocabulary.table, model.network
 
     def score(texts: pa.Array) -> list[pa.Array]:
-        ids, scores = model.vocabulary.encode(texts)
-        windows = model.network.windows(ids)
+        ids, scores, unlisted = head.encode_with_unlisted(texts)
+        windows = network.windows(ids)
         for start in range(0, len(scores), _TOKENS_AT_ONCE):
             part = slice(start, start + _TOKENS_AT_ONCE)
-            scores[part] += model.network.log_probabilities(windows[part], ids.values[part])
-        totals, counts = ids.with_values(scores).sums(), ids.lengths
-        perplexities = np.exp(-totals / np.maximum(counts, 1))
-        return [pa.array(counts), pa.array(totals), pa.array(perplexities, mask=counts == 0)]
+            scores[part] += network.log_probabilities(windows[part], ids.values[part])
+        return [pa.array(ids.lengths), pa.array(ids.with_values(scores).sums()), unlisted]
+
+    partial = computed(text_column(), score, _SCORE)
+    key, result = spare_name("row_key"), spare_name("score")
+    if table is None:
+        scored = docs.withColumn(result, partial)
+    else:
+        completed = _completed_scores(docs, partial, table).toDF(key, result)
+        scored = docs.withColumn(key, row_key()).join(completed, key, "left")
+
+    count, total = F.col(result)["n_tokens"], F.col(result)["log_likelihood"]
+    perplexity = F.exp(F.try_divide(-total, count))
+    fields = {"n_tokens": count, "log_likelihood": total, "perplexity": perplexity}
+    return scored.withColumns(fields).drop(key, result)
+
 
-    fields = "n_tokens long, log_likelihood double, perplexity double"
-    return with_fields(docs, computed(text_column(), score, fields))
+def _completed_scores(docs: DataFrame, partial: Column, counts: DataFrame) -> DataFrame:
+    """Return each ``row_key`` and its ``score``, with the log counts of unlisted tokens added."""
+    scored = docs.select(row_key().alias("row_key"), partial.alias("score"))
+    rows = materialize(
+        scored.select("row_key", "score.*", F.monotonically_increasing_id().alias("row"))
+    )
+    # Logarithms of single precision add up exactly as doubles, in whatever order they arrive.
+    log_count = F.log("count").cast("float").cast("double")
+    gains = (
+        rows.select("row", F.inline("unlisted"))
+        .join(counts, "key")
+        .groupBy("row")
+        .agg(F.sum(F.col("uses") * log_count).alias("gain"))
+    )
+    total = F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))
+    score = F.struct("n_tokens", total.alias("log_likelihood"))
+    return rows.join(gains, "row", "left").groupBy("row_key").agg(F.max(score).alias("score"))

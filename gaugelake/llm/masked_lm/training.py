@@ -43,7 +43,7 @@ class Training:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary and the network over its ids; a few megabytes, whatever the corpus."""
+    """A vocabulary and the network over its ids; a few megabytes, and a Spark table of counts."""
 
     vocabulary: Vocabulary
     network: WindowNetwork
@@ -60,7 +60,8 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
     share = F.pmod(F.xxhash64("text"), F.lit(training.rounds))
     for number in range(training.epochs * training.rounds):
         texts = docs.where(share == number % training.rounds).select(text_column().alias("text"))
-        network = _train_round(texts, MaskedModel(vocabulary, network), training, seed=number)
+        model = MaskedModel(vocabulary.head(), network)
+        network = _train_round(texts, model, training, seed=number)
     return MaskedModel(vocabulary, network)
 
 

@@ -1,7 +1,7 @@
 """The tokens of a corpus: lower-cased runs of letters and digits, and single other signs."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gaugelake.llm.common.batches import slices, text_column
 from gaugelake.llm.common.ragged import Ragged
 from gaugelake.llm.common.words import Words, split_terms
-from gaugelake.sinks.scratch import cached
+from gaugelake.sinks.scratch import materialize
 
 RARE = 0
 
@@ -23,36 +23,54 @@ class Vocabulary:
 
     ``counts`` has the occurrences of each id. ``keys`` are the hashes of the listed tokens;
     ``ids`` and ``log_shares`` give each its id and its share of that id's occurrences, and have one
-    more entry for unlisted tokens.
+    more entry, that of a token seen once. An unlisted token's share is that entry's times its count
+    in ``table``, which has the ``key`` and ``count`` of every token, or is None if all are listed.
     """
 
     counts: np.ndarray
     keys: pd.Index
     ids: np.ndarray
     log_shares: np.ndarray
+    table: DataFrame | None = None
+
+    def head(self) -> "Vocabulary":
+        """Return the part that can travel with tasks, which is all but ``table``."""
+        return replace(self, table=None)
 
     def encode(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-        """Return the ids of each text's tokens, and the log share of each token."""
+        """Return the ids of each text's tokens, and log shares as if unlisted ones occur once."""
+        codes, _, entries = self._look_up(texts)
+        return codes.with_values(self.ids[entries]), self.log_shares[entries]
+
+    def encode_with_unlisted(self, texts: pa.Array) -> tuple[Ragged, np.ndarray, pa.ListArray]:
+        """Like ``encode``, and list the ``key`` and ``uses`` of each text's unlisted tokens."""
+        codes, hashes, entries = self._look_up(texts)
+        unlisted = _uses(codes.where(entries < 0), hashes)
+        return codes.with_values(self.ids[entries]), self.log_shares[entries], unlisted
+
+    def _look_up(self, texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
         tokens = _tokens(texts)
-        entries = self.keys.get_indexer(tokens.hashes())[tokens.codes.values]
-        return tokens.codes.with_values(self.ids[entries]), self.log_shares[entries]
+        hashes = tokens.hashes()
+        return tokens.codes, hashes, self.keys.get_indexer(hashes)[tokens.codes.values]
 
 
 def count_vocabulary(docs: DataFrame, size: int, min_frequency: float) -> Vocabulary:
     """Count every token of every text, and give ids to the ``size`` commonest.
 
-    Tokens rarer than ``min_frequency`` are not listed and count as equally frequent, so at most its
-    inverse are collected.
+    Only those, and tokens of at least ``min_frequency``, are collected and listed. All counts stay
+    in a table that lasts until the application ends, so ``min_frequency`` changes no probability.
     """
-    counts = (
+    counts = materialize(
         docs.select(text_column().alias("text"))
         .mapInArrow(_count_tokens, "key long, count long")
         .groupBy("key")
         .agg(F.sum("count").alias("count"))
     )
-    with cached(counts):
-        distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-        listed = counts.where(F.col("count") >= min_frequency * total).toArrow().sort_by("key")
+    distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    listed = counts.where(F.col("count") >= min_frequency * total).toArrow()
+    if len(listed) < min(size, distinct):
+        listed = counts.orderBy(F.desc("count"), "key").limit(size).toArrow()
+    listed = listed.sort_by("key")
 
     keys, seen = listed["key"].to_numpy(), listed["count"].to_numpy()
     common = np.argsort(-seen, kind="stable")[:size]
@@ -60,15 +78,24 @@ def count_vocabulary(docs: DataFrame, size: int, min_frequency: float) -> Vocabu
     ids[common] = np.arange(1, len(common) + 1)
     # One more token, seen once, stands for those that the corpus lacks.
     by_id = np.concatenate([[total + 1 - seen[common].sum()], seen[common]])
-    unlisted_mean = (total + 1 - seen.sum()) / (distinct + 1 - len(keys))
-    log_shares = np.log(np.append(seen, unlisted_mean) / by_id[ids]).astype(np.float32)
-    return Vocabulary(by_id, pd.Index(keys), ids, log_shares)
+    log_shares = np.log(np.append(seen, 1) / by_id[ids]).astype(np.float32)
+    table = counts if len(keys) < distinct else None
+    return Vocabulary(by_id, pd.Index(keys), ids, log_shares, table)
 
 
 def _tokens(texts: pa.Array) -> Words:
     return split_terms(texts, r"[^\pL\pM\pN]", r" \0 ")
 
 
+def _uses(codes: Ragged, hashes: np.ndarray) -> pa.ListArray:
+    """Return each text's distinct tokens, and how often it uses them."""
+    pairs, uses = np.unique(codes.owners * len(hashes) + codes.values, return_counts=True)
+    owners, distinct = np.divmod(pairs, len(hashes))
+    offsets = pa.array(np.searchsorted(owners, np.arange(len(codes) + 1)), pa.int32())
+    tokens = pa.StructArray.from_arrays([hashes[distinct], uses], ["key", "uses"])
+    return pa.ListArray.from_arrays(offsets, tokens)
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"]):

@@ -12,7 +12,7 @@ from gaugelake.llm.masked_lm.network import Architecture, WindowNetwork
 from gaugelake.llm.masked_lm.scoring import score_documents
 from gaugelake.llm.masked_lm.training import Training, train_masked_model
 from gaugelake.llm.masked_lm.vocabulary import count_vocabulary
-from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import documents, odd_rows, prose, tally, with_clashing_columns
 
 
 def paired_words(chance, pairs):
@@ -80,3 +80,29 @@ def test_rare_tokens_share_an_id_by_their_counts(spark):
     ids, shares = vocabulary.encode(pa.array(["a b c d new"]))
     assert vocabulary.counts.tolist() == [8, 5] and ids.values.tolist() == [1, 0, 0, 0, 0]
     assert np.exp(shares) == pytest.approx([1, 3 / 8, 2 / 8, 1 / 8, 1 / 8])
+
+
+def test_unlisted_tokens_score_by_their_own_counts(spark):
+    corpus = documents(spark, [(1, "a " * 90 + "b " * 7 + "c c d")])
+    model = train_masked_model(corpus, Training(vocabulary_size=1, min_frequency=0.1, rounds=1))
+    docs = documents(spark, enumerate(["b", "c", "d", "new", "b b c", "new new new"]))
+    scores = {row.text: row.log_likelihood for row in score_documents(docs, model).collect()}
+    assert len(model.vocabulary.keys) == 1
+    odds = [math.exp(scores[token] - scores["new"]) for token in "bcd"]
+    assert odds == pytest.approx([7, 2, 1], rel=1e-4)
+    assert math.exp(scores["b b c"] - scores["new new new"]) == pytest.approx(7 * 7 * 2, rel=1e-4)
+
+
+def test_scores_do_not_depend_on_how_many_tokens_are_listed(spark):
+    docs = with_clashing_columns(documents(spark, odd_rows())).coalesce(2)
+    scores = []
+    for min_frequency in (0, 0.5):
+        training = Training(vocabulary_size=20, min_frequency=min_frequency, rounds=1)
+        model = train_masked_model(docs, training)
+        scored = score_documents(docs, model)
+        assert scored.columns == [*docs.columns, "log_likelihood", "perplexity"]
+        assert tally(scored, "doc_id", "text") == tally(docs, "doc_id", "text")
+        rows = scored.orderBy("doc_id", "text").select("n_tokens", "log_likelihood", "perplexity")
+        scores.append(np.array(rows.collect(), float))
+        assert score_documents(docs.limit(0), model).collect() == []
+    assert scores[1] == pytest.approx(scores[0], rel=1e-5, nan_ok=True)
