@@ -27,8 +27,9 @@ _BLOCKS = "block long, examples long, weights binary"
 class Training:
     """The size of the model, and how it learns.
 
-    An epoch passes over every document in ``rounds`` rounds, and hides ``masked_share`` of its
-    tokens for the network to predict. A small corpus needs several epochs.
+    An epoch passes over every document in ``rounds`` rounds. Each token in turn is hidden from the
+    network and predicted from its neighbours; a ``masked_share`` under 1 takes only a random part
+    of them. A small corpus needs several epochs.
     """
 
     vocabulary_size: int = 8192
@@ -36,7 +37,7 @@ class Training:
     architecture: Architecture = Architecture()
     epochs: int = 1
     rounds: int = 3
-    masked_share: float = 0.15
+    masked_share: float = 1.0
     batch_tokens: int = 4096
     learning_rate: float = 0.05
 
@@ -97,7 +98,7 @@ def _train_round(
 def _masked_batches(
     batches: Iterator[pa.RecordBatch], model: MaskedModel, training: Training, seed: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield the windows and ids of randomly hidden tokens, shuffled within each slice."""
+    """Yield the windows and ids of the tokens to predict, shuffled within each slice."""
     random = np.random.default_rng(seed)
     for batch in batches:
         for part in slices(batch["text"]):

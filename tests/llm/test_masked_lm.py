@@ -10,7 +10,7 @@ import pytest
 
 from gaugelake.llm.masked_lm.network import Architecture, WindowNetwork
 from gaugelake.llm.masked_lm.scoring import score_documents
-from gaugelake.llm.masked_lm.training import Training, train_masked_model
+from gaugelake.llm.masked_lm.training import Training, _masked_batches, train_masked_model
 from gaugelake.llm.masked_lm.vocabulary import count_vocabulary
 from tests.llm.corpora import documents, odd_rows, prose, tally, with_clashing_columns
 
@@ -106,3 +106,14 @@ def test_scores_do_not_depend_on_how_many_tokens_are_listed(spark):
         scores.append(np.array(rows.collect(), float))
         assert score_documents(docs.limit(0), model).collect() == []
     assert scores[1] == pytest.approx(scores[0], rel=1e-5, nan_ok=True)
+
+
+def test_every_token_is_a_training_target_once_by_default(model):
+    chance = random.Random(2)
+    texts = pa.array([paired_words(chance, pairs) for pairs in (0, 1, 5000)])
+    batches = _masked_batches([pa.record_batch({"text": texts})], model, Training(), seed=0)
+    examples = np.concatenate([np.column_stack(batch) for batch in batches])
+    ids, _ = model.vocabulary.encode(texts)
+    expected = np.column_stack([model.network.windows(ids), ids.values])
+    assert len(examples) == 10_002
+    assert sorted(examples.tolist()) == sorted(expected.tolist())
