@@ -22,7 +22,8 @@ class QualityLimits:
     """When a document fails by itself, when a line is boilerplate, and what must be left.
 
     A line is removed if it is in more than ``max_line_documents`` documents of its host, and also
-    in more than ``max_line_percent`` of them. A document that loses lines is depleted if fewer than
+    in more than ``max_line_percent`` of them or, however large the host, in more than
+    ``max_line_texts`` different texts. A document that loses lines is depleted if fewer than
     ``min_words``, or less than ``min_percent_left`` of its words, remain.
     """
 
@@ -31,6 +32,7 @@ class QualityLimits:
     max_line_documents: int = 3
     max_line_percent: float = 1.0
     min_percent_left: int = 25
+    max_line_texts: int = 100
 
 
 def apply_quality_rules(
@@ -79,12 +81,13 @@ def _boilerplate(docs: DataFrame, limits: QualityLimits) -> DataFrame:
     documents = F.count_distinct("row_key")
     recurring = (
         lines.groupBy("host", "line")
-        .agg(documents.alias("documents"))
+        .agg(documents.alias("documents"), F.count_distinct("row_key.content").alias("texts"))
         .where(F.col("documents") > limits.max_line_documents)
     )
     hosts = lines.groupBy("host").agg(documents.alias("host_documents"))
+    is_large_share = 100 * F.col("documents") > limits.max_line_percent * F.col("host_documents")
     frequent = salted_join(materialize(recurring), hosts, ["host"], ["line"]).where(
-        100 * F.col("documents") > limits.max_line_percent * F.col("host_documents")
+        is_large_share | (F.col("texts") > limits.max_line_texts)
     )
     return salted_join(lines, frequent, ["host", "line"], ["row_key"], "left_semi").distinct()
 

@@ -83,6 +83,19 @@ def test_a_large_host_may_repeat_a_line_more_often(spark):
     assert removed == [10, 0]
 
 
+def test_a_line_in_many_different_texts_goes_however_large_its_host(spark):
+    texts = [f"page {index}\nfooter" for index in range(101)]
+    texts += [f"post {index % 100}\nsignature" for index in range(110)]
+    texts += ["one text copied"] * 110
+    texts += [f"own {index}" for index in range(12_000)]
+    rows = [(index, text, "en", "a") for index, text in enumerate(texts)]
+    docs = documents(spark, [*rows, (-1, "signature\nfooter", "en", "b")])
+    changed = apply_quality_rules(docs).where("n_removed_lines > 0")
+    assert tally(changed, "doc_id", "clean_text", "depleted") == Counter(
+        (index, f"page {index}", True) for index in range(101)
+    )
+
+
 def test_no_python_runs_on_the_executors(spark, sample_dir):
     plan = physical_plan(apply_quality_rules(read_documents(spark, sample_dir)))
     assert "Python" not in plan and "Arrow" not in plan
