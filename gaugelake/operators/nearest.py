@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions import sphere
 from gaugelake.functions.sphere import AXES
-from gaugelake.operators.skew import first_rows, salted_join
+from gaugelake.operators.skew import first_rows, never_broadcast, salted_join
 from gaugelake.sinks.scratch import materialize
 
 
@@ -46,9 +46,10 @@ def nearest_neighbours(
 
     reaches = _with_reach(_crowded_levels(gridded, within, wanted, finest), side_m, radius_m)
     offers = gridded.withColumnsRenamed({"station_id": "neighbour_id", "position": "there"})
+    searches = _with_cubes_in_reach(reaches, side_m)
     distance = sphere.distance_m(F.col("position"), F.col("there"))
     found = (
-        salted_join(offers, _with_cubes_in_reach(reaches, side_m), cube, ["neighbour_id"])
+        salted_join(never_broadcast(offers), searches, cube, ["neighbour_id"])
         .withColumn("distance_m", sphere.whole_metres(distance))
         .where(F.col("distance_m") <= F.least("reach_m", F.lit(radius_m)))
         .select(*spot, "neighbour_id", "distance_m")
@@ -56,7 +57,7 @@ def nearest_neighbours(
     closest_first = ["distance_m", "neighbour_id"]
     shortlists = first_rows(found, spot, closest_first, wanted).drop("rank")
 
-    others = salted_join(placed, shortlists, spot, ["station_id"]).where(
+    others = salted_join(never_broadcast(placed), shortlists, spot, ["station_id"]).where(
         F.col("station_id") != F.col("neighbour_id")
     )
     return first_rows(others, [*within, "station_id"], closest_first, count).select(

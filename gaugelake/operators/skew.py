@@ -31,6 +31,15 @@ def salted_join(
     return salted.join(copies, [*on, "salt"], how).drop("salt")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join of ``rows`` shuffle both its sides, so that no machine holds one whole.
+
+    Spark judges a table by its compressed files, even if its rows are multiplied after the read. It
+    would collect a few megabytes that have become gigabytes by then.
+    """
+    return rows.hint("merge")
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Share ``rows`` among all shuffle partitions by ``keys``, however few bytes they take.
 

@@ -4,6 +4,8 @@ Nearby stations share their weather and their climate, so a lasting jump in the
 two of them is artificial. One pair cannot tell whose it is; a station is blamed when most of its
 neighbours see the same jump. This follows the pairwise idea of Menne and Williams, "Homogenization
 of Temperature Series via Pairwise Comparisons" (2009).
+
+Every table here grows with the network and is joined again in each pass, so none is broadcast.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +18,7 @@ from gaugelake.functions.dates import month_number
 from gaugelake.functions.pairs import jumps_between
 from gaugelake.operators.nearest import nearest_neighbours, placed_stations
 from gaugelake.operators.series import SERIES_KEY, monthly_means
-from gaugelake.operators.skew import salted_join
+from gaugelake.operators.skew import never_broadcast, salted_join
 from gaugelake.schemas import DOUBLE, INT, STRING, schema
 from gaugelake.sinks.scratch import materialize
 from gaugelake.sources.records import from_records
@@ -59,7 +61,7 @@ def homogenise(silver: DataFrame, stations: DataFrame) -> DataFrame:
     links = links_to_check = materialize(_links(series, stations))
     breaks = from_records(silver.sparkSession, [], BREAKS)
     while True:
-        found = _suspected_breaks(_pair_jumps(series, links_to_check))
+        found = never_broadcast(_suspected_breaks(_pair_jumps(series, links_to_check)))
         suspected = materialize(found.join(breaks, [*SERIES_KEY, "start"], "left_anti"))
         if suspected.isEmpty():
             break
@@ -68,7 +70,7 @@ def homogenise(silver: DataFrame, stations: DataFrame) -> DataFrame:
 
     neighbours = links.groupBy(*SERIES_KEY).agg(F.count("*").cast("int").alias("neighbours"))
     return (
-        series.join(neighbours, list(SERIES_KEY), "left")
+        series.join(never_broadcast(neighbours), list(SERIES_KEY), "left")
         .select("*", F.inline("months"))
         .withColumn("adjustment_c", _adjustment(F.col("number")))
         .select(
@@ -103,7 +105,7 @@ def _links(series: DataFrame, stations: DataFrame) -> DataFrame:
     placed = (
         series.where(F.size("months") >= MIN_MONTHS)
         .select(*SERIES_KEY, F.explode(F.array_distinct(inner_years)).alias("year"))
-        .join(placed_stations(stations), "station_id")
+        .join(never_broadcast(placed_stations(stations)), "station_id")
     )
     nearest = nearest_neighbours(placed, NEIGHBOURS, RADIUS_M, within=["element", "year"])
     return nearest.select(*SERIES_KEY, "neighbour_id").distinct()
@@ -114,7 +116,7 @@ def _links_near(links: DataFrame, suspected: DataFrame) -> DataFrame:
 
     Nothing has changed around the others, so another pass would find nothing there either.
     """
-    changed = suspected.select(*SERIES_KEY)
+    links, changed = never_broadcast(links), suspected.select(*SERIES_KEY)
     beside = links.join(changed.toDF(*NEIGHBOUR_KEY), list(NEIGHBOUR_KEY), "left_semi")
     return links.join(changed.union(beside.select(*SERIES_KEY)), list(SERIES_KEY), "left_semi")
 
@@ -130,14 +132,15 @@ def _pair_jumps(series: DataFrame, links: DataFrame) -> DataFrame:
     adjusted = F.transform("months", lambda month: month["raw_c"] + _adjustment(month["number"]))
     figures = F.struct(F.col("months.number").alias("numbers"), adjusted.alias("temps"))
     own = series.select(*SERIES_KEY, figures.alias("own"))
+    theirs = own.toDF(*NEIGHBOUR_KEY, "theirs")
     margin = MIN_MONTHS_PER_SIDE
     watch = F.array(F.get("shared", margin), F.element_at("shared", -margin))
     jumps = jumps_between(F.col("own"), F.col("theirs"), margin, MIN_SCORE)
     # Where many stations share a spot, the same few are the neighbours of all of them.
     return (
-        salted_join(links, own.toDF(*NEIGHBOUR_KEY, "theirs"), NEIGHBOUR_KEY, ["station_id"])
+        salted_join(never_broadcast(links), theirs, NEIGHBOUR_KEY, ["station_id"])
         .repartition(*SERIES_KEY)
-        .join(own, list(SERIES_KEY))
+        .join(never_broadcast(own), list(SERIES_KEY))
         .withColumn("shared", F.array_intersect("own.numbers", "theirs.numbers"))
         .where(F.size("shared") >= MIN_MONTHS)
         .withColumn("watches", F.collect_list(watch).over(Window.partitionBy(*SERIES_KEY)))
@@ -178,18 +181,19 @@ def _without_rivals(suspected: DataFrame) -> DataFrame:
     claims = suspected.withColumn("claim", F.struct(standing, "start", "shift_c"))
     rivals = claims.select(*SERIES_KEY, "claim").toDF(*NEIGHBOUR_KEY, "rival")
     witnessed = claims.withColumn("neighbour_id", F.explode("witnesses"))
-    outranked = witnessed.join(rivals, list(NEIGHBOUR_KEY)).where(
+    outranked = witnessed.join(never_broadcast(rivals), list(NEIGHBOUR_KEY)).where(
         (F.abs(F.col("rival.start") - F.col("start")) < MIN_MONTHS_PER_SIDE)
         & (F.col("rival.shift_c") * F.col("shift_c") < 0)
         & (F.col("rival.standing") > F.col("claim.standing"))
     )
-    return suspected.join(outranked, BREAKS.names, "left_anti")
+    return suspected.join(never_broadcast(outranked), BREAKS.names, "left_anti")
 
 
 def _with_breaks(series: DataFrame, breaks: DataFrame) -> DataFrame:
     found = F.sort_array(F.collect_list(F.struct("start", "shift_c"))).alias("found")
     return (
-        series.join(breaks.groupBy(*SERIES_KEY).agg(found), list(SERIES_KEY), "left")
+        never_broadcast(series)
+        .join(breaks.groupBy(*SERIES_KEY).agg(found), list(SERIES_KEY), "left")
         .withColumn("breaks", F.concat("breaks", F.coalesce("found", F.array())))
         .drop("found")
     )

@@ -2,9 +2,10 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from unittest.mock import patch
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def physical_plan(result: DataFrame) -> str:
@@ -20,6 +21,20 @@ def shuffled_rows(result: DataFrame) -> int:
     return _shuffled_below(result._jdf.queryExecution().executedPlan())
 
 
+@contextmanager
+def written_tables(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """Gather the DataFrames that are written during a block, such as a job's working tables."""
+    frame_type, tables = type(spark.range(0)), []
+    write = frame_type.write.fget
+
+    def remember(rows: DataFrame) -> DataFrameWriter:
+        tables.append(rows)
+        return write(rows)
+
+    with patch.object(frame_type, "write", property(remember)):
+        yield tables
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings during a block."""

@@ -8,7 +8,9 @@ import pytest
 from gaugelake.periods import ARCHIVE_YEARS
 from gaugelake.plans.models.homogenisation import homogenise
 from gaugelake.schemas import STATIONS
+from gaugelake.sinks.scratch import materialize
 from tests.made_up import days, frame, report, silver_of
+from tests.query_plans import physical_plan, written_tables
 
 LATITUDES = {
     **{f"dense {number}": 70 + number / 10 for number in range(7)},
@@ -95,3 +97,11 @@ def test_the_comparison_goes_on_for_as_many_passes_as_it_takes(network, monkeypa
     rows = homogenise(silver.where("station_id NOT LIKE 'split%'"), register).collect()
     assert len(passes) >= 4
     assert max(abs(error_c(row)) for row in rows) <= 0.15
+
+
+def test_no_table_of_the_network_is_broadcast_through_one_machine(spark, network):
+    silver, register = (materialize(table.where("station_id LIKE 'split%'")) for table in network)
+    with written_tables(spark) as steps:
+        result = homogenise(silver, register)
+    assert len(steps) >= 6
+    assert not any("BroadcastExchange" in physical_plan(step) for step in [*steps, result])
