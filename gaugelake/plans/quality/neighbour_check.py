@@ -8,7 +8,7 @@ from gaugelake.functions.arrays import array_count, array_median
 from gaugelake.functions.evaluation import once_per_row
 from gaugelake.operators.nearest import nearest_neighbours, placed_stations
 from gaugelake.operators.series import pack_months, unpack_days
-from gaugelake.operators.skew import salted_join
+from gaugelake.operators.skew import never_broadcast, salted_join
 from gaugelake.sinks.scratch import materialize
 from gaugelake.sources.tables import ARCHIVE, InputTables, Scope
 
@@ -30,14 +30,14 @@ def find_neighbour_outliers(
     Neighbours are chosen anew for each year, among the stations that report TMAX in it.
     """
     months = materialize(pack_months(silver, [TMAX]))
-    active = months.select("station_id", "year").distinct()
+    active = never_broadcast(months.select("station_id", "year").distinct())
     links = nearest_neighbours(
         active.join(placed_stations(stations), "station_id"), NEIGHBOURS, RADIUS_M, ["year"]
     )
     # Where many stations share a spot, the same few are the neighbours of all of them.
     around = (
         salted_join(
-            materialize(links.select("station_id", "year", "neighbour_id")),
+            never_broadcast(materialize(links.select("station_id", "year", "neighbour_id"))),
             months.withColumnRenamed("station_id", "neighbour_id"),
             on=["neighbour_id", "year"],
             spread_by=["station_id"],
@@ -49,7 +49,7 @@ def find_neighbour_outliers(
     # The median lies between the extremes, so this cheap test clears nearly every day.
     may_differ = F.greatest(value - F.array_min(others), F.array_max(others) - value)
     return (
-        unpack_days(months.join(around, ["station_id", "year", "month"]))
+        unpack_days(months.join(never_broadcast(around), ["station_id", "year", "month"]))
         .withColumn("others", once_per_row(_same_day_values()))
         .where(may_differ > tolerance_tenths)
         .withColumn("median", once_per_row(array_median(others)))
