@@ -7,6 +7,8 @@ from gaugelake.functions import rules
 from gaugelake.functions.dates import utc_date
 from gaugelake.operators.cleaning import READING_KEY
 from gaugelake.operators.landing import landed_reports
+from gaugelake.operators.prefilter import possible_matches
+from gaugelake.operators.series import MONTH_KEY
 from gaugelake.sinks.lakehouse import silver_table
 from gaugelake.sinks.scratch import materialize
 from gaugelake.sinks.table import BY_MONTH
@@ -32,7 +34,9 @@ def find_unsaved_files(
         .groupBy(*FILE_KEY, *READING_KEY, "value", *BY_MONTH)
         .count()
     )
-    values = silver.read(silver.partitions_of(landed)).select(*READING_KEY, "value").distinct()
+    # One revised reading brings in a whole month of history, of which only its station matters.
+    stored = possible_matches(silver.read(silver.partitions_of(landed)), landed, MONTH_KEY)
+    values = stored.select(*READING_KEY, "value").distinct()
     readings = values.select(*READING_KEY, F.lit(True).alias("is_known")).distinct()
     differing = F.sum(F.when(F.col("is_known"), F.col("count")).otherwise(0))
     unsaved = (
