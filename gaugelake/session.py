@@ -1,6 +1,7 @@
 """A Spark session tuned for the lakehouse. Results are the same on any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,3 +33,14 @@ def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> Sp
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Give a setting of the session another value for the actions of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
