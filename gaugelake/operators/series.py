@@ -16,10 +16,13 @@ from gaugelake.functions import rules
 from gaugelake.functions.arrays import array_count, array_sum
 from gaugelake.functions.dates import month_start
 from gaugelake.functions.evaluation import once_per_row
+from gaugelake.sinks.scratch import materialize
 
 SERIES_KEY = ("station_id", "element")
 MONTH_KEY = (*SERIES_KEY, "year", "month")
 DAYS_OF_MONTH = range(1, 32)
+# Unpacked, this many months are some 750,000 rows, which a task sorts in under 100 MB.
+MONTHS_PER_TASK = 25_000
 
 # A monthly mean needs this many daily values, and a normal needs the means of this many years.
 MIN_DAYS_PER_MEAN = 20
@@ -65,8 +68,15 @@ def unpack_days(months: DataFrame, only: Column | bool = True) -> DataFrame:
 
 
 def daily_series(silver: DataFrame, elements: Sequence[str]) -> DataFrame:
-    """Return one row per station, element and day, partitioned for windows over ``SERIES_KEY``."""
-    return unpack_days(pack_months(silver, elements).repartition(*SERIES_KEY))
+    """Return one row per station, element and day, partitioned for windows over ``SERIES_KEY``.
+
+    Spark would size the tasks by the packed months, which take a small part of the room of their
+    days. The months are therefore computed at once, and their count gives the number of tasks.
+    """
+    months = materialize(pack_months(silver, elements))
+    cores = silver.sparkSession.sparkContext.defaultParallelism
+    tasks = max(months.count() // MONTHS_PER_TASK + 1, cores)
+    return unpack_days(months.repartition(tasks, *SERIES_KEY))
 
 
 def side_by_side(months: DataFrame, elements: Sequence[str]) -> DataFrame:
