@@ -151,7 +151,7 @@ def _load(
 
     # A large month is cut by station rather than by input order. Each file then holds whole months
     # of its stations, which later aggregations reduce thirtyfold before they shuffle.
-    file_count = total_bytes // CSV_BYTES_PER_FILE + 1
+    file_count = source.text_bytes() // CSV_BYTES_PER_FILE + 1
     part = F.pmod(F.xxhash64("station_id"), F.lit(math.ceil(file_count / len(months))))
     tasks = max(file_count, silver.spark.sparkContext.defaultParallelism)
 

@@ -16,6 +16,8 @@ from gaugelake.schemas import BRONZE
 from gaugelake.sinks.files import FileSystem
 
 _SCHEME_AND_AUTHORITY = "^[^/]*(//[^/]*)?"
+# Spark unpacks files with these endings. Reports shrink about sixfold in them.
+_COMPRESSED, _COMPRESSION_RATIO = (".bz2", ".deflate", ".gz", ".lz4", ".snappy", ".zst"), 6
 
 
 def non_blank(lines: DataFrame) -> DataFrame:
@@ -59,6 +61,12 @@ class CsvFiles:
         """Return the size of all files."""
         return self._text._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
+    def text_bytes(self) -> int:
+        """Return the size of the files' text, which is an estimate if any is compressed."""
+        files = self._text.inputFiles()
+        ratios = [_COMPRESSION_RATIO if uri.endswith(_COMPRESSED) else 1 for uri in files]
+        return self.total_bytes() * sum(ratios) // max(len(ratios), 1)
+
 
 def read_reports(spark: SparkSession, path: str, keep_corrupt: bool = False) -> DataFrame:
     """Read every file under ``path`` as Bronze rows."""
