@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.functions import rules
-from gaugelake.operators.cleaning import silver_columns, with_dates_in
+from gaugelake.functions.dates import month_number
+from gaugelake.operators.cleaning import silver_columns, with_dates_in, with_month
 from gaugelake.periods import ARCHIVE_YEARS, Month, Period, YearRange, list_months
 from gaugelake.sinks.journal import Partition
 from gaugelake.sinks.lakehouse import silver_table
@@ -152,11 +153,15 @@ def _load(
     # A large month is cut by station rather than by input order. Each file then holds whole months
     # of its stations, which later aggregations reduce thirtyfold before they shuffle.
     file_count = source.text_bytes() // CSV_BYTES_PER_FILE + 1
-    part = F.pmod(F.xxhash64("station_id"), F.lit(math.ceil(file_count / len(months))))
+    parts = math.ceil(file_count / len(months))
+    file = month_number().cast("bigint") * parts + F.pmod(F.xxhash64("station_id"), F.lit(parts))
     tasks = max(file_count, silver.spark.sparkContext.defaultParallelism)
 
     def layout(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("part", part).hint("rebalance", tasks, *BY_MONTH, "part")
+        # What the other columns imply is left out of the shuffle. A clean line has no q_flag.
+        lean = rows.withColumn("file", file).drop("q_flag", "country_code", *BY_MONTH)
+        gathered = with_month(lean.hint("rebalance", tasks, "file"))
+        return silver_columns(gathered.withColumn("q_flag", F.lit(None).cast("string")))
 
     scan = Observation()
     is_first_of_task = F.monotonically_increasing_id() % 2**33 == 0

@@ -32,7 +32,7 @@ def with_dates(reports: DataFrame) -> DataFrame:
 
     All three are null unless the text is exactly eight digits that name a real day.
     """
-    return _with_month(reports.withColumn("obs_date", once_per_row(parse_date(F.col("obs_date")))))
+    return with_month(reports.withColumn("obs_date", once_per_row(parse_date(F.col("obs_date")))))
 
 
 def with_dates_in(reports: DataFrame, period: Period) -> DataFrame:
@@ -57,12 +57,13 @@ def dated_in(reports: DataFrame, period: Period) -> DataFrame:
     return with_dates_in(in_range, period).where(rules.has_date())
 
 
+def with_month(dated: DataFrame) -> DataFrame:
+    """Add the ``year`` and ``month`` of the date in ``obs_date``."""
+    return dated.withColumns({"year": F.year("obs_date"), "month": F.month("obs_date")})
+
+
 def _calendar(spark: SparkSession, period: Period) -> DataFrame:
     first, last = period.span()
     day = F.date_add(F.lit(first.isoformat()).cast("date"), F.col("id").cast("int"))
     days = spark.range((last - first).days + 1, numPartitions=1)
-    return _with_month(days.select(format_date(day).alias("date_text"), day.alias("obs_date")))
-
-
-def _with_month(dated: DataFrame) -> DataFrame:
-    return dated.withColumns({"year": F.year("obs_date"), "month": F.month("obs_date")})
+    return with_month(days.select(format_date(day).alias("date_text"), day.alias("obs_date")))

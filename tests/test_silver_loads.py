@@ -1,5 +1,7 @@
 """The backfill and the monthly append. All CSV lines are made up."""
 
+import re
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +15,7 @@ from gaugelake.sinks.lakehouse import read_silver_month, silver_table
 from gaugelake.sinks.table import ParquetTable
 from tests.comparison import rows_of
 from tests.made_up import data_files, write_lines
-from tests.query_plans import settings, shuffled_rows
+from tests.query_plans import physical_plan, settings, shuffled_rows, written_tables
 from tests.stops import stopped_while_publishing
 
 ARCHIVE_VALUES = [1, 2, 2, 3]
@@ -171,3 +173,15 @@ def test_reading_a_month_touches_no_other(spark, loaded_lake):
     assert rows_of(june.select("value", "year", "month")) == [(2, 2015, 6)] * 2
     assert all("/year=2015/month=6/" in file for file in june.inputFiles())
     assert rows_of(read_silver_month(spark, loaded_lake.silver_path, 2015, 7)) == []
+
+
+def test_columns_that_others_imply_are_stored_but_not_shuffled(spark, tmp_path, lake):
+    source = deliver(tmp_path / "in", "ABC,20150630,PRCP,2,T,,S,0700")
+    with written_tables(spark) as written:
+        backfill(spark, source, lake.silver_path)
+
+    [shuffled] = re.findall(r"\) Exchange\nInput.*", physical_plan(written[0]))
+    assert not re.search("q_flag|country_code|year|month", shuffled)
+    assert rows_of(silver_table(spark, lake.silver_path).read()) == [
+        ("ABC", date(2015, 6, 30), "PRCP", 2, "T", None, "S", "0700", "AB", 2015, 6)
+    ]
