@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugelake.elements import TEMPERATURES, TMAX, TMIN, TRACKED
+from gaugelake.elements import TEMPERATURES, TMAX, TMIN
 from gaugelake.functions import rules
 from gaugelake.operators.cleaning import READING_KEY, dated_in
 from gaugelake.operators.series import MONTH_KEY, is_day_in, pack_months
@@ -75,14 +75,18 @@ def _labelled(bronze: DataFrame, years: YearRange) -> DataFrame:
 
 
 def _examples(reports: DataFrame, context: DataFrame) -> DataFrame:
-    """Add the reports' signs of trouble."""
-    # As a written table the context is broadcast if it is small. Otherwise both sides are plainly
-    # shuffled, and Spark splits the months of a station that floods the feed.
-    return _with_signs(reports.join(context, list(MONTH_KEY)))
+    """Add the reports' signs of trouble. Only temperatures need their month's context for that."""
+    is_temperature = rules.is_element(TEMPERATURES)
+    # With one row of context per month, a hash join spares sorting the reports. Both sides are
+    # plainly shuffled, so Spark splits the months of a station that floods the feed.
+    temperatures = reports.where(is_temperature).join(context.hint("shuffle_hash"), list(MONTH_KEY))
+    no_days = dict.fromkeys(["stuck_days", "crossed_days"], F.lit(0))
+    others = reports.where(~is_temperature).withColumns(no_days)
+    return _with_signs(temperatures.unionByName(others, allowMissingColumns=True))
 
 
 def _month_context(reports: DataFrame) -> DataFrame:
-    """Return each station month's usual value, and its stuck and crossed days as bits."""
+    """Return each station month's usual temperature, and its stuck and crossed days as bits."""
     usual = F.avg(F.when(rules.is_plausible(), F.col("value"))).alias("usual")
     station_month = Window.partitionBy("station_id", "year", "month")
     days_of = {
@@ -93,21 +97,21 @@ def _month_context(reports: DataFrame) -> DataFrame:
         f"int(get(day_values, day + {offset}) <=> day_values[day])" for offset in (-2, -1, 1, 2)
     )
     return (
-        pack_months(reports, TRACKED, usual)
+        pack_months(reports, TEMPERATURES, usual)
         .withColumns(days_of)
         .select(
             *MONTH_KEY,
             "usual",
-            _temperature_days_when(f"{equal_days} >= 2").alias("stuck_days"),
-            _temperature_days_when(f"{TMIN}[day] > {TMAX}[day]").alias("crossed_days"),
+            _days_when(f"{equal_days} >= 2").alias("stuck_days"),
+            _days_when(f"{TMIN}[day] > {TMAX}[day]").alias("crossed_days"),
         )
     )
 
 
-def _temperature_days_when(condition: str) -> Column:
+def _days_when(condition: str) -> Column:
     """Return the bits of the days, counted from 0 in ``day``, that meet a SQL condition."""
     bits = f"aggregate(sequence(0, 30), 0, (bits, day) -> if({condition}, bits | 1 << day, bits))"
-    return F.when(rules.is_element(TEMPERATURES), F.expr(bits)).otherwise(0)
+    return F.expr(bits)
 
 
 def _with_signs(reports: DataFrame) -> DataFrame:
