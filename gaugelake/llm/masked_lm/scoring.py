@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.llm.common.batches import computed, spare_name, text_column
+from gaugelake.llm.common.batches import SLICE_SIZE, computed, spare_name, text_column
 from gaugelake.llm.common.rows import row_key
 from gaugelake.llm.masked_lm.training import MaskedModel
+from gaugelake.session import setting
 from gaugelake.sinks.scratch import materialize
 
 # The network's layers are computed for this many tokens at a time, however long a text is.
@@ -55,9 +56,12 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
 def _completed_scores(docs: DataFrame, partial: Column, counts: DataFrame) -> DataFrame:
     """Return each ``row_key`` and its ``score``, with the log counts of unlisted tokens added."""
     scored = docs.select(row_key().alias("row_key"), partial.alias("score"))
-    rows = materialize(
-        scored.select("row_key", "score.*", F.monotonically_increasing_id().alias("row"))
-    )
+    # An executor holds several copies of a batch until its last text is scored. By default, that
+    # is 10,000 texts.
+    with setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", SLICE_SIZE):
+        rows = materialize(
+            scored.select("row_key", "score.*", F.monotonically_increasing_id().alias("row"))
+        )
     # Logarithms of single precision add up exactly as doubles, in whatever order they arrive.
     log_count = F.log("count").cast("float").cast("double")
     gains = (

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from gaugelake.llm.common.batches import SLICE_SIZE
 from gaugelake.llm.masked_lm.network import Architecture, WindowNetwork
 from gaugelake.llm.masked_lm.scoring import score_documents
 from gaugelake.llm.masked_lm.training import Training, _masked_batches, train_masked_model
@@ -117,3 +118,17 @@ def test_every_token_is_a_training_target_once_by_default(model):
     expected = np.column_stack([model.network.windows(ids), ids.values])
     assert len(examples) == 10_002
     assert sorted(examples.tolist()) == sorted(expected.tolist())
+
+
+def test_texts_reach_the_scoring_workers_in_small_batches(spark, monkeypatch):
+    def slices_of_a_small_batch(texts):
+        if texts.nbytes > 2 * SLICE_SIZE:
+            raise MemoryError(f"a batch of {texts.nbytes} bytes")
+        return [slice(0, len(texts))]
+
+    corpus = documents(spark, [(1, "a " * 90 + "b")])
+    model = train_masked_model(corpus, Training(vocabulary_size=1, min_frequency=0.1, rounds=1))
+    text = "concat('a b ', repeat('c', 10000), id) AS text"
+    docs = spark.range(1_000, numPartitions=1).selectExpr("id AS doc_id", text)
+    monkeypatch.setattr("gaugelake.llm.common.batches.slices", slices_of_a_small_batch)
+    assert score_documents(docs, model).where("n_tokens = 3").count() == 1_000
