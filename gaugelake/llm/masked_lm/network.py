@@ -8,25 +8,26 @@ normalised at about the square root of the usual cost.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
 from gaugelake.llm.common.ragged import Ragged, run_starts
-
-_CACHED_VALUES = 1 << 15
+from gaugelake.llm.masked_lm.softmax import GroupedSoftmax
 
 
 class Layers(NamedTuple):
-    """Views into one flat vector of weights, or of their gradients."""
+    """Views into one flat vector of weights, or of their gradients.
+
+    The last column of ``classes`` and of ``tokens`` holds their biases.
+    """
 
     embeddings: np.ndarray
     hidden: np.ndarray
     hidden_bias: np.ndarray
     classes: np.ndarray
-    class_bias: np.ndarray
     tokens: np.ndarray
-    token_bias: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -59,8 +60,8 @@ class WindowNetwork:
         layers, random = network.layers(weights), np.random.default_rng(0)
         layers.embeddings[:] = random.normal(0, 0.3, layers.embeddings.shape)
         layers.hidden[:] = random.normal(0, math.sqrt(2 / len(layers.hidden)), layers.hidden.shape)
-        layers.class_bias[:] = np.log(np.add.reduceat(counts, bounds[:-1]) / counts.sum())
-        layers.token_bias[:] = np.log(counts / counts.sum())
+        layers.classes[:, -1] = np.log(np.add.reduceat(counts, bounds[:-1]) / counts.sum())
+        layers.tokens[:, -1] = np.log(counts / counts.sum())
         return replace(network, weights=weights)
 
     def layers(self, flat: np.ndarray) -> Layers:
@@ -80,57 +81,55 @@ class WindowNetwork:
 
     def log_probabilities(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Return the log-probability of each target, given its window."""
-        layers, classes = self.layers(self.weights), self._classes(targets)
-        hidden = _hidden(layers, _inputs(layers, windows))
-        result = _log_softmax_at(layers.classes, layers.class_bias, hidden, classes)
-        for rows, ids in self._by_class(classes):
-            weights, bias = layers.tokens[ids], layers.token_bias[ids]
-            seen, choices = hidden.take(rows, axis=0), targets[rows] - ids.start
-            result[rows] += _log_softmax_at(weights, bias, seen, choices)
+        layers, order = self.layers(self.weights), self._class_order(targets)
+        hidden = _hidden(layers, _inputs(layers, windows.take(order, axis=0)))
+        of_class, of_token = self._outputs(layers, hidden, targets.take(order))
+        result = np.empty(len(targets), hidden.dtype)
+        result[order] = of_class.log_probabilities() + of_token.log_probabilities()
         return result
 
     def gradient(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Return the slope of the summed log-probabilities for each weight."""
-        flat, classes = np.zeros_like(self.weights), self._classes(targets)
+        flat, order = np.zeros_like(self.weights), self._class_order(targets)
         layers, slopes = self.layers(self.weights), self.layers(flat)
+        windows = windows.take(order, axis=0).astype(np.intp)
         inputs = _inputs(layers, windows)
         hidden = _hidden(layers, inputs)
 
-        errors = _softmax_errors(layers.classes, layers.class_bias, hidden, classes)
-        slopes.classes[:], slopes.class_bias[:] = errors @ hidden, errors.sum(axis=1)
-        back = errors.T @ layers.classes
-        for rows, ids in self._by_class(classes):
-            weights, bias = layers.tokens[ids], layers.token_bias[ids]
-            seen, choices = hidden.take(rows, axis=0), targets[rows] - ids.start
-            errors = _softmax_errors(weights, bias, seen, choices)
-            slopes.tokens[ids], slopes.token_bias[ids] = errors @ seen, errors.sum(axis=1)
-            back[rows] += errors.T @ weights
-
-        back *= hidden > 0
-        slopes.hidden[:], slopes.hidden_bias[:] = inputs.T @ back, back.sum(axis=0)
-        width = self.architecture.embedding_size
-        cells = windows.reshape(-1, 1) * width + np.arange(width)
-        np.add.at(slopes.embeddings.ravel(), cells.ravel(), (back @ layers.hidden.T).ravel())
+        outputs = self._outputs(layers, hidden, targets.take(order))
+        back = next(outputs).backward(slopes.classes)
+        back += next(outputs).backward(slopes.tokens)
+
+        back *= (hidden > 0)[:, :-1]
+        slopes.hidden[:] = inputs.T @ back
+        slopes.hidden_bias[:] = np.ones(len(back), back.dtype) @ back
+        np.matmul(back, layers.hidden.T, out=inputs)
+        _add_rows(slopes.embeddings, windows.ravel(), inputs)
         return flat
 
     def _shapes(self) -> list[tuple[int, ...]]:
         tokens, classes = int(self.bounds[-1]), len(self.bounds) - 1
         width, hidden = self.architecture.embedding_size, self.architecture.hidden_size
         inputs = 2 * self.architecture.reach * width
-        outputs = [(classes, hidden), (classes,), (tokens, hidden), (tokens,)]
+        outputs = [(classes, hidden + 1), (tokens, hidden + 1)]
         return [(tokens + 1, width), (inputs, hidden), (hidden,), *outputs]
 
-    def _classes(self, targets: np.ndarray) -> np.ndarray:
-        numbers = np.arange(len(self.bounds) - 1, dtype=np.int16)
-        return np.repeat(numbers, np.diff(self.bounds))[targets]
+    @cached_property
+    def _classes(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.bounds) - 1, dtype=np.int16), np.diff(self.bounds))
 
-    def _by_class(self, classes: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
-        """Yield the rows and the token ids of each class that leaves a choice."""
-        rows = Ragged.from_lengths(np.argsort(classes, kind="stable"), np.bincount(classes))
-        for number in np.flatnonzero(rows.lengths):
-            first, end = self.bounds[number : number + 2]
-            if end - first > 1:
-                yield rows[number], slice(first, end)
+    def _class_order(self, targets: np.ndarray) -> np.ndarray:
+        return np.argsort(self._classes.take(targets), kind="stable")
+
+    def _outputs(
+        self, layers: Layers, hidden: np.ndarray, targets: np.ndarray
+    ) -> Iterator[GroupedSoftmax]:
+        """Yield the choice of a class, then that of a token in it, for targets in class order."""
+        classes, count = self._classes.take(targets), len(layers.classes)
+        all_classes, all_targets = np.array([0, count]), np.array([len(targets)])
+        yield GroupedSoftmax(layers.classes, all_classes, all_targets, hidden, classes)
+        by_class = np.bincount(classes, minlength=count)
+        yield GroupedSoftmax(layers.tokens, self.bounds, by_class, hidden, targets)
 
 
 def _inputs(layers: Layers, windows: np.ndarray) -> np.ndarray:
@@ -138,48 +137,20 @@ def _inputs(layers: Layers, windows: np.ndarray) -> np.ndarray:
 
 
 def _hidden(layers: Layers, inputs: np.ndarray) -> np.ndarray:
-    hidden = inputs @ layers.hidden
-    hidden += layers.hidden_bias
+    """Return the hidden units, and a last one that is always 1 and so adds the output biases."""
+    hidden = np.empty((len(inputs), len(layers.hidden_bias) + 1), inputs.dtype)
+    np.matmul(inputs, layers.hidden, out=hidden[:, :-1])
+    hidden[:, -1] = 0
+    hidden += np.append(layers.hidden_bias, hidden.dtype.type(1))
     return np.maximum(hidden, 0, out=hidden)
 
 
-def _logits(weights: np.ndarray, bias: np.ndarray, hidden: np.ndarray) -> np.ndarray:
-    """Return one column of scores for each row of ``hidden``, shifted to a maximum of 0."""
-    logits = weights @ hidden.T
-    logits += bias[:, None]
-    logits -= logits.max(axis=0)
-    return logits
-
-
-def _log_softmax_at(
-    weights: np.ndarray, bias: np.ndarray, hidden: np.ndarray, choices: np.ndarray
-) -> np.ndarray:
-    logits = _logits(weights, bias, hidden)
-    chosen = logits[choices, np.arange(len(choices))]
-    return chosen - np.log(_exp(logits).sum(axis=0))
-
-
-def _softmax_errors(
-    weights: np.ndarray, bias: np.ndarray, hidden: np.ndarray, choices: np.ndarray
-) -> np.ndarray:
-    errors = _exp(_logits(weights, bias, hidden))
-    errors /= -errors.sum(axis=0)
-    errors[choices, np.arange(len(choices))] += 1
-    return errors
-
-
-def _exp(logits: np.ndarray) -> np.ndarray:
-    """Return the exponential of values up to 0, to about single precision.
-
-    This is the 32nd power of a Padé approximant. Exponentials are the network's largest cost, and
-    where numpy has no vector code for them, as on ARM, this takes half as long.
-    """
-    result = np.maximum(logits, -100).ravel()
-    for start in range(0, len(result), _CACHED_VALUES):
-        values = result[start : start + _CACHED_VALUES]
-        even = values * values + 12 * 32**2
-        values *= 6 * 32
-        np.divide(even + values, even - values, out=values)
-        for _ in range(5):
-            values *= values
-    return result.reshape(logits.shape)
+def _add_rows(table: np.ndarray, ids: np.ndarray, values: np.ndarray) -> None:
+    """Add one row of ``values`` to ``table`` for each of ``ids``, which may repeat."""
+    rows = values.reshape(-1, table.shape[1])
+    if table.shape[1] % 2 == 0:
+        # Numpy adds one number at a time here, and a complex number carries two columns.
+        pair = np.result_type(table, np.complex64)
+        table, rows = table.view(pair), rows.view(pair)
+    for column, addends in zip(table.T, rows.T):
+        np.add.at(column, ids, addends)

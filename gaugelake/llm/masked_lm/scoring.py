@@ -14,7 +14,7 @@ from gaugelake.session import setting
 from gaugelake.sinks.scratch import materialize
 
 # The network's layers are computed for this many tokens at a time, however long a text is.
-_TOKENS_AT_ONCE = 1 << 16
+_TOKENS_AT_ONCE = 1 << 14
 _SCORE = "n_tokens long, log_likelihood double, unlisted array<struct<key: long, uses: long>>"
 
 

@@ -21,6 +21,8 @@ from gaugelake.llm.masked_lm.vocabulary import Vocabulary, count_vocabulary
 # Weights are averaged in blocks of this many, first among so many tasks and then among all.
 _BLOCK_WEIGHTS, _TASKS_AT_ONCE = 1 << 14, 256
 _BLOCKS = "block long, examples long, weights binary"
+# So many weights stay in the processor's cache through all steps of their update.
+_CACHED_WEIGHTS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -73,9 +75,7 @@ def _train_round(
         weights, examples = model.network.weights.copy(), 0
         network, squares = replace(model.network, weights=weights), np.ones_like(weights)
         for windows, targets in _masked_batches(batches, model, training, seed):
-            gradient = network.gradient(windows, targets)
-            squares += gradient * gradient
-            weights += training.learning_rate * gradient / np.sqrt(squares)
+            _adagrad(weights, squares, network.gradient(windows, targets), training.learning_rate)
             examples += len(targets)
         if examples:
             blocks = Ragged(weights, np.r_[: len(weights) : _BLOCK_WEIGHTS, len(weights)])
@@ -108,7 +108,18 @@ def _masked_batches(
             random.shuffle(masked)
             for start in range(0, len(masked), training.batch_tokens):
                 chosen = masked[start : start + training.batch_tokens]
-                yield windows[chosen], ids.values[chosen]
+                yield windows.take(chosen, axis=0), ids.values.take(chosen)
+
+
+def _adagrad(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    """Take one step in place. ``squares`` adds up the squared slopes of each weight."""
+    for start in range(0, len(weights), _CACHED_WEIGHTS):
+        part = slice(start, start + _CACHED_WEIGHTS)
+        step = np.square(gradient[part])
+        squares[part] += step
+        np.divide(gradient[part], np.sqrt(squares[part], out=step), out=step)
+        step *= rate
+        weights[part] += step
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

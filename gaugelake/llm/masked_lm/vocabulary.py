@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.llm.common.batches import slices, text_column
 from gaugelake.llm.common.ragged import Ragged
-from gaugelake.llm.common.words import Words, split_terms
+from gaugelake.llm.masked_lm.tokens import split_tokens
 from gaugelake.sinks.scratch import materialize
 
 RARE = 0
@@ -49,7 +49,7 @@ class Vocabulary:
         return codes.with_values(self.ids[entries]), self.log_shares[entries], unlisted
 
     def _look_up(self, texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
-        tokens = _tokens(texts)
+        tokens = split_tokens(texts)
         hashes = tokens.hashes()
         return tokens.codes, hashes, self.keys.get_indexer(hashes)[tokens.codes.values]
 
@@ -83,10 +83,6 @@ def count_vocabulary(docs: DataFrame, size: int, min_frequency: float) -> Vocabu
     return Vocabulary(by_id, pd.Index(keys), ids, log_shares, table)
 
 
-def _tokens(texts: pa.Array) -> Words:
-    return split_terms(texts, r"[^\pL\pM\pN]", r" \0 ")
-
-
 def _uses(codes: Ragged, hashes: np.ndarray) -> pa.ListArray:
     """Return each text's distinct tokens, and how often it uses them."""
     pairs, uses = np.unique(codes.owners * len(hashes) + codes.values, return_counts=True)
@@ -99,6 +95,6 @@ def _uses(codes: Ragged, hashes: np.ndarray) -> pa.ListArray:
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"]):
-            tokens = _tokens(batch["text"][part])
+            tokens = split_tokens(batch["text"][part])
             counts = tokens.counts()
             yield pa.record_batch({"key": tokens.hashes(), "count": counts}).filter(counts > 0)
