@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,8 @@ import numpy as np
 from gaugelake.llm.common.ragged import Ragged, run_starts
 from gaugelake.llm.masked_lm.softmax import GroupedSoftmax
 
+_JOINED_ROWS = 256
+
 
 class Layers(NamedTuple):
     """Views into one flat vector of weights, or of their gradients.
@@ -67,17 +70,17 @@ class WindowNetwork:
     def layers(self, flat: np.ndarray) -> Layers:
         """Return the parts of a vector that is laid out like ``weights``."""
         shapes = self._shapes()
-        parts = np.split(flat, np.cumsum(list(map(math.prod, shapes))))
-        return Layers(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
+        spans = pairwise(accumulate(map(math.prod, shapes), initial=0))
+        return Layers(*(flat[slice(*span)].reshape(shape) for span, shape in zip(spans, shapes)))
 
     def windows(self, ids: Ragged) -> np.ndarray:
         """Return the ids on both sides of each token. One extra id stands beyond a text's ends."""
         reach = self.architecture.reach
-        places = np.arange(len(ids.values)) + reach * (ids.owners + 1)
+        places = np.arange(len(ids.values)) + reach * ids.owners
         padded = np.full(len(places) + reach * (len(ids) + 1), self.bounds[-1], np.int32)
-        padded[places] = ids.values
-        shifts = [shift for shift in range(-reach, reach + 1) if shift]
-        return np.column_stack([padded[places + shift] for shift in shifts])
+        padded[reach:][places] = ids.values
+        shifts = [shift for shift in range(2 * reach + 1) if shift != reach]
+        return np.column_stack([padded[shift:].take(places) for shift in shifts])
 
     def log_probabilities(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Return the log-probability of each target, given its window."""
@@ -90,7 +93,7 @@ class WindowNetwork:
 
     def gradient(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Return the slope of the summed log-probabilities for each weight."""
-        flat, order = np.zeros_like(self.weights), self._class_order(targets)
+        flat, order = np.empty_like(self.weights), self._class_order(targets)
         layers, slopes = self.layers(self.weights), self.layers(flat)
         windows = windows.take(order, axis=0).astype(np.intp)
         inputs = _inputs(layers, windows)
@@ -104,6 +107,7 @@ class WindowNetwork:
         slopes.hidden[:] = inputs.T @ back
         slopes.hidden_bias[:] = np.ones(len(back), back.dtype) @ back
         np.matmul(back, layers.hidden.T, out=inputs)
+        slopes.embeddings.fill(0)
         _add_rows(slopes.embeddings, windows.ravel(), inputs)
         return flat
 
@@ -141,8 +145,13 @@ def _hidden(layers: Layers, inputs: np.ndarray) -> np.ndarray:
     hidden = np.empty((len(inputs), len(layers.hidden_bias) + 1), inputs.dtype)
     np.matmul(inputs, layers.hidden, out=hidden[:, :-1])
     hidden[:, -1] = 0
-    hidden += np.append(layers.hidden_bias, hidden.dtype.type(1))
-    return np.maximum(hidden, 0, out=hidden)
+    # Numpy is several times faster with a long row than with a short one or a number.
+    rows = math.gcd(len(hidden), _JOINED_ROWS)
+    biases = np.tile(np.append(layers.hidden_bias, hidden.dtype.type(1)), rows)
+    joined = hidden.reshape(-1, len(biases))
+    joined += biases
+    np.maximum(joined, np.zeros_like(biases), out=joined)
+    return hidden
 
 
 def _add_rows(table: np.ndarray, ids: np.ndarray, values: np.ndarray) -> None:

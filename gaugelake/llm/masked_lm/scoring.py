@@ -64,11 +64,13 @@ def _completed_scores(docs: DataFrame, partial: Column, counts: DataFrame) -> Da
         )
     # Logarithms of single precision add up exactly as doubles, in whatever order they arrive.
     log_count = F.log("count").cast("float").cast("double")
+    # Most distinct tokens occur once, and the logarithm of 1 adds nothing.
+    repeated = counts.where(F.col("count") > 1).select("key", log_count.alias("log_count"))
     gains = (
         rows.select("row", F.inline("unlisted"))
-        .join(counts, "key")
+        .join(repeated, "key")
         .groupBy("row")
-        .agg(F.sum(F.col("uses") * log_count).alias("gain"))
+        .agg(F.sum(F.col("uses") * F.col("log_count")).alias("gain"))
     )
     total = F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))
     score = F.struct("n_tokens", total.alias("log_likelihood"))

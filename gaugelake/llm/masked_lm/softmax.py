@@ -26,17 +26,21 @@ class GroupedSoftmax:
         hidden: np.ndarray,
         choices: np.ndarray,
     ) -> None:
-        widths = np.diff(bounds)
-        lengths = np.repeat(widths, counts)
+        widths = bounds[1:] - bounds[:-1]
+        ends, cells = counts.cumsum(), (widths * counts).cumsum()
         self._weights, self._hidden = weights, hidden
-        self._values = np.empty(widths @ counts, hidden.dtype)
-        self._chosen = np.cumsum(lengths) - np.repeat(bounds[1:], counts) + choices
-        self._groups, row, cell = [], 0, 0
-        for first, width, count in zip(bounds.tolist(), widths.tolist(), counts.tolist()):
-            if count:
-                block = self._values[cell : cell + count * width].reshape(count, width)
-                self._groups.append((slice(row, row + count), slice(first, first + width), block))
-                row, cell = row + count, cell + count * width
+        self._values = values = np.empty(cells[-1], hidden.dtype)
+        self._chosen = widths.repeat(counts) * np.arange(len(choices)) + choices
+        self._chosen += (cells - ends * widths - bounds[:-1]).repeat(counts)
+        groups = np.array([bounds[:-1], widths, counts, ends, cells]).T.tolist()
+        self._groups = [
+            (
+                slice(end - count, end),
+                slice(first, first + width),
+                values[cell - count * width : cell].reshape(count, width),
+            )
+            for first, width, count, end, cell in groups
+        ]
 
         with np.errstate(over="ignore", invalid="ignore"):
             self._scores, self._sums = self._forward(shifted=False)
@@ -48,7 +52,7 @@ class GroupedSoftmax:
         return self._scores - np.log(self._sums)
 
     def backward(self, slopes: np.ndarray) -> np.ndarray:
-        """Write the slopes of the used weights into ``slopes``; this can be done once.
+        """Write the slopes of all weights into ``slopes``; this can be done once.
 
         Return the slopes of ``hidden``, without its last unit, which is constant.
         """
@@ -56,8 +60,9 @@ class GroupedSoftmax:
         scale = -1 / self._sums[:, None]
         scaled, weights = self._hidden * scale, self._weights[:, :-1]
         back = np.empty((len(scaled), weights.shape[1]), scaled.dtype)
+        # A group without examples has an empty product, which fills its slopes with zeros.
         for rows, ids, errors in self._groups:
-            np.matmul(errors.T, scaled[rows], out=slopes[ids])
+            errors.T.dot(scaled[rows], slopes[ids])
             np.matmul(errors, weights[ids], out=back[rows])
         back *= scale
         return back
@@ -65,7 +70,7 @@ class GroupedSoftmax:
     def _forward(self, shifted: bool) -> tuple[np.ndarray, np.ndarray]:
         """Store all exponentials; return the chosen scores and each example's sum."""
         for rows, ids, block in self._groups:
-            np.matmul(self._hidden[rows], self._weights[ids].T, out=block)
+            self._hidden[rows].dot(self._weights[ids].T, block)
             if shifted:
                 block -= block.max(axis=1, keepdims=True)
         scores = self._values.take(self._chosen)

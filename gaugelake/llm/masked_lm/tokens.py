@@ -3,27 +3,65 @@
 Every text is cut for counting, training and scoring, so this works on whole arrays of bytes.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from gaugelake.llm.common.ragged import Ragged
-from gaugelake.llm.common.words import Words
+from gaugelake.llm.common.words import as_list
 
 _SIGN = r"[^\pL\pM\pN]"
 # Entry n fills all but the first n of eight bytes with 0xFF, which UTF-8 never uses.
-_FILLERS = np.array([2**64 - 256**length for length in range(9)], np.uint64)
+_FILLERS = np.array([2**64 - 256**length for length in range(9)], np.uint64).view(np.int64)
+# No character starts with a byte 10xxxxxx, so that is how keys that are hashes start.
+_TAG_BITS, _HASHED = 0xC0, 0x80
+
+
+@dataclass(frozen=True)
+class Tokens:
+    """The ``keys`` of each text's tokens, and where in ``data`` the tokens are spelt.
+
+    Integers are far cheaper to look up than strings. The key of a token of up to eight bytes is
+    those bytes, and that of a longer one has 62 bits of its hash.
+    """
 
+    keys: Ragged
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
-def split_tokens(texts: pa.Array) -> Words:
+    @property
+    def distinct(self) -> pa.Array:
+        """The distinct tokens, in the order of their keys."""
+        _, firsts = np.unique(self.keys.values, return_index=True)
+        return _spellings(self.data, self.starts, self.ends).take(firsts).cast(pa.string())
+
+    @property
+    def codes(self) -> Ragged:
+        """Each text's tokens as places in ``distinct``."""
+        return self.keys.with_values(np.unique(self.keys.values, return_inverse=True)[1])
+
+
+def split_tokens(texts: pa.Array) -> Tokens:
     """Split texts, none of them null, into tokens. ASCII white space only separates them."""
     lowered = Ragged.from_binary(pc.utf8_lower(texts), np.uint8)
     data, cuts = lowered.values, _cuts(lowered)
     is_token = (data != ord(" ")) & ~_between(data, "\t", "\r")
-    starts, ends = np.flatnonzero(cuts[:-1] & is_token), np.flatnonzero(cuts[1:] & is_token) + 1
-    distinct, codes = _encode(data, starts, ends)
-    return Words(distinct, Ragged(codes, np.searchsorted(starts, lowered.offsets)))
+    starts, ends = np.flatnonzero(cuts[:-1] & is_token), np.flatnonzero(cuts[1:] & is_token)
+    ends += 1
+    keys = Ragged(_keys(data, starts, ends), np.searchsorted(starts, lowered.offsets))
+    return Tokens(keys, data, starts, ends)
+
+
+def key_hashes(keys: np.ndarray) -> np.ndarray:
+    """Return hashes of the tokens behind ``keys``, whose order favours no spelling."""
+    hashes, spelt = keys.copy(), keys & _TAG_BITS != _HASHED
+    padded = keys[spelt].astype("<i8").view("V8").tolist()
+    hashes[spelt] = _hashes([spelling.rstrip(b"\xff") for spelling in padded])
+    return hashes
 
 
 def _cuts(texts: Ragged) -> np.ndarray:
@@ -46,27 +84,28 @@ def _cuts(texts: Ragged) -> np.ndarray:
     return cuts
 
 
-def _encode(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Return the distinct tokens, and for each token its place among them.
+def _keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    padded, lengths = np.append(data, np.zeros(8, np.uint8)), ends - starts
+    keys = np.ndarray(len(data), "V8", padded, strides=(1,))[starts].view("<i8")
+    keys |= _FILLERS.take(lengths, mode="clip")
+    long = np.flatnonzero(lengths > 8)
+    encoded = _spellings(data, starts.take(long), ends.take(long)).dictionary_encode()
+    hashed = _hashes(as_list(encoded.dictionary)) & ~_TAG_BITS | _HASHED
+    keys[long] = hashed.take(encoded.indices.to_numpy())
+    return keys
 
-    Integers are far cheaper to look up than strings. A token of up to eight bytes is read as one,
-    and a longer token gets a number behind a first byte of 0xFF.
-    """
+
+def _spellings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     bounds = np.full(2 * len(starts) + 1, len(data), np.int32)
     bounds[:-1:2], bounds[1::2] = starts, ends
     tokens_and_gaps = Ragged(data, bounds).to_binary()
-    padded, lengths = np.append(data, np.zeros(8, np.uint8)), ends - starts
-    numbers = np.ndarray(len(data), "<u8", padded, strides=(1,))[starts]
-    numbers |= _FILLERS.take(lengths, mode="clip")
-    long = np.flatnonzero(lengths > 8)
-    indices = tokens_and_gaps.take(2 * long).dictionary_encode().indices.to_numpy()
-    numbers[long] = indices.astype(np.uint64) * 256 + 0xFF
+    return tokens_and_gaps.take(np.arange(0, len(tokens_and_gaps), 2))
+
 
-    codes, distinct = pd.factorize(numbers, size_hint=len(numbers) // 4)
-    examples = np.empty(len(distinct), np.intp)
-    examples[codes] = np.arange(len(codes))
-    return tokens_and_gaps.take(2 * examples).cast(pa.string()), codes
+def _hashes(spellings: list[bytes]) -> np.ndarray:
+    digests = b"".join(map(xxhash.xxh3_64_digest, spellings))
+    return np.frombuffer(digests, ">i8").astype(np.int64)
 
 
 def _between(data: np.ndarray, first: str, last: str) -> np.ndarray:
-    return (data >= ord(first)) & (data <= ord(last))
+    return data - ord(first) <= ord(last) - ord(first)

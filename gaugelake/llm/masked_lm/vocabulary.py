@@ -9,19 +9,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.llm.common.batches import slices, text_column
-from gaugelake.llm.common.ragged import Ragged
-from gaugelake.llm.masked_lm.tokens import split_tokens
+from gaugelake.llm.common.batches import SLICE_SIZE, slices, text_column
+from gaugelake.llm.common.ragged import Ragged, run_starts
+from gaugelake.llm.masked_lm.tokens import key_hashes, split_tokens
+from gaugelake.session import setting
 from gaugelake.sinks.scratch import materialize
 
 RARE = 0
+_COUNTS = "key long, count long"
+# A task counts about this many tokens together, so that it hands Spark fewer rows to add up.
+_TOKENS_AT_ONCE = 1 << 22
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """Common tokens have ids from 1 by falling frequency, and all others share the id ``RARE``.
 
-    ``counts`` has the occurrences of each id. ``keys`` are the hashes of the listed tokens;
+    ``counts`` has the occurrences of each id. ``keys`` are those of the listed tokens;
     ``ids`` and ``log_shares`` give each its id and its share of that id's occurrences, and have one
     more entry, that of a token seen once. An unlisted token's share is that entry's times its count
     in ``table``, which has the ``key`` and ``count`` of every token, or is None if all are listed.
@@ -39,19 +43,18 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
         """Return the ids of each text's tokens, and log shares as if unlisted ones occur once."""
-        codes, _, entries = self._look_up(texts)
-        return codes.with_values(self.ids[entries]), self.log_shares[entries]
+        keys, entries = self._look_up(texts)
+        return keys.with_values(self.ids.take(entries)), self.log_shares.take(entries)
 
     def encode_with_unlisted(self, texts: pa.Array) -> tuple[Ragged, np.ndarray, pa.ListArray]:
         """Like ``encode``, and list the ``key`` and ``uses`` of each text's unlisted tokens."""
-        codes, hashes, entries = self._look_up(texts)
-        unlisted = _uses(codes.where(entries < 0), hashes)
-        return codes.with_values(self.ids[entries]), self.log_shares[entries], unlisted
+        keys, entries = self._look_up(texts)
+        unlisted = _uses(keys.where(entries < 0))
+        return keys.with_values(self.ids.take(entries)), self.log_shares.take(entries), unlisted
 
-    def _look_up(self, texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
-        tokens = split_tokens(texts)
-        hashes = tokens.hashes()
-        return tokens.codes, hashes, self.keys.get_indexer(hashes)[tokens.codes.values]
+    def _look_up(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+        keys = split_tokens(texts).keys
+        return keys, self.keys.get_indexer(keys.values)
 
 
 def count_vocabulary(docs: DataFrame, size: int, min_frequency: float) -> Vocabulary:
@@ -59,18 +62,18 @@ def count_vocabulary(docs: DataFrame, size: int, min_frequency: float) -> Vocabu
 
     Only those, and tokens of at least ``min_frequency``, are collected and listed. All counts stay
     in a table that lasts until the application ends, so ``min_frequency`` changes no probability.
+    Equally common tokens are taken in the order of their hashes.
     """
-    counts = materialize(
-        docs.select(text_column().alias("text"))
-        .mapInArrow(_count_tokens, "key long, count long")
-        .groupBy("key")
-        .agg(F.sum("count").alias("count"))
-    )
+    tallies = docs.select(text_column().alias("text")).mapInArrow(_count_tokens, _COUNTS)
+    # Spark copies a batch of texts each time that its buffers grow, so small ones are cheaper.
+    with setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", SLICE_SIZE):
+        counts = materialize(tallies.groupBy("key").agg(F.sum("count").alias("count")))
     distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     listed = counts.where(F.col("count") >= min_frequency * total).toArrow()
     if len(listed) < min(size, distinct):
-        listed = counts.orderBy(F.desc("count"), "key").limit(size).toArrow()
-    listed = listed.sort_by("key")
+        hashed = counts.withColumn("hash", F.arrow_udf(_hash_keys, "long")("key"))
+        listed = hashed.orderBy(F.desc("count"), "hash").limit(size).toArrow()
+    listed = listed.take(np.argsort(key_hashes(listed["key"].to_numpy())))
 
     keys, seen = listed["key"].to_numpy(), listed["count"].to_numpy()
     common = np.argsort(-seen, kind="stable")[:size]
@@ -83,18 +86,34 @@ def count_vocabulary(docs: DataFrame, size: int, min_frequency: float) -> Vocabu
     return Vocabulary(by_id, pd.Index(keys), ids, log_shares, table)
 
 
-def _uses(codes: Ragged, hashes: np.ndarray) -> pa.ListArray:
+def _uses(keys: Ragged) -> pa.ListArray:
     """Return each text's distinct tokens, and how often it uses them."""
-    pairs, uses = np.unique(codes.owners * len(hashes) + codes.values, return_counts=True)
-    owners, distinct = np.divmod(pairs, len(hashes))
-    offsets = pa.array(np.searchsorted(owners, np.arange(len(codes) + 1)), pa.int32())
-    tokens = pa.StructArray.from_arrays([hashes[distinct], uses], ["key", "uses"])
+    codes, distinct = pd.factorize(keys.values)
+    pairs, uses = np.unique(keys.owners * len(distinct) + codes, return_counts=True)
+    owners, codes = np.divmod(pairs, len(distinct))
+    offsets = pa.array(np.searchsorted(owners, np.arange(len(keys) + 1)), pa.int32())
+    tokens = pa.StructArray.from_arrays([distinct[codes], uses], ["key", "uses"])
     return pa.ListArray.from_arrays(offsets, tokens)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting = []
     for batch in batches:
         for part in slices(batch["text"]):
-            tokens = split_tokens(batch["text"][part])
-            counts = tokens.counts()
-            yield pa.record_batch({"key": tokens.hashes(), "count": counts}).filter(counts > 0)
+            waiting.append(split_tokens(batch["text"][part]).keys.values)
+            if sum(map(len, waiting)) >= _TOKENS_AT_ONCE:
+                yield _tally(waiting)
+                waiting = []
+    if waiting:
+        yield _tally(waiting)
+
+
+def _tally(parts: list[np.ndarray]) -> pa.RecordBatch:
+    keys = np.concatenate(parts)
+    keys.sort()
+    firsts = np.flatnonzero(run_starts(keys))
+    return pa.record_batch({"key": keys[firsts], "count": np.diff(firsts, append=len(keys))})
+
+
+def _hash_keys(keys: pa.Array) -> pa.Array:
+    return pa.array(key_hashes(keys.to_numpy()))
